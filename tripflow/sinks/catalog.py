@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from tripflow.functions.sql_text import literal
+from tripflow.functions.sql_text import literal, schema_ddl
+from tripflow.schemas import ColumnTypes
 from tripflow.sources.filesystem import absolute
 
 
@@ -32,12 +34,24 @@ def replace_view(spark: SparkSession, name: str, query: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
-def register_external_table(spark: SparkSession, name: str, location: str) -> None:
-    """Expose Parquet files as a table, in place. Dropping that table leaves the files alone."""
+def register_external_table(
+    spark: SparkSession,
+    name: str,
+    location: str,
+    columns: ColumnTypes | None = None,
+    partition_by: Sequence[str] = (),
+) -> None:
+    """Expose Parquet files as a table, in place. Dropping that table leaves the files alone.
+
+    Without ``columns``, the schema and the partitioning are taken from the files.
+    """
     if spark.catalog.tableExists(name):
         if describe(spark, name)["type"] != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
         spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {literal(absolute(spark, location))}")
+    schema = f"({schema_ddl(columns)})" if columns else ""
+    partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    address = literal(absolute(spark, location))
+    spark.sql(f"CREATE TABLE {name} {schema} USING parquet {partitioning} LOCATION {address}")
     if describe(spark, name).get("partition_columns"):
         spark.catalog.recoverPartitions(name)

@@ -57,6 +57,11 @@ class Scratch:
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Cut the lineage of a frame that outlives the call which made it, by writing it to the shared folder."""
+    return Scratch(new_folder(rows.sparkSession, purpose)).store(rows)
+
+
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
     """Make a new scratch folder for the length of a block, and remove that folder afterwards."""
