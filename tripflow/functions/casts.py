@@ -98,6 +98,15 @@ def amount_sum(values: Column | str) -> Column:
     return F.sum(values).cast(AMOUNT_SUM)
 
 
+def exact_sum(column: str, result_type: str) -> Column:
+    """Sum doubles as the decimals they were written as, and round only the total, to ``result_type``.
+
+    The result is null if there is no value, or if the sum or one of the values is too large.
+    """
+    exact = F.col(column).try_cast("decimal(38,18)")
+    return F.when(F.count(exact) == F.count(column), F.try_sum(exact).try_cast(result_type))
+
+
 def finite(value: Column) -> Column:
     """A double, with null in place of NaN and the infinities."""
     return F.when(F.abs(value) < float("inf"), value)

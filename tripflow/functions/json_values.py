@@ -1,43 +1,89 @@
 """Strict JSON parsing and typed access to JSON values, all within the JVM.
 
-Spark's parsers stop after the first value and ignore what follows it. Texts are therefore parsed
-inside an envelope whose last member is reached only if the text was exactly one complete value.
+Spark's parsers stop after the first value and ignore what follows it. A text is therefore parsed
+as the first element of a pair, whose second element, a fixed mark, is only found in its place if
+the text was exactly one complete value.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripflow.functions.casts import TIME_TO_THE_SECOND, finite
+from tripflow.functions.sql_text import schema_ddl
+from tripflow.schemas import ColumnTypes
 
-END_MARK = "end_5d1c9e"
-
-# The kinds of JSON scalars, and the column type that stores each.
-KIND_TYPES = {
-    "bigint": "bigint",
-    "double": "double",
-    "boolean": "boolean",
-    "timestamp": "timestamp_ntz",
-    "string": "string",
-}
-
+_MARK = "end_5d1c9e"
 _PLAIN_KEY = re.compile(r"\w+", re.ASCII)
 
+# The type in which a declared field leaves the parser, where that is not its own.
+_CARRIERS = {"timestamp_ntz": "string", "string": "variant"}
+
 
-def envelope(text: Column) -> Column:
-    """A JSON object that holds ``text`` as its member ``content``, followed by the end mark."""
-    return F.concat(F.lit('{"content":'), text, F.lit(f',"{END_MARK}":true}}'))
+def _only_if(value: Column, condition: Callable[[Column], Column]) -> Column:
+    """``when(condition(value), value)``, but with ``value`` computed a single time."""
+    return F.get(F.filter(F.array(value), condition), 0)
 
 
 def parse_document(text: Column) -> Column:
     """The text as a variant, or null unless it is exactly one complete JSON value."""
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
-    complete = F.filter(F.array(parsed), lambda pair: F.try_variant_get(pair, "$[1]", "string") == END_MARK)
-    return F.variant_get(F.get(complete, 0), "$[0]", "variant")
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')))
+    complete = _only_if(pair, lambda parsed: F.try_variant_get(parsed, "$[1]", "string") == _MARK)
+    return F.variant_get(complete, "$[0]", "variant")
+
+
+def parse_objects(text: Column) -> Column:
+    """A complete JSON array of objects as an array of variants; null for any other text."""
+    return _only_if(elements(parse_document(text)), lambda items: F.forall(items, lambda x: members(x).isNotNull()))
+
+
+def parse_records(text: Column, fields: ColumnTypes, *, allow_nan: bool = False) -> Column:
+    """A complete JSON array of objects as an array of records for :func:`record_value`; otherwise null.
+
+    Keys are case-sensitive. Reading straight into the declared types is several times faster than
+    going through variants, but cannot tell a wrongly typed value from broken syntax. So only the
+    texts on which it fails are read a second time.
+    """
+    carriers = {key: _CARRIERS.get(type_name, type_name) for key, type_name in fields.items()}
+
+    def carried(record: Column) -> Column:
+        values = {key: record[key] if to == "variant" else typed_value(record[key], to) for key, to in carriers.items()}
+        return F.struct(*(value.alias(key) for key, value in values.items()), record[_MARK].alias(_MARK))
+
+    untyped = _read_records(text, dict.fromkeys(fields, "variant"), allow_nan)
+    return F.coalesce(_read_records(text, carriers, allow_nan), F.transform(untyped, carried))
+
+
+def parse_record(text: Column, fields: ColumnTypes, *, allow_nan: bool = False) -> Column:
+    """:func:`parse_records` for a text that must be one JSON object."""
+    records = parse_records(F.concat(F.lit("["), text, F.lit("]")), fields, allow_nan=allow_nan)
+    return F.get(_only_if(records, lambda found: F.size(found) == 1), 0)
+
+
+def _read_records(text: Column, fields: ColumnTypes, allow_nan: bool) -> Column:
+    schema = f"{_MARK} array<array<struct<{schema_ddl({**fields, _MARK: 'boolean'})}>>>, error string"
+    options = {"allowSingleQuotes": False, "allowNonNumericNumbers": allow_nan, "columnNameOfCorruptRecord": "error"}
+    parsed = F.from_json(F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',[{{"{_MARK}":true}}]]}}')), schema, options)
+
+    def is_complete(result: Column) -> Column:
+        records, end = F.get(result[_MARK], 0), F.get(F.get(result[_MARK], 1), 0)
+        return result["error"].isNull() & end[_MARK] & F.forall(records, lambda record: record.isNotNull())
+
+    return F.get(_only_if(parsed, is_complete)[_MARK], 0)
+
+
+def record_value(record: Column, key: str, type_name: str) -> Column:
+    """A declared field of a parsed record; null if it is missing, NaN or of another type."""
+    value = record[key]
+    if type_name == "timestamp_ntz":
+        return parse_time(value)
+    if type_name == "string":
+        return typed_value(value, type_name)
+    return finite(value) if type_name == "double" else value
 
 
 def members(node: Column) -> Column:
@@ -64,32 +110,27 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{TIME_TO_THE_SECOND}\z"), text.try_cast("timestamp_ntz"))
 
 
-def kind_of(node: Column) -> Column:
-    """One of :data:`KIND_TYPES`, or ``null``, ``object`` or ``list``.
+def typed_value(node: Column, type_name: str) -> Column:
+    """A JSON value as one of the scalar types of :func:`type_of`; null if it is something else.
+
+    Integers are valid doubles. Unlike a cast, this never reads text as a number or a number as text.
+    """
+    if type_name == "timestamp_ntz":
+        return parse_time(F.try_variant_get(node, "$", "string"))
+    stored_as = "DECIMAL|DOUBLE|BIGINT" if type_name == "double" else type_name.upper()
+    return F.when(F.schema_of_variant(node).rlike(f"^({stored_as})"), F.try_variant_get(node, "$", type_name))
+
+
+def type_of(node: Column) -> Column:
+    """``bigint``, ``double``, ``boolean``, ``timestamp_ntz``, ``string``, ``null``, ``object`` or ``array``.
 
     A ``bigint`` is written without point or exponent and fits 64 bits; other numbers are ``double``.
     """
     stored_as = F.regexp_extract(F.schema_of_variant(node), "^[A-Z]+", 0)
-    as_time = parse_time(F.try_variant_get(node, "$", "string"))
+    is_time = typed_value(node, "timestamp_ntz").isNotNull()
     return (
-        F.when(stored_as == "STRING", F.when(as_time.isNull(), "string").otherwise("timestamp"))
-        .when(stored_as.isin("DECIMAL", "DOUBLE"), "double")
+        F.when(stored_as == "STRING", F.when(is_time, "timestamp_ntz").otherwise("string"))
+        .when(stored_as == "DECIMAL", "double")
         .when(stored_as == "VOID", "null")
-        .when(stored_as == "ARRAY", "list")
         .otherwise(F.lower(stored_as))
     )
-
-
-def scalar_as(node: Column, kind: str) -> Column:
-    """The value of a scalar that is known to be of, or to widen to, the given kind."""
-    value = F.try_variant_get(node, "$", KIND_TYPES[kind])
-    return finite(value) if kind == "double" else value
-
-
-def typed_value(node: Column, type_name: str) -> Column:
-    """A JSON value as ``bigint``, ``double``, ``boolean`` or ``string``; null if it is something else.
-
-    Integers are valid doubles. Unlike a cast, this never reads text as a number or a number as text.
-    """
-    stored_as = {"double": "DECIMAL|DOUBLE|BIGINT"}.get(type_name, type_name.upper())
-    return F.when(F.schema_of_variant(node).rlike(f"^({stored_as})"), F.try_variant_get(node, "$", type_name))

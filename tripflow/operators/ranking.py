@@ -18,6 +18,17 @@ def leaderboard(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return top_k(rows, order, k).withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
+def share_of_total(rows: DataFrame, category: str, count_name: str) -> DataFrame:
+    """Each category's count, ``percentage`` of all rows and ``place``. Null is a category, last among equals.
+
+    The rows are counted in parallel; only the one row per category is ranked in a single task.
+    """
+    ranked = Window.orderBy(F.desc(count_name), F.asc_nulls_last(category))
+    total = F.sum(count_name).over(ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    counts = rows.groupBy(category).agg(F.count("*").alias(count_name))
+    return counts.withColumns({"percentage": percentage(F.col(count_name), total), "place": F.row_number().over(ranked)})
+
+
 def percentage(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` for counts, to two decimals with halves up, free of floating-point error."""
     part, whole = part.cast("decimal(19,0)"), whole.cast("decimal(19,0)")

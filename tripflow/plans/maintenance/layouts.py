@@ -14,13 +14,13 @@ from tripflow.functions.times import TimeWindow, hours_between
 from tripflow.operators.conform import fit_columns
 from tripflow.operators.frames import union_all
 from tripflow.plans.reports.raw_trips import rarest_pickup_locations
-from tripflow.plans.warehouse.reissue import RAW_LAYOUT
 from tripflow.schemas import ZONE_COLUMNS, Service
 from tripflow.sinks.catalog import register_external_table
 from tripflow.sinks.files import file_stats, write_balanced
 from tripflow.sinks.layout import Layout, Period
 from tripflow.sinks.tables import Table
 from tripflow.sources.lookup_csv import read_inferred_csv
+from tripflow.sources.raw_tables import RAW_LAYOUT
 
 
 def publish_external_table(trips: DataFrame, folder: str, name: str) -> None:

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from tripflow.functions.times import TimeWindow, time_literal
 from tripflow.operators.frames import union_all
 from tripflow.plans.maintenance import corrections, layouts
-from tripflow.plans.warehouse.reissue import RAW_LAYOUT
 from tripflow.schemas import GREEN, YELLOW, Service
 from tripflow.sinks import loads
 from tripflow.sinks.layout import Layout
 from tripflow.sinks.tables import Table
-from tripflow.sources.raw_tables import read_table
+from tripflow.sources.raw_tables import RAW_LAYOUT, read_table
 from tripflow.workspace import new_folder, new_namespace
 
 DROPOFF_RANGE = (datetime(2024, 3, 1), datetime(2024, 3, 15))

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tripflow.plans.warehouse.build import DEVELOPMENT_WINDOW, Warehouse, build_star_schema, build_warehouse
 from tripflow.plans.warehouse.fact_loads import load_facts, read_facts, replace_facts
 from tripflow.plans.warehouse.models import LazyModels, vendor_dimension
-from tripflow.plans.warehouse.reissue import RAW_LAYOUT, apply_reissue
+from tripflow.plans.warehouse.reissue import apply_reissue
 from tripflow.plans.warehouse.staging import FHV_STAGING, GREEN_STAGING, YELLOW_STAGING, Staging
 from tripflow.schemas import GREEN, Service
 from tripflow.session import run_together
 from tripflow.sinks.tables import Table
-from tripflow.sources.raw_tables import RawFolder
+from tripflow.sources.raw_tables import RAW_LAYOUT, RawFolder
 from tripflow.workspace import new_namespace
 
 # The last file month known to each of three successive incremental runs.

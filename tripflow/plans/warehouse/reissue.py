@@ -9,10 +9,9 @@ from tripflow.plans.warehouse.build import Warehouse
 from tripflow.plans.warehouse.fact_loads import FACT_LAYOUT
 from tripflow.plans.warehouse.staging import Staging
 from tripflow.quality.schema import require_schema
-from tripflow.sinks.layout import Layout, Partition
+from tripflow.sinks.layout import Partition
 from tripflow.sinks.tables import Table
-
-RAW_LAYOUT = Layout(partition_by=("file_month",))
+from tripflow.sources.raw_tables import RAW_LAYOUT
 
 
 def apply_reissue(warehouse: Warehouse, raw: Table, staging: Staging, reissued: DataFrame) -> set[Partition]:

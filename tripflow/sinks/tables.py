@@ -107,7 +107,9 @@ class Table:
         self.recover()
         self._insert(rows, overwrite=False, shuffle=shuffle)
 
-    def overwrite_partitions(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
+    def overwrite_partitions(
+        self, rows: DataFrame, partitions: Collection[Partition] = (), *, shuffle: bool = True
+    ) -> None:
         """Make ``rows`` the whole content of the partitions they fall into, and of ``partitions``.
 
         The rows must not be derived from this table, so that a rerun can always produce them again.
@@ -116,7 +118,7 @@ class Table:
         emptied = set(partitions) & self.partitions() if self.layout.partition_columns else set()
         if emptied:
             emptied -= self.layout.partitions_of(self.layout.restrict(rows, emptied))
-        self._insert(rows, overwrite=True)
+        self._insert(rows, overwrite=True, shuffle=shuffle)
         self._drop_partitions(emptied)
 
     def rewrite_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from tripflow.operators.frames import union_all
 from tripflow.schemas import Service
 from tripflow.sinks.catalog import register_external_table
+from tripflow.sinks.layout import Layout
+
+# Stored raw trips are partitioned by the file that delivered them, so that a file can be replaced.
+RAW_LAYOUT = Layout(partition_by=("file_month",))
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -83,14 +87,15 @@ class RawFolder(RawTables):
 
 
 class RawNamespace(RawTables):
-    """Raw tables held in one namespace of the catalog."""
+    """Raw tables held in one namespace of the catalog. ``lookups`` may come from elsewhere, by table name."""
 
-    def __init__(self, spark: SparkSession, namespace: str) -> None:
+    def __init__(self, spark: SparkSession, namespace: str, lookups: Mapping[str, DataFrame] | None = None) -> None:
         super().__init__(spark)
         self.namespace = namespace
+        self.lookups = lookups or {}
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.table(f"{self.namespace}.{name}")
+        return self.lookups[name] if name in self.lookups else self.spark.table(f"{self.namespace}.{name}")
 
     def catalog_name(self, name: str, namespace: str) -> str:
         return f"{self.namespace}.{name}"
