@@ -28,7 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture(scope="session", params=["sf0.01"])
+@pytest.fixture(scope="session", params=os.environ.get("TEST_DATA_SETS", "sf0.01").split(","))
 def data_dir(request: pytest.FixtureRequest) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
 

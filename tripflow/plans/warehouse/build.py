@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,9 +115,7 @@ def build_warehouse(
         )
         return warehouse.store("trips_unioned", models.union_trips(green, yellow))
 
-    unioned, zones, payment_types = run_together(
-        spark, [store_unioned, partial(_store_zones, warehouse, raw), partial(_store_payment_types, warehouse, raw)]
-    )
+    unioned, zones, payment_types = run_together(spark, [store_unioned, *_lookup_loads(warehouse, raw)])
     trips = warehouse.store("trips_deduplicated", models.deduplicate_trips(unioned, payment_types))
     load_facts(warehouse.facts, models.trip_facts(trips, zones), lookback=lookback, full_refresh=full_refresh)
     _store_marts(warehouse)
@@ -132,25 +130,23 @@ def build_star_schema(raw: RawTables, namespace: str, window: TimeWindow | None
     """
     create_namespace(raw.spark, namespace)
     warehouse = Warehouse(raw.spark, namespace)
-    run_together(
-        raw.spark,
-        [
-            lambda: replace_facts(warehouse.facts, models.LazyModels(raw, window).facts),
-            partial(_store_zones, warehouse, raw),
-            partial(_store_payment_types, warehouse, raw),
-        ],
-    )
+    facts = models.LazyModels(raw, window).facts
+    run_together(raw.spark, [lambda: replace_facts(warehouse.facts, facts), *_lookup_loads(warehouse, raw)])
     _store_marts(warehouse)
     return warehouse
 
 
-def _store_zones(warehouse: Warehouse, raw: RawTables) -> DataFrame:
-    lookup = warehouse.store("taxi_zone_lookup", fit_columns(raw.zones(), ZONE_COLUMNS))
+def store_zones(warehouse: Warehouse, zone_lookup: DataFrame) -> DataFrame:
+    """Replace the stored zone lookup and the dimension derived from it, and return the dimension."""
+    lookup = warehouse.store("taxi_zone_lookup", fit_columns(zone_lookup, ZONE_COLUMNS))
     return warehouse.store("dim_zones", models.zone_dimension(lookup))
 
 
-def _store_payment_types(warehouse: Warehouse, raw: RawTables) -> DataFrame:
-    return warehouse.store("payment_type_lookup", fit_columns(raw.payment_types(), PAYMENT_TYPE_COLUMNS))
+def _lookup_loads(warehouse: Warehouse, raw: RawTables) -> list[Callable[[], DataFrame]]:
+    return [
+        lambda: store_zones(warehouse, raw.zones()),
+        lambda: warehouse.store("payment_type_lookup", fit_columns(raw.payment_types(), PAYMENT_TYPE_COLUMNS)),
+    ]
 
 
 def _store_marts(warehouse: Warehouse) -> None:

@@ -38,6 +38,15 @@ def _bound_sql(value: int | date | datetime) -> str:
     return f"{{d '{value}'}}" if isinstance(value, date) else str(value)
 
 
+def _keyed_copy_sql(model: str, table: str, primary_key: Sequence[str]) -> list[str]:
+    """Statements that create an empty table like ``model``, with a primary key."""
+    return [
+        f"CREATE TABLE {table} AS SELECT * FROM {model} WITH NO DATA",
+        *(f"ALTER TABLE {table} ALTER COLUMN {key} SET NOT NULL" for key in primary_key),
+        f"ALTER TABLE {table} ADD PRIMARY KEY ({', '.join(primary_key)})",
+    ]
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC address, connection ``properties`` such as the user, and a limit on parallel connections."""
