@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_rows import write_with_awkward_rows, write_without_rows
 from tripflow.session import build_session
 from tripflow.sinks.catalog import create_namespace
 
@@ -15,7 +16,10 @@ from tripflow.sinks.catalog import create_namespace
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
+        # Short queries on tiny inputs never earn back the time of the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -28,9 +32,16 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture(scope="session", params=os.environ.get("TEST_DATA_SETS", "sf0.01").split(","))
-def data_dir(request: pytest.FixtureRequest) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+@pytest.fixture(scope="session", params=os.environ.get("TEST_DATA_SETS", "awkward").split(","))
+def data_dir(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of tables: the smallest sample with ``awkward`` rows added, ``empty`` tables, or a sample by name."""
+    samples = Path(os.environ["TEST_DATA_DIR"])
+    derive = {"awkward": write_with_awkward_rows, "empty": write_without_rows}.get(request.param)
+    if derive is None:
+        return str(samples / request.param)
+    folder = tmp_path_factory.mktemp(request.param)
+    derive(samples / "sf0.001", folder)
+    return str(folder)
 
 
 @pytest.fixture

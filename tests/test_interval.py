@@ -1,6 +1,62 @@
-from tests.comparison import assert_matches_sql
+from datetime import date
+
+import pytest
+
+from tests.builders import at, trip, write_lines, write_parquet
+from tests.comparison import assert_matches_sql, rows_of
+from tripflow.functions.times import TimeWindow
 from tripflow.plans.interval import expected_sql, queries
+from tripflow.plans.interval.run import IntervalTables, append_monthly_files, run_interval, seed_payment_lookup
+from tripflow.quality.suite import FailedChecksError
+from tripflow.schemas import GREEN
 
 
 def test_staged_trips_match_sql(spark, data_dir):
     assert_matches_sql(queries.stage_trips_interval(spark, data_dir), expected_sql.STAGED_TRIPS, data_dir)
+
+
+@pytest.fixture
+def folder(tmp_path):
+    """January in the declared types; February with fractional riders, a new column and a January trip."""
+    write_parquet(tmp_path / "green_tripdata_2019-01.parquet", [trip("2019-01-05"), trip("2019-01-20")], GREEN.columns)
+    drifted = {**GREEN.columns, "passenger_count": "double", "Fee": "double"}
+    february = [trip("2019-02-05", Fee=0.5), trip("2019-01-21"), trip("2019-02-06", fare_amount=-8.0)]
+    write_parquet(tmp_path / "green_tripdata_2019-02.parquet", february, drifted)
+    return str(tmp_path)
+
+
+def payments(tmp_path, *lines):
+    return write_lines(tmp_path / "payments.csv", "payment_type_id,payment_type_name", *lines)
+
+
+def test_append_keeps_drifted_columns_and_names_missing_months(spark, namespace, folder):
+    table = IntervalTables(spark, namespace).raw
+    window = TimeWindow.between("2019-01-01", "2019-04-01")
+    missing = append_monthly_files(table, folder, [GREEN], window, at("2026-01-01"))
+    assert [file.name for file in missing] == ["green_tripdata_2019-03.parquet"]
+    assert rows_of(table.read().groupBy("file_month").agg({"fee": "max"})) == [
+        (date(2019, 1, 1), None),
+        (date(2019, 2, 1), 0.5),
+    ]
+
+
+def test_windows_can_be_run_in_any_order_and_again(spark, namespace, folder, tmp_path):
+    tables, lookup = IntervalTables(spark, namespace), payments(tmp_path, "1,card")
+
+    def run(start, end, **options):
+        run_interval(tables, folder, lookup, TimeWindow.between(start, end), [GREEN], **options)
+        return [(f"{day:%m-%d}", count) for day, count in rows_of(tables.report.read(), "trip_date", "trip_count")]
+
+    assert run("2019-02-01", "2019-03-01") == [("02-05", 1)]
+    assert run("2019-01-01", "2019-01-10") == [("01-05", 1), ("02-05", 1)]
+    assert run("2019-01-01", "2019-02-01") == [("01-05", 1), ("01-20", 1), ("01-21", 1), ("02-05", 1)]
+    assert run("2019-01-01", "2019-02-01", full_refresh=True) == [("01-05", 1), ("01-20", 1)]
+
+
+def test_failed_lookup_checks_keep_all_rows_but_a_broken_key_stops_the_run(spark, namespace, folder, tmp_path):
+    tables, lookup = IntervalTables(spark, namespace), payments(tmp_path, "1,card", "1,cash", "2,")
+    assert len(seed_payment_lookup(tables.payment_lookup, lookup)) == 2
+    assert tables.payment_lookup.read().count() == 3
+    with pytest.raises(FailedChecksError, match="unique on payment_type_id"):
+        run_interval(tables, folder, lookup, TimeWindow.of_month(date(2019, 1, 1)))
+    assert not tables.staged.exists()

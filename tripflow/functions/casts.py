@@ -46,12 +46,13 @@ def _from_text_sql(value: str, target: str) -> str:
 
 
 def _double_to_amount_sql(value: str) -> str:
-    # Spark turns a double into a decimal by way of its text, which is slow. An everyday amount is a
-    # whole number of thousandths, for which integer arithmetic gives the same result in half the time.
+    # Spark turns a double into a decimal by way of its text, which costs more than the whole scan. An
+    # everyday amount is a whole number of thousandths, and a count of milliseconds is the one thing
+    # that Spark casts to a decimal with three places in plain integer arithmetic.
     thousandths = f"rint({value} * 1000)"
     return (
-        f"CASE WHEN abs({value}) < 1e6 AND {thousandths} / 1000 = {value} "
-        f"THEN cast(try_cast({thousandths} AS int) * 0.001BD AS {AMOUNT}) "
+        f"CASE WHEN abs({value}) < 1e9 AND {thousandths} / 1000 = {value} "
+        f"THEN cast(INTERVAL '0.001' SECOND * cast({thousandths} AS bigint) AS {AMOUNT}) "
         f"ELSE try_cast({value} AS {AMOUNT}) END"
     )
 

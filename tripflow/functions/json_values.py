@@ -18,10 +18,20 @@ from tripflow.functions.sql_text import schema_ddl
 from tripflow.schemas import ColumnTypes
 
 _MARK = "end_5d1c9e"
+_MARK_RECORD = f'{{"{_MARK}":true}}'
 _PLAIN_KEY = re.compile(r"\w+", re.ASCII)
 
-# The type in which a declared field leaves the parser, where that is not its own.
-_CARRIERS = {"timestamp_ntz": "string", "string": "variant"}
+# The JSON type of a variant, by the first letters of the Spark type in which it is held.
+_HELD_AS = {
+    "BIG": "bigint",
+    "DEC": "double",
+    "DOU": "double",
+    "BOO": "boolean",
+    "STR": "string",
+    "VOI": "null",
+    "OBJ": "object",
+    "ARR": "array",
+}
 
 
 def _only_if(value: Column, condition: Callable[[Column], Column]) -> Column:
@@ -41,39 +51,60 @@ def parse_objects(text: Column) -> Column:
     return _only_if(elements(parse_document(text)), lambda items: F.forall(items, lambda x: members(x).isNotNull()))
 
 
-def parse_records(text: Column, fields: ColumnTypes, *, allow_nan: bool = False) -> Column:
-    """A complete JSON array of objects as an array of records for :func:`record_value`; otherwise null.
+def parse_record(text: Column, fields: ColumnTypes, *, allow_nan: bool = False) -> Column:
+    """One complete JSON object as a record for :func:`record_value`; null for any other text.
 
-    Keys are case-sensitive. Reading straight into the declared types is several times faster than
-    going through variants, but cannot tell a wrongly typed value from broken syntax. So only the
-    texts on which it fails are read a second time.
+    Keys are case-sensitive. Reading straight into the declared types is much faster than going
+    through variants, but cannot tell a wrongly typed value from broken syntax. So only the texts on
+    which it fails are read a second time, as variants.
     """
-    carriers = {key: _CARRIERS.get(type_name, type_name) for key, type_name in fields.items()}
 
-    def carried(record: Column) -> Column:
-        values = {key: record[key] if to == "variant" else typed_value(record[key], to) for key, to in carriers.items()}
-        return F.struct(*(value.alias(key) for key, value in values.items()), record[_MARK].alias(_MARK))
+    def read(types: ColumnTypes) -> Column:
+        return _read_first_of_pair(text, _record_type(types), _MARK_RECORD, lambda end: end[_MARK], allow_nan)
 
-    untyped = _read_records(text, dict.fromkeys(fields, "variant"), allow_nan)
-    return F.coalesce(_read_records(text, carriers, allow_nan), F.transform(untyped, carried))
+    as_variants = F.array(read(dict.fromkeys(fields, "variant")))
+    return F.coalesce(read(_carriers(fields)), F.transform(as_variants, lambda record: _carried(record, fields))[0])
 
 
-def parse_record(text: Column, fields: ColumnTypes, *, allow_nan: bool = False) -> Column:
-    """:func:`parse_records` for a text that must be one JSON object."""
-    records = parse_records(F.concat(F.lit("["), text, F.lit("]")), fields, allow_nan=allow_nan)
-    return F.get(_only_if(records, lambda found: F.size(found) == 1), 0)
+def parse_records(text: Column, fields: ColumnTypes) -> Column:
+    """:func:`parse_record` for a text that must be a complete JSON array of objects."""
 
+    def read(types: ColumnTypes) -> Column:
+        page_type = f"array<{_record_type(types)}>"
+        return _read_first_of_pair(text, page_type, f"[{_MARK_RECORD}]", lambda end: F.get(end, 0)[_MARK], False)
+
+    as_variants = read(dict.fromkeys(fields, "variant"))
+    records = F.coalesce(read(_carriers(fields)), F.transform(as_variants, lambda record: _carried(record, fields)))
+    return _only_if(records, lambda found: F.forall(found, lambda record: record.isNotNull()))
+
+
+def _record_type(types: ColumnTypes) -> str:
+    return f"struct<{schema_ddl({**types, _MARK: 'boolean'})}>"
 
-def _read_records(text: Column, fields: ColumnTypes, allow_nan: bool) -> Column:
-    schema = f"{_MARK} array<array<struct<{schema_ddl({**fields, _MARK: 'boolean'})}>>>, error string"
-    options = {"allowSingleQuotes": False, "allowNonNumericNumbers": allow_nan, "columnNameOfCorruptRecord": "error"}
-    parsed = F.from_json(F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',[{{"{_MARK}":true}}]]}}')), schema, options)
 
-    def is_complete(result: Column) -> Column:
-        records, end = F.get(result[_MARK], 0), F.get(F.get(result[_MARK], 1), 0)
-        return result["error"].isNull() & end[_MARK] & F.forall(records, lambda record: record.isNotNull())
+def _carriers(fields: ColumnTypes) -> dict[str, str]:
+    """The types in which fields leave the parser. It would take any value for text, and loose notations for times."""
+    return {key: {"timestamp_ntz": "string", "string": "variant"}.get(name, name) for key, name in fields.items()}
 
-    return F.get(_only_if(parsed, is_complete)[_MARK], 0)
+
+def _carried(record: Column, fields: ColumnTypes) -> Column:
+    """A record of variants in the types of :func:`_carriers`."""
+    values = [
+        (record[key] if carrier == "variant" else typed_value(record[key], carrier)).alias(key)
+        for key, carrier in _carriers(fields).items()
+    ]
+    return F.when(record.isNotNull(), F.struct(*values, record[_MARK].alias(_MARK)))
+
+
+def _read_first_of_pair(
+    text: Column, type_name: str, mark: str, is_mark: Callable[[Column], Column], allow_nan: bool
+) -> Column:
+    # Spark reports a partly read value only through a column of a top-level struct.
+    options = {"allowSingleQuotes": False, "allowNonNumericNumbers": allow_nan, "columnNameOfCorruptRecord": "error"}
+    pair = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f",{mark}]}}"))
+    parsed = F.from_json(pair, f"{_MARK} array<{type_name}>, error string", options)
+    complete = _only_if(parsed, lambda result: result["error"].isNull() & is_mark(F.get(result[_MARK], 1)))
+    return F.get(complete[_MARK], 0)
 
 
 def record_value(record: Column, key: str, type_name: str) -> Column:
@@ -117,8 +148,9 @@ def typed_value(node: Column, type_name: str) -> Column:
     """
     if type_name == "timestamp_ntz":
         return parse_time(F.try_variant_get(node, "$", "string"))
-    stored_as = "DECIMAL|DOUBLE|BIGINT" if type_name == "double" else type_name.upper()
-    return F.when(F.schema_of_variant(node).rlike(f"^({stored_as})"), F.try_variant_get(node, "$", type_name))
+    accepted = {"double", "bigint"} if type_name == "double" else {type_name}
+    fits = _held_as(node).isin([prefix for prefix, name in _HELD_AS.items() if name in accepted])
+    return F.when(fits, F.try_variant_get(node, "$", type_name))
 
 
 def type_of(node: Column) -> Column:
@@ -126,11 +158,10 @@ def type_of(node: Column) -> Column:
 
     A ``bigint`` is written without point or exponent and fits 64 bits; other numbers are ``double``.
     """
-    stored_as = F.regexp_extract(F.schema_of_variant(node), "^[A-Z]+", 0)
-    is_time = typed_value(node, "timestamp_ntz").isNotNull()
-    return (
-        F.when(stored_as == "STRING", F.when(is_time, "timestamp_ntz").otherwise("string"))
-        .when(stored_as == "DECIMAL", "double")
-        .when(stored_as == "VOID", "null")
-        .otherwise(F.lower(stored_as))
-    )
+    json_type = F.create_map(*(F.lit(text) for pair in _HELD_AS.items() for text in pair))[_held_as(node)]
+    is_time = (json_type == "string") & typed_value(node, "timestamp_ntz").isNotNull()
+    return F.when(is_time, "timestamp_ntz").otherwise(json_type)
+
+
+def _held_as(node: Column) -> Column:
+    return F.substring(F.schema_of_variant(node), 1, 3)

@@ -33,11 +33,12 @@ def look_up(
 ) -> DataFrame:
     """Add ``columns`` (new name to lookup column) from the lookup row whose key matches.
 
-    Rows without a match get nulls, or are left out if ``how`` is ``inner``.
+    Rows without a match get nulls, or are left out if ``how`` is ``inner``. Only the least lookup row
+    of a key is used, so rows never multiply and Spark can drop a lookup whose columns nobody reads.
     """
-    wanted = lookup.select(
-        F.col(lookup_key).alias("_lookup_key"), *(F.col(source).alias(name) for name, source in columns.items())
-    )
+    values = F.struct(*(F.col(source).alias(name) for name, source in columns.items()))
+    per_key = lookup.groupBy(F.col(lookup_key).alias("_lookup_key")).agg(F.min(values).alias("_values"))
+    wanted = per_key.select("_lookup_key", "_values.*")
     return rows.join(broadcast_if_small(wanted), F.col(key) == F.col("_lookup_key"), how).drop("_lookup_key")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +40,8 @@ _SCHEMA_REPORT = {
 }
 
 
-def _models(spark: SparkSession, data_dir: str) -> models.LazyModels:
-    return models.LazyModels(RawFolder(spark, data_dir))
+def _models(spark: SparkSession, data_dir: str, needed: Collection[str] = models.RANKED_COLUMNS) -> models.LazyModels:
+    return models.LazyModels(RawFolder(spark, data_dir), needed=needed)
 
 
 def warehouse_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_zone_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, once for each of their locations that the zone dimension lacks."""
-    lazy = _models(spark, data_dir)
+    lazy = _models(spark, data_dir, needed=["dropoff_location_id"])
     ends = ["pickup_location_id", "dropoff_location_id"]
     locations = lazy.deduplicated.unpivot("trip_id", ends, "column_name", "location_id")
     return orphans(locations, "location_id", lazy.zones, "location_id")
@@ -133,13 +134,13 @@ def _offer(table: Table, name: str, rows: DataFrame) -> bool:
 
 def check_custom_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the invariants of fact table and mart hold."""
-    lazy = _models(spark, data_dir)
+    lazy = _models(spark, data_dir, needed=["dropoff_datetime", "total_amount", "fare_amount"])
     return run_custom_checks(spark, {"fact_trips": lazy.facts, "monthly_zone_revenue": lazy.revenue}, suites.INVARIANTS)
 
 
 def reconcile_warehouse_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every raw trip and its money."""
-    lazy = _models(spark, data_dir)
+    lazy = _models(spark, data_dir, needed=["total_amount"])
     return reconciliation.reconcile_layers(lazy.raw, lazy.facts)
 
 

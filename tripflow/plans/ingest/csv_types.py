@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.casts import DECIMAL_NUMBER, cast_sql, matches_sql
 from tripflow.functions.sql_text import identifier
 from tripflow.operators.frames import literal_rows
 from tripflow.operators.lookups import broadcast_if_small
-from tripflow.session import run_together
+from tripflow.session import SPLIT_WIDE_PROJECTIONS, run_together, session_settings
 from tripflow.sinks.tables import Table
 from tripflow.sources.csv_archive import CsvArchive
 from tripflow.sources.monthly_files import service_of
@@ -56,17 +56,15 @@ def infer_file_types(archive: CsvArchive) -> DataFrame:
 
 def schema_drift(archive: CsvArchive) -> DataFrame:
     """Each file against every column of its service, with the type that the service's files merge to."""
-    inferred = infer_file_types(archive)
-    merged = (
-        inferred.groupBy(service_of("file_name").alias("service"), "column_name")
-        .agg(F.bit_or("looks").alias("all_looks"))
-        .withColumn("merged_type", _type_for("all_looks"))
-    )
+    service = service_of("file_name").alias("service")
+    service_columns = archive.header_columns().select(service, "column_name").distinct()
     return (
-        archive.files.select("file_name", service_of("file_name").alias("service"))
-        .join(merged, "service")
-        .join(inferred, ["file_name", "column_name"], "left")
+        archive.files.select("file_name", service)
+        .join(service_columns, "service")
+        .join(infer_file_types(archive), ["file_name", "column_name"], "left")
         .fillna({"filled_values": 0, "inferred_type": "absent"})
+        .withColumn("all_looks", F.bit_or("looks").over(Window.partitionBy("service", "column_name")))
+        .withColumn("merged_type", _type_for("all_looks"))
         .select("file_name", "column_name", "column_position", "filled_values", "inferred_type", "merged_type")
     )
 
@@ -121,7 +119,8 @@ def load_typed(archive: CsvArchive, rows: Table, rejects: Table, *, strict: bool
         rejects.replace(find_rejects(archive, columns).hint("rebalance"))
 
     def store_rows() -> None:
-        rows.replace(typed_rows(archive, columns))
+        with session_settings(rows.spark, SPLIT_WIDE_PROJECTIONS):
+            rows.replace(typed_rows(archive, columns))
 
     if not strict:
         run_together(rows.spark, [store_rejects, store_rows])

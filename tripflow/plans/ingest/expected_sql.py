@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from tripflow.plans.warehouse.expected_sql import without_nan
+
 
 def real_time(text: str) -> str:
     """A time survives being written out again only if it was real and in the expected notation."""
@@ -13,8 +15,8 @@ def is_decimal(text: str) -> str:
     return f"regexp_full_match({text}, '-?[0-9]+([.][0-9]+)?')"
 
 
-def _without_nan(type_name: str, *names: str) -> str:
-    return ", ".join(f"TRY_CAST(nullif({name}, 'NaN'::DOUBLE) AS {type_name}) AS {name}" for name in names)
+def _numbers(type_name: str, *names: str) -> str:
+    return ", ".join(f"TRY_CAST({without_nan(name)} AS {type_name}) AS {name}" for name in names)
 
 
 # The non-empty lines of the archive, split, and whether they have as many fields as their header.
@@ -30,11 +32,11 @@ _FIELDS = f"""
 
 GREEN_TRIPS_IN_DATABASE = f"""
     SELECT vendorid, lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_flag,
-           {_without_nan("BIGINT", "ratecodeid")}, pulocationid, dolocationid,
-           {_without_nan("BIGINT", "passenger_count")},
-           {_without_nan("DOUBLE", "trip_distance", "fare_amount", "extra", "mta_tax", "tip_amount")},
-           {_without_nan("DOUBLE", "tolls_amount", "improvement_surcharge", "total_amount")}, payment_type,
-           {_without_nan("BIGINT", "trip_type")}, {_without_nan("DOUBLE", "congestion_surcharge")}
+           {_numbers("BIGINT", "ratecodeid")}, pulocationid, dolocationid,
+           {_numbers("BIGINT", "passenger_count")},
+           {_numbers("DOUBLE", "trip_distance", "fare_amount", "extra", "mta_tax", "tip_amount")},
+           {_numbers("DOUBLE", "tolls_amount", "improvement_surcharge", "total_amount")}, payment_type,
+           {_numbers("BIGINT", "trip_type")}, {_numbers("DOUBLE", "congestion_surcharge")}
     FROM green_tripdata_reissue"""
 
 CSV_REJECTS = f"""

@@ -40,6 +40,7 @@ STAGING_CHECKS = [*map(NotNull, STAGED_KEY), UniqueCombination.of(*STAGED_KEY),
 REPORT_CHECKS = [NonNegative("trip_count")]
 
 _BY_PICKUP_MONTH = Layout(period=Period("pickup_month", "pickup_datetime"))
+_BY_REPORT_MONTH = Layout(period=Period("trip_month", "trip_date"), small_partitions=True)
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ class IntervalTables:
 
     @property
     def report(self) -> Table:
-        return Table(self.spark, f"{self.namespace}.trips_report", Layout(period=Period("trip_month", "trip_date")))
+        return Table(self.spark, f"{self.namespace}.trips_report", _BY_REPORT_MONTH)
 
 
 def seed_payment_lookup(table: Table, csv_path: str) -> list[str]:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from tripflow.plans.warehouse.expected_sql import FITTED_REISSUE, GREEN_AFTER_REISSUE, amount, whole
+from tripflow.plans.warehouse.expected_sql import FITTED_REISSUE, GREEN_AFTER_REISSUE, amount, whole, without_nan
 
 
 def _distinct_trips(source: str) -> str:
     return f"""
     SELECT DISTINCT ON (vendorid, lpep_pickup_datetime, pulocationid) *
     FROM (SELECT vendorid, lpep_pickup_datetime, pulocationid, lpep_dropoff_datetime, dolocationid,
-                 nullif(tip_amount, 'NaN'::DOUBLE) AS tip_amount, nullif(total_amount, 'NaN'::DOUBLE) AS total_amount,
+                 {without_nan("tip_amount")} AS tip_amount, {without_nan("total_amount")} AS total_amount,
                  file_month
           FROM {source} WHERE vendorid IS NOT NULL AND lpep_pickup_datetime IS NOT NULL AND pulocationid IS NOT NULL)
     ORDER BY lpep_dropoff_datetime, total_amount DESC NULLS LAST, tip_amount DESC NULLS LAST, dolocationid,

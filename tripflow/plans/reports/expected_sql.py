@@ -1,6 +1,6 @@
 """The exact reports in DuckDB SQL, for the tests. Estimates and fits are tested against NumPy instead."""
 
-from tripflow.plans.warehouse.expected_sql import MONTHLY_ZONE_REVENUE, amount
+from tripflow.plans.warehouse.expected_sql import MONTHLY_ZONE_REVENUE, amount, without_nan
 
 _GREEN_IN_NOVEMBER = "(FROM green_tripdata WHERE date_trunc('month', lpep_pickup_datetime) = DATE '2025-11-01')"
 
@@ -29,7 +29,7 @@ TOP_PICKUP_ZONE = f"""
     GROUP BY 1 ORDER BY 2 DESC NULLS LAST, 1 NULLS LAST LIMIT 1"""
 
 LARGEST_TIP_DROPOFF = f"""
-    SELECT zone AS dropoff_zone, nullif(tip_amount, 'NaN'::DOUBLE) AS tip_amount
+    SELECT zone AS dropoff_zone, {without_nan("tip_amount")} AS tip_amount
     FROM {_GREEN_IN_NOVEMBER} JOIN taxi_zone_lookup ON locationid = dolocationid
     WHERE pulocationid IN (SELECT locationid FROM taxi_zone_lookup WHERE zone = 'Marrow Quay North')
     ORDER BY 2 DESC NULLS LAST, 1 NULLS LAST LIMIT 1"""

@@ -95,12 +95,13 @@ def approx_distinct_trips_and_routes(spark: SparkSession, data_dir: str) -> Data
 def best_zone_for_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone with the highest green revenue in a year. Only that year's trips are read."""
     year = TimeWindow.between(date(REVENUE_YEAR, 1, 1), date(REVENUE_YEAR + 1, 1, 1))
-    return star_schema.best_zone(LazyModels(RawFolder(spark, data_dir), year).revenue, GREEN.label, REVENUE_YEAR)
+    revenue = LazyModels(RawFolder(spark, data_dir), year, needed=["total_amount"]).revenue
+    return star_schema.best_zone(revenue, GREEN.label, REVENUE_YEAR)
 
 
 def service_month_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart's trips per service and calendar month."""
-    return star_schema.monthly_trip_totals(LazyModels(RawFolder(spark, data_dir)).revenue)
+    return star_schema.monthly_trip_totals(LazyModels(RawFolder(spark, data_dir), needed=[]).revenue)
 
 
 def approx_trip_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +111,7 @@ def approx_trip_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where chains of trips tend to carry vehicles."""
-    models = LazyModels(RawFolder(spark, data_dir))
+    models = LazyModels(RawFolder(spark, data_dir), needed=["dropoff_location_id"])
     return star_schema.rank_zones_by_flow(models.facts, models.zones)
 
 

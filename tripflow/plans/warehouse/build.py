@@ -23,7 +23,7 @@ from tripflow.sinks.layout import Layout
 from tripflow.sinks.tables import Table
 from tripflow.sources.raw_tables import RawTables
 
-REVENUE_LAYOUT = Layout(partition_by=("service_type", "revenue_month"))
+REVENUE_LAYOUT = Layout(partition_by=("service_type", "revenue_month"), small_partitions=True)
 REVENUE_KEY = ("pickup_zone", "revenue_month", "service_type")
 
 MODEL_NAMES = (

@@ -8,6 +8,10 @@ def amount(value: str) -> str:
     return f"TRY_CAST(CAST({value} AS VARCHAR) AS DECIMAL(18,3))"
 
 
+def without_nan(value: str) -> str:
+    return f"CASE WHEN NOT isnan({value}) THEN {value} END"
+
+
 def whole(value: str, type_name: str = "BIGINT") -> str:
     return f"CASE WHEN isfinite({value}) AND {value} = floor({value}) THEN TRY_CAST({value} AS {type_name}) END"
 

@@ -1,11 +1,12 @@
 """The models between staging and the revenue mart, as functions from frames to a frame.
 
-Chained without storing anything, they make one plan with two shuffles: one to remove repeated
-trips and one for the mart's aggregate.
+Chained without storing anything, they make one plan that shuffles trips twice: once to remove
+repeats, and once, already aggregated, for the mart.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -25,6 +26,14 @@ from tripflow.sources.raw_tables import RawTables
 # What identifies a trip, in the order in which it enters trip_id.
 TRIP_KEY = ("vendor_id", "pickup_datetime", "pickup_location_id", "service_type")
 
+# What decides between reports of the same trip. The earliest dropoff wins, then the highest total, which
+# puts a charge before its refund. The lowest other values only make the choice independent of input order.
+RANKED_COLUMNS = (
+    "dropoff_datetime",
+    "total_amount",
+    *sorted(set(TRIP_COLUMNS) - {*TRIP_KEY, "dropoff_datetime", "total_amount"}),
+)
+
 # The licensed meter vendors, by id.
 VENDOR_NAMES = {1: "Creative Mobile Technologies", 2: "VeriFone Inc.", 4: "Unknown/Other"}
 
@@ -96,17 +105,10 @@ def trip_id() -> Column:
 
 
 def report_preference(**substitutes: Column) -> list[Column]:
-    """The order in which reports of the same trip are trusted.
-
-    The earliest dropoff wins, then the highest total, which puts a charge before its refund. The
-    remaining columns only make the choice independent of input order. ``substitutes`` rank a
-    column by another expression.
-    """
-    remaining = sorted(set(TRIP_COLUMNS) - {*TRIP_KEY, "dropoff_datetime", "total_amount"})
+    """The order of :data:`RANKED_COLUMNS`. ``substitutes`` rank a column by another expression."""
     return [
-        F.asc_nulls_last("dropoff_datetime"),
-        F.desc_nulls_last("total_amount"),
-        *(F.asc_nulls_last(substitutes.get(name, name)) for name in remaining),
+        (F.desc_nulls_last if name == "total_amount" else F.asc_nulls_last)(substitutes.get(name, name))
+        for name in RANKED_COLUMNS
     ]
 
 
@@ -123,10 +125,17 @@ def _in_fact_order(trips: DataFrame) -> DataFrame:
     return trips.select(*declared, *(name for name in present if name not in FACT_COLUMNS))
 
 
-def deduplicate_trips(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
-    """One row per trip. The id and the description are added afterwards, so they are not shuffled."""
+def deduplicate_trips(
+    unioned: DataFrame, payment_types: DataFrame, needed: Collection[str] = RANKED_COLUMNS
+) -> DataFrame:
+    """One row per trip. The id and the description are added afterwards, so they are not shuffled.
+
+    A caller that reads only the key and a few ``needed`` columns can name them. Ties are then broken
+    just as far as decides those, and Spark neither reads nor shuffles the columns ranked after them.
+    """
     time_first = sorted(TRIP_KEY, key=lambda name: name != "pickup_datetime")
-    trips = first_per_key(unioned, time_first, report_preference()).withColumn("trip_id", trip_id())
+    order = report_preference()[: max(map(RANKED_COLUMNS.index, needed), default=0) + 1]
+    trips = first_per_key(unioned, time_first, order).withColumn("trip_id", trip_id())
     return _in_fact_order(describe_payment(trips, payment_types, "payment_type_description"))
 
 
@@ -167,10 +176,14 @@ def revenue_by_zone_and_month(facts: DataFrame) -> DataFrame:
 
 @dataclass
 class LazyModels:
-    """The models over some raw tables, with nothing stored in between."""
+    """The models over some raw tables, with nothing stored in between.
+
+    ``window`` limits the pickup times, and ``needed`` is as in :func:`deduplicate_trips`.
+    """
 
     raw: RawTables
     window: TimeWindow | None = None
+    needed: Collection[str] = RANKED_COLUMNS
 
     def staged(self, staging: Staging) -> DataFrame:
         return staging.rows(self.raw.trips(staging.service), self.window)
@@ -181,7 +194,7 @@ class LazyModels:
 
     @cached_property
     def deduplicated(self) -> DataFrame:
-        return deduplicate_trips(self.unioned, self.raw.payment_types())
+        return deduplicate_trips(self.unioned, self.raw.payment_types(), self.needed)
 
     @cached_property
     def zones(self) -> DataFrame:

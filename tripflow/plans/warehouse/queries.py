@@ -22,12 +22,10 @@ from tripflow.workspace import new_namespace
 DELIVERY_HISTORY = (date(2019, 12, 1), date(2025, 10, 1), date.max)
 
 
-class DeliveredBy(RawFolder):
+class _DeliveredSoFar(RawFolder):
     """The raw tables as they stood when ``last_month`` was the newest file."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, last_month: date) -> None:
-        super().__init__(spark, data_dir)
-        self.last_month = last_month
+    last_month = date.min
 
     def trips(self, service: Service) -> DataFrame:
         return super().trips(service).where(F.col("file_month") <= self.last_month)
@@ -98,9 +96,10 @@ def warehouse_dev_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay_deliveries(spark: SparkSession, data_dir: str, lookback: timedelta) -> DataFrame:
-    table = _new_warehouse(spark).facts
+    raw, table = _DeliveredSoFar(spark, data_dir), _new_warehouse(spark).facts
     for last_month in DELIVERY_HISTORY:
-        load_facts(table, LazyModels(DeliveredBy(spark, data_dir, last_month)).facts, lookback=lookback)
+        raw.last_month = last_month
+        load_facts(table, LazyModels(raw).facts, lookback=lookback)
     return read_facts(table)
 
 

@@ -12,7 +12,11 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# The JVM never compiles a method above this size, which a wide projection can reach if Spark does not split it.
+SPLIT_WIDE_PROJECTIONS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 DEFAULT_SETTINGS = {
+    **SPLIT_WIDE_PROJECTIONS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

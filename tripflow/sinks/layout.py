@@ -41,11 +41,15 @@ class Period:
 
 @dataclass(frozen=True)
 class Layout:
-    """Partitioning by some of the table's own columns and by a time period, both optional."""
+    """Partitioning by some of the table's own columns and by a time period, both optional.
+
+    Set ``small_partitions`` only if no partition can outgrow a single file, as in an aggregate.
+    """
 
     partition_by: tuple[str, ...] = ()
     period: Period | None = None
     cluster_by: tuple[str, ...] = ()
+    small_partitions: bool = False
 
     @property
     def partition_columns(self) -> tuple[str, ...]:
@@ -64,7 +68,10 @@ class Layout:
         tasks, where a plain repartition would send the busiest month through a single task.
         """
         rows = self.with_period(rows)
-        if shuffle and self.partition_columns:
+        if shuffle and self.small_partitions:
+            # A rebalance would leave all the little files to one task.
+            rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *self.partition_columns)
+        elif shuffle and self.partition_columns:
             rows = rows.hint("rebalance", *self.partition_columns)
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*self.partition_columns, *self.cluster_by)

@@ -127,6 +127,7 @@ class Table:
         The rows are first stored in a side table. If the job stops while they are being copied in,
         old rows may exist nowhere else, and :meth:`recover` finishes the copy.
         """
+        self._check_layout(describe(self.spark, self.name), overwrite=True)
         self._pending._create(rows)
         self._pending.set_properties({_REWRITTEN_PARTITIONS: json.dumps(list(partitions))})
         self.recover()

@@ -71,14 +71,17 @@ class RawTables(ABC):
 
 
 class RawFolder(RawTables):
-    """Raw tables stored as ``<name>.parquet`` in one folder."""
+    """Raw tables stored as ``<name>.parquet`` in one folder. Each is listed once, when it is first used."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         super().__init__(spark)
         self.data_dir = data_dir
+        self._opened: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        if name not in self._opened:
+            self._opened[name] = read_table(self.spark, self.data_dir, name)
+        return self._opened[name]
 
     def catalog_name(self, name: str, namespace: str) -> str:
         external = f"{namespace}.source_{name}"
