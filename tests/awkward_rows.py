@@ -97,7 +97,8 @@ PAYLOADS = [
     message("2025-03-09 02:30:00", 9001, tip_amount=1e8, total_amount=0.0005),
     message("1969-12-31 23:59:59", 9004, tip_amount=-0.125),
     message("2025-09-01 00:00:00", 9003, tip_amount=1e30),
-    *(message(time, trip_distance=7.0) for time in ("2025-02-30 10:00:00", "2025-10-01", "2025-10-01 8:00:00", 20251001)),
+    *(message(time, trip_distance=7.0) for time in ("2025-02-30 10:00:00", "2025-10-01", "2025-10-01 8:00:00")),
+    message(20251001, trip_distance=7.0),
 ]
 
 _RECORD = '{"Tip_Amt": 0.005, "Payment_Type": "Cash"}'
@@ -139,7 +140,11 @@ _ODD_BOOK = {
     "number_of_pages": "many",
     "cover": ["front"],
     "request_id": "shadow",
-    "authors": [None, "anonymous", {"url": "/authors/odd", "name": 5, "Name": "x", "born": {"on": "2020-01-01 10:00:00"}}],
+    "authors": [
+        None,
+        "anonymous",
+        {"url": "/authors/odd", "name": 5, "Name": "x", "born": {"on": "2020-01-01 10:00:00"}},
+    ],
     "identifiers": {"loose": "no list", "it's \"new\".": [1, 2.5, True]},
     "subjects": {"name": "not a list"},
     "grid": [[1, 2], [], [[3]]],
@@ -180,7 +185,8 @@ def write_with_awkward_rows(sample: Path, folder: Path) -> None:
     for name, rows in AWKWARD_ROWS.items():
         table = pq.read_table(sample / f"{name}.parquet")
         records = [row if isinstance(row, dict) else dict(zip(table.column_names, row, strict=True)) for row in rows]
-        pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(records, table.schema)]), folder / f"{name}.parquet")
+        added = pa.Table.from_pylist(records, table.schema)
+        pq.write_table(pa.concat_tables([table, added]), folder / f"{name}.parquet")
 
 
 def write_without_rows(sample: Path, folder: Path) -> None:

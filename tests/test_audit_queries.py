@@ -15,6 +15,7 @@ CASES = {
     queries.check_custom_invariants: expected_sql.INVARIANT_RESULTS,
     queries.reconcile_warehouse_layers: expected_sql.RECONCILED_LAYERS,
     queries.file_month_audit: expected_sql.FILE_MONTH_AUDIT,
+    queries.reissue_changes: expected_sql.REISSUE_CHANGES,
 }
 
 

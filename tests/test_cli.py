@@ -67,8 +67,8 @@ def test_csv_chain_and_reissue(spark, namespace, run, count, tmp_path):
     run(f"csv-to-mart {folders} --last-month 2019-02 {lookups}")
     write_parquet(tmp_path / "reissued.parquet", [trip("2019-02-09", total_amount=3.0)], raw_columns(GREEN))
     run("reissue --input @reissued.parquet --service green --raw-namespace NS --namespace NS")
-    mart = spark.table(f"{namespace}.monthly_zone_revenue")
-    assert rows_of(mart, "revenue_month", "revenue_monthly_total_amount") == [(date(2019, 1, 1), 10.5), (date(2019, 2, 1), 3)]
+    totals = rows_of(spark.table(f"{namespace}.monthly_zone_revenue"), "revenue_month", "revenue_monthly_total_amount")
+    assert totals == [(date(2019, 1, 1), 10.5), (date(2019, 2, 1), 3)]
 
 
 def test_backfill(run, count, tmp_path):

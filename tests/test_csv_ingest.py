@@ -104,7 +104,9 @@ def test_backfill_replaces_only_the_requested_months(spark, folder, namespace):
     ]
 
 
-@pytest.mark.parametrize("lines", [["locationid,zone,borough,service_zone", "1,a,b,c"], [",".join(ZONE_COLUMNS), "x,a,b,c"]])
+@pytest.mark.parametrize(
+    "lines", [["locationid,zone,borough,service_zone", "1,a,b,c"], [",".join(ZONE_COLUMNS), "x,a,b,c"]]
+)
 def test_lookup_with_another_header_or_type_is_refused(spark, tmp_path, lines):
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_typed_csv(spark, write_lines(tmp_path / "zones.csv", *lines), ZONE_COLUMNS).collect()

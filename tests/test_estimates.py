@@ -113,3 +113,16 @@ def test_known_tariff_is_recovered_and_an_ambiguous_one_is_not_guessed(spark, tm
         pytest.approx(("Green", 2019, 30, 2.5, 2.0, 0.25, 0.0), abs=1e-6),
         ("Green", 2020, 30, None, None, None, None),
     ]
+
+
+def test_only_fares_far_from_the_tariff_are_flagged(spark, tmp_path):
+    def metered(number, surplus=0.0, **values):
+        miles, minutes = 1.0 + number % 7, 5 + number % 11
+        fare = 2.5 + 2 * miles + 0.25 * minutes + surplus
+        return trip("2019-06-01", minutes, pulocationid=number, trip_distance=miles, fare_amount=fare, **values)
+
+    honest = [metered(number, surplus=number % 3 / 10) for number in range(200)]
+    odd = [metered(200, 12.0), metered(201, -11.0), metered(202, 50.0, ratecodeid=2), metered(203, float("nan"))]
+    flagged = queries.flag_unusual_fares(spark, write_raw_folder(tmp_path, green=honest + odd, yellow=odd))
+    gaps = flagged.selectExpr("service_type", "round(fare_amount - expected_fare)")
+    assert rows_of(gaps) == [("Green", -11.0), ("Green", 12.0)]

@@ -13,6 +13,8 @@ import pytest
 from tripflow.plans.feeds import queries
 from tripflow.plans.feeds.trips import TRIP_FIELDS
 
+CENT = Decimal("0.01")
+
 
 def parse(body):
     def refuse(constant):
@@ -69,20 +71,30 @@ def assert_rows(frame, expected):
 
 
 @pytest.fixture(scope="module")
-def records(data_dir):
+def recorded_pages(data_dir):
     rows = pq.read_table(f"{data_dir}/trip_api_pages.parquet").to_pylist()
-    pages = {(row["feed_id"], row["page_no"]): parse(row["body"]) for row in rows}
+    return {(row["feed_id"], row["page_no"]): parse(row["body"]) for row in rows}
+
+
+@pytest.fixture(scope="module")
+def pages(recorded_pages):
+    """The records of each page before the end of its feed; none for an unreadable page."""
     found = {}
-    for feed in {feed for feed, _ in pages}:
+    for feed in {feed for feed, _ in recorded_pages}:
         for number in count(1):
-            page = pages.get((feed, number), [])
+            page = recorded_pages.get((feed, number), [])
             if page == []:
                 break
-            if isinstance(page, list) and all(isinstance(record, dict) for record in page):
-                found |= {(feed, number, position): record for position, record in enumerate(page)}
+            readable = isinstance(page, list) and all(isinstance(record, dict) for record in page)
+            found[feed, number] = page if readable else []
     return found
 
 
+@pytest.fixture(scope="module")
+def records(pages):
+    return {(*place, position): record for place, page in pages.items() for position, record in enumerate(page)}
+
+
 @pytest.fixture(scope="module")
 def books(data_dir):
     return {
@@ -106,7 +118,7 @@ def test_trip_summary(spark, data_dir, records):
     times = [time for record in records.values() if (time := as_time(record.get("Trip_Pickup_DateTime")))]
     tips = [typed(record.get("Tip_Amt"), "double") for record in records.values()]
     tips = [Decimal(repr(tip)) for tip in tips if tip is not None]
-    total = sum(tips).quantize(Decimal("0.01"), ROUND_HALF_UP) if tips else None
+    total = sum(tips).quantize(CENT, ROUND_HALF_UP) if tips else None
     expected = (len(records), min(times, default=None), max(times, default=None), total)
     assert_rows(queries.api_trip_summary(spark, data_dir), [expected])
 
@@ -114,10 +126,8 @@ def test_trip_summary(spark, data_dir, records):
 def test_payment_share(spark, data_dir, records):
     counts = Counter(typed(record.get("Payment_Type"), "string") for record in records.values())
     ranked = sorted(counts, key=lambda name: (-counts[name], name is None, name))
-    expected = [
-        (name, counts[name], (Decimal(100 * counts[name]) / len(records)).quantize(Decimal("0.01"), ROUND_HALF_UP), place)
-        for place, name in enumerate(ranked, 1)
-    ]
+    shares = {name: (Decimal(100 * n) / len(records)).quantize(CENT, ROUND_HALF_UP) for name, n in counts.items()}
+    expected = [(name, counts[name], shares[name], place) for place, name in enumerate(ranked, 1)]
     assert_rows(queries.api_payment_share(spark, data_dir), expected)
 
 
@@ -135,6 +145,15 @@ def test_inferred_schema(spark, data_dir, records):
     assert_rows(queries.api_inferred_schema(spark, data_dir), expected)
 
 
+def test_feed_audit_accounts_for_every_page(spark, data_dir, recorded_pages, pages):
+    feeds = defaultdict(Counter)
+    for place in recorded_pages:
+        state = "stale" if place not in pages else "readable" if pages[place] else "unreadable"
+        feeds[place[0]].update({state: 1, "records": len(pages.get(place, []))})
+    expected = [(feed, n["records"], n["readable"], n["unreadable"], n["stale"]) for feed, n in feeds.items()]
+    assert_rows(queries.api_feed_audit(spark, data_dir), expected)
+
+
 def test_books_and_their_child_counts(spark, data_dir, books):
     expected = [
         (

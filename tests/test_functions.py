@@ -37,6 +37,7 @@ def test_amounts_are_rounded_from_their_shortest_notation(spark):
         ("double", AMOUNT, {1.5: Decimal("1.500")}, [inf, 1e15]),
         ("double", "bigint", {3.0: 3, -(2.0**63): -(2**63)}, [2.7, -inf, 2.0**63]),
         ("bigint", "int", {5: 5}, [2**31]),
+        ("bigint", "timestamp_ntz", {}, [20190101]),
         ("string", "bigint", {"1.0": 1, "-007": -7}, ["abc", "1.5", " 1", "1\n", "1e3", "+1", "9" * 19]),
         ("string", "double", {"-1.25": -1.25}, ["NaN", ".5", "1e3", "1d", ""]),
         ("string", "timestamp_ntz", {"2019-03-10 02:30:00": at("2019-03-10 02:30")}, ["2019-02-30 10:00:00", "2019"]),

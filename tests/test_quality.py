@@ -65,7 +65,8 @@ def test_freshness_limits_are_exclusive(spark):
 
 
 def test_only_the_matching_candidate_may_be_written(spark, data_dir):
-    findings = {(row.candidate, row.column_name): row[2:] for row in queries.check_fact_schema(spark, data_dir).collect()}
+    report = queries.check_fact_schema(spark, data_dir).collect()
+    findings = {(row.candidate, row.column_name): row[2:] for row in report}
     assert {name: findings["fact_trips", name] for name in FACT_COLUMNS} == {
         name: (type_name, type_name, "ok", True) for name, type_name in FACT_COLUMNS.items()
     }

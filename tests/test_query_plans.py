@@ -32,7 +32,7 @@ def test_revenue_mart_shuffles_trips_twice_and_thins_hot_keys_first(spark, data_
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(LazyModels(RawFolder(spark, data_dir)).revenue)
     shuffle_keys = re.findall(r"Exchange hashpartitioning\((\w+)", plan)
-    assert shuffle_keys == ["_groupingexpression", "pickup_datetime", "locationid"]
+    assert shuffle_keys == ["_groupingexpression", "pickup_datetime", "location_id"]
     assert plan.count("BroadcastHashJoin") == 1
     assert re.search(r"Exchange hashpartitioning\(pickup_datetime.*\n.*WindowGroupLimit .*Partial", plan)
     assert not re.search("SortMergeJoin|Python|md5", plan)

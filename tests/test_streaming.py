@@ -161,10 +161,11 @@ def test_lateness_matches_a_message_by_message_watermark(tmp_path, backlog, wind
         is_late = index > 0 and window + timedelta(minutes=5) <= max(pickups[:index]) - timedelta(seconds=5)
         expected[window, location, is_late] += location is not None
 
+    rows = [(i, start + timedelta(minutes=i // 7), message(str(pickups[i]), locations[i])) for i in range(600)]
+
     def deliver(first, last):
-        rows = [(i, start + timedelta(minutes=i // 7), message(str(pickups[i]), locations[i])) for i in range(first, last)]
         columns = {"message_id": "bigint", "arrived_at": "timestamp_ntz", "payload": "string"}
-        write_parquet(tmp_path / "log" / f"{first}.parquet", reversed(rows), columns)
+        write_parquet(tmp_path / "log" / f"{first}.parquet", reversed(rows[first:last]), columns)
         return ParquetLog(str(tmp_path / "log"))
 
     counts = LatenessCounts(windows)

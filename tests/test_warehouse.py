@@ -49,7 +49,8 @@ def test_earliest_dropoff_then_highest_total_wins_within_a_service(raw):
         trip("2019-01-01 08:00", payment_type=None, dolocationid=77),
     ]
     facts = LazyModels(raw(green=reports, yellow=[trip("2019-01-01 08:00", payment_type=7)])).facts
-    assert rows_of(facts, "service_type", "total_amount", "payment_type", "payment_type_description", "dropoff_zone") == [
+    columns = ["service_type", "total_amount", "payment_type", "payment_type_description", "dropoff_zone"]
+    assert rows_of(facts, *columns) == [
         ("Green", Decimal(10), 0, "Not stated", None),
         ("Yellow", Decimal(10), 7, "Unknown", "Old Town"),
     ]

@@ -150,7 +150,7 @@ def partition_trips(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(
-    option("strategy", "how the batch is applied", choices=["append", "truncate", "merge", "delete-insert", "interval"]),
+    option("strategy", "how to apply the batch", choices=["append", "truncate", "merge", "delete-insert", "interval"]),
     _INPUT,
     option("--table", "the table to load, which is created if need be"),
     option("--partition-by", "the table's partition columns", nargs="+", default=[]),

@@ -28,6 +28,10 @@ def is_fractional(type_name: str) -> bool:
     return type_name in FLOATING_TYPES or type_name.startswith("decimal")
 
 
+def is_number(type_name: str) -> bool:
+    return type_name in INTEGER_TYPES or is_fractional(type_name)
+
+
 def matches_sql(value: str, pattern: str) -> str:
     """SQL that tests whether the whole of a text matches a regular expression."""
     return f"{value} RLIKE r'\\A{pattern}\\z'"
@@ -60,6 +64,9 @@ def _double_to_amount_sql(value: str) -> str:
 def _lenient_sql(value: str, source: str, target: str) -> str:
     if source == "string":
         return _from_text_sql(value, target)
+    if target != "string" and is_number(source) != is_number(target):
+        # Spark would refuse the plan, or take a number for a count of seconds.
+        return f"cast(NULL AS {target})"
     if source == "double" and target == AMOUNT:
         return _double_to_amount_sql(value)
     if is_fractional(source) and target in INTEGER_TYPES:
@@ -120,6 +127,6 @@ def common_type(type_names: Iterable[str]) -> str:
         return names.pop()
     if names and names <= set(INTEGER_TYPES):
         return max(names, key=INTEGER_TYPES.index)
-    if names and all(name in INTEGER_TYPES or is_fractional(name) for name in names):
+    if names and all(map(is_number, names)):
         return "double"
     return "string"

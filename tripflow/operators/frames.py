@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.sql_text import schema_ddl
 from tripflow.schemas import ColumnTypes
+from tripflow.session import session_settings
+
+# Otherwise a cached frame keeps all shuffle partitions, however small, and is written as that many files.
+_COALESCE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -41,7 +45,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
+    with session_settings(rows.sparkSession, _COALESCE_CACHED_PARTITIONS):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

@@ -25,8 +25,11 @@ def share_of_total(rows: DataFrame, category: str, count_name: str) -> DataFrame
     """
     ranked = Window.orderBy(F.desc(count_name), F.asc_nulls_last(category))
     total = F.sum(count_name).over(ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    counts = rows.groupBy(category).agg(F.count("*").alias(count_name))
-    return counts.withColumns({"percentage": percentage(F.col(count_name), total), "place": F.row_number().over(ranked)})
+    return (
+        rows.groupBy(category)
+        .agg(F.count("*").alias(count_name))
+        .withColumns({"percentage": percentage(F.col(count_name), total), "place": F.row_number().over(ranked)})
+    )
 
 
 def percentage(part: Column, whole: Column) -> Column:

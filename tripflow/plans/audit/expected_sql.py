@@ -141,3 +141,21 @@ FILE_MONTH_AUDIT = f"""
            count(*) FILTER (pickup >= file_month + INTERVAL 1 MONTH) AS after_month,
            count(*) - count(pickup) AS no_pickup, min(pickup) AS first_pickup, max(pickup) AS last_pickup
     FROM ({ALL_PICKUPS}) GROUP BY 1, 2"""
+
+_REISSUE_MEASURES = """ratecodeid passenger_count trip_type trip_distance fare_amount extra mta_tax tip_amount
+                       tolls_amount improvement_surcharge total_amount congestion_surcharge"""
+
+_COMPARED_COLUMNS = f"""
+    file_month, vendorid, lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_flag, pulocationid, dolocationid,
+    payment_type, {", ".join(f"{warehouse.without_nan(name)} AS {name}" for name in _REISSUE_MEASURES.split())}"""
+
+REISSUE_CHANGES = f"""
+    WITH later AS (SELECT {_COMPARED_COLUMNS} FROM green_tripdata_reissue),
+         earlier AS (SELECT {_COMPARED_COLUMNS} FROM green_tripdata SEMI JOIN later USING (file_month))
+    SELECT file_month, count(*) FILTER (change = 0) AS unchanged_rows, count(*) FILTER (change = 1) AS added_rows,
+           count(*) FILTER (change = -1) AS withdrawn_rows,
+           coalesce(sum(change * {warehouse.amount("total_amount")}), 0) AS total_change
+    FROM (SELECT *, 0 AS change FROM (FROM later INTERSECT ALL FROM earlier)
+          UNION ALL SELECT *, 1 FROM (FROM later EXCEPT ALL FROM earlier)
+          UNION ALL SELECT *, -1 FROM (FROM earlier EXCEPT ALL FROM later))
+    GROUP BY 1"""

@@ -21,7 +21,7 @@ from tripflow.quality.checks import broken_rules, orphans, repeated_keys, unacce
 from tripflow.quality.profile import profile_columns
 from tripflow.quality.schema import SchemaMismatchError, compare_schema
 from tripflow.quality.suite import run_custom_checks
-from tripflow.schemas import ALL_SERVICES, METERED_SERVICES, YELLOW
+from tripflow.schemas import ALL_SERVICES, GREEN, METERED_SERVICES, YELLOW
 from tripflow.sinks.tables import Table
 from tripflow.sources.raw_tables import RawFolder
 from tripflow.workspace import new_namespace, scratch_space
@@ -149,6 +149,12 @@ def file_month_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.audit_file_months(RawFolder(spark, data_dir))
 
 
+def reissue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What applying the reissued green files would change, file by file."""
+    raw = RawFolder(spark, data_dir)
+    return reconciliation.compare_reissue(raw.trips(GREEN), raw.table("green_tripdata_reissue"))
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and distinct values of every column of the raw trip tables."""
     raw = RawFolder(spark, data_dir)

@@ -8,12 +8,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.casts import AMOUNT_SUM, amount
+from tripflow.functions.casts import AMOUNT_SUM, amount, amount_sum
 from tripflow.functions.times import month_start
+from tripflow.operators.conform import column_types, conform_types, merged_columns
 from tripflow.operators.frames import union_all
 from tripflow.quality.freshness import ERROR_AFTER, WARN_AFTER, check_freshness
 from tripflow.schemas import ALL_SERVICES, METERED_SERVICES
-from tripflow.sources.raw_tables import RawTables
+from tripflow.sources.raw_tables import RAW_LAYOUT, RawTables
 
 
 def reconcile_layers(raw: RawTables, facts: DataFrame) -> DataFrame:
@@ -71,6 +72,30 @@ def audit_file_months(raw: RawTables) -> DataFrame:
     )
 
 
+def compare_reissue(original: DataFrame, reissued: DataFrame) -> DataFrame:
+    """Per reissued file month: its unchanged, added and withdrawn rows, and the change in total amount.
+
+    Rows are compared on the columns that both deliveries have, copy by copy. A corrected row
+    therefore counts once as withdrawn and once as added.
+    """
+    old, new = column_types(original), column_types(reissued)
+    shared = {name: type_name for name, type_name in merged_columns([old, new]).items() if name in old and name in new}
+    replaced = RAW_LAYOUT.restrict(original, RAW_LAYOUT.partitions_of(reissued))
+    copies = (
+        conform_types(replaced, shared)
+        .withColumn("is_new", F.lit(False))
+        .unionByName(conform_types(reissued, shared).withColumn("is_new", F.lit(True)))
+        .groupBy(*shared)
+        .agg(F.expr("count_if(NOT is_new) AS before"), F.expr("count_if(is_new) AS after"))
+    )
+    return copies.groupBy("file_month").agg(
+        F.expr("sum(least(before, after)) AS unchanged_rows"),
+        F.expr("sum(greatest(after - before, 0)) AS added_rows"),
+        F.expr("sum(greatest(before - after, 0)) AS withdrawn_rows"),
+        amount_sum(F.zeroifnull(amount("total_amount")) * F.expr("after - before")).alias("total_change"),
+    )
+
+
 def raw_freshness(
     raw: RawTables,
     check_times: Sequence[datetime],

@@ -69,6 +69,11 @@ def api_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_flat_schema(trips.trip_documents(_current_pages(spark, data_dir)), DOCUMENT)
 
 
+def api_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feed of the trip service yields, and how many of its pages a load has to skip."""
+    return trips.audit_feeds(_pages(spark, data_dir))
+
+
 def ingest_book_api(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request and store all books, and list them with the numbers of their child rows."""
     source, tables = RecordedResponses(_responses(spark, data_dir)), _new_book_tables(spark)

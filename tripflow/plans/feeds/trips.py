@@ -17,7 +17,7 @@ from tripflow.operators.json_tables import DOCUMENT, ROOT_ID
 from tripflow.session import run_together
 from tripflow.sinks.catalog import create_namespace
 from tripflow.sinks.tables import Table
-from tripflow.sources.paged import PageSource, read_pages
+from tripflow.sources.paged import PageSource, before_end, feed_ends, read_pages
 from tripflow.workspace import scratch_space
 
 logger = logging.getLogger(__name__)
@@ -98,3 +98,22 @@ def summarize_trips(trips: DataFrame) -> DataFrame:
         F.max("trip_pickup_date_time").alias("last_pickup"),
         exact_sum("tip_amt", "decimal(38,2)").alias("total_tips"),
     )
+
+
+def audit_feeds(pages: DataFrame) -> DataFrame:
+    """Per recorded feed: its ``records``, and how many pages are readable, unreadable, or stale after its end."""
+    records = F.array_size(parse_records(F.col("body"), {})).alias("records")
+    current = before_end(pages.select("feed_id", "page_no", records), feed_ends(pages))
+    loaded = current.groupBy("feed_id").agg(
+        F.sum("records").alias("records"),
+        F.count("records").alias("readable_pages"),
+        F.expr("count_if(records IS NULL) AS unreadable_pages"),
+    )
+    return (
+        pages.groupBy("feed_id")
+        .count()
+        .join(loaded, "feed_id", "left")
+        .fillna(0)
+        .withColumn("stale_pages", F.expr("count - readable_pages - unreadable_pages"))
+        .drop("count")
+    )

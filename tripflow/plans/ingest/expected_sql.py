@@ -39,6 +39,8 @@ GREEN_TRIPS_IN_DATABASE = f"""
            {_numbers("BIGINT", "trip_type")}, {_numbers("DOUBLE", "congestion_surcharge")}
     FROM green_tripdata_reissue"""
 
+DRIFTED_DELIVERIES = "SELECT * FROM green_tripdata UNION ALL BY NAME SELECT * FROM green_tripdata_reissue"
+
 CSV_REJECTS = f"""
     SELECT line_id, '*' AS column_name, file_name, 'field_count' AS reason, line_text AS raw_value
     FROM ({CSV_LINES}) WHERE NOT accepted

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripflow.operators.conform import union_by_name
 from tripflow.plans.ingest.csv_types import load_typed, schema_drift
 from tripflow.plans.ingest.database_loads import load_green_trips
 from tripflow.sinks.database import default_database
@@ -23,6 +24,11 @@ def load_green_trips_to_database(spark: SparkSession, data_dir: str) -> DataFram
     return load_green_trips(read_table(spark, data_dir, "green_tripdata_reissue"), default_database(spark))
 
 
+def union_drifted_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The original and the reissued green trips as one frame, with the columns of both and widened types."""
+    return union_by_name([read_table(spark, data_dir, name) for name in ("green_tripdata", "green_tripdata_reissue")])
+
+
 def csv_typed_read_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive in its declared types, and list what a strict read would fail on."""
     namespace = new_namespace(spark, "ingest")

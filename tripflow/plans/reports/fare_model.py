@@ -7,6 +7,8 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.operators.lookups import broadcast_if_small
+
 MIN_TRAINING_TRIPS = 30
 
 # Trips at the standard rate whose meter readings are believable.
@@ -70,3 +72,15 @@ def fit_tariffs(facts: DataFrame) -> DataFrame:
         "slope_m / 1000 AS per_minute",
         "sqrt(if(residual_variance < 0, 0, residual_variance)) / 1000 AS rmse",
     )
+
+
+def unusual_fares(facts: DataFrame, tariffs: DataFrame, tolerance: float = 4.0, min_gap: float = 1.0) -> DataFrame:
+    """Standard trips whose fare misses the tariff by more than ``tolerance`` times its rmse, and ``min_gap``."""
+    expected = F.expr("base_fare + per_mile * trip_distance + per_minute * trip_duration_minutes")
+    return (
+        standard_trips(facts)
+        .join(broadcast_if_small(tariffs), ["service_type", "pickup_year"])
+        .withColumn("expected_fare", expected)
+        .where(F.abs(F.col("fare_amount") - expected) > F.greatest(tolerance * F.col("rmse"), F.lit(min_gap)))
+        .select("trip_id", "service_type", "trip_distance", "trip_duration_minutes", "fare_amount", "expected_fare")
+    )

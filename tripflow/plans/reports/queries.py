@@ -14,6 +14,7 @@ from tripflow.plans.warehouse.models import LazyModels
 from tripflow.plans.warehouse.staging import STAGING_MODELS
 from tripflow.schemas import ALL_SERVICES, GREEN, METERED_SERVICES, YELLOW, Service
 from tripflow.sources.raw_tables import RawFolder, with_common_time_names
+from tripflow.workspace import materialize
 
 REPORT_MONTH = date(2025, 11, 1)
 REPORT_DAY = date(2025, 11, 18)
@@ -118,3 +119,9 @@ def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's tariff per year, learnt from its standard-rate trips."""
     return fare_model.fit_tariffs(LazyModels(RawFolder(spark, data_dir)).facts)
+
+
+def flag_unusual_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard-rate trips whose metered fare is far from what the learnt tariff predicts."""
+    facts = LazyModels(RawFolder(spark, data_dir)).facts
+    return fare_model.unusual_fares(facts, materialize(fare_model.fit_tariffs(facts), "tariffs"))

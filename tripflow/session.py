@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from functools import partial
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,6 +31,8 @@ DEFAULT_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 12
 
+_SETTING_LOCKS: dict[str, RLock] = {}
+
 
 def build_session(
     app_name: str = "tripflow", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -46,18 +50,17 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply runtime settings within a block and put the earlier ones back afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
+    """Apply runtime settings within a block and put the earlier ones back afterwards.
+
+    Other threads see them too in the meantime, so use this only for settings that cannot change a result.
+    """
+    with ExitStack() as undo:
+        for key, value in sorted(settings.items()):
+            undo.enter_context(_SETTING_LOCKS.setdefault(key, RLock()))
+            earlier = spark.conf.get(key, None)
             spark.conf.set(key, value)
+            undo.callback(partial(spark.conf.unset, key) if earlier is None else partial(spark.conf.set, key, earlier))
         yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

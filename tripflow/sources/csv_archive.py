@@ -91,7 +91,7 @@ class CsvArchive:
             f"index_{number}": F.expr(f"cast(array_position(split(lower(header_line), ','), {literal(name)}) AS int)")
             for number, name in enumerate(columns)
         }
-        values = [f"nullif(get(fields, {index} - 1), '') AS {identifier(name)}" for index, name in zip(indexes, columns)]
+        values = [f"nullif(get(fields, {at} - 1), '') AS {identifier(name)}" for at, name in zip(indexes, columns)]
         return (
             self._with_header(**indexes)
             .where("is_accepted")

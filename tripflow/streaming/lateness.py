@@ -124,4 +124,5 @@ def _closing_arrivals(events: DataFrame) -> DataFrame:
     all that is ordered is one row per window.
     """
     marks = events.selectExpr("stack(2, closes, arrival, window, NULL) AS (window, closed_by)")
-    return minimum_from_here_on(marks.groupBy("window").agg(F.min("closed_by").alias("closed_by")), "window", "closed_by")
+    earliest = marks.groupBy("window").agg(F.min("closed_by").alias("closed_by"))
+    return minimum_from_here_on(earliest, "window", "closed_by")

@@ -4,8 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tripflow.session import session_settings
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_MIN_STATE_PARTITIONS = 8
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -14,12 +20,17 @@ class StreamRun:
     By default a job works through the backlog, where no message counts as late, and then stops. A
     ``live`` job keeps running, commits a batch every ``interval`` and closes its windows
     ``watermark_delay`` behind the newest event. A checkpoint must stay with its mode and its target.
+
+    Aggregates are kept in ``state_partitions`` stores, by default one per core. Every store writes
+    files for every batch, so the thousands of shuffle partitions that suit batch jobs would cripple a
+    stream. The number is fixed by the first run from a checkpoint.
     """
 
     checkpoint: str
     live: bool = False
     watermark_delay: str = "5 seconds"
     interval: str = "10 seconds"
+    state_partitions: int | None = None
 
     @property
     def watermark(self) -> str | None:
@@ -27,9 +38,27 @@ class StreamRun:
 
     def start(self, writer: DataStreamWriter, table: str | None = None) -> StreamingQuery:
         """Return the running query of a live job, or the finished query of a backlog job."""
+        writer = self._configured(writer)
+        return self._finished_unless_live(writer.toTable(table) if table else writer.start())
+
+    def start_aggregation(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """:meth:`start` for a stream that keeps state."""
+        one_per_core = max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
+        partitions = self.state_partitions or min(one_per_core, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+        settings = {
+            _SHUFFLE_PARTITIONS: str(partitions),
+            # Each task merges its own events into sessions before the shuffle, which spares the busiest location.
+            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        }
+        with session_settings(spark, settings):
+            query = self._configured(writer).start()
+        return self._finished_unless_live(query)
+
+    def _configured(self, writer: DataStreamWriter) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.live else {"availableNow": True}
-        writer = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        query = writer.toTable(table) if table else writer.start()
+        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
+
+    def _finished_unless_live(self, query: StreamingQuery) -> StreamingQuery:
         if not self.live:
             try:
                 query.awaitTermination()
