@@ -77,6 +77,21 @@ def test_backfill(run, count, tmp_path):
     assert (count("green_tripdata"), count("backfill_log")) == (1, 4)
 
 
+def test_csv_check(run, count, tmp_path):
+    write_lines(tmp_path / "csv" / "green_tripdata_2019-01.csv.gz", "VendorID,extra", "1.5,0.5", "1")
+    run("check-csv --csv-folder @csv --first-month 2019-01 --last-month 2019-01 --namespace NS")
+    assert (count("csv_rows"), count("csv_rejects")) == (1, 2)
+
+
+def test_json_of_any_shape(spark, namespace, run, count, tmp_path, capsys):
+    write_lines(tmp_path / "events.json", '{"tags": [1, 2]}', '{"tags": [1, 2]}', "", '{"cut', "7", '["x"]')
+    for load_id in (1, 2, 2):
+        run(f"ingest-json --input @events.json --table events --load-id {load_id} --namespace NS")
+    assert spark.table(f"{namespace}.events").select("_row_id").distinct().count() == 8
+    assert (count("events"), count("events__tags"), count("events__items")) == (8, 8, 2)
+    assert "Unreadable lines: 1" in capsys.readouterr().out
+
+
 def test_database_loads(spark, run):
     database = default_database(spark)
     run(f"load-green-trips --input @raw/green_tripdata.parquet --jdbc-url '{database.url}' --chunk-size 1")

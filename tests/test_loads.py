@@ -10,6 +10,7 @@ from tests.builders import at, data_files, frame
 from tests.comparison import rows_of
 from tests.faults import stopped_at
 from tripflow.functions.times import TimeWindow
+from tripflow.session import session_settings
 from tripflow.sinks import loads
 from tripflow.sinks.catalog import describe, table_names
 from tripflow.sinks.layout import Layout, Period
@@ -147,3 +148,13 @@ def test_clustered_files_are_in_order(spark, namespace):
     for path in files:
         vendors = pq.read_table(path)["vendor"].to_pylist()
         assert vendors == sorted(vendors)
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_partition_with_most_of_the_rows_is_written_by_several_tasks(spark, namespace, adaptive):
+    rows = spark.range(100_000, numPartitions=8).selectExpr("id", "if(id % 10 = 0, 'cold', 'hot') AS file")
+    settings = {"spark.sql.adaptive.enabled": adaptive, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k"}
+    with session_settings(spark, settings):
+        table = Table(spark, f"{namespace}.skewed", LAYOUTS["by_file"]).replace(rows)
+    assert sum("file=hot" in path for path in data_files(spark, table.name)) >= 4
+    assert table.read().count() == 100_000

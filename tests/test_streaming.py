@@ -61,7 +61,7 @@ def windows(spark, namespace):
 
 @pytest.fixture
 def sessions(spark, namespace):
-    return Table(spark, f"{namespace}.sessions")
+    return Table(spark, f"{namespace}.sessions", jobs.SESSION_LAYOUT)
 
 
 def by_window(table, column):
@@ -114,7 +114,10 @@ def test_sessions_joined_by_a_late_message_leave_one_row(spark, log, send, backl
     assert sessions.read().count() == 3
     send("00:05:00")
     jobs.track_sessions(spark, log, TableTarget(sessions), backlog)
-    assert rows_of(sessions.read()) == [("1_2025-10-01 00:00:00.000", 1, 3), ("1_2025-10-01 00:15:01.000", 1, 1)]
+    assert rows_of(sessions.read()) == [
+        ("1_2025-10-01 00:00:00.000", 1, 3, at("2025-10-01 00:00:00")),
+        ("1_2025-10-01 00:15:01.000", 1, 1, at("2025-10-01 00:15:01")),
+    ]
 
 
 def test_live_sessions_appear_when_they_close(spark, log, send, live, sessions):
@@ -122,7 +125,7 @@ def test_live_sessions_appear_when_they_close(spark, log, send, live, sessions):
     for batch in (["00:00:00"], ["00:04:00", "00:30:00"]):
         send(*batch)
         query.processAllAvailable()
-    assert rows_of(sessions.read()) == [("1_2025-10-01 00:00:00.000", 1, 2)]
+    assert rows_of(sessions.read()) == [("1_2025-10-01 00:00:00.000", 1, 2, at("2025-10-01 00:00:00"))]
 
 
 def test_decoded_table_resumes_without_doubling(spark, namespace, log, send, backlog):

@@ -11,20 +11,27 @@ from pyspark.sql import functions as F
 from tripflow.cli import arguments as common
 from tripflow.cli.arguments import command, option, show, switch
 from tripflow.functions.times import TimeWindow, as_datetime, month_range
+from tripflow.operators.json_tables import DOCUMENT
 from tripflow.plans.feeds import books, trips
 from tripflow.plans.ingest import conversion, database_loads
 from tripflow.plans.ingest.backfill import Backfill
+from tripflow.plans.ingest.csv_types import load_typed
 from tripflow.plans.maintenance import layouts
 from tripflow.schemas import PAYMENT_TYPE_COLUMNS, YELLOW, ZONE_COLUMNS
 from tripflow.sinks import loads
 from tripflow.sinks.catalog import create_namespace
 from tripflow.sinks.database import CHUNK_SIZE
+from tripflow.sinks.documents import DocumentTables
 from tripflow.sinks.layout import Layout
 from tripflow.sinks.tables import Table
+from tripflow.sources.csv_archive import unpack_files
+from tripflow.sources.json_lines import read_documents
 from tripflow.sources.keyed import WebRecords, batch_keys
 from tripflow.sources.lookup_csv import read_typed_csv
+from tripflow.sources.monthly_files import GZIP_CSV, locate_files
 from tripflow.sources.paged import WebPages
 from tripflow.sources.web import WebClient
+from tripflow.workspace import scratch_space
 
 _INPUT = option("--input", "a Parquet file or folder")
 _SERVICE = option("--service", "yellow by default", type=common.service, default=YELLOW)
@@ -93,6 +100,20 @@ def csv_to_mart(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+@command(_CSV_FOLDER, common.SERVICES, *common.MONTHS, common.NAMESPACE, switch("--strict", "fail on any reject"))
+def check_csv(spark: SparkSession, args: Namespace) -> None:
+    """Read monthly CSV files in their declared types into csv_rows, and what does not fit into csv_rejects."""
+    months = month_range(args.first_month, args.last_month)
+    names = [file.name for file in locate_files(spark, args.csv_folder, args.services, months, GZIP_CSV).found]
+    if not names:
+        raise SystemExit(f"{args.csv_folder} holds none of these months")
+    create_namespace(spark, args.namespace)
+    rows, rejects = Table(spark, f"{args.namespace}.csv_rows"), Table(spark, f"{args.namespace}.csv_rejects")
+    with scratch_space(spark) as scratch:
+        load_typed(unpack_files(spark, args.csv_folder, names, scratch), rows, rejects, strict=args.strict)
+    show(rejects.read().groupBy("file_name", "column_name", "reason").count().orderBy("file_name", "column_name"))
+
+
 @command(_CSV_FOLDER, common.SERVICES, *common.MONTHS, common.NAMESPACE)
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Load or reload a range of monthly CSV files, leaving other months alone."""
@@ -129,6 +150,21 @@ def ingest_book_api(spark: SparkSession, args: Namespace) -> None:
     show(tables.catalogue())
 
 
+@command(
+    option("--input", "a file or folder with one JSON document per line"),
+    option("--table", "the name of the parent table"),
+    option("--load-id", "a number for this load; repeating it replaces the load", type=int),
+    common.NAMESPACE,
+)
+def ingest_json(spark: SparkSession, args: Namespace) -> None:
+    """Add JSON documents of any shape to a parent table and its child tables."""
+    tables = DocumentTables(spark, args.namespace, args.table)
+    lines = read_documents(spark, args.input, args.load_id)
+    tables.append(lines.where(F.col(DOCUMENT).isNotNull()).drop("line"), args.load_id)
+    show(tables.catalogue())
+    print("Unreadable lines:", lines.where(F.col(DOCUMENT).isNull()).count())
+
+
 @command(
     _INPUT,
     _SERVICE,
@@ -183,9 +219,11 @@ COMMANDS = (
     seed_lookups,
     ingest_csv,
     csv_to_mart,
+    check_csv,
     backfill,
     ingest_trip_api,
     ingest_book_api,
+    ingest_json,
     rebalance,
     partition_trips,
     load_batch,

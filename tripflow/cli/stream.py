@@ -101,7 +101,7 @@ def stream_pickups(spark: SparkSession, args: Namespace) -> None:
 @command(_SOURCE, *_target_options("session_window_counts"), *_RUN)
 def stream_sessions(spark: SparkSession, args: Namespace) -> None:
     """Group trips into sessions per pickup location."""
-    jobs.track_sessions(spark, args.source, _target(spark, args), _run(args)).awaitTermination()
+    jobs.track_sessions(spark, args.source, _target(spark, args, jobs.SESSION_LAYOUT), _run(args)).awaitTermination()
 
 
 @command(_SOURCE, *_target_options("hourly_tips"), *_RUN)

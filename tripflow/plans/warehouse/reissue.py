@@ -35,11 +35,11 @@ def apply_reissue(warehouse: Warehouse, raw: Table, staging: Staging, reissued:
     affected = FACT_LAYOUT.partitions_of(staged(removed.unionByName(added)))
     if affected:
         reports = FACT_LAYOUT.restrict(staged(kept.unionByName(added)), affected)
+        emptied = affected - FACT_LAYOUT.partitions_of(reports)
         trips = models.deduplicate_trips(reports, warehouse.table("payment_type_lookup").read())
-        facts = models.trip_facts(trips, warehouse.table("dim_zones").read())
-        warehouse.facts.overwrite_partitions(warehouse.facts.fit(require_schema(facts, models.FACT_COLUMNS)), affected)
-        warehouse.revenue.overwrite_partitions(
-            models.revenue_by_zone_and_month(warehouse.facts.read(affected)), affected
-        )
+        facts = require_schema(models.trip_facts(trips, warehouse.table("dim_zones").read()), models.FACT_COLUMNS)
+        warehouse.facts.overwrite_partitions(warehouse.facts.fit(facts), emptied)
+        revenue = models.revenue_by_zone_and_month(warehouse.facts.read(affected))
+        warehouse.revenue.overwrite_partitions(revenue, emptied)
     raw.overwrite_partitions(added)
     return affected

@@ -10,6 +10,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions.sql_text import identifier
 from tripflow.functions.times import TimeWindow, date_of, month_start
 
 # The values of a table's partition columns, as text. An unpartitioned table has the one partition ().
@@ -62,21 +63,25 @@ class Layout:
         return rows.drop(self.period.name) if self.period else rows
 
     def arrange(self, rows: DataFrame, *, shuffle: bool = True) -> DataFrame:
-        """Prepare rows for writing; ``shuffle=False`` suits rows that are already grouped.
-
-        A rebalance gathers small partitions into few files and spreads a large one over many
-        tasks, where a plain repartition would send the busiest month through a single task.
-        """
+        """Prepare rows for writing; ``shuffle=False`` suits rows that are already grouped."""
         rows = self.with_period(rows)
-        if shuffle and self.small_partitions:
-            # A rebalance would leave all the little files to one task.
-            rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *self.partition_columns)
-        elif shuffle and self.partition_columns:
-            rows = rows.hint("rebalance", *self.partition_columns)
+        if shuffle and self.partition_columns:
+            rows = self._grouped(rows)
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*self.partition_columns, *self.cluster_by)
         return rows
 
+    def _grouped(self, rows: DataFrame) -> DataFrame:
+        """Gather each small partition into one file, and spread a large one over many tasks."""
+        spark = rows.sparkSession
+        if self.small_partitions:
+            # A rebalance would leave all the little files to one task.
+            return rows.repartition(spark.sparkContext.defaultParallelism, *self.partition_columns)
+        if spark.conf.get("spark.sql.adaptive.enabled") == "true":
+            return rows.hint("rebalance", *self.partition_columns)
+        row_hash = F.xxhash64(*map(identifier, rows.columns))
+        return rows.repartitionByRange(*self.partition_columns, *self.cluster_by, row_hash)
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions into which the rows fall."""
         if not self.partition_columns:

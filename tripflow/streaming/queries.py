@@ -69,7 +69,9 @@ def stream_pickup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_pickup_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per location, the runs of pickups without a pause of more than five minutes."""
-    return _final_table(spark, jobs.track_sessions, _recorded_log(data_dir), "session_window_counts", Layout())
+    log = _recorded_log(data_dir)
+    sessions = _final_table(spark, jobs.track_sessions, log, "session_window_counts", jobs.SESSION_LAYOUT)
+    return sessions.drop("session_start")
 
 
 def stream_hourly_tips(spark: SparkSession, data_dir: str) -> DataFrame:
