@@ -1,5 +1,7 @@
 """The load strategies under each kind of layout, and what a stop in the middle leaves behind."""
 
+import random
+from collections import Counter
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -104,6 +106,28 @@ def test_append_adds_columns_without_rewriting(spark, monthly):
     assert before < data_files(spark, monthly.name)
 
 
+def test_random_loads_match_a_list_in_memory(spark, namespace):
+    generator, model = random.Random(2), list(STORED)
+    table = stored_table(spark, namespace, Layout(("file",), BY_MONTH.period))
+    times = [at(f"2019-0{month}-{day}") for month in (1, 2, 3) for day in ("01", "15")]
+    for _ in range(12):
+        ids = generator.sample(range(9), generator.randrange(5))
+        batch = [(id_, generator.choice([None, *times]), generator.choice([None, "a/1", "b", "c"])) for id_ in ids]
+        match generator.choice(["id", "id", "time", "file"]):
+            case "id":
+                loads.merge(table, events(spark, batch), ["id"])
+                model = [row for row in model if row[0] not in ids] + batch
+            case "file":
+                loads.delete_insert(table, events(spark, batch), ["file"])
+                model = [row for row in model if row[2] not in {new[2] for new in batch}] + batch
+            case "time":
+                start, end = sorted(generator.sample(times, 2))
+                loads.replace_interval(table, events(spark, batch), "time", TimeWindow(start, end))
+                inside = {time for _, time, _ in model + batch if time and start <= time < end}
+                model = [row for row in model if row[1] not in inside] + [row for row in batch if row[1] in inside]
+        assert Counter(rows_of(table.read())) == Counter(model)
+
+
 @pytest.mark.parametrize("step", ["set_properties", "_insert", "_drop_partitions"])
 def test_stopped_merge_can_be_run_again(spark, monthly, step):
     batch = [(2, at("2019-01-15"), "c"), (3, at("2019-01-16"), "c")]

@@ -29,6 +29,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A local disk is listed faster than a job for listing it can be started.
+LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
+
 MAX_CONCURRENT_ACTIONS = 12
 
 _SETTING_LOCKS: dict[str, RLock] = {}
@@ -38,13 +41,17 @@ def build_session(
     app_name: str = "tripflow", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session with the library's defaults; without ``master``, spark-submit decides."""
-    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and _is_local(master) else {}
+    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks share this machine and this JVM, as under ``local[8]``."""
-    master = spark.sparkContext.master
+    return _is_local(spark.sparkContext.master)
+
+
+def _is_local(master: str) -> bool:
     return master == "local" or master.startswith("local[")
 
 

@@ -85,10 +85,11 @@ class Table:
     def replace(self, rows: DataFrame, *, shuffle: bool = True) -> Table:
         """Create or replace the table. The old one stays until the new one is completely written."""
         if not self.exists():
+            self._pending._drop_if_exists()
             self._create(rows, shuffle=shuffle)
             return self
         successor = self._side_table("next")
-        successor.drop()
+        successor._drop_if_exists()
         successor._create(rows, shuffle=shuffle)
         self.drop()
         self.spark.sql(f"ALTER TABLE {successor.name} RENAME TO {self.name}")
@@ -98,9 +99,8 @@ class Table:
         return self
 
     def drop(self) -> None:
-        for table in (self._pending, self):
-            if table.exists():
-                self.spark.sql(f"DROP TABLE {table.name}")
+        self._pending._drop_if_exists()
+        self._drop_if_exists()
 
     def append(self, rows: DataFrame, *, shuffle: bool = True) -> None:
         """Add rows that have the table's columns, as new files."""
@@ -142,7 +142,7 @@ class Table:
         if rewritten:
             self._insert(pending.read(), overwrite=True, shuffle=False)
             self._drop_partitions(set(map(tuple, json.loads(rewritten))) - pending.partitions())
-        self.spark.sql(f"DROP TABLE {pending.name}")
+        pending._drop_if_exists()
 
     @property
     def _pending(self) -> Table:
@@ -163,9 +163,13 @@ class Table:
         try:
             self._write(arranged, overwrite=True)
         except Exception:
-            self.spark.sql(f"DROP TABLE {self.name}")
+            self._drop_if_exists()
             raise
 
+    def _drop_if_exists(self) -> None:
+        if self.exists():
+            self.spark.sql(f"DROP TABLE {self.name}")
+
     def _insert(self, rows: DataFrame, *, overwrite: bool, shuffle: bool = True) -> None:
         definition = describe(self.spark, self.name)
         self._check_layout(definition, overwrite)
@@ -184,8 +188,9 @@ class Table:
         if stored != tuple(name.lower() for name in self.layout.partition_columns):
             raise ValueError(f"{self.name} is partitioned by {stored}, not {self.layout.partition_columns}")
         options = {key.lower(): value.lower() for key, value in definition.get("storage_properties", {}).items()}
-        if overwrite and stored and options.get(_OVERWRITE_MODE.lower()) != "dynamic":
-            raise ValueError(f"{self.name} must be created with the option {_OVERWRITE_MODE} = 'dynamic'")
+        owns_partitions = definition["type"] == "MANAGED" and options.get(_OVERWRITE_MODE.lower()) == "dynamic"
+        if overwrite and stored and not owns_partitions:
+            raise ValueError(f"{self.name} must be a managed table with the option {_OVERWRITE_MODE} = 'dynamic'")
 
     def _drop_partitions(self, partitions: Collection[Partition]) -> None:
         specifications = [
