@@ -15,6 +15,8 @@ CASES = {
     queries.check_custom_invariants: expected_sql.INVARIANT_RESULTS,
     queries.reconcile_warehouse_layers: expected_sql.RECONCILED_LAYERS,
     queries.file_month_audit: expected_sql.FILE_MONTH_AUDIT,
+    queries.total_amount_audit: expected_sql.TOTAL_AMOUNT_AUDIT,
+    queries.lookback_losses: expected_sql.LOSSES_BY_LOOKBACK,
     queries.reissue_changes: expected_sql.REISSUE_CHANGES,
 }
 

@@ -52,6 +52,32 @@ def test_dev_build_and_reports(spark, run, count, tmp_path):
     assert spark.read.parquet(str(tmp_path / "totals")).count() == 3
 
 
+@pytest.mark.parametrize(
+    ("question", "answer"),
+    [
+        ("trip-lengths --month 2019-02 --short-miles 7", "|2019-02-05|7.0|"),
+        ("top-zone --service yellow --day 2019-01-05", "|Harbour|10.000|"),
+        ("largest-tip --month 2019-01 --zone Harbour", "|OldTown|2.0|"),
+        ("zone-traffic --zones 'Old Town' Nowhere", "|2|OldTown|0|2|"),
+    ],
+)
+def test_questions_about_raw_trips(run, capsys, question, answer):
+    run(f"{question} --raw @raw")
+    assert answer in capsys.readouterr().out.replace(" ", "")
+
+
+def test_updated_facts_are_compacted_and_the_mart_answers(run, count, tmp_path, capsys):
+    run("dev-build --raw @raw --namespace NS")
+    write_raw_folder(tmp_path / "later", [trip("2019-01-06")])
+    run("update-facts --raw @later --namespace NS")
+    run("compact-facts --namespace NS")
+    run("best-zone --namespace NS --year 2019")
+    output = capsys.readouterr().out
+    assert "Compacted partitions: 1" in output
+    assert "Harbour" in output
+    assert count("fact_trips") == 3
+
+
 def test_freshness_fails_only_on_errors(run):
     assert run("freshness --raw @raw --at 2019-01-03") == 0
     assert run("freshness --raw @raw --at 2019-01-03 --warn-hours 1 --error-hours 2") == 1

@@ -8,13 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, data_files, frame
+from tests.builders import at, data_files, frame, write_parquet
 from tests.comparison import rows_of
 from tests.faults import stopped_at
 from tripflow.functions.times import TimeWindow
 from tripflow.session import session_settings
 from tripflow.sinks import loads
 from tripflow.sinks.catalog import describe, table_names
+from tripflow.sinks.compaction import compact
 from tripflow.sinks.layout import Layout, Period
 from tripflow.sinks.tables import Table
 
@@ -106,6 +107,22 @@ def test_append_adds_columns_without_rewriting(spark, monthly):
     assert before < data_files(spark, monthly.name)
 
 
+def test_append_does_not_publish_the_tasks_of_a_killed_one(spark, namespace, tmp_path, monthly):
+    left_behind = tmp_path / namespace / "events/_temporary/0/task_1_0001_m_000000/month=2019-01-01/part-0.parquet"
+    write_parquet(left_behind, [(99,)], {"id": "bigint"})
+    loads.append(monthly, events(spark, [(9, None, None)]))
+    assert rows_of(monthly.read()) == [*STORED, (9, None, None)]
+    assert not left_behind.exists()
+
+
+def test_compaction_leaves_one_file_per_partition_and_the_same_rows(spark, table):
+    loads.append(table, events(spark, [JANUARY, UNDATED]))
+    assert compact(table, small_file_mb=0) == set()
+    assert compact(table) == table.layout.partitions_of(events(spark, [JANUARY, UNDATED]))
+    assert len(data_files(spark, table.name)) == len(table.partitions())
+    assert rows_of(table.read()) == [JANUARY, *STORED, UNDATED]
+
+
 def test_random_loads_match_a_list_in_memory(spark, namespace):
     generator, model = random.Random(2), list(STORED)
     table = stored_table(spark, namespace, Layout(("file",), BY_MONTH.period))

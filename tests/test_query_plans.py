@@ -11,6 +11,7 @@ from tripflow.operators.lookups import broadcast_if_small
 from tripflow.plans.ingest.queries import csv_schema_drift
 from tripflow.plans.maintenance.layouts import dropoff_layout
 from tripflow.plans.reports import queries as reports
+from tripflow.plans.warehouse.fact_loads import facts_to_store
 from tripflow.plans.warehouse.models import LazyModels
 from tripflow.schemas import GREEN
 from tripflow.session import session_settings
@@ -45,6 +46,14 @@ def test_incremental_cutoff_reaches_the_raw_scans(spark, data_dir):
     assert all(re.search(r"PushedFilters: .*GreaterThan\(.pep_pickup_datetime", scan) for scan in scans)
 
 
+def test_stored_facts_are_filtered_at_the_scan_and_widened_after_the_last_shuffle(spark, data_dir):
+    newer = facts_to_store(RawFolder(spark, data_dir)).where(F.col("pickup_datetime") > time_literal("2025-01-01"))
+    after_shuffle, _, before_shuffle = plan_of(newer).partition("REBALANCE_PARTITIONS_BY_COL")
+    assert after_shuffle.count("BroadcastHashJoin") == 3
+    assert "md5" not in before_shuffle
+    assert len(re.findall(r"PushedFilters: .*GreaterThan\(.pep_pickup_datetime", before_shuffle)) == 2
+
+
 def test_yearly_report_reads_one_service_and_five_columns(spark, data_dir):
     (scan,) = scans_of(reports.best_zone_for_year(spark, data_dir), "_tripdata")
     assert re.findall(r"(\w+):", scan.partition("ReadSchema: ")[2]) == [

@@ -128,6 +128,18 @@ def test_live_sessions_appear_when_they_close(spark, log, send, live, sessions):
     assert rows_of(sessions.read()) == [("1_2025-10-01 00:00:00.000", 1, 2, at("2025-10-01 00:00:00"))]
 
 
+def test_scheduled_runs_carry_open_sessions_and_the_watermark_over(spark, namespace, tmp_path, log, send):
+    sessions = Table(spark, f"{namespace}.sessions", jobs.DAILY_SESSION_LAYOUT)
+    scheduled = StreamRun(str(tmp_path / "checkpoint"), close_windows=True)
+    for batch in (["00:00:00", "00:30:00"], ["00:01:00", "00:34:00", "00:39:05"]):
+        send(*batch)
+        jobs.track_sessions(spark, log, TableTarget(sessions), scheduled)
+    assert rows_of(sessions.read(), "session_id", "trip_count") == [
+        ("1_2025-10-01 00:00:00.000", 1),
+        ("1_2025-10-01 00:30:00.000", 2),
+    ]
+
+
 def test_decoded_table_resumes_without_doubling(spark, namespace, log, send, backlog):
     for batch in (["00:00:00", "00:00:00"], ["25:00:00"], []):
         send(*batch)

@@ -9,14 +9,14 @@ from tests.comparison import rows_of
 from tests.faults import stopped_at
 from tripflow.functions.times import TimeWindow
 from tripflow.plans.warehouse.build import Warehouse, build_star_schema, build_warehouse
-from tripflow.plans.warehouse.fact_loads import load_facts, replace_facts
+from tripflow.plans.warehouse.fact_loads import facts_to_store, load_facts, replace_facts
 from tripflow.plans.warehouse.models import FACT_COLUMNS, LazyModels
 from tripflow.plans.warehouse.reissue import apply_reissue
 from tripflow.plans.warehouse.staging import GREEN_STAGING
 from tripflow.quality.schema import SchemaMismatchError
 from tripflow.schemas import YELLOW
 from tripflow.sinks.tables import Table
-from tripflow.sources.raw_tables import RAW_LAYOUT, RawFolder
+from tripflow.sources.raw_tables import RAW_LAYOUT, RawAsOf, RawFolder
 
 
 @pytest.fixture
@@ -66,6 +66,32 @@ def test_incremental_load_takes_only_what_the_lookback_reaches(spark, namespace,
     assert [minutes for _, minutes in rows_of(table.read(), "pickup_datetime", "trip_duration_minutes")] == expected
 
 
+def test_newer_trips_rewrite_no_stored_file(spark, namespace, raw):
+    table = Warehouse(spark, namespace).facts
+    load_facts(table, facts_to_store(raw([trip("2019-01-10")])))
+    before = data_files(spark, table.name)
+    load_facts(table, facts_to_store(raw([trip("2019-01-10"), trip("2019-01-11")])))
+    assert before < data_files(spark, table.name)
+
+
+def test_half_stored_load_is_completed_without_doubling(spark, namespace, raw):
+    table, days = Warehouse(spark, namespace).facts, ["2019-01-10", "2019-01-20", "2019-02-10", "2019-03-10"]
+    load_facts(table, facts_to_store(raw([trip(days[0])])))
+    facts = facts_to_store(raw([trip(day) for day in days]))
+    with stopped_at(Table, "remove_property"):
+        load_facts(table, facts)
+    spark.sql(f"ALTER TABLE {table.name} DROP PARTITION (service_type = 'Green', pickup_month = '2019-02-01')")
+    for _ in range(2):
+        load_facts(table, facts)
+        assert rows_of(table.read(), "pickup_datetime") == [(at(day),) for day in days]
+
+
+def test_earlier_state_of_the_raw_tables_leaves_out_later_files(spark, namespace, raw):
+    earlier = RawAsOf(raw([trip("2019-01-10"), trip("2019-01-11", month="2019-02")]), date(2019, 1, 1))
+    for name, expected in (("green_tripdata", 1), ("taxi_zone_lookup", 3)):
+        assert earlier.table(name).count() == spark.table(earlier.catalog_name(name, namespace)).count() == expected
+
+
 def test_table_without_any_pickup_time_takes_everything_and_gains_declared_columns(spark, namespace, raw):
     table = Warehouse(spark, namespace).facts
     load_facts(table, LazyModels(raw([trip(None, month="2019-01")])).facts)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from tripflow.cli import ingest, stream, warehouse
+from tripflow.cli import ingest, reports, stream, warehouse
 from tripflow.cli.arguments import key_value
 from tripflow.session import build_session
 
@@ -21,7 +21,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master; by default that of spark-submit, or all local cores")
     parser.add_argument("--conf", type=key_value, action="append", default=[], metavar="KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for group in (ingest, warehouse, stream):
+    for group in (ingest, warehouse, reports, stream):
         for command in group.COMMANDS:
             command.register(commands)
     return parser

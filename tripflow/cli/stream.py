@@ -49,7 +49,8 @@ _SOURCE = option("--source", "a text folder, a <name>.parquet log, or kafka://<s
 _RUN = (
     option("--checkpoint", "a shared folder from which the job resumes"),
     switch("--live", "keep running instead of stopping at the end of the backlog"),
-    option("--watermark-delay", "how long a live window waits for late trips", default=StreamRun.watermark_delay),
+    switch("--close-windows", "close windows as a live job does, so that the state of repeated runs stays small"),
+    option("--watermark-delay", "how long a closing window waits for late trips", default=StreamRun.watermark_delay),
     option("--interval", "how often a live job commits", default=StreamRun.interval),
 )
 
@@ -62,15 +63,19 @@ def _target_options(table: str) -> tuple[Option, Option]:
 
 
 def _run(args: Namespace) -> StreamRun:
-    return StreamRun(args.checkpoint, args.live, args.watermark_delay, args.interval)
+    return StreamRun(args.checkpoint, args.live, args.watermark_delay, args.interval, close_windows=args.close_windows)
 
 
-def _target(spark: SparkSession, args: Namespace, layout: Layout = Layout()) -> KeyedTarget:
+def _target(spark: SparkSession, args: Namespace, layout: Layout) -> KeyedTarget:
     if args.jdbc_url:
         return DatabaseTarget(common.database(spark, args), args.table)
     return TableTarget(Table(spark, args.table, layout))
 
 
+def _window_target(spark: SparkSession, args: Namespace) -> KeyedTarget:
+    return _target(spark, args, jobs.DAILY_WINDOW_LAYOUT if _run(args).watermark else jobs.WINDOW_LAYOUT)
+
+
 @command(
     option("--input", "green trips as Parquet"),
     option("--destination", "a text folder or kafka://<servers>/<topic>", type=destination),
@@ -95,26 +100,27 @@ def stream_decode(spark: SparkSession, args: Namespace) -> None:
 @command(_SOURCE, *_target_options("pickup_location_counts"), *_RUN)
 def stream_pickups(spark: SparkSession, args: Namespace) -> None:
     """Count trips per five-minute window and pickup location."""
-    jobs.count_pickups(spark, args.source, _target(spark, args, jobs.WINDOW_LAYOUT), _run(args)).awaitTermination()
+    jobs.count_pickups(spark, args.source, _window_target(spark, args), _run(args)).awaitTermination()
 
 
 @command(_SOURCE, *_target_options("session_window_counts"), *_RUN)
 def stream_sessions(spark: SparkSession, args: Namespace) -> None:
     """Group trips into sessions per pickup location."""
-    jobs.track_sessions(spark, args.source, _target(spark, args, jobs.SESSION_LAYOUT), _run(args)).awaitTermination()
+    layout = jobs.DAILY_SESSION_LAYOUT if _run(args).watermark else jobs.SESSION_LAYOUT
+    jobs.track_sessions(spark, args.source, _target(spark, args, layout), _run(args)).awaitTermination()
 
 
 @command(_SOURCE, *_target_options("hourly_tips"), *_RUN)
 def stream_tips(spark: SparkSession, args: Namespace) -> None:
     """Sum tips per clock hour."""
-    jobs.sum_hourly_tips(spark, args.source, _target(spark, args, jobs.WINDOW_LAYOUT), _run(args)).awaitTermination()
+    jobs.sum_hourly_tips(spark, args.source, _window_target(spark, args), _run(args)).awaitTermination()
 
 
 @command(_SOURCE, common.ZONES_CSV, *_target_options("daily_zone_totals"), *_RUN)
 def stream_zone_totals(spark: SparkSession, args: Namespace) -> None:
     """Keep running daily totals per pickup zone."""
     zones = read_typed_csv(spark, args.zones_csv, ZONE_COLUMNS)
-    jobs.total_by_zone(args.source, zones, _target(spark, args), _run(args)).awaitTermination()
+    jobs.total_by_zone(args.source, zones, _target(spark, args, jobs.ZONE_TOTAL_LAYOUT), _run(args)).awaitTermination()
 
 
 @command(

@@ -1,8 +1,7 @@
-"""Commands that build, test and query the warehouse."""
+"""Commands that build, maintain and test the warehouse."""
 
 from __future__ import annotations
 
-import inspect
 from argparse import Namespace
 from datetime import datetime, timedelta
 
@@ -12,19 +11,17 @@ from tripflow.cli import arguments as common
 from tripflow.cli.arguments import command, option, show, switch
 from tripflow.functions.times import TimeWindow, as_datetime
 from tripflow.operators.frames import cached
-from tripflow.plans.audit import queries as audits
 from tripflow.plans.audit.reconciliation import raw_freshness
 from tripflow.plans.audit.suites import write_test_report
 from tripflow.plans.interval.run import IntervalTables, run_interval
-from tripflow.plans.reports import queries as reports
 from tripflow.plans.warehouse.build import DEVELOPMENT_WINDOW, Warehouse, build_star_schema, build_warehouse
-from tripflow.plans.warehouse.fact_loads import load_facts
-from tripflow.plans.warehouse.models import LazyModels
+from tripflow.plans.warehouse.fact_loads import facts_to_store, load_facts
 from tripflow.plans.warehouse.reissue import apply_reissue
 from tripflow.plans.warehouse.staging import GREEN_STAGING, YELLOW_STAGING
 from tripflow.quality.freshness import ERROR_AFTER, WARN_AFTER
 from tripflow.quality.suite import describe_failures
 from tripflow.sinks.catalog import create_namespace
+from tripflow.sinks.compaction import SMALL_FILE_MB, compact
 from tripflow.sinks.tables import Table
 from tripflow.sources.raw_tables import RAW_LAYOUT
 
@@ -32,13 +29,6 @@ _LOOKBACK = option("--lookback-days", "how far back to merge late trips", type=c
 
 _STAGING = {staging.service.name: staging for staging in (GREEN_STAGING, YELLOW_STAGING)}
 
-_REPORTS = {
-    name: function
-    for module in (reports, audits)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 
 @command(
     common.RAW,
@@ -71,10 +61,16 @@ def dev_build(spark: SparkSession, args: Namespace) -> None:
 def update_facts(spark: SparkSession, args: Namespace) -> None:
     """Merge the trips that are newer than the fact table's latest pickup."""
     create_namespace(spark, args.namespace)
-    table, facts = Warehouse(spark, args.namespace).facts, LazyModels(common.raw_tables(spark, args)).facts
+    table, facts = Warehouse(spark, args.namespace).facts, facts_to_store(common.raw_tables(spark, args))
     load_facts(table, facts, lookback=args.lookback_days, full_refresh=args.full_refresh)
 
 
+@command(common.NAMESPACE, option("--small-file-mb", "the mean size to merge below", type=float, default=SMALL_FILE_MB))
+def compact_facts(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that frequent updates leave in the fact table."""
+    print("Compacted partitions:", len(compact(Warehouse(spark, args.namespace).facts, args.small_file_mb)))
+
+
 @command(
     option("--input", "the reissued rows with their file_month, as Parquet"),
     option("--service", "whose files they are", choices=_STAGING),
@@ -126,18 +122,4 @@ def daily_report(spark: SparkSession, args: Namespace) -> None:
     run_interval(tables, args.folder, args.payments_csv, window, args.services, full_refresh=args.full_refresh)
 
 
-@command(
-    option("name", f"one of {', '.join(_REPORTS)}", choices=_REPORTS, metavar="name"),
-    option("--data-dir", "a folder of raw tables, as <table>.parquet"),
-    option("--output", "a new folder for the whole result; otherwise its first rows are shown", default=None),
-)
-def report(spark: SparkSession, args: Namespace) -> None:
-    """Run one of the ready-made reports or audits."""
-    result = _REPORTS[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        show(result)
-
-
-COMMANDS = (build, dev_build, update_facts, reissue, test, freshness, daily_report, report)
+COMMANDS = (build, dev_build, update_facts, compact_facts, reissue, test, freshness, daily_report)

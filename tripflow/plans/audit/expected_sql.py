@@ -142,6 +142,33 @@ FILE_MONTH_AUDIT = f"""
            count(*) - count(pickup) AS no_pickup, min(pickup) AS first_pickup, max(pickup) AS last_pickup
     FROM ({ALL_PICKUPS}) GROUP BY 1, 2"""
 
+_CHARGES = "fare_amount extra mta_tax tip_amount tolls_amount ehail_fee improvement_surcharge congestion_surcharge"
+
+TOTAL_AMOUNT_AUDIT = f"""
+    SELECT service, file_month, count(*) FILTER (total = charged) AS balanced_rows,
+           count(*) FILTER (total > charged) AS rows_above, count(*) FILTER (total < charged) AS rows_below,
+           count(*) - count(total) AS rows_without_total, coalesce(sum(total - charged), 0) AS net_gap
+    FROM (SELECT service, file_month, {warehouse.amount("total_amount")} AS total,
+                 list_sum([0, {", ".join(map(warehouse.amount, _CHARGES.split()))}]) AS charged
+          FROM (SELECT 'green' AS service, * FROM green_tripdata
+                UNION ALL BY NAME SELECT 'yellow' AS service, * FROM yellow_tripdata))
+    GROUP BY 1, 2"""
+
+LOSSES_BY_LOOKBACK = """
+    WITH reports AS (
+        FROM (SELECT 'green' AS service, vendorid, lpep_pickup_datetime AS pickup, pulocationid, file_month
+              FROM green_tripdata
+              UNION ALL SELECT 'yellow', vendorid, tpep_pickup_datetime, pulocationid, file_month FROM yellow_tripdata)
+        WHERE vendorid IS NOT NULL),
+    loads AS (
+        SELECT file_month, unnest([0, 1, 7, 30, 90]) AS lookback_days,
+               (SELECT max(pickup) FROM reports WHERE reports.file_month < months.file_month) AS latest
+        FROM (SELECT DISTINCT file_month FROM reports) months)
+    SELECT lookback_days, count(*) AS trips, count(*) FILTER (taken IS NOT TRUE) AS missed_trips
+    FROM (SELECT lookback_days, bool_or(latest IS NULL OR pickup > latest - to_days(lookback_days)) AS taken
+          FROM reports JOIN loads USING (file_month) GROUP BY lookback_days, service, vendorid, pickup, pulocationid)
+    GROUP BY 1"""
+
 _REISSUE_MEASURES = """ratecodeid passenger_count trip_type trip_distance fare_amount extra mta_tax tip_amount
                        tolls_amount improvement_surcharge total_amount congestion_surcharge"""
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.casts import AMOUNT
 from tripflow.operators.frames import literal_rows, union_all
-from tripflow.plans.audit import reconciliation, suites
+from tripflow.plans.audit import late_trips, reconciliation, suites
 from tripflow.plans.interval.steps import RAW_COLUMNS, STAGED_KEY, standardize
 from tripflow.plans.warehouse import models
 from tripflow.plans.warehouse.build import Warehouse
-from tripflow.plans.warehouse.fact_loads import replace_facts
+from tripflow.plans.warehouse.fact_loads import facts_to_store, replace_facts
 from tripflow.plans.warehouse.staging import GREEN_STAGING, YELLOW_STAGING
 from tripflow.quality.checks import broken_rules, orphans, repeated_keys, unaccepted_values
 from tripflow.quality.profile import profile_columns
@@ -29,6 +29,7 @@ from tripflow.workspace import new_namespace, scratch_space
 logger = logging.getLogger(__name__)
 
 FRESHNESS_CHECK_TIMES = [datetime(2025, 12, day, 12) for day in (1, 2, 3)]
+CANDIDATE_LOOKBACK_DAYS = (0, 1, 7, 30, 90)
 
 _SCHEMA_REPORT = {
     "candidate": "string",
@@ -112,7 +113,7 @@ def check_fact_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     lazy = _models(spark, data_dir)
     table = Warehouse(spark, new_namespace(spark, "audit")).facts
     candidates = {
-        "fact_trips": lazy.facts,
+        "fact_trips": facts_to_store(lazy.raw),
         "trips_deduplicated": lazy.deduplicated,
         YELLOW.raw_table: lazy.raw.trips(YELLOW),
     }
@@ -149,6 +150,16 @@ def file_month_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.audit_file_months(RawFolder(spark, data_dir))
 
 
+def total_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many totals of each delivered file differ from the sum of their charges, and by how much."""
+    return reconciliation.audit_totals(RawFolder(spark, data_dir))
+
+
+def lookback_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips monthly incremental loads would miss under each of several lookbacks."""
+    return late_trips.missed_by_lookback(RawFolder(spark, data_dir), CANDIDATE_LOOKBACK_DAYS)
+
+
 def reissue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What applying the reissued green files would change, file by file."""
     raw = RawFolder(spark, data_dir)

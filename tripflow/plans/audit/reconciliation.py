@@ -8,14 +8,26 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.casts import AMOUNT_SUM, amount, amount_sum
+from tripflow.functions.casts import AMOUNT, AMOUNT_SUM, amount, amount_sum
 from tripflow.functions.times import month_start
-from tripflow.operators.conform import column_types, conform_types, merged_columns
+from tripflow.operators.conform import column_types, conform_types, fit_columns, merged_columns
 from tripflow.operators.frames import union_all
 from tripflow.quality.freshness import ERROR_AFTER, WARN_AFTER, check_freshness
 from tripflow.schemas import ALL_SERVICES, METERED_SERVICES
 from tripflow.sources.raw_tables import RAW_LAYOUT, RawTables
 
+# The charges that make up a trip's total.
+CHARGES = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "ehail_fee",
+    "improvement_surcharge",
+    "congestion_surcharge",
+)
+
 
 def reconcile_layers(raw: RawTables, facts: DataFrame) -> DataFrame:
     """Rows and money of the raw tables next to those of the fact table, per service and pickup month.
@@ -72,6 +84,26 @@ def audit_file_months(raw: RawTables) -> DataFrame:
     )
 
 
+def audit_totals(raw: RawTables) -> DataFrame:
+    """Per delivered file, the rows whose total is the sum of their charges, above it, below it or missing.
+
+    ``net_gap`` is the money by which the totals exceed the charges. A missing charge counts as zero.
+    """
+    columns = {"file_month": "date", **dict.fromkeys(("total_amount", *CHARGES), AMOUNT)}
+    gap = (F.col("total_amount") - sum(map(F.zeroifnull, CHARGES))).alias("gap")
+    gaps = union_all(
+        fit_columns(raw.trips(service), columns).select(F.lit(service.name).alias("service"), "file_month", gap)
+        for service in METERED_SERVICES
+    )
+    return gaps.groupBy("service", "file_month").agg(
+        F.expr("count_if(gap = 0) AS balanced_rows"),
+        F.expr("count_if(gap > 0) AS rows_above"),
+        F.expr("count_if(gap < 0) AS rows_below"),
+        F.expr("count_if(gap IS NULL) AS rows_without_total"),
+        amount_sum(F.zeroifnull("gap")).alias("net_gap"),
+    )
+
+
 def compare_reissue(original: DataFrame, reissued: DataFrame) -> DataFrame:
     """Per reissued file month: its unchanged, added and withdrawn rows, and the change in total amount.
 

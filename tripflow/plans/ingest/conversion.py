@@ -24,6 +24,7 @@ from tripflow.plans.warehouse.build import Warehouse, build_star_schema
 from tripflow.schemas import METERED_SERVICES, ColumnTypes, Service
 from tripflow.session import run_together
 from tripflow.sinks.catalog import create_namespace
+from tripflow.sinks.files import own_commit
 from tripflow.sinks.tables import Table
 from tripflow.sources.csv_archive import CsvArchive, unpack_files
 from tripflow.sources.filesystem import list_names
@@ -79,7 +80,7 @@ class ConvertedFiles:
                 self.spark,
                 [lambda: scratch.store(_log_entries(archive)), partial(self._write_rejected, archive), *writes],
             )
-            entries.write.mode("append").parquet(f"{self.folder}/log")
+            entries.write.mode("append").options(**own_commit()).parquet(f"{self.folder}/log")
         return [file.name for file in waiting]
 
     def raw_rows(self, service: Service, declared: ColumnTypes | None = None) -> DataFrame:

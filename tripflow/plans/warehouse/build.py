@@ -14,7 +14,7 @@ from tripflow.functions.times import TimeWindow
 from tripflow.operators.conform import fit_columns
 from tripflow.operators.frames import union_all
 from tripflow.plans.warehouse import models
-from tripflow.plans.warehouse.fact_loads import FACT_LAYOUT, load_facts, replace_facts
+from tripflow.plans.warehouse.fact_loads import FACT_LAYOUT, facts_to_store, load_facts, replace_facts
 from tripflow.plans.warehouse.staging import STAGING_MODELS
 from tripflow.schemas import PAYMENT_TYPE_COLUMNS, ZONE_COLUMNS
 from tripflow.session import run_together
@@ -117,7 +117,8 @@ def build_warehouse(
 
     unioned, zones, payment_types = run_together(spark, [store_unioned, *_lookup_loads(warehouse, raw)])
     trips = warehouse.store("trips_deduplicated", models.deduplicate_trips(unioned, payment_types))
-    load_facts(warehouse.facts, models.trip_facts(trips, zones), lookback=lookback, full_refresh=full_refresh)
+    facts = models.trip_facts(FACT_LAYOUT.gather(trips), zones)
+    load_facts(warehouse.facts, facts, lookback=lookback, full_refresh=full_refresh)
     _store_marts(warehouse)
     return warehouse
 
@@ -130,7 +131,7 @@ def build_star_schema(raw: RawTables, namespace: str, window: TimeWindow | None
     """
     create_namespace(raw.spark, namespace)
     warehouse = Warehouse(raw.spark, namespace)
-    facts = models.LazyModels(raw, window).facts
+    facts = facts_to_store(raw, window)
     run_together(raw.spark, [lambda: replace_facts(warehouse.facts, facts), *_lookup_loads(warehouse, raw)])
     _store_marts(warehouse)
     return warehouse

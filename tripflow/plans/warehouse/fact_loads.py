@@ -4,22 +4,40 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.times import time_literal
-from tripflow.plans.warehouse.models import FACT_COLUMNS
+from tripflow.functions.times import TimeWindow, time_literal
+from tripflow.plans.warehouse.models import FACT_COLUMNS, LazyModels, identify_trips, trip_facts
 from tripflow.quality.schema import require_schema
 from tripflow.schemas import ColumnTypes
 from tripflow.sinks import loads
 from tripflow.sinks.layout import Layout, Period
 from tripflow.sinks.tables import Table
+from tripflow.sources.raw_tables import RawTables
 
 FACT_LAYOUT = Layout(partition_by=("service_type",), period=Period("pickup_month", "pickup_datetime"))
 
 # trip_id alone is the key. It determines the other two, which tell a merge where to look for it.
 FACT_MERGE_KEY = ("trip_id", "service_type", "pickup_datetime")
 
+# While a load is under way, this table property holds the latest pickup from before it.
+_LOADING_AFTER = "tripflow.loading_after"
+
+
+def gathered_facts(reports: DataFrame, zones: DataFrame, payment_types: DataFrame) -> DataFrame:
+    """The fact rows for one report per trip, gathered by partition so that they make few files.
+
+    Ids and names double the size of a row. They are added after the shuffle.
+    """
+    return trip_facts(identify_trips(FACT_LAYOUT.gather(reports), payment_types), zones)
+
+
+def facts_to_store(raw: RawTables, window: TimeWindow | None = None) -> DataFrame:
+    """:func:`gathered_facts` for all raw trips, or for those picked up within a window."""
+    models = LazyModels(raw, window)
+    return gathered_facts(models.best_reports, models.zones, raw.payment_types())
+
 
 def read_facts(table: Table) -> DataFrame:
     """The stored trips, with the declared columns in their declared order."""
@@ -27,8 +45,8 @@ def read_facts(table: Table) -> DataFrame:
 
 
 def replace_facts(table: Table, facts: DataFrame, declared: ColumnTypes = FACT_COLUMNS) -> None:
-    """Rebuild the table. Rows that break the declared schema are refused and leave it unchanged."""
-    table.replace(require_schema(facts, declared))
+    """Rebuild the table from gathered facts. Rows that break the declared schema leave it unchanged."""
+    table.replace(require_schema(facts, declared), shuffle=False)
 
 
 def latest_pickup(table: Table) -> datetime | None:
@@ -52,7 +70,7 @@ def load_facts(
 ) -> None:
     """Merge the trips picked up after the table's latest pickup minus ``lookback``.
 
-    ``facts`` holds one row per trip. Spark pushes the time filter down to the raw scan, so older
+    ``facts`` has one gathered row per trip. Spark pushes the time filter down to the raw scan, so older
     trips are not even deduplicated. Trips that are reported later than the lookback allows stay out
     until the next full refresh. Newly declared columns are added, and are null in old rows.
     """
@@ -64,7 +82,24 @@ def load_facts(
     facts = require_schema(facts, declared)
     table.recover()
     table.add_columns_of(facts)
-    latest = latest_pickup(table)
-    if latest:
-        facts = facts.where(F.col("pickup_datetime") > time_literal(latest) - F.lit(lookback))
-    loads.delete_insert(table, facts, FACT_MERGE_KEY)
+    if stopped_after := table.properties().get(_LOADING_AFTER):
+        # The stopped load may have stored any part of its trips, so all of them are merged by id.
+        loads.delete_insert(table, facts.where(_picked_up_after(stopped_after, lookback)), FACT_MERGE_KEY)
+    elif latest := latest_pickup(table):
+        table.set_properties({_LOADING_AFTER: latest.isoformat()})
+        _merge_recent(table, facts, latest, lookback)
+    else:
+        loads.delete_insert(table, facts, FACT_MERGE_KEY)
+    table.remove_property(_LOADING_AFTER)
+
+
+def _merge_recent(table: Table, facts: DataFrame, latest: datetime, lookback: timedelta) -> None:
+    """The pickup time is part of a trip's id. Trips after ``latest`` match no stored row, and rewrite none."""
+    is_new = _picked_up_after(latest)
+    if lookback:
+        loads.delete_insert(table, facts.where(_picked_up_after(latest, lookback) & ~is_new), FACT_MERGE_KEY)
+    loads.append(table, facts.where(is_new), shuffle=False)
+
+
+def _picked_up_after(moment: datetime | str, lookback: timedelta = timedelta(0)) -> Column:
+    return F.col("pickup_datetime") > time_literal(moment) - F.lit(lookback)

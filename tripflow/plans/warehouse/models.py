@@ -125,20 +125,28 @@ def _in_fact_order(trips: DataFrame) -> DataFrame:
     return trips.select(*declared, *(name for name in present if name not in FACT_COLUMNS))
 
 
-def deduplicate_trips(
-    unioned: DataFrame, payment_types: DataFrame, needed: Collection[str] = RANKED_COLUMNS
-) -> DataFrame:
-    """One row per trip. The id and the description are added afterwards, so they are not shuffled.
+def best_reports(unioned: DataFrame, needed: Collection[str] = RANKED_COLUMNS) -> DataFrame:
+    """The one staged row that stands for each trip.
 
     A caller that reads only the key and a few ``needed`` columns can name them. Ties are then broken
     just as far as decides those, and Spark neither reads nor shuffles the columns ranked after them.
     """
     time_first = sorted(TRIP_KEY, key=lambda name: name != "pickup_datetime")
     order = report_preference()[: max(map(RANKED_COLUMNS.index, needed), default=0) + 1]
-    trips = first_per_key(unioned, time_first, order).withColumn("trip_id", trip_id())
+    return first_per_key(unioned, time_first, order)
+
+
+def identify_trips(reports: DataFrame, payment_types: DataFrame) -> DataFrame:
+    """Add the trip's id and the description of its payment type."""
+    trips = reports.withColumn("trip_id", trip_id())
     return _in_fact_order(describe_payment(trips, payment_types, "payment_type_description"))
 
 
+def deduplicate_trips(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
+    """One row per trip. The id and the description are added afterwards, so they are not shuffled."""
+    return identify_trips(best_reports(unioned), payment_types)
+
+
 def zone_dimension(zone_lookup: DataFrame) -> DataFrame:
     return fit_columns(zone_lookup, ZONE_COLUMNS).withColumnRenamed("locationid", "location_id")
 
@@ -178,7 +186,7 @@ def revenue_by_zone_and_month(facts: DataFrame) -> DataFrame:
 class LazyModels:
     """The models over some raw tables, with nothing stored in between.
 
-    ``window`` limits the pickup times, and ``needed`` is as in :func:`deduplicate_trips`.
+    ``window`` limits the pickup times, and ``needed`` is as in :func:`best_reports`.
     """
 
     raw: RawTables
@@ -192,9 +200,13 @@ class LazyModels:
     def unioned(self) -> DataFrame:
         return union_trips(self.staged(GREEN_STAGING), self.staged(YELLOW_STAGING))
 
+    @cached_property
+    def best_reports(self) -> DataFrame:
+        return best_reports(self.unioned, self.needed)
+
     @cached_property
     def deduplicated(self) -> DataFrame:
-        return deduplicate_trips(self.unioned, self.raw.payment_types(), self.needed)
+        return identify_trips(self.best_reports, self.raw.payment_types())
 
     @cached_property
     def zones(self) -> DataFrame:

@@ -5,32 +5,22 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripflow.plans.warehouse.build import DEVELOPMENT_WINDOW, Warehouse, build_star_schema, build_warehouse
-from tripflow.plans.warehouse.fact_loads import load_facts, read_facts, replace_facts
+from tripflow.plans.warehouse.fact_loads import facts_to_store, load_facts, read_facts, replace_facts
 from tripflow.plans.warehouse.models import LazyModels, vendor_dimension
 from tripflow.plans.warehouse.reissue import apply_reissue
 from tripflow.plans.warehouse.staging import FHV_STAGING, GREEN_STAGING, YELLOW_STAGING, Staging
-from tripflow.schemas import GREEN, Service
+from tripflow.schemas import GREEN
 from tripflow.session import run_together
 from tripflow.sinks.tables import Table
-from tripflow.sources.raw_tables import RAW_LAYOUT, RawFolder
+from tripflow.sources.raw_tables import RAW_LAYOUT, RawAsOf, RawFolder
 from tripflow.workspace import new_namespace
 
 # The last file month known to each of three successive incremental runs.
 DELIVERY_HISTORY = (date(2019, 12, 1), date(2025, 10, 1), date.max)
 
 
-class _DeliveredSoFar(RawFolder):
-    """The raw tables as they stood when ``last_month`` was the newest file."""
-
-    last_month = date.min
-
-    def trips(self, service: Service) -> DataFrame:
-        return super().trips(service).where(F.col("file_month") <= self.last_month)
-
-
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_namespace(spark, "warehouse"))
 
@@ -69,7 +59,7 @@ def trips_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole fact table, after checking its schema."""
     table = _new_warehouse(spark).facts
-    replace_facts(table, LazyModels(RawFolder(spark, data_dir)).facts)
+    replace_facts(table, facts_to_store(RawFolder(spark, data_dir)))
     return read_facts(table)
 
 
@@ -96,10 +86,9 @@ def warehouse_dev_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay_deliveries(spark: SparkSession, data_dir: str, lookback: timedelta) -> DataFrame:
-    raw, table = _DeliveredSoFar(spark, data_dir), _new_warehouse(spark).facts
+    raw, table = RawFolder(spark, data_dir), _new_warehouse(spark).facts
     for last_month in DELIVERY_HISTORY:
-        raw.last_month = last_month
-        load_facts(table, LazyModels(raw).facts, lookback=lookback)
+        load_facts(table, facts_to_store(RawAsOf(raw, last_month)), lookback=lookback)
     return read_facts(table)
 
 

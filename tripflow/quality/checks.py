@@ -37,6 +37,10 @@ class RowRule(Check):
     def violations(self, rows: DataFrame, models: Models) -> DataFrame:
         return rows.where(self.broken())
 
+    def failures(self) -> Column:
+        """An aggregate that counts the :meth:`violations`."""
+        return F.count_if(self.broken())
+
 
 class NotNull(RowRule):
     test_name = "not_null"
@@ -60,7 +64,7 @@ class NonNegative(RowRule):
 
 
 @dataclass(frozen=True)
-class AcceptedValues(Check):
+class AcceptedValues(RowRule):
     """Fails once for each distinct non-null value outside ``values``."""
 
     test_name = "accepted_values"
@@ -72,6 +76,9 @@ class AcceptedValues(Check):
     def violations(self, rows: DataFrame, models: Models) -> DataFrame:
         return unaccepted_values(rows, [self])
 
+    def failures(self) -> Column:
+        return F.count_distinct(F.when(self.broken(), F.col(self.column)))
+
 
 class Unique(Check):
     """Fails once for each non-null value that repeats."""
@@ -107,7 +114,7 @@ class Relationship(Check):
         return orphans(rows, self.column, models[self.parent], self.parent_column)
 
 
-def broken_rules(rows: DataFrame, rules: Sequence[RowRule | AcceptedValues], value_type: str = "string") -> DataFrame:
+def broken_rules(rows: DataFrame, rules: Sequence[RowRule], value_type: str = "string") -> DataFrame:
     """Each row once per rule that it breaks, with ``column_name``, ``rule_name`` and ``bad_value``."""
     findings = [
         F.when(

@@ -26,9 +26,7 @@ def run_suite(models: Models, suite: Suite) -> DataFrame:
     results = []
     for model, checks in suite.items():
         rows = models[model]
-        counted_together = [
-            _result(model, check, F.count_if(check.broken())) for check in checks if isinstance(check, RowRule)
-        ]
+        counted_together = [_result(model, check, check.failures()) for check in checks if isinstance(check, RowRule)]
         if counted_together:
             results.append(rows.agg(F.array(*counted_together).alias("results")))
         results += [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,15 @@ BYTES_PER_MB = 1024 * 1024
 _EARLIER_OUTPUT = re.compile(r"\.?(part-.*\.parquet|_SUCCESS)(\.crc)?|_temporary")
 
 
+def own_commit() -> dict[str, str]:
+    """Settings under which an append publishes only the files of its own tasks.
+
+    Hadoop commits all finished tasks that it finds under a job's attempt number, and Spark gives
+    every job the same number. An append would thus also publish what a killed one left behind.
+    """
+    return {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+
+
 def write_balanced(rows: DataFrame, folder: str, file_count: int) -> DataFrame:
     """Write rows as ``file_count`` files of nearly equal length, and return them as written.
 
@@ -30,9 +40,14 @@ def write_balanced(rows: DataFrame, folder: str, file_count: int) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def file_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """One row with the number of Parquet files and their mean size. No file is opened."""
+def parquet_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` and ``length`` of every Parquet file in or below a folder. No file is opened."""
     files = spark.read.format("binaryFile").options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
-    return files.load(folder).agg(
+    return files.load(folder).select("path", "length")
+
+
+def file_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """One row with the number of Parquet files and their mean size."""
+    return parquet_files(spark, folder).agg(
         F.count("*").alias("file_count"), (F.avg("length") / BYTES_PER_MB).alias("avg_file_mb")
     )

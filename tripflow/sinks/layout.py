@@ -6,6 +6,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from typing import Literal
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,12 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 MAX_PARTITIONS = 200_000
 
 
+def parse_partition(folder: str) -> Partition:
+    """Read a partition's folder, such as ``service_type=Green/pickup_month=2019-01-01``."""
+    values = (unquote(pair.partition("=")[2]) for pair in folder.split("/") if pair)
+    return tuple(None if value == NULL_PARTITION else value for value in values)
+
+
 @dataclass(frozen=True)
 class Period:
     """A partition column ``name`` that holds the day or month of the time column ``source``.
@@ -71,6 +78,10 @@ class Layout:
             rows = rows.sortWithinPartitions(*self.partition_columns, *self.cluster_by)
         return rows
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Do the shuffle of :meth:`arrange` early, so that it need not move columns which are added later."""
+        return self.without_period(self._grouped(self.with_period(rows)))
+
     def _grouped(self, rows: DataFrame) -> DataFrame:
         """Gather each small partition into one file, and spread a large one over many tasks."""
         spark = rows.sparkSession

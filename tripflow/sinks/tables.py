@@ -10,7 +10,6 @@ import json
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +18,10 @@ from pyspark.sql.types import StructField
 from tripflow.functions.sql_text import identifier, literal
 from tripflow.functions.times import TimeWindow, time_literal
 from tripflow.operators.conform import column_types, fit_columns
+from tripflow.session import session_settings
 from tripflow.sinks.catalog import describe
-from tripflow.sinks.layout import NULL_PARTITION, Layout, Partition
+from tripflow.sinks.files import own_commit
+from tripflow.sinks.layout import Layout, Partition, parse_partition
 
 _OVERWRITE_MODE = "partitionOverwriteMode"
 _REWRITTEN_PARTITIONS = "tripflow.rewritten_partitions"
@@ -60,7 +61,7 @@ class Table:
         """The partitions that the catalog lists."""
         if not self.layout.partition_columns:
             return {()}
-        return {_parse_partition(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        return {parse_partition(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
 
     def properties(self) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
@@ -69,6 +70,9 @@ class Table:
         pairs = ", ".join(f"{literal(key)} = {literal(value)}" for key, value in properties.items())
         self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({pairs})")
 
+    def remove_property(self, key: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES IF EXISTS ({literal(key)})")
+
     def fit(self, rows: DataFrame) -> DataFrame:
         """Give rows the table's columns and types. Values that do not fit become null."""
         return fit_columns(rows, dict(self.read().dtypes))
@@ -105,7 +109,8 @@ class Table:
     def append(self, rows: DataFrame, *, shuffle: bool = True) -> None:
         """Add rows that have the table's columns, as new files."""
         self.recover()
-        self._insert(rows, overwrite=False, shuffle=shuffle)
+        with session_settings(rows.sparkSession, own_commit()):
+            self._insert(rows, overwrite=False, shuffle=shuffle)
 
     def overwrite_partitions(
         self, rows: DataFrame, partitions: Collection[Partition] = (), *, shuffle: bool = True
@@ -208,9 +213,3 @@ def _column_definitions(fields: Iterable[StructField]) -> str:
         + (f" COMMENT {literal(field.metadata['comment'])}" if "comment" in field.metadata else "")
         for field in fields
     )
-
-
-def _parse_partition(folder: str) -> Partition:
-    """Read a listing such as ``service_type=Green/pickup_month=2019-01-01``."""
-    values = (unquote(pair.partition("=")[2]) for pair in folder.split("/"))
-    return tuple(None if value == NULL_PARTITION else value for value in values)

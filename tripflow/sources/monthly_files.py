@@ -49,8 +49,8 @@ def locate_files(
         for month in months:
             file = MonthlyFile(service.name, month, f"{service.raw_table}_{month:%Y-%m}.{extension}")
             (delivery.found if file.name in present else delivery.missing).append(file)
-    if delivery.missing:
-        logger.warning("Not in %s: %s", folder, ", ".join(file.name for file in delivery.missing))
+        if absent := [f"{file.month:%Y-%m}" for file in delivery.missing if file.service == service.name]:
+            logger.warning("%s has no %s file for %s", folder, service.raw_table, ", ".join(absent))
     return delivery
 
 
@@ -64,8 +64,8 @@ def service_of(file_name: Column | str) -> Column:
 
 
 def month_of(file_name: Column | str) -> Column:
-    """The first day of the month in a file's name."""
-    return F.substring(F.substring_index(file_name, "_", -1), 1, 7).try_cast("date")
+    """The first day of the month in a file's name or path."""
+    return F.substring(F.substring_index(file_name, "_tripdata_", -1), 1, 7).try_cast("date")
 
 
 def read_monthly_parquet(spark: SparkSession, folder: str, files: Sequence[MonthlyFile]) -> DataFrame:
@@ -82,6 +82,5 @@ def read_monthly_parquet(spark: SparkSession, folder: str, files: Sequence[Month
     groups = defaultdict(list)
     for path, schema in zip(paths, run_together(spark, [partial(schema_of, path) for path in paths])):
         groups[schema].append(path)
-    return union_by_name(
-        [spark.read.parquet(*group).withColumn("file_month", month_of(delivered_name())) for group in groups.values()]
-    )
+    month = month_of("_metadata.file_path")
+    return union_by_name([spark.read.parquet(*group).withColumn("file_month", month) for group in groups.values()])

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators.frames import union_all
-from tripflow.schemas import Service
-from tripflow.sinks.catalog import register_external_table
+from tripflow.schemas import ALL_SERVICES, Service
+from tripflow.sinks.catalog import register_external_table, replace_view
 from tripflow.sinks.layout import Layout
 
 # Stored raw trips are partitioned by the file that delivered them, so that a file can be replaced.
@@ -102,3 +103,24 @@ class RawNamespace(RawTables):
 
     def catalog_name(self, name: str, namespace: str) -> str:
         return f"{self.namespace}.{name}"
+
+
+class RawAsOf(RawTables):
+    """Raw tables as they stood when the files of ``last_month`` were the newest."""
+
+    def __init__(self, current: RawTables, last_month: date) -> None:
+        super().__init__(current.spark)
+        self.current = current
+        self.last_month = last_month
+
+    def table(self, name: str) -> DataFrame:
+        return self.current.table(name).where(self._delivered_sql(name))
+
+    def catalog_name(self, name: str, namespace: str) -> str:
+        view, source = f"{namespace}.earlier_{name}", self.current.catalog_name(name, namespace)
+        replace_view(self.spark, view, f"SELECT * FROM {source} WHERE {self._delivered_sql(name)}")
+        return view
+
+    def _delivered_sql(self, name: str) -> str:
+        is_monthly = any(name == service.raw_table for service in ALL_SERVICES)
+        return f"file_month <= DATE '{self.last_month}'" if is_monthly else "true"

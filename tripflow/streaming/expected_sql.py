@@ -39,13 +39,27 @@ PICKUP_COUNTS = f"""
 PICKUP_SESSIONS = f"""
     SELECT pulocationid || '_' || strftime(session_start, '%Y-%m-%d %H:%M:%S.%g') AS session_id, pulocationid,
            count(*) AS trip_count
-    FROM (SELECT pulocationid, max(opening) OVER (PARTITION BY pulocationid ORDER BY event_time) AS session_start
+    FROM (SELECT *, max(opening) OVER (PARTITION BY pulocationid ORDER BY event_time) AS session_start
           FROM (SELECT pulocationid, event_time,
                        CASE WHEN lag(event_time) OVER (PARTITION BY pulocationid ORDER BY event_time)
                                  >= event_time - INTERVAL 5 MINUTE THEN NULL ELSE event_time END AS opening
                 {_PICKUPS}))
     GROUP BY pulocationid, session_start"""
 
+CLOSED_SESSIONS = f"""{PICKUP_SESSIONS}
+    HAVING max(event_time) + INTERVAL 5 MINUTE <= (SELECT max(event_time) - INTERVAL 5 SECOND {_PICKUPS})"""
+
+LOSSES_BY_DELAY = f"""
+    SELECT delay_seconds, count(*) AS pickups,
+           count(*) FILTER (time_bucket(INTERVAL 5 MINUTE, event_time) + INTERVAL 5 MINUTE
+                            <= newest_before - to_seconds(delay_seconds)) AS dropped_pickups,
+           (((dropped_pickups * 20000 + pickups) // (pickups * 2)) * 0.01)::DECIMAL(5,2) AS percentage
+    FROM (SELECT *, unnest([0, 5, 60, 600, 3600, 86400]) AS delay_seconds
+          FROM (SELECT event_time, pulocationid, max(event_time) OVER earlier AS newest_before
+                FROM ({DECODED_MESSAGES}) JOIN trip_messages USING (message_id)
+                WINDOW earlier AS (ORDER BY arrived_at, message_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)))
+    WHERE event_time IS NOT NULL AND pulocationid IS NOT NULL GROUP BY 1"""
+
 HOURLY_TIPS = f"""
     SELECT date_trunc('hour', event_time) AS window_start,
            CASE WHEN max(abs(tip_amount)) < 1e20

@@ -9,14 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tripflow.functions.sql_text import schema_ddl
 from tripflow.operators.frames import literal_rows
 from tripflow.plans.warehouse import models
-from tripflow.plans.warehouse.fact_loads import FACT_MERGE_KEY
+from tripflow.plans.warehouse.fact_loads import FACT_MERGE_KEY, gathered_facts
 from tripflow.plans.warehouse.staging import GREEN_STAGING, YELLOW_STAGING, Staging
 from tripflow.quality.schema import require_schema
 from tripflow.sinks import loads
+from tripflow.sinks.layout import Partition
 from tripflow.sinks.tables import Table
 from tripflow.sources.monthly_files import PARQUET
 from tripflow.streaming.logs import file_stream
 from tripflow.streaming.runs import StreamRun
+from tripflow.workspace import scratch_space
 
 # The fact table shows a missing payment type as 0, but it ranks last among the reports of a trip.
 # A stored row can only be ranked against a later report if it also keeps the value as reported.
@@ -40,17 +42,32 @@ def follow_monthly_files(
     spark = table.spark
     if table.exists():
         require_schema(table.read(), STREAMED_FACT_COLUMNS)
+    else:
+        table.replace(literal_rows(spark, [], STREAMED_FACT_COLUMNS), shuffle=False)
 
     def merge_batch(reports: DataFrame, _batch_id: int) -> None:
-        trips = models.deduplicate_trips(reports.withColumn(_REPORTED_PAYMENT, F.col("payment_type")), payment_types)
-        facts = require_schema(models.trip_facts(trips, zones), STREAMED_FACT_COLUMNS)
-        loads.merge_best(table, facts, FACT_MERGE_KEY, models.report_preference(payment_type=F.col(_REPORTED_PAYMENT)))
+        with scratch_space(spark) as scratch:
+            _merge_reports(table, scratch.store(models.best_reports(reports)), zones, payment_types)
 
     staged = [_staged_files(spark, folder, staging, files_per_batch) for staging in (GREEN_STAGING, YELLOW_STAGING)]
-    query = run.start(models.union_trips(*staged).writeStream.foreachBatch(merge_batch))
-    if not run.live and not table.exists():
-        table.replace(literal_rows(spark, [], STREAMED_FACT_COLUMNS))
-    return query
+    return run.start(models.union_trips(*staged).writeStream.foreachBatch(merge_batch))
+
+
+def _merge_reports(table: Table, reports: DataFrame, zones: DataFrame, payment_types: DataFrame) -> None:
+    """Merge one report per trip. Only in months that the table has already can it meet a rival."""
+    reports = reports.withColumn(_REPORTED_PAYMENT, F.col("payment_type"))
+
+    def facts_in(months: set[Partition]) -> DataFrame:
+        facts = gathered_facts(table.layout.restrict(reports, months), zones, payment_types)
+        return require_schema(facts, STREAMED_FACT_COLUMNS)
+
+    table.recover()
+    reported, stored = table.layout.partitions_of(reports), table.partitions()
+    if known := reported & stored:
+        preference = models.report_preference(payment_type=F.col(_REPORTED_PAYMENT))
+        loads.merge_best(table, facts_in(known), FACT_MERGE_KEY, preference)
+    if new := reported - stored:
+        table.overwrite_partitions(facts_in(new), shuffle=False)
 
 
 def _staged_files(spark: SparkSession, folder: str, staging: Staging, files_per_batch: int | None) -> DataFrame:

@@ -7,6 +7,7 @@ The counts here depend only on the order of arrival, which makes them a basis fo
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripflow.functions.times import to_instant, to_wall_clock
 from tripflow.operators.frames import cached, literal_rows
 from tripflow.operators.lookups import broadcast_if_small
+from tripflow.operators.ranking import percentage
 from tripflow.operators.running import minimum_from_here_on
 from tripflow.sinks import loads
 from tripflow.sinks.tables import Table
@@ -23,7 +25,7 @@ from tripflow.streaming.jobs import PICKUP_COUNT_KEY
 from tripflow.streaming.logs import MessageLog
 from tripflow.streaming.messages import decode_messages
 from tripflow.streaming.runs import StreamRun
-from tripflow.workspace import scratch_space
+from tripflow.workspace import materialize, scratch_space
 
 _PROGRESS = "tripflow.watermark_progress"
 _COUNTS = ("num_trips", "dropped_trips")
@@ -78,16 +80,11 @@ class LatenessCounts:
 
     def _events(self, messages: DataFrame) -> DataFrame:
         """Each message's arrival, the number of its own window, and that of the last window it closes."""
-        seconds = F.unix_seconds(to_instant(F.col("event_time")))
-        return (
-            decode_messages(messages, ["event_time", "pulocationid"])
-            .where("event_time IS NOT NULL")
-            .select(
-                "pulocationid",
-                F.struct("arrived_at", "message_id").alias("arrival"),
-                F.floor(seconds / self.window_seconds).alias("window"),
-                (F.floor((seconds - self.delay_seconds) / self.window_seconds) - 1).alias("closes"),
-            )
+        return _arrivals(messages).select(
+            "pulocationid",
+            "arrival",
+            F.floor(F.col("second") / self.window_seconds).alias("window"),
+            (F.floor((F.col("second") - self.delay_seconds) / self.window_seconds) - 1).alias("closes"),
         )
 
     def _count(self, events: DataFrame, closings: DataFrame, closed_earlier: int | None) -> DataFrame:
@@ -117,6 +114,47 @@ class LatenessCounts:
         loads.delete_insert(self.table, totals, PICKUP_COUNT_KEY)
 
 
+def losses_by_delay(messages: DataFrame, delays_seconds: Sequence[int], window_seconds: int = 300) -> DataFrame:
+    """Per ``delay_seconds``: all ``pickups`` of a recorded log, those dropped, and their percentage.
+
+    A window closes with the first message whose event time reaches the window's end plus the delay.
+    Those messages are found for all delays at once, from one row per second of event time.
+    """
+    with scratch_space(messages.sparkSession) as scratch:
+        window_end = (F.floor(F.col("second") / window_seconds) + 1) * window_seconds
+        events = scratch.store(_arrivals(messages)).withColumn("window_end", window_end)
+        deadlines = (
+            events.select("window_end")
+            .distinct()
+            .withColumn("delay_seconds", F.explode(F.lit(sorted(set(delays_seconds)))))
+            .withColumn("second", F.col("window_end") + F.col("delay_seconds"))
+        )
+        marks = events.unionByName(deadlines, allowMissingColumns=True)
+        earliest = scratch.store(marks.groupBy("second").agg(F.min("arrival").alias("closed_by")))
+        closings = scratch.store(deadlines.join(minimum_from_here_on(earliest, "second", "closed_by"), "second"))
+        losses = (
+            events.where("pulocationid IS NOT NULL")
+            .join(broadcast_if_small(closings), "window_end")
+            .groupBy("delay_seconds")
+            .agg(F.count("*").alias("pickups"), F.expr("count_if(closed_by < arrival) AS dropped_pickups"))
+            .withColumn("percentage", percentage(F.col("dropped_pickups"), F.col("pickups")))
+        )
+        return materialize(losses, "delay_losses")
+
+
+def _arrivals(messages: DataFrame) -> DataFrame:
+    """The messages that have an event time: its ``second`` since 1970, and their ``arrival`` as a sortable value."""
+    return (
+        decode_messages(messages, ["event_time", "pulocationid"])
+        .where("event_time IS NOT NULL")
+        .select(
+            "pulocationid",
+            F.struct("arrived_at", "message_id").alias("arrival"),
+            F.unix_seconds(to_instant(F.col("event_time"))).alias("second"),
+        )
+    )
+
+
 def _closing_arrivals(events: DataFrame) -> DataFrame:
     """Per window, the first arrival that closes it or a later window; null while it is open.
 

@@ -13,12 +13,15 @@ from tripflow.sinks.layout import Layout
 from tripflow.sinks.tables import Table
 from tripflow.sources.raw_tables import read_table, table_path
 from tripflow.streaming import jobs
+from tripflow.streaming.lateness import losses_by_delay
 from tripflow.streaming.logs import MessageLog, ParquetLog, TextLog
 from tripflow.streaming.messages import decode_messages, encode_trips
 from tripflow.streaming.runs import StreamRun
 from tripflow.streaming.targets import TableTarget
 from tripflow.workspace import new_folder, new_namespace
 
+CANDIDATE_DELAY_SECONDS = (0, 5, 60, 600, 3600, 86_400)
+
 
 def _recorded_log(data_dir: str) -> ParquetLog:
     return ParquetLog(table_path(data_dir, "trip_messages"))
@@ -30,9 +33,11 @@ def _published_log(spark: SparkSession, data_dir: str) -> TextLog:
     return log
 
 
-def _final_table(spark: SparkSession, job: Callable, log: MessageLog, name: str, layout: Layout) -> DataFrame:
+def _final_table(
+    spark: SparkSession, job: Callable, log: MessageLog, name: str, layout: Layout, *, close_windows: bool = False
+) -> DataFrame:
     table = Table(spark, f"{new_namespace(spark, 'stream')}.{name}", layout)
-    job(spark, log, TableTarget(table), StreamRun(new_folder(spark, "checkpoint")))
+    job(spark, log, TableTarget(table), StreamRun(new_folder(spark, "checkpoint"), close_windows=close_windows))
     return table.read()
 
 
@@ -74,6 +79,18 @@ def stream_pickup_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.drop("session_start")
 
 
+def stream_closed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions that a five-second watermark has closed, and which no later message can change."""
+    log = _recorded_log(data_dir)
+    sessions = _final_table(spark, jobs.track_sessions, log, "closed_sessions", jobs.SESSION_LAYOUT, close_windows=True)
+    return sessions.drop("session_start")
+
+
+def watermark_delay_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pickups each of several watermark delays would have dropped from the five-minute counts."""
+    return losses_by_delay(read_table(spark, data_dir, "trip_messages"), CANDIDATE_DELAY_SECONDS)
+
+
 def stream_hourly_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total tips per clock hour."""
     return _final_table(spark, jobs.sum_hourly_tips, _recorded_log(data_dir), "hourly_tips", jobs.WINDOW_LAYOUT)

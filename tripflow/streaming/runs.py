@@ -19,7 +19,9 @@ class StreamRun:
 
     By default a job works through the backlog, where no message counts as late, and then stops. A
     ``live`` job keeps running, commits a batch every ``interval`` and closes its windows
-    ``watermark_delay`` behind the newest event. A checkpoint must stay with its mode and its target.
+    ``watermark_delay`` behind the newest event. With ``close_windows`` a backlog job does that too,
+    which bounds the state of one that is scheduled again and again. A checkpoint must stay with its
+    target, and with either closing windows or keeping them open.
 
     Aggregates are kept in ``state_partitions`` stores, by default one per core. Every store writes
     files for every batch, so the thousands of shuffle partitions that suit batch jobs would cripple a
@@ -31,10 +33,11 @@ class StreamRun:
     watermark_delay: str = "5 seconds"
     interval: str = "10 seconds"
     state_partitions: int | None = None
+    close_windows: bool = False
 
     @property
     def watermark(self) -> str | None:
-        return self.watermark_delay if self.live else None
+        return self.watermark_delay if self.live or self.close_windows else None
 
     def start(self, writer: DataStreamWriter, table: str | None = None) -> StreamingQuery:
         """Return the running query of a live job, or the finished query of a backlog job."""
