@@ -78,6 +78,18 @@ def test_updated_facts_are_compacted_and_the_mart_answers(run, count, tmp_path,
     assert count("fact_trips") == 3
 
 
+def test_rebuilding_months_brings_in_what_updates_miss(spark, namespace, run, tmp_path):
+    def monthly_trips():
+        return rows_of(spark.table(f"{namespace}.monthly_zone_revenue"), "service_type", "total_monthly_trips")
+
+    run("dev-build --raw @raw --namespace NS")
+    write_raw_folder(tmp_path / "later", [*TRIPS, trip("2019-01-02", month="2019-02")])
+    run("update --raw @later --namespace NS")
+    assert monthly_trips() == [("Green", 1), ("Green", 1), ("Yellow", 1)]
+    run("rebuild-months --raw @later --namespace NS --first-month 2019-01 --last-month 2019-01")
+    assert monthly_trips() == [("Green", 1), ("Green", 2)]
+
+
 def test_freshness_fails_only_on_errors(run):
     assert run("freshness --raw @raw --at 2019-01-03") == 0
     assert run("freshness --raw @raw --at 2019-01-03 --warn-hours 1 --error-hours 2") == 1

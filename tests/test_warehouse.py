@@ -11,6 +11,7 @@ from tripflow.functions.times import TimeWindow
 from tripflow.plans.warehouse.build import Warehouse, build_star_schema, build_warehouse
 from tripflow.plans.warehouse.fact_loads import facts_to_store, load_facts, replace_facts
 from tripflow.plans.warehouse.models import FACT_COLUMNS, LazyModels
+from tripflow.plans.warehouse.refresh import update_facts_and_revenue
 from tripflow.plans.warehouse.reissue import apply_reissue
 from tripflow.plans.warehouse.staging import GREEN_STAGING
 from tripflow.quality.schema import SchemaMismatchError
@@ -121,6 +122,19 @@ def test_interrupted_build_can_be_repeated(namespace, raw):
     assert summary["fact_trips"] == summary["monthly_zone_revenue"] == ["table", 2, Decimal(20)]
 
 
+def test_update_sums_only_open_months_and_catches_up_after_a_stop(spark, namespace, raw):
+    warehouse, lookback = Warehouse(spark, namespace), timedelta(days=5)
+    first = [trip("2019-01-10"), trip("2019-03-02")]
+    update_facts_and_revenue(warehouse, raw(first), lookback)
+    january = {path for path in data_files(spark, warehouse.revenue.name) if "2019-01-01" in path}
+    later = raw([*first, trip("2019-02-28"), trip("2019-03-03"), trip("2019-06-01")])
+    load_facts(warehouse.facts, facts_to_store(later), lookback=lookback)
+    update_facts_and_revenue(warehouse, later, lookback)
+    totals = rows_of(warehouse.read_revenue(), "revenue_month", "total_monthly_trips")
+    assert [(month.month, trips) for month, trips in totals] == [(1, 1), (2, 1), (3, 2), (6, 1)]
+    assert len(january & data_files(spark, warehouse.revenue.name)) == 1
+
+
 def test_stopped_reissue_still_empties_the_months_that_lost_their_trips(spark, namespace, raw):
     sent_twice, stray = trip("2019-01-31", month="2019-02"), trip("2009-01-01", month="2019-02")
     original = [trip("2019-01-31"), sent_twice, stray, trip(None, month="2019-02"), trip("2019-03-05")]

@@ -16,6 +16,7 @@ CASES = {
     queries.warehouse_dev_build: expected_sql.WAREHOUSE_DEV_BUILD,
     queries.fact_trips_incremental: expected_sql.FACT_TRIPS_INCREMENTAL,
     queries.fact_trips_lookback: expected_sql.FACT_TRIPS_LOOKBACK,
+    queries.monthly_revenue_incremental: expected_sql.INCREMENTAL_REVENUE,
     queries.refresh_revenue_after_reissue: expected_sql.REVENUE_AFTER_REISSUE,
 }
 

@@ -14,6 +14,7 @@ from tripflow.operators.frames import cached
 from tripflow.plans.audit.reconciliation import raw_freshness
 from tripflow.plans.audit.suites import write_test_report
 from tripflow.plans.interval.run import IntervalTables, run_interval
+from tripflow.plans.warehouse import refresh
 from tripflow.plans.warehouse.build import DEVELOPMENT_WINDOW, Warehouse, build_star_schema, build_warehouse
 from tripflow.plans.warehouse.fact_loads import facts_to_store, load_facts
 from tripflow.plans.warehouse.reissue import apply_reissue
@@ -65,6 +66,23 @@ def update_facts(spark: SparkSession, args: Namespace) -> None:
     load_facts(table, facts, lookback=args.lookback_days, full_refresh=args.full_refresh)
 
 
+@command(common.RAW, common.NAMESPACE, _LOOKBACK)
+def update(spark: SparkSession, args: Namespace) -> None:
+    """Load new trips, and bring the vendors and the changed months of the mart up to date."""
+    create_namespace(spark, args.namespace)
+    warehouse = Warehouse(spark, args.namespace)
+    refresh.update_facts_and_revenue(warehouse, common.raw_tables(spark, args), args.lookback_days)
+    warehouse.store_vendors()
+
+
+@command(common.RAW, common.NAMESPACE, *common.MONTHS)
+def rebuild_months(spark: SparkSession, args: Namespace) -> None:
+    """Derive a range of pickup months of a built warehouse again, however late their trips came."""
+    warehouse = Warehouse(spark, args.namespace)
+    refresh.rebuild_months(warehouse, common.raw_tables(spark, args), args.first_month, args.last_month)
+    warehouse.store_vendors()
+
+
 @command(common.NAMESPACE, option("--small-file-mb", "the mean size to merge below", type=float, default=SMALL_FILE_MB))
 def compact_facts(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files that frequent updates leave in the fact table."""
@@ -79,9 +97,10 @@ def compact_facts(spark: SparkSession, args: Namespace) -> None:
 )
 def reissue(spark: SparkSession, args: Namespace) -> None:
     """Replace reissued monthly files and redo the affected months of fact table and mart."""
-    staging = _STAGING[args.service]
+    warehouse, staging = Warehouse(spark, args.namespace), _STAGING[args.service]
     raw = Table(spark, f"{args.raw_namespace}.{staging.service.raw_table}", RAW_LAYOUT)
-    affected = apply_reissue(Warehouse(spark, args.namespace), raw, staging, spark.read.parquet(args.input))
+    affected = apply_reissue(warehouse, raw, staging, spark.read.parquet(args.input))
+    warehouse.store_vendors()
     print("Refreshed months:", *sorted(month or "undated" for _, month in affected))
 
 
@@ -122,4 +141,15 @@ def daily_report(spark: SparkSession, args: Namespace) -> None:
     run_interval(tables, args.folder, args.payments_csv, window, args.services, full_refresh=args.full_refresh)
 
 
-COMMANDS = (build, dev_build, update_facts, compact_facts, reissue, test, freshness, daily_report)
+COMMANDS = (
+    build,
+    dev_build,
+    update_facts,
+    update,
+    rebuild_months,
+    compact_facts,
+    reissue,
+    test,
+    freshness,
+    daily_report,
+)

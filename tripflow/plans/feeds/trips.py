@@ -14,7 +14,7 @@ from tripflow.functions.keys import digest
 from tripflow.functions.names import snake_case
 from tripflow.operators.frames import computed_once
 from tripflow.operators.json_tables import DOCUMENT, ROOT_ID
-from tripflow.session import run_together
+from tripflow.session import run_together, session_settings
 from tripflow.sinks.catalog import create_namespace
 from tripflow.sinks.tables import Table
 from tripflow.sources.paged import PageSource, before_end, feed_ends, read_pages
@@ -46,6 +46,9 @@ TRIP_FIELDS = {
 
 RECORD_KEY = ("feed_id", "page_no", "record_no")
 
+# A full page takes half a megabyte, so the usual 4,096 rows at a time would not fit into a task's memory.
+_FEW_PAGES_AT_A_TIME = {"spark.sql.parquet.columnarReaderBatchSize": "64"}
+
 
 def trip_rows(pages: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
     """One typed row per record of the readable pages. Naming ``columns`` spares parsing the others."""
@@ -76,7 +79,7 @@ def load_trips(spark: SparkSession, source: PageSource, namespace: str, first_pa
     """Replace ``taxi_trips`` with all records of the service, and ``unreadable_pages`` with what was skipped."""
     create_namespace(spark, namespace)
     trips, skipped = Table(spark, f"{namespace}.taxi_trips"), Table(spark, f"{namespace}.unreadable_pages")
-    with scratch_space(spark) as scratch:
+    with scratch_space(spark) as scratch, session_settings(spark, _FEW_PAGES_AT_A_TIME):
         pages = read_pages(source, scratch, first_page)
         _, skipped_count = run_together(
             spark,

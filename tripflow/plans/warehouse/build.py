@@ -70,6 +70,10 @@ class Warehouse:
         """Replace the revenue mart with that of ``facts`` and return it."""
         return self.store("monthly_zone_revenue", models.revenue_by_zone_and_month(facts))
 
+    def store_vendors(self) -> DataFrame:
+        """Replace the vendor dimension with that of the stored fact table and return it."""
+        return self.store("dim_vendors", models.vendor_dimension(self.facts.read()))
+
     def read_revenue(self) -> DataFrame:
         stored = self.revenue.read()
         return stored.select(*REVENUE_KEY, *stored.drop(*REVENUE_KEY).columns)
@@ -151,11 +155,4 @@ def _lookup_loads(warehouse: Warehouse, raw: RawTables) -> list[Callable[[], Dat
 
 
 def _store_marts(warehouse: Warehouse) -> None:
-    facts = warehouse.facts.read()
-    run_together(
-        warehouse.spark,
-        [
-            lambda: warehouse.store_revenue(facts),
-            lambda: warehouse.store("dim_vendors", models.vendor_dimension(facts)),
-        ],
-    )
+    run_together(warehouse.spark, [lambda: warehouse.store_revenue(warehouse.facts.read()), warehouse.store_vendors])

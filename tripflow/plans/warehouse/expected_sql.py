@@ -95,15 +95,19 @@ _OTHER_REVENUE_SUMS = ", ".join(
 )
 
 
-def revenue_of(green: str, yellow: str) -> str:
-    """The revenue mart of two relations of raw trips."""
+def _revenue_from(facts: str) -> str:
     return f"""
     SELECT coalesce(facts.pickup_zone, 'Unknown Zone') AS pickup_zone,
            date_trunc('month', pickup_datetime)::DATE AS revenue_month, service_type,
            sum(fare_amount) AS revenue_monthly_fare, {_OTHER_REVENUE_SUMS}, count(*) AS total_monthly_trips,
            avg(passenger_count) AS avg_monthly_passenger_count,
            sum(trip_distance)::DOUBLE / count(trip_distance) AS avg_monthly_trip_distance
-    FROM ({facts_of(green, yellow)}) facts GROUP BY 1, 2, 3"""
+    FROM ({facts}) facts GROUP BY 1, 2, 3"""
+
+
+def revenue_of(green: str, yellow: str) -> str:
+    """The revenue mart of two relations of raw trips."""
+    return _revenue_from(facts_of(green, yellow))
 
 
 def _facts_delivered_by(month: str) -> str:
@@ -184,4 +188,6 @@ FACT_TRIPS_INCREMENTAL = _after_three_runs(lookback_days=0)
 
 FACT_TRIPS_LOOKBACK = _after_three_runs(lookback_days=30)
 
+INCREMENTAL_REVENUE = _revenue_from(FACT_TRIPS_INCREMENTAL)
+
 REVENUE_AFTER_REISSUE = revenue_of(f"({GREEN_AFTER_REISSUE})", "yellow_tripdata")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.plans.warehouse.build import DEVELOPMENT_WINDOW, Warehouse, build_star_schema, build_warehouse
 from tripflow.plans.warehouse.fact_loads import facts_to_store, load_facts, read_facts, replace_facts
 from tripflow.plans.warehouse.models import LazyModels, vendor_dimension
+from tripflow.plans.warehouse.refresh import update_facts_and_revenue
 from tripflow.plans.warehouse.reissue import apply_reissue
 from tripflow.plans.warehouse.staging import FHV_STAGING, GREEN_STAGING, YELLOW_STAGING, Staging
 from tripflow.schemas import GREEN
@@ -19,6 +20,7 @@ from tripflow.workspace import new_namespace
 
 # The last file month known to each of three successive incremental runs.
 DELIVERY_HISTORY = (date(2019, 12, 1), date(2025, 10, 1), date.max)
+LOOKBACK = timedelta(days=30)
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
@@ -99,7 +101,15 @@ def fact_trips_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_trips_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after three runs that look back 30 days for late and corrected trips."""
-    return _replay_deliveries(spark, data_dir, timedelta(days=30))
+    return _replay_deliveries(spark, data_dir, LOOKBACK)
+
+
+def monthly_revenue_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue mart after three incremental runs, each of which sums only the months it adds to."""
+    raw, warehouse = RawFolder(spark, data_dir), _new_warehouse(spark)
+    for last_month in DELIVERY_HISTORY:
+        update_facts_and_revenue(warehouse, RawAsOf(raw, last_month))
+    return warehouse.read_revenue()
 
 
 def refresh_revenue_after_reissue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from tripflow.plans.warehouse import models
 from tripflow.plans.warehouse.build import Warehouse
-from tripflow.plans.warehouse.fact_loads import FACT_LAYOUT, gathered_facts
+from tripflow.plans.warehouse.fact_loads import FACT_LAYOUT
+from tripflow.plans.warehouse.refresh import rebuild_partitions
 from tripflow.plans.warehouse.staging import Staging
-from tripflow.quality.schema import require_schema
 from tripflow.sinks.layout import Partition
 from tripflow.sinks.tables import Table
 from tripflow.sources.raw_tables import RAW_LAYOUT
@@ -34,12 +34,6 @@ def apply_reissue(warehouse: Warehouse, raw: Table, staging: Staging, reissued:
 
     affected = FACT_LAYOUT.partitions_of(staged(removed.unionByName(added)))
     if affected:
-        reports = FACT_LAYOUT.restrict(staged(kept.unionByName(added)), affected)
-        emptied = affected - FACT_LAYOUT.partitions_of(reports)
-        zones, payment_types = warehouse.table("dim_zones").read(), warehouse.table("payment_type_lookup").read()
-        facts = require_schema(gathered_facts(models.best_reports(reports), zones, payment_types), models.FACT_COLUMNS)
-        warehouse.facts.overwrite_partitions(warehouse.facts.fit(facts), emptied, shuffle=False)
-        revenue = models.revenue_by_zone_and_month(warehouse.facts.read(affected))
-        warehouse.revenue.overwrite_partitions(revenue, emptied)
+        rebuild_partitions(warehouse, staged(kept.unionByName(added)), affected)
     raw.overwrite_partitions(added)
     return affected

@@ -126,14 +126,14 @@ class Table:
         self._insert(rows, overwrite=True, shuffle=shuffle)
         self._drop_partitions(emptied)
 
-    def rewrite_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
+    def rewrite_partitions(self, rows: DataFrame, partitions: Collection[Partition], *, shuffle: bool = True) -> None:
         """Make ``rows``, which may be derived from this table, the whole content of ``partitions``.
 
         The rows are first stored in a side table. If the job stops while they are being copied in,
         old rows may exist nowhere else, and :meth:`recover` finishes the copy.
         """
         self._check_layout(describe(self.spark, self.name), overwrite=True)
-        self._pending._create(rows)
+        self._pending._create(rows, shuffle=shuffle)
         self._pending.set_properties({_REWRITTEN_PARTITIONS: json.dumps(list(partitions))})
         self.recover()
 

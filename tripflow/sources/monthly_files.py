@@ -25,6 +25,8 @@ logger = logging.getLogger(__name__)
 PARQUET = "parquet"
 GZIP_CSV = "csv.gz"
 
+_NAME_INFIX = "_tripdata_"
+
 
 class MonthlyFile(NamedTuple):
     service: str
@@ -56,7 +58,11 @@ def locate_files(
 
 def delivered_name() -> Column:
     """While scanning files: the name of the monthly file, or folder of parts, that a row comes from."""
-    return F.regexp_extract("_metadata.file_path", r".*/([a-z]+_tripdata_\d{4}-\d\d\.[a-z.]+)", 1)
+    # This runs for every line, where a regular expression would cost more than the decompression.
+    path = F.col("_metadata.file_path")
+    from_month_on = F.substring_index(path, _NAME_INFIX, -1)
+    up_to_month = F.left(path, F.length(path) - F.length(from_month_on))
+    return F.concat(F.substring_index(up_to_month, "/", -1), F.substring_index(from_month_on, "/", 1))
 
 
 def service_of(file_name: Column | str) -> Column:
@@ -65,7 +71,7 @@ def service_of(file_name: Column | str) -> Column:
 
 def month_of(file_name: Column | str) -> Column:
     """The first day of the month in a file's name or path."""
-    return F.substring(F.substring_index(file_name, "_tripdata_", -1), 1, 7).try_cast("date")
+    return F.substring(F.substring_index(file_name, _NAME_INFIX, -1), 1, 7).try_cast("date")
 
 
 def read_monthly_parquet(spark: SparkSession, folder: str, files: Sequence[MonthlyFile]) -> DataFrame:

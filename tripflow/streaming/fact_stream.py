@@ -12,7 +12,6 @@ from tripflow.plans.warehouse import models
 from tripflow.plans.warehouse.fact_loads import FACT_MERGE_KEY, gathered_facts
 from tripflow.plans.warehouse.staging import GREEN_STAGING, YELLOW_STAGING, Staging
 from tripflow.quality.schema import require_schema
-from tripflow.sinks import loads
 from tripflow.sinks.layout import Partition
 from tripflow.sinks.tables import Table
 from tripflow.sources.monthly_files import PARQUET
@@ -55,19 +54,19 @@ def follow_monthly_files(
 
 def _merge_reports(table: Table, reports: DataFrame, zones: DataFrame, payment_types: DataFrame) -> None:
     """Merge one report per trip. Only in months that the table has already can it meet a rival."""
-    reports = reports.withColumn(_REPORTED_PAYMENT, F.col("payment_type"))
 
-    def facts_in(months: set[Partition]) -> DataFrame:
-        facts = gathered_facts(table.layout.restrict(reports, months), zones, payment_types)
+    def as_facts(winners: DataFrame) -> DataFrame:
+        facts = gathered_facts(winners.withColumn(_REPORTED_PAYMENT, F.col("payment_type")), zones, payment_types)
         return require_schema(facts, STREAMED_FACT_COLUMNS)
 
     table.recover()
     reported, stored = table.layout.partitions_of(reports), table.partitions()
     if known := reported & stored:
-        preference = models.report_preference(payment_type=F.col(_REPORTED_PAYMENT))
-        loads.merge_best(table, facts_in(known), FACT_MERGE_KEY, preference)
+        earlier = table.read(known).withColumn("payment_type", F.col(_REPORTED_PAYMENT)).select(*reports.columns)
+        winners = models.best_reports(earlier.unionByName(table.layout.restrict(reports, known)))
+        table.rewrite_partitions(as_facts(winners), known, shuffle=False)
     if new := reported - stored:
-        table.overwrite_partitions(facts_in(new), shuffle=False)
+        table.overwrite_partitions(as_facts(table.layout.restrict(reports, new)), shuffle=False)
 
 
 def _staged_files(spark: SparkSession, folder: str, staging: Staging, files_per_batch: int | None) -> DataFrame:
