@@ -15,12 +15,16 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    return estimated_bytes(rows) <= max_bytes
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark a small frame for broadcast, so that hot keys on the other side are never shuffled.
 
     A larger frame is left to a shuffle join, in which adaptive execution splits hot partitions.
     """
-    return F.broadcast(rows) if estimated_bytes(rows) <= max_bytes else rows
+    return F.broadcast(rows) if is_small(rows, max_bytes) else rows
 
 
 def look_up(

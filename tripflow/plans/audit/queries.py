@@ -96,8 +96,8 @@ def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes in the fact table that are not documented, with the number of trips that carry them."""
-    found = unaccepted_values(_models(spark, data_dir).facts, suites.DOCUMENTED_CODES)
-    return found.withColumnRenamed("occurrences", "trip_count")
+    facts = _models(spark, data_dir, needed=[check.column for check in suites.DOCUMENTED_CODES]).facts
+    return unaccepted_values(facts, suites.DOCUMENTED_CODES).withColumnRenamed("occurrences", "trip_count")
 
 
 def check_zone_relationships(spark: SparkSession, data_dir: str) -> DataFrame:

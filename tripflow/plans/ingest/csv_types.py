@@ -21,6 +21,15 @@ CODE_COLUMNS = {"passenger_count", "payment_type", "trip_type", "sr_flag"}
 
 # Eighteen digits always fit into 64 bits.
 _INTEGER = r"-?\d{1,18}"
+_DECLARED_INTEGER = _INTEGER + r"(\.0+)?"
+
+# Notations that fit a declared type for certain. A day after the 28th has to be looked up in the calendar.
+_SURE_TO_FIT = {
+    "bigint": _DECLARED_INTEGER,
+    "double": DECIMAL_NUMBER,
+    "string": "[^,]*",
+    "timestamp_ntz": r"[1-9]\d{3}-(0[1-9]|1[0-2])-(0[1-9]|1\d|2[0-8]) ([01]\d|2[0-3]):[0-5]\d:[0-5]\d",
+}
 
 # What a value looks like, as bits, so that a column's values combine with OR within and across files.
 _LOOKS_INTEGER, _LOOKS_DECIMAL, _LOOKS_TIME, _LOOKS_TEXT = 1, 2, 4, 8
@@ -79,11 +88,10 @@ def declared_type(column: str) -> str:
 
 
 def _parse_sql(value: str, type_name: str) -> str:
-    parsed = cast_sql(value, "string", type_name)
     if type_name == "bigint":
         whole_part = f"substring_index({value}, '.', 1)"
-        return f"CASE WHEN {matches_sql(whole_part, _INTEGER)} THEN {parsed} END"
-    return parsed
+        return f"CASE WHEN {matches_sql(value, _DECLARED_INTEGER)} THEN try_cast({whole_part} AS bigint) END"
+    return cast_sql(value, "string", type_name)
 
 
 def typed_rows(archive: CsvArchive, columns: Sequence[str]) -> DataFrame:
@@ -92,14 +100,18 @@ def typed_rows(archive: CsvArchive, columns: Sequence[str]) -> DataFrame:
     return archive.text_rows(columns).selectExpr("line_id", "file_name", *values)
 
 
-def find_rejects(archive: CsvArchive, columns: Sequence[str]) -> DataFrame:
-    """Every line with the wrong ``field_count``, and every ``bad_value`` in the other lines."""
+def find_rejects(archive: CsvArchive) -> DataFrame:
+    """Every line with the wrong ``field_count``, and every ``bad_value`` in the other lines.
+
+    One match per line clears most of them. Only the rest is split and checked field by field.
+    """
     spark = archive.files.sparkSession
-    types = {name: declared_type(name) for name in columns}
+    types = {name: declared_type(name) for name in archive.column_names()}
+    suspects = archive.without_lines_like({name: _SURE_TO_FIT[type_name] for name, type_name in types.items()})
     declared = literal_rows(spark, types.items(), {"column_name": "string", "type": "string"})
     misfits = [f"(type = '{name}' AND {_parse_sql('value', name)} IS NULL)" for name in sorted(set(types.values()))]
     bad_values = (
-        archive.filled_fields()
+        suspects.filled_fields()
         .join(broadcast_if_small(archive.header_columns()), ["file_name", "column_position"])
         .join(broadcast_if_small(declared), "column_name")
         .where(" OR ".join(misfits) or "false")
@@ -116,7 +128,7 @@ def load_typed(archive: CsvArchive, rows: Table, rejects: Table, *, strict: bool
     columns = archive.column_names()
 
     def store_rejects() -> None:
-        rejects.replace(find_rejects(archive, columns).hint("rebalance"))
+        rejects.replace(find_rejects(archive).hint("rebalance"))
 
     def store_rows() -> None:
         with session_settings(rows.spark, SPLIT_WIDE_PROJECTIONS):

@@ -19,6 +19,16 @@ STANDARD_TRIP = """
     AND fare_amount > 0 AND fare_amount < 500
 """
 
+_MODEL_COLUMNS = (
+    "trip_id",
+    "service_type",
+    "pickup_datetime",
+    "rate_code_id",
+    "trip_distance",
+    "trip_duration_minutes",
+    "fare_amount",
+)
+
 # Distance and fare are counted in thousandths, which makes every sum an exact integer.
 _VARIABLES = {
     "d": "cast(trip_distance * 1000 AS bigint)",
@@ -31,7 +41,8 @@ _SINGULAR = 1e-14
 
 
 def standard_trips(facts: DataFrame) -> DataFrame:
-    return facts.where(STANDARD_TRIP).withColumn("pickup_year", F.year("pickup_datetime"))
+    """The trips that a tariff applies to, with the columns that fitting and checking it need."""
+    return facts.where(STANDARD_TRIP).select(*_MODEL_COLUMNS, F.year("pickup_datetime").alias("pickup_year"))
 
 
 def fit_tariffs(facts: DataFrame) -> DataFrame:

@@ -124,4 +124,5 @@ def fit_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_unusual_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard-rate trips whose metered fare is far from what the learnt tariff predicts."""
     facts = LazyModels(RawFolder(spark, data_dir)).facts
-    return fare_model.unusual_fares(facts, materialize(fare_model.fit_tariffs(facts), "tariffs"))
+    trips = materialize(fare_model.standard_trips(facts), "standard_trips")
+    return fare_model.unusual_fares(trips, materialize(fare_model.fit_tariffs(trips), "tariffs"))

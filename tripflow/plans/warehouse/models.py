@@ -104,14 +104,6 @@ def trip_id() -> Column:
     return surrogate_key(*TRIP_KEY)
 
 
-def report_preference(**substitutes: Column) -> list[Column]:
-    """The order of :data:`RANKED_COLUMNS`. ``substitutes`` rank a column by another expression."""
-    return [
-        (F.desc_nulls_last if name == "total_amount" else F.asc_nulls_last)(substitutes.get(name, name))
-        for name in RANKED_COLUMNS
-    ]
-
-
 def describe_payment(trips: DataFrame, payment_types: DataFrame, column: str) -> DataFrame:
     """Fill in missing payment types and add their description. An unknown code is kept."""
     filled = trips.withColumn("payment_type", F.coalesce("payment_type", F.lit(MISSING_PAYMENT_TYPE)))
@@ -132,8 +124,12 @@ def best_reports(unioned: DataFrame, needed: Collection[str] = RANKED_COLUMNS) -
     just as far as decides those, and Spark neither reads nor shuffles the columns ranked after them.
     """
     time_first = sorted(TRIP_KEY, key=lambda name: name != "pickup_datetime")
-    order = report_preference()[: max(map(RANKED_COLUMNS.index, needed), default=0) + 1]
-    return first_per_key(unioned, time_first, order)
+    last_needed = max((RANKED_COLUMNS.index(name) for name in needed if name not in TRIP_KEY), default=0)
+    preference = [
+        F.desc_nulls_last(name) if name == "total_amount" else F.asc_nulls_last(name)
+        for name in RANKED_COLUMNS[: last_needed + 1]
+    ]
+    return first_per_key(unioned, time_first, preference)
 
 
 def identify_trips(reports: DataFrame, payment_types: DataFrame) -> DataFrame:

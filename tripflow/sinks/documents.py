@@ -23,11 +23,12 @@ from tripflow.operators.json_tables import (
     JsonTable,
     normalize,
 )
+from tripflow.operators.lookups import broadcast_if_small, is_small, with_key_in
 from tripflow.session import run_together
-from tripflow.sinks import loads
 from tripflow.sinks.catalog import create_namespace, table_names
-from tripflow.sinks.layout import Layout
+from tripflow.sinks.layout import Layout, Partition
 from tripflow.sinks.tables import Table
+from tripflow.workspace import scratch_space
 
 _BY_LOAD = Layout(partition_by=(LOAD_ID,))
 
@@ -74,13 +75,29 @@ class DocumentTables:
         """Add documents without touching other loads. Repeating a ``load_id`` replaces that load."""
 
         def write(table: Table, rows: DataFrame) -> None:
-            table.overwrite_partitions(table.fit(rows), [(str(load_id),)], shuffle=False)
+            if table.exists():
+                table.add_columns_of(rows)
+                table.overwrite_partitions(table.fit(rows), [(str(load_id),)], shuffle=False)
+            else:
+                table.replace(rows, shuffle=False)
 
-        self._extend(documents, load_id, write)
+        create_namespace(self.spark, self.namespace)
+        self._write(documents, JsonSchema(self.root, self.stored()), load_id, write)
 
     def merge(self, documents: DataFrame, load_id: int) -> None:
-        """Replace the stored documents that have the same ``_root_id``, with all their child rows."""
-        self._extend(documents, load_id, lambda table, rows: loads.delete_insert(table, rows, [ROOT_ID], documents))
+        """Replace the stored documents that have the same ``_root_id``, with all their child rows.
+
+        A parent row is written before its children and removed after them. So even after a stop,
+        the parent table alone tells which loads still hold an older version.
+        """
+        self.append(documents, load_id)
+        parents, is_new = self.parent.read().select(ROOT_ID, LOAD_ID), F.col(LOAD_ID) == load_id
+        with scratch_space(self.spark) as scratch:
+            outdated = scratch.store(with_key_in(parents.where(~is_new), parents.where(is_new), [ROOT_ID]))
+            if older_loads := _BY_LOAD.partitions_of(outdated):
+                children = [self.table(table.name) for table in self.stored() if table.path]
+                run_together(self.spark, [partial(_remove, child, outdated, older_loads) for child in children])
+                _remove(self.parent, outdated, older_loads)
 
     def child_values(self) -> DataFrame:
         """Every non-null scalar of the child tables as text, under the names that the documents use."""
@@ -111,17 +128,6 @@ class DocumentTables:
         counted = self.table(table.name).read().selectExpr(f"array({', '.join(entries)}) AS entries")
         return counted.select(F.inline("entries"))
 
-    def _extend(self, documents: DataFrame, load_id: int, update: Callable[[Table, DataFrame], None]) -> None:
-        def write(table: Table, rows: DataFrame) -> None:
-            if table.exists():
-                table.add_columns_of(rows)
-                update(table, rows)
-            else:
-                table.replace(rows, shuffle=False)
-
-        create_namespace(self.spark, self.namespace)
-        self._write(documents, JsonSchema(self.root, self.stored()), load_id, write)
-
     def _write(
         self, documents: DataFrame, schema: JsonSchema, load_id: int, write: Callable[[Table, DataFrame], object]
     ) -> None:
@@ -129,11 +135,17 @@ class DocumentTables:
             for paths in (self.declared, find_paths(documents, DOCUMENT)):
                 schema.extend(paths, documents.columns, self.type_order)
             load = F.lit(load_id).cast("bigint")
-            writes = [
-                partial(write, self.table(schema.tables[path].name), rows.withColumn(LOAD_ID, load))
-                for path, rows in normalize(documents, schema).items()
-            ]
-            run_together(self.spark, writes)
+            frames = {path: rows.withColumn(LOAD_ID, load) for path, rows in normalize(documents, schema).items()}
+            write(self.parent, frames.pop(()))
+            children = [partial(write, self.table(schema.tables[path].name), rows) for path, rows in frames.items()]
+            run_together(self.spark, children)
+
+
+def _remove(table: Table, documents: DataFrame, loads: Collection[Partition]) -> None:
+    """Rewrite some loads without the rows of the given documents. A broadcast leaves the others grouped."""
+    ids = documents.select(ROOT_ID)
+    kept = table.read(loads).join(broadcast_if_small(ids), ROOT_ID, "left_anti")
+    table.rewrite_partitions(kept, loads, shuffle=not is_small(ids))
 
 
 def _json_path(path: JsonPath) -> str:

@@ -66,21 +66,17 @@ def replace_interval(table: Table, batch: DataFrame, column: str, window: TimeWi
         _revise(table, rows, changing, lambda stored: stored.where(outside).unionByName(rows))
 
 
-def delete_insert(table: Table, batch: DataFrame, keys: Sequence[str], deleted: DataFrame | None = None) -> None:
-    """Delete every row whose key occurs in the batch, then insert the batch. Keys may repeat.
-
-    ``deleted`` names the keys to delete where these are more than the batch's own, as for the child
-    rows of a parent that has none left.
-    """
+def delete_insert(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
+    """Delete every row whose key occurs in the batch, then insert the batch. Keys may repeat."""
     if not table.exists():
         table.replace(batch)
         return
     table.recover()
-    if deleted is None and set(keys) == set(table.layout.partition_columns):
+    if set(keys) == set(table.layout.partition_columns):
         table.overwrite_partitions(table.fit(batch))
         return
     with cached(table.fit(batch)) as rows:
-        _replace_keys(table, rows, keys, deleted)
+        _replace_keys(table, rows, keys)
 
 
 def merge(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
@@ -106,12 +102,11 @@ def _keys_fix_partition(layout: Layout, keys: Sequence[str]) -> bool:
     return sources <= set(keys)
 
 
-def _replace_keys(table: Table, rows: DataFrame, keys: Sequence[str], deleted: DataFrame | None = None) -> None:
-    doomed = rows if deleted is None else deleted
+def _replace_keys(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     changing = rows
-    if deleted is not None or not _keys_fix_partition(table.layout, keys):
-        changing = with_key_in(table.read(), doomed, keys).unionByName(rows)
-    _revise(table, rows, changing, lambda stored: without_key_in(stored, doomed, keys).unionByName(rows))
+    if not _keys_fix_partition(table.layout, keys):
+        changing = with_key_in(table.read(), rows, keys).unionByName(rows)
+    _revise(table, rows, changing, lambda stored: without_key_in(stored, rows, keys).unionByName(rows))
 
 
 def _revise(

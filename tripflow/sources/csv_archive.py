@@ -7,8 +7,10 @@ its own file's header. Empty lines are ignored; a line with the wrong number of
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from tripflow.operators.lookups import broadcast_if_small
 from tripflow.sources.monthly_files import delivered_name
 from tripflow.workspace import Scratch
 
-MAX_COLUMNS = 5_000
+MAX_FILES = 100_000
 
 _FILE_COLUMNS = {"file_name": "string", "header_line": "string"}
 
@@ -48,13 +50,29 @@ class CsvArchive:
         columns = self.files.select("file_name", F.posexplode(_header_names()).alias("index", "column_name"))
         return columns.selectExpr("file_name", "column_name", "index + 1 AS column_position")
 
+    @cached_property
+    def files_by_header(self) -> dict[tuple[str, ...], list[str]]:
+        """The names of the files that share a header, by its lower-case column names."""
+        headers = self.files.where("header_line IS NOT NULL").select("file_name", _header_names())
+        found = headers.limit(MAX_FILES + 1).collect()
+        if len(found) > MAX_FILES:
+            raise ValueError(f"An archive takes at most {MAX_FILES} monthly files at a time")
+        grouped = defaultdict(list)
+        for file_name, names in sorted(found):
+            grouped[tuple(names)].append(file_name)
+        return grouped
+
     def column_names(self) -> list[str]:
-        """The lower-case names in any header, roughly in header order."""
-        names = self.header_columns().groupBy("column_name").agg(F.avg("column_position").alias("position"))
-        found = names.orderBy("position", "column_name").limit(MAX_COLUMNS + 1).collect()
-        if len(found) > MAX_COLUMNS:
-            raise ValueError(f"The headers name more than {MAX_COLUMNS} different columns")
-        return [row.column_name for row in found]
+        """The lower-case names in any header, in the order in which the files introduce them."""
+        return list(dict.fromkeys(name for header in self.files_by_header for name in header))
+
+    def without_lines_like(self, field_patterns: Mapping[str, str]) -> CsvArchive:
+        """Leave out the lines in which every field is empty or matches the regular expression for its column."""
+        matches = []
+        for header, file_names in self.files_by_header.items():
+            line = ",".join(f"(?:{field_patterns[name]})?" for name in header)
+            matches.append(F.when(F.col("file_name").isin(file_names), F.col("line_text").rlike(rf"\A{line}\z")))
+        return CsvArchive(self.files, self.lines.where(~F.coalesce(*matches, F.lit(False))))
 
     def rejected_lines(self) -> DataFrame:
         """The lines that have more or fewer fields than their header."""
