@@ -48,6 +48,9 @@ def test_build_then_test_exits_by_outcome(run, count, tmp_path, capsys):
 def test_dev_build_and_reports(spark, run, count, tmp_path):
     run("dev-build --raw @raw --namespace NS")
     assert count("fact_trips") == 2
+    with pytest.raises(SystemExit, match="lacks stg_green_trips"):
+        run("test --namespace NS")
+    assert (run("test --namespace NS --stored-only"), count("test_report")) == (0, 22)
     run("report service_month_trips --data-dir @raw --output @totals")
     assert spark.read.parquet(str(tmp_path / "totals")).count() == 3
 

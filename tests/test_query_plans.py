@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, raw_trips, trip
 from tripflow.functions.times import time_literal
+from tripflow.operators.frames import spread
 from tripflow.operators.lookups import broadcast_if_small
 from tripflow.plans.ingest.queries import csv_schema_drift
 from tripflow.plans.maintenance.layouts import dropoff_layout
@@ -80,6 +81,11 @@ def test_large_lookup_is_not_broadcast(spark):
     assert "Broadcast" not in plan_of(large.join(broadcast_if_small(spark.range(10**8)), "id"))
 
 
+def test_only_an_input_too_small_for_all_cores_is_spread(spark):
+    shuffled = ["Exchange" in plan_of(spread(spark.range(rows), "id")) for rows in (10, 10**6, 10**13)]
+    assert shuffled == [False, spark.sparkContext.defaultParallelism > 1, False]
+
+
 def test_messages_are_parsed_in_one_place_only(spark, data_dir):
     plan = plan_of(windows.pickup_counts(RawFolder(spark, data_dir).table("trip_messages")))
     assert sum("from_json" in line for line in plan.splitlines()) == 1

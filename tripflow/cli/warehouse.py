@@ -12,7 +12,7 @@ from tripflow.cli.arguments import command, option, show, switch
 from tripflow.functions.times import TimeWindow, as_datetime
 from tripflow.operators.frames import cached
 from tripflow.plans.audit.reconciliation import raw_freshness
-from tripflow.plans.audit.suites import write_test_report
+from tripflow.plans.audit.suites import WAREHOUSE_SUITE, write_test_report
 from tripflow.plans.interval.run import IntervalTables, run_interval
 from tripflow.plans.warehouse import refresh
 from tripflow.plans.warehouse.build import DEVELOPMENT_WINDOW, Warehouse, build_star_schema, build_warehouse
@@ -104,11 +104,16 @@ def reissue(spark: SparkSession, args: Namespace) -> None:
     print("Refreshed months:", *sorted(month or "undated" for _, month in affected))
 
 
-@command(common.NAMESPACE)
+@command(common.NAMESPACE, switch("--stored-only", "skip the tests of models that were not built"))
 def test(spark: SparkSession, args: Namespace) -> int:
     """Run the declared data tests into the table test_report; exit with 1 if any fails."""
     warehouse = Warehouse(spark, args.namespace)
-    outcome = write_test_report(warehouse.models(), warehouse.table("test_report"))
+    models = warehouse.models()
+    suite = {model: checks for model, checks in WAREHOUSE_SUITE.items() if model in models}
+    missing = sorted(WAREHOUSE_SUITE.keys() - suite.keys())
+    if not suite or (missing and not args.stored_only):
+        raise SystemExit(f"{args.namespace} lacks {', '.join(missing)}; run build, or test with --stored-only")
+    outcome = write_test_report(models, warehouse.table("test_report"), suite)
     show(outcome.orderBy("model", "test_name", "column_name"))
     return 1 if describe_failures(outcome) else 0
 

@@ -17,6 +17,9 @@ from tripflow.session import session_settings
 # Otherwise a cached frame keeps all shuffle partitions, however small, and is written as that many files.
 _COALESCE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+_MIN_TASK_BYTES = 512 * 1024
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same columns, in whatever order."""
@@ -30,6 +33,22 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: ColumnT
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, taken from file sizes. An unknown size counts as huge."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
+    """Share out rows that are costly to work on, if their files are too small to occupy all cores.
+
+    One task reads a whole Parquet row group, which can hold gigabytes of compressed JSON. An input
+    with a row group for every core is left as it is.
+    """
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    return rows.repartition(tasks, *unique_key) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+
+
 def computed_once(value: Column) -> Column:
     """Select a costly expression so that later filters and projections reuse its result.
 

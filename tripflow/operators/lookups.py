@@ -7,12 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 16 * 1024 * 1024
-
+from tripflow.operators.frames import estimated_bytes
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, taken from file sizes. An unknown size counts as huge."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
 def is_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators.frames import union_all
+from tripflow.operators.frames import spread, union_all
 from tripflow.operators.json_profile import infer_flat_schema
 from tripflow.operators.json_tables import DOCUMENT, JsonSchema, normalize
 from tripflow.operators.ranking import share_of_total
@@ -15,7 +15,7 @@ from tripflow.plans.feeds import books, trips
 from tripflow.session import run_together
 from tripflow.sinks.documents import DocumentTables
 from tripflow.sources.keyed import RecordedResponses
-from tripflow.sources.paged import RecordedPages, before_end, feed_ends
+from tripflow.sources.paged import PAGE_KEY, RecordedPages, before_end, feed_ends
 from tripflow.sources.raw_tables import read_table
 from tripflow.workspace import new_namespace
 
@@ -26,17 +26,17 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _pages(spark, data_dir)
-    return before_end(pages, feed_ends(pages))
+    return before_end(spread(pages, *PAGE_KEY), feed_ends(pages))
 
 
 def _current_trips(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Pages are parsed before the stale ones are dropped, so that the join moves a few columns, not bodies."""
     pages = _pages(spark, data_dir)
-    return before_end(trips.trip_rows(pages, columns), feed_ends(pages))
+    return before_end(trips.trip_rows(spread(pages, *PAGE_KEY), columns), feed_ends(pages))
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "book_api_responses")
+    return spread(read_table(spark, data_dir, "book_api_responses"), "request_id")
 
 
 def _new_book_tables(spark: SparkSession) -> DocumentTables:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators.conform import union_by_name
+from tripflow.operators.frames import spread
 from tripflow.plans.ingest.csv_types import load_typed, schema_drift
 from tripflow.plans.ingest.database_loads import load_green_trips
 from tripflow.sinks.database import default_database
@@ -19,6 +20,11 @@ def read_archive(spark: SparkSession, data_dir: str) -> CsvArchive:
     return CsvArchive(read_table(spark, data_dir, "trip_csv_files"), read_table(spark, data_dir, "trip_csv_lines"))
 
 
+def _spread_archive(spark: SparkSession, data_dir: str) -> CsvArchive:
+    archive = read_archive(spark, data_dir)
+    return CsvArchive(archive.files, spread(archive.lines, "line_id"))
+
+
 def load_green_trips_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the reissued green trips into the default database, and read them back."""
     return load_green_trips(read_table(spark, data_dir, "green_tripdata_reissue"), default_database(spark))
@@ -33,10 +39,10 @@ def csv_typed_read_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive in its declared types, and list what a strict read would fail on."""
     namespace = new_namespace(spark, "ingest")
     rejects = Table(spark, f"{namespace}.csv_rejects")
-    load_typed(read_archive(spark, data_dir), Table(spark, f"{namespace}.csv_rows"), rejects)
+    load_typed(_spread_archive(spark, data_dir), Table(spark, f"{namespace}.csv_rows"), rejects)
     return rejects.read()
 
 
 def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the columns of the archive's files and their types change from month to month."""
-    return schema_drift(read_archive(spark, data_dir))
+    return schema_drift(_spread_archive(spark, data_dir))

@@ -79,7 +79,8 @@ class Warehouse:
         return stored.select(*REVENUE_KEY, *stored.drop(*REVENUE_KEY).columns)
 
     def models(self) -> dict[str, DataFrame]:
-        return {model: self.table(model).read() for model in MODEL_NAMES}
+        """The models that are stored. A build of the star schema alone leaves out the intermediate ones."""
+        return {model: table.read() for model in MODEL_NAMES if (table := self.table(model)).exists()}
 
     def summary(self) -> DataFrame:
         """Per stored model: whether it is a view or a table, its rows and its total amount."""

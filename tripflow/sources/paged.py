@@ -13,10 +13,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators.frames import literal_rows, union_all
+from tripflow.operators.frames import literal_rows, spread, union_all
 from tripflow.sources.web import WebClient
 from tripflow.workspace import Scratch
 
+PAGE_KEY = ("feed_id", "page_no")
+
 _EMPTY_ARRAY = r"\A[ \t\r\n]*\[[ \t\r\n]*\][ \t\r\n]*\z"
 
 # Joins go by feed and block of pages, so that a long feed is spread over many tasks.
@@ -69,7 +71,7 @@ class RecordedPages:
         return self.pages.select("feed_id").distinct()
 
     def fetch(self, feeds: DataFrame, first_page: int, last_page: int) -> DataFrame:
-        in_range = self.pages.where(F.col("page_no").between(first_page, last_page))
+        in_range = spread(self.pages, *PAGE_KEY).where(F.col("page_no").between(first_page, last_page))
         return before_end(in_range, feeds.withColumn("end_page", F.lit(last_page + 1)), first_page)
 
     def wave_sizes(self) -> Iterator[int]:

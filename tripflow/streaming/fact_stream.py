@@ -9,10 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tripflow.functions.sql_text import schema_ddl
 from tripflow.operators.frames import literal_rows
 from tripflow.plans.warehouse import models
-from tripflow.plans.warehouse.fact_loads import FACT_MERGE_KEY, gathered_facts
+from tripflow.plans.warehouse.fact_loads import gathered_facts
 from tripflow.plans.warehouse.staging import GREEN_STAGING, YELLOW_STAGING, Staging
 from tripflow.quality.schema import require_schema
-from tripflow.sinks.layout import Partition
 from tripflow.sinks.tables import Table
 from tripflow.sources.monthly_files import PARQUET
 from tripflow.streaming.logs import file_stream
