@@ -100,6 +100,12 @@ def test_truncate_insert_keeps_the_definition(spark, table):
     assert describe(spark, table.name) == before
 
 
+def test_rows_with_empty_text_keep_the_null_partition_from_being_dropped(spark, namespace):
+    table = stored_table(spark, namespace, LAYOUTS["by_file"])
+    loads.truncate_insert(table, events(spark, [(9, None, "")]))
+    assert rows_of(table.read(), "id") == [(9,)]
+
+
 def test_append_adds_columns_without_rewriting(spark, monthly):
     before = data_files(spark, monthly.name)
     loads.append(monthly, frame(spark, [(9, 0.75)], id="bigint", fee="double"), add_columns=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -11,8 +12,10 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.sql_text import identifier
+from tripflow.functions.sql_text import identifier, literal
 from tripflow.functions.times import TimeWindow, date_of, month_start
+from tripflow.operators.conform import column_types
+from tripflow.schemas import ColumnTypes
 
 # The values of a table's partition columns, as text. An unpartitioned table has the one partition ().
 Partition = tuple[str | None, ...]
@@ -102,22 +105,37 @@ class Layout:
         found = texts.limit(MAX_PARTITIONS + 1).collect()
         if len(found) > MAX_PARTITIONS:
             raise ValueError(f"{self.partition_columns} has too many values to partition a table by")
-        return {tuple(row) for row in found}
+        return {tuple(value or None for value in row) for row in found}
 
-    def within(self, partitions: Collection[Partition]) -> Column:
-        """A filter on partition columns alone, which Spark answers from the catalog."""
+    def within(self, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
+        """Filter rows on their partition columns alone, so that Spark skips the files of other partitions."""
         if not self.partition_columns or not partitions:
-            return F.lit(bool(partitions))
-        texts = [F.coalesce(F.col(name).cast("string"), F.lit(NULL_PARTITION)) for name in self.partition_columns]
-        wanted = ["\0".join(value or NULL_PARTITION for value in partition) for partition in partitions]
-        return F.concat_ws("\0", *texts).isin(sorted(wanted))
+            return rows.where(F.lit(bool(partitions)))
+        types = column_types(rows)
+        *outer_columns, last_column = self.partition_columns
+        last_values = defaultdict(list)
+        for *outer_values, last_value in partitions:
+            conditions = [_one_of_sql(name, types, [value]) for name, value in zip(outer_columns, outer_values)]
+            last_values[" AND ".join(conditions) or "true"].append(last_value)
+        cases = [f"{outer} AND {_one_of_sql(last_column, types, values)}" for outer, values in last_values.items()]
+        return rows.where(" OR ".join(cases))
 
     def restrict(self, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
         """Those of some unstored rows that would fall into the given partitions."""
-        return self.without_period(self.with_period(rows).where(self.within(partitions)))
+        return self.without_period(self.within(self.with_period(rows), partitions))
 
     def splits_at(self, column: str, window: TimeWindow) -> bool:
         """Whether a window on ``column`` consists of whole partitions."""
         if self.period is None or self.period.source != column:
             return False
         return all(self.period.holding(bound.date()).start == bound for bound in (window.start, window.end))
+
+
+def _one_of_sql(name: str, types: ColumnTypes, values: Collection[str | None]) -> str:
+    """SQL that tests a column for some partition values. Empty text is stored in the partition for null."""
+    column, type_name = identifier(name), types[name.lower()]
+    listed = ", ".join(f"cast({literal(value)} AS {type_name})" for value in values if value)
+    tests = [f"{column} IN ({listed})"] if listed else []
+    if None in values:
+        tests.append(f"{column} IS NULL OR {column} = ''" if type_name == "string" else f"{column} IS NULL")
+    return f"({' OR '.join(tests)})"

@@ -42,7 +42,7 @@ class Table:
         """All rows, or those of the given partitions."""
         rows = self.spark.table(self.name)
         if partitions is not None:
-            rows = rows.where(self.layout.within(partitions))
+            rows = self.layout.within(rows, partitions)
         return self.layout.without_period(rows)
 
     def read_between(self, column: str, first: datetime, last: datetime) -> DataFrame:
