@@ -13,6 +13,12 @@ from tripflow.session import build_session
 from tripflow.sinks.catalog import create_namespace
 
 
+def samples_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
@@ -34,7 +40,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session", params=os.environ.get("TEST_DATA_SETS", "awkward").split(","))
 def data_dir(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> str:
     """A folder of tables: the smallest sample with ``awkward`` rows added, ``empty`` tables, or a sample by name."""
-    samples = Path(os.environ["TEST_DATA_DIR"])
+    samples = samples_folder()
     derive = {"awkward": write_with_awkward_rows, "empty": write_without_rows}.get(request.param)
     if derive is None:
         return str(samples / request.param)
