@@ -76,7 +76,7 @@ def test_distances_match_the_definition_from_the_guard_length_on(spark, referenc
         return [*shares, 1 - sum(shares)]
 
     text = prose("measured", 149) + " 7#"
-    tests = (lambda c: c.islower() or c.isdigit(), str.isspace, str.isupper, lambda c: c == ".")
+    tests = (str.isspace, lambda c: c.islower() or c.isdigit(), str.isupper, lambda c: c == ".")
     classes = with_rest([sum(map(test, text)) / len(text) for test in tests])
     by_words = min(
         distance(with_rest([text.split().count(word) / 150 for word in shares]), with_rest(list(shares.values())))

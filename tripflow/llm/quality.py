@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from tripflow.llm.columns import carried, let, text_or_empty, words_of
 from tripflow.operators.frames import computed_once
 
-# A character counts for the first class that matches it. One more class holds the rest: symbols and controls.
+# A character counts for the first class that matches it. The white space between words is then moved from the
+# first class to one of its own, and a last class holds the rest: symbols and controls.
 CHARACTER_CLASSES = {
-    "small letters and digits": r"[\p{Ll}\p{Lo}\p{Lm}\p{M}\p{N}]+",
-    "white space": r"[\s\p{Z}]+",
+    "small letters and digits": r"[\p{Ll}\s\p{Lo}\p{Lm}\p{M}\p{N}\p{Z}]+",
     "capitals": r"[\p{Lu}\p{Lt}]+",
     "punctuation": r"""[.,;:?'"()、。，\p{Pd}\p{Pi}\p{Pf}]+""",
 }
@@ -88,7 +88,7 @@ def learn_references(
     places = {name: [vocabulary[word] for word in words] for name, words in common.items()}
     own_places = F.try_element_at(_literal(places, "map<string,array<int>>"), F.col("language"))
     own_counts = let(_word_counts(F.col("words"), vocabulary), lambda counts: _pick(counts, own_places))
-    shares = F.concat(_class_shares(F.col("text")), _shares(own_counts, F.size("words")))
+    shares = F.concat(_class_shares(F.col("text"), F.col("words")), _shares(own_counts, F.size("words")))
     medians = (
         long_enough.select("language", F.posexplode(shares).alias("bin", "share"))
         .groupBy("language", "bin", F.floor(F.col("share") * 10_000).alias("basis_points"))
@@ -100,7 +100,7 @@ def learn_references(
     typical: dict[str, list[float]] = {}
     for row in sorted(medians.collect()):
         typical.setdefault(row.language, []).append(row.median / 10_000)
-    classes = len(CHARACTER_CLASSES) + 1
+    classes = len(CHARACTER_CLASSES) + 2
     return [
         LanguageReference(name or None, _normalized(bins[:classes]), dict(zip(common[name], bins[classes:])))
         for name, bins in typical.items()
@@ -217,7 +217,7 @@ def _nearest_distances(text: Column, words: Column, references: Sequence[Languag
         return F.transform(known, distance)
 
     return (
-        F.array_min(let(_class_shares(text), by_characters)),
+        F.array_min(let(_class_shares(text, words), by_characters)),
         F.array_min(let(_word_counts(words, vocabulary), by_words)),
     )
 
@@ -226,9 +226,10 @@ def _common_words(docs: DataFrame, how_many: int) -> dict[str, list[str]]:
     rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "word"))
     top = (
         docs.select("language", F.explode(F.array_distinct("words")).alias("word"))
-        .filter(~F.col("word").rlike(r"[^\p{L}\p{M}]"))
         .groupBy("language", "word")
-        .count()
+        # Tested as part of the count, each word is matched once. A plain filter would be moved before the grouping.
+        .agg(F.when(~F.col("word").rlike(r"[^\p{L}\p{M}]"), F.count("*")).alias("count"))
+        .filter(F.col("count") > 0)
         .select("language", rank.alias("rank"), "word")
         .filter(F.col("rank") <= how_many)
     )
@@ -257,16 +258,21 @@ def _word_counts(words: Column, vocabulary: Mapping[str, int]) -> Column:
     return let(let(ordered, run_ends), run_lengths)
 
 
-def _class_shares(text: Column) -> Column:
-    def counts(rest: Column, patterns: Sequence[str]) -> Column:
+def _class_shares(text: Column, words: Column) -> Column:
+    """Each class is deleted in turn, so that only the first pattern has to read the whole text."""
+
+    def counts(rest: Column, characters: Column, patterns: Sequence[str]) -> Column:
         if not patterns:
-            return F.array(F.length(rest))
+            return F.array(characters)
         return let(
             F.regexp_replace(rest, patterns[0], ""),
-            lambda less: F.concat(F.array(F.length(rest) - F.length(less)), counts(less, patterns[1:])),
+            lambda less: F.concat(F.array(characters - F.length(less)), counts(less, F.length(less), patterns[1:])),
         )
 
-    return _shares(counts(text, list(CHARACTER_CLASSES.values())), F.length(text))
+    def with_white_space(in_words: Column) -> Column:
+        return F.concat(F.array(F.length(text) - in_words), counts(text, in_words, list(CHARACTER_CLASSES.values())))
+
+    return _shares(let(F.length(F.array_join(words, "")), with_white_space), F.length(text))
 
 
 def _shares(counts: Column, total: Column) -> Column:
