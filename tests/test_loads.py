@@ -205,3 +205,31 @@ def test_partition_with_most_of_the_rows_is_written_by_several_tasks(spark, name
         table = Table(spark, f"{namespace}.skewed", LAYOUTS["by_file"]).replace(rows)
     assert sum("file=hot" in path for path in data_files(spark, table.name)) >= 4
     assert table.read().count() == 100_000
+
+
+def test_a_failing_batch_leaves_the_truncated_table_as_it_was(spark, table):
+    failing = spark.range(3).select(F.when(F.col("id") < 2, F.col("id")).otherwise(F.raise_error("bad")).alias("id"))
+    with pytest.raises(Exception, match="bad"):
+        loads.truncate_insert(table, failing)
+    assert rows_of(table.read(), "id", "time", "file") == STORED
+
+
+def test_an_overwrite_computes_its_rows_once(spark, namespace):
+    table, evaluations = stored_table(spark, namespace, LAYOUTS["by_file"]), spark.sparkContext.accumulator(0)
+
+    def file_name(_):
+        evaluations.add(1)
+        return "a/1"
+
+    loads.truncate_insert(table, spark.range(1).withColumn("file", F.udf(file_name)("id")))
+    assert (rows_of(table.read(), "id", "file"), table.partitions(), evaluations.value) == ([(0, "a/1")], {("a/1",)}, 1)
+
+
+def test_compaction_aims_at_the_target_size_and_survives_a_stop(spark, namespace):
+    rows = spark.range(0, 200_000, numPartitions=10).select("id", F.xxhash64("id").alias("noise"))
+    table = Table(spark, f"{namespace}.noise").replace(rows)
+    with stopped_at(Table, "_drop_partitions"):
+        compact(table, target_file_mb=1)
+    assert compact(table, target_file_mb=1) == set()
+    assert 2 <= len(data_files(spark, table.name)) <= 3
+    assert table.read().agg(F.count("*"), F.count_distinct("id")).first() == (200_000, 200_000)

@@ -12,7 +12,7 @@ from tripflow.operators.lookups import broadcast_if_small
 from tripflow.plans.ingest.queries import csv_schema_drift
 from tripflow.plans.maintenance.layouts import dropoff_layout
 from tripflow.plans.reports import queries as reports
-from tripflow.plans.warehouse.fact_loads import facts_to_store
+from tripflow.plans.warehouse.fact_loads import FACT_LAYOUT, facts_to_store
 from tripflow.plans.warehouse.models import LazyModels
 from tripflow.schemas import GREEN
 from tripflow.session import session_settings
@@ -47,6 +47,15 @@ def test_incremental_cutoff_reaches_the_raw_scans(spark, data_dir):
     assert all(re.search(r"PushedFilters: .*GreaterThan\(.pep_pickup_datetime", scan) for scan in scans)
 
 
+def test_months_to_rebuild_reach_the_raw_scan_as_pickup_ranges(spark, data_dir):
+    months = [("Green", month) for month in ("2019-01-01", "2019-02-01", "2020-06-01", None)]
+    reports = FACT_LAYOUT.restrict(LazyModels(RawFolder(spark, data_dir)).unioned, months)
+    (scan,) = scans_of(reports, "_tripdata")
+    pushed = scan.partition("PushedFilters")[2]
+    assert re.findall(r"lpep_pickup_datetime,(\d+-\d+)", pushed) == ["2019-01", "2019-03", "2020-06", "2020-07"]
+    assert "IsNull(lpep_pickup_datetime)" in pushed
+
+
 def test_stored_facts_are_filtered_at_the_scan_and_widened_after_the_last_shuffle(spark, data_dir):
     newer = facts_to_store(RawFolder(spark, data_dir)).where(F.col("pickup_datetime") > time_literal("2025-01-01"))
     after_shuffle, _, before_shuffle = plan_of(newer).partition("REBALANCE_PARTITIONS_BY_COL")

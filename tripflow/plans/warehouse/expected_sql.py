@@ -191,3 +191,5 @@ FACT_TRIPS_LOOKBACK = _after_three_runs(lookback_days=30)
 INCREMENTAL_REVENUE = _revenue_from(FACT_TRIPS_INCREMENTAL)
 
 REVENUE_AFTER_REISSUE = revenue_of(f"({GREEN_AFTER_REISSUE})", "yellow_tripdata")
+
+FACTS_WITH_REISSUED_ROWS = facts_of(f"(FROM green_tripdata UNION ALL BY NAME {FITTED_REISSUE})", "yellow_tripdata")

@@ -15,7 +15,7 @@ from tripflow.plans.warehouse.staging import FHV_STAGING, GREEN_STAGING, YELLOW_
 from tripflow.schemas import GREEN
 from tripflow.session import run_together
 from tripflow.sinks.tables import Table
-from tripflow.sources.raw_tables import RAW_LAYOUT, RawAsOf, RawFolder
+from tripflow.sources.raw_tables import RawAsOf, RawFolder, raw_layout
 from tripflow.workspace import new_namespace
 
 # The last file month known to each of three successive incremental runs.
@@ -115,7 +115,7 @@ def monthly_revenue_incremental(spark: SparkSession, data_dir: str) -> DataFrame
 def refresh_revenue_after_reissue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star schema, apply the reissued green files to it, and return the refreshed mart."""
     raw, warehouse = RawFolder(spark, data_dir), _new_warehouse(spark)
-    green = Table(spark, f"{warehouse.namespace}.{GREEN.raw_table}", RAW_LAYOUT)
+    green = Table(spark, f"{warehouse.namespace}.{GREEN.raw_table}", raw_layout(GREEN))
     run_together(spark, [lambda: build_star_schema(raw, warehouse.namespace), lambda: green.replace(raw.trips(GREEN))])
     apply_reissue(warehouse, green, GREEN_STAGING, raw.table("green_tripdata_reissue"))
     return warehouse.read_revenue()

@@ -22,11 +22,11 @@ from tripflow.sources.raw_tables import RawTables
 def rebuild_partitions(warehouse: Warehouse, staged: DataFrame, partitions: set[Partition]) -> None:
     """Derive some services' months of fact table and mart again. ``staged`` must hold all their reports."""
     reports = FACT_LAYOUT.restrict(staged, partitions)
-    emptied = partitions - FACT_LAYOUT.partitions_of(reports)
     zones, payment_types = warehouse.table("dim_zones").read(), warehouse.table("payment_type_lookup").read()
     facts = require_schema(gathered_facts(models.best_reports(reports), zones, payment_types), models.FACT_COLUMNS)
-    warehouse.facts.overwrite_partitions(warehouse.facts.fit(facts), emptied, shuffle=False)
-    warehouse.revenue.overwrite_partitions(models.revenue_by_zone_and_month(warehouse.facts.read(partitions)), emptied)
+    warehouse.facts.overwrite_partitions(warehouse.facts.fit(facts), partitions, shuffle=False)
+    revenue = models.revenue_by_zone_and_month(warehouse.facts.read(partitions))
+    warehouse.revenue.overwrite_partitions(revenue, partitions)
 
 
 def rebuild_months(warehouse: Warehouse, raw: RawTables, first_month: date, last_month: date) -> None:

@@ -23,7 +23,7 @@ def apply_reissue(warehouse: Warehouse, raw: Table, staging: Staging, reissued:
 
     The raw table changes last. Until then it still tells a rerun which months lose rows.
     """
-    if raw.layout != RAW_LAYOUT:
+    if raw.layout.partition_columns != RAW_LAYOUT.partition_columns:
         raise ValueError(f"{raw.name} must be partitioned by file_month")
     added = raw.fit(reissued)
     file_months = RAW_LAYOUT.partitions_of(added)

@@ -2,34 +2,66 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.operators.frames import literal_rows
 from tripflow.sinks.catalog import describe
 from tripflow.sinks.files import BYTES_PER_MB, parquet_files
 from tripflow.sinks.layout import Partition, parse_partition
 from tripflow.sinks.tables import Table
 
 SMALL_FILE_MB = 8
+TARGET_FILE_MB = 128
+
 
+class PartitionFiles(NamedTuple):
+    files: int
+    megabytes: float
 
-def fragmented_partitions(table: Table, small_file_mb: float = SMALL_FILE_MB) -> set[Partition]:
-    """The partitions that have several files, which are small on average."""
+
+def measure_partitions(table: Table) -> dict[Partition, PartitionFiles]:
+    """The number and total size of the data files of each partition that has any. No file is opened."""
     depth = len(table.layout.partition_columns)
     folder = F.array_join(F.slice(F.split("path", "/"), -depth - 1, depth), "/").alias("folder")
-    fragmented = (
-        parquet_files(table.spark, describe(table.spark, table.name)["location"])
-        .groupBy(folder)
-        .agg(F.count("*").alias("files"), F.avg("length").alias("mean_bytes"))
-        .where((F.col("files") > 1) & (F.col("mean_bytes") < small_file_mb * BYTES_PER_MB))
-    )
-    return {parse_partition(row.folder) for row in fragmented.collect()} & table.partitions()
+    files = parquet_files(table.spark, describe(table.spark, table.name)["location"])
+    totals = files.groupBy(folder).agg(F.count("*"), F.sum("length") / BYTES_PER_MB).collect()
+    measured = {parse_partition(name): PartitionFiles(*figures) for name, *figures in totals}
+    return {partition: measured[partition] for partition in table.partitions() if partition in measured}
 
 
-def compact(table: Table, small_file_mb: float = SMALL_FILE_MB) -> set[Partition]:
-    """Rewrite the fragmented partitions with the same rows in fewer files, and return them."""
+def compact(
+    table: Table, small_file_mb: float = SMALL_FILE_MB, target_file_mb: float = TARGET_FILE_MB
+) -> set[Partition]:
+    """Rewrite partitions with the same rows in as few files as ``target_file_mb`` allows, and return them.
+
+    A partition is left alone unless that saves a file and its files have at most ``small_file_mb`` on average.
+    A stopped compaction is completed by the next change to the table.
+    """
     table.recover()
-    fragmented = fragmented_partitions(table, small_file_mb)
-    if fragmented:
-        rows = table.read(fragmented)
-        table.rewrite_partitions(rows if table.layout.partition_columns else rows.hint("rebalance"), fragmented)
-    return fragmented
+    wanted = {
+        partition: needed
+        for partition, (files, megabytes) in measure_partitions(table).items()
+        if (needed := math.ceil(megabytes / target_file_mb)) < files and megabytes / files <= small_file_mb
+    }
+    if wanted:
+        table.rewrite_partitions(_dealt_to_files(table, wanted), wanted.keys(), shuffle=False)
+    return set(wanted)
+
+
+def _dealt_to_files(table: Table, files: Mapping[Partition, int]) -> DataFrame:
+    """The rows of the given partitions, each dealt in turn over as many tasks as it is to have files."""
+    rows, keys = table.read(files.keys()), table.layout.partition_columns
+    counts = literal_rows(table.spark, files.items(), {"_partition": "array<string>", "_files": "int"})
+    partition = F.array(*(F.col(name).cast("string") for name in keys)).cast("array<string>")
+    return (
+        table.layout.with_period(rows)
+        .withColumns({"_partition": partition, "_turn": F.monotonically_increasing_id()})
+        .join(F.broadcast(counts), "_partition")
+        .repartition(sum(files.values()), *keys, F.col("_turn") % F.col("_files"))
+        .select(*(rows[index] for index in range(len(rows.columns))))
+    )

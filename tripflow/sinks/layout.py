@@ -21,7 +21,6 @@ from tripflow.schemas import ColumnTypes
 Partition = tuple[str | None, ...]
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-MAX_PARTITIONS = 200_000
 
 
 def parse_partition(folder: str) -> Partition:
@@ -49,6 +48,15 @@ class Period:
         """The span of the partition in which a day lies."""
         return TimeWindow.of_day(day) if self.grain == "day" else TimeWindow.of_month(day)
 
+    def covers_sql(self, periods: Collection[str | None]) -> str:
+        """SQL that tests the source column for some periods, as ranges that reach the file scan."""
+        spans: list[TimeWindow] = []
+        for period in sorted(filter(None, periods)):
+            span = self.holding(date.fromisoformat(period))
+            spans.append(TimeWindow(spans.pop().start, span.end) if spans and spans[-1].end == span.start else span)
+        tests = [span.contains_sql(identifier(self.source)) for span in spans]
+        return " OR ".join([*tests, f"{identifier(self.source)} IS NULL" if None in periods else "false"])
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -102,10 +110,7 @@ class Layout:
             return set() if rows.isEmpty() else {()}
         values = self.with_period(rows).select(*self.partition_columns).distinct()
         texts = values.select(*(F.col(name).cast("string") for name in self.partition_columns))
-        found = texts.limit(MAX_PARTITIONS + 1).collect()
-        if len(found) > MAX_PARTITIONS:
-            raise ValueError(f"{self.partition_columns} has too many values to partition a table by")
-        return {tuple(value or None for value in row) for row in found}
+        return {tuple(value or None for value in row) for row in texts.collect()}
 
     def within(self, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
         """Filter rows on their partition columns alone, so that Spark skips the files of other partitions."""
@@ -122,6 +127,10 @@ class Layout:
 
     def restrict(self, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
         """Those of some unstored rows that would fall into the given partitions."""
+        periods = {partition[-1] for partition in partitions} if self.period else set()
+        # The last period of the calendar has no end that Python could express.
+        if periods and all(period is None or "0001" < period < "9999-12" for period in periods):
+            rows = rows.where(self.period.covers_sql(periods))
         return self.without_period(self.within(self.with_period(rows), partitions))
 
     def splits_at(self, column: str, window: TimeWindow) -> bool:

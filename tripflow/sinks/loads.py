@@ -66,17 +66,17 @@ def replace_interval(table: Table, batch: DataFrame, column: str, window: TimeWi
         _revise(table, rows, changing, lambda stored: stored.where(outside).unionByName(rows))
 
 
-def delete_insert(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
-    """Delete every row whose key occurs in the batch, then insert the batch. Keys may repeat."""
+def delete_insert(table: Table, batch: DataFrame, keys: Sequence[str], obsolete: DataFrame | None = None) -> None:
+    """Delete every row whose key occurs in the batch or in ``obsolete``, then insert the batch. Keys may repeat."""
     if not table.exists():
         table.replace(batch)
         return
     table.recover()
-    if set(keys) == set(table.layout.partition_columns):
+    if obsolete is None and set(keys) == set(table.layout.partition_columns):
         table.overwrite_partitions(table.fit(batch))
         return
     with cached(table.fit(batch)) as rows:
-        _replace_keys(table, rows, keys)
+        _replace_keys(table, rows, keys, obsolete)
 
 
 def merge(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
@@ -102,11 +102,11 @@ def _keys_fix_partition(layout: Layout, keys: Sequence[str]) -> bool:
     return sources <= set(keys)
 
 
-def _replace_keys(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    changing = rows
+def _replace_keys(table: Table, rows: DataFrame, keys: Sequence[str], obsolete: DataFrame | None = None) -> None:
+    changing = named = rows if obsolete is None else rows.unionByName(table.fit(obsolete))
     if not _keys_fix_partition(table.layout, keys):
-        changing = with_key_in(table.read(), rows, keys).unionByName(rows)
-    _revise(table, rows, changing, lambda stored: without_key_in(stored, rows, keys).unionByName(rows))
+        changing = with_key_in(table.read(), named, keys).unionByName(rows)
+    _revise(table, rows, changing, lambda stored: without_key_in(stored, named, keys).unionByName(rows))
 
 
 def _revise(

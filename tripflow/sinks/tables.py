@@ -10,6 +10,7 @@ import json
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,13 +119,18 @@ class Table:
         """Make ``rows`` the whole content of the partitions they fall into, and of ``partitions``.
 
         The rows must not be derived from this table, so that a rerun can always produce them again.
+        They are computed once, and if that fails the table stays as it was.
         """
         self.recover()
-        emptied = set(partitions) & self.partitions() if self.layout.partition_columns else set()
-        if emptied:
-            emptied -= self.layout.partitions_of(self.layout.restrict(rows, emptied))
+        if not self.layout.partition_columns:
+            # Spark would empty such a table before it computes the rows.
+            self.rewrite_partitions(rows, [()], shuffle=shuffle)
+            return
+        replaced = set(partitions) & self.partitions() if partitions else set()
+        old_files = self._files(replaced)
         self._insert(rows, overwrite=True, shuffle=shuffle)
-        self._drop_partitions(emptied)
+        written = {partition for path, partition in self._files(replaced).items() if path not in old_files}
+        self._drop_partitions(replaced - written)
 
     def rewrite_partitions(self, rows: DataFrame, partitions: Collection[Partition], *, shuffle: bool = True) -> None:
         """Make ``rows``, which may be derived from this table, the whole content of ``partitions``.
@@ -149,6 +155,11 @@ class Table:
             self._drop_partitions(set(map(tuple, json.loads(rewritten))) - pending.partitions())
         pending._drop_if_exists()
 
+    def _files(self, partitions: Collection[Partition]) -> dict[str, Partition]:
+        """The data files of some partitions, each with its partition."""
+        paths, depth = self.read(partitions).inputFiles() if partitions else [], len(self.layout.partition_columns)
+        return {path: parse_partition(unquote("/".join(path.split("/")[-depth - 1 : -1]))) for path in paths}
+
     @property
     def _pending(self) -> Table:
         return self._side_table("pending")

@@ -21,8 +21,6 @@ from tripflow.operators.lookups import broadcast_if_small
 from tripflow.sources.monthly_files import delivered_name
 from tripflow.workspace import Scratch
 
-MAX_FILES = 100_000
-
 _FILE_COLUMNS = {"file_name": "string", "header_line": "string"}
 
 
@@ -54,11 +52,8 @@ class CsvArchive:
     def files_by_header(self) -> dict[tuple[str, ...], list[str]]:
         """The names of the files that share a header, by its lower-case column names."""
         headers = self.files.where("header_line IS NOT NULL").select("file_name", _header_names())
-        found = headers.limit(MAX_FILES + 1).collect()
-        if len(found) > MAX_FILES:
-            raise ValueError(f"An archive takes at most {MAX_FILES} monthly files at a time")
         grouped = defaultdict(list)
-        for file_name, names in sorted(found):
+        for file_name, names in sorted(headers.collect()):
             grouped[tuple(names)].append(file_name)
         return grouped
 

@@ -18,6 +18,11 @@ from tripflow.sinks.layout import Layout
 RAW_LAYOUT = Layout(partition_by=("file_month",))
 
 
+def raw_layout(service: Service) -> Layout:
+    """:data:`RAW_LAYOUT` with files in pickup order, so that a search for stray pickups skips most of each."""
+    return Layout(RAW_LAYOUT.partition_by, cluster_by=(service.pickup_time,))
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder. It may be one file or a folder of files."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
