@@ -5,14 +5,14 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, data_files, frame
+from tests.builders import at, data_files, frame, write_parquet
 from tests.comparison import rows_of
 from tests.faults import stopped_at
-from tripflow.operators import json_profile
-from tripflow.plans.feeds import books
+from tripflow.plans.feeds import books, queries
 from tripflow.sinks.catalog import table_names
 from tripflow.sinks.documents import DocumentTables
 from tripflow.sinks.tables import Table
+from tripflow.sources.keyed import RecordedResponses
 
 
 def documents(spark, **by_id):
@@ -60,10 +60,45 @@ def test_replace_drops_only_its_own_leftover_tables(spark, namespace, orders):
     assert sorted(table_names(spark, namespace)) == ["orders", "orders__by_hand", "orders__notes"]
 
 
-def test_objects_keyed_by_id_are_refused_rather_than_cut_short(spark, monkeypatch):
-    monkeypatch.setattr(json_profile, "MAX_PATHS", 10)
-    with pytest.raises(ValueError, match="keyed by id"):
-        json_profile.find_paths(documents(spark, a={f"user{number}": 1 for number in range(11)}), "_document")
+def test_an_object_with_thousands_of_keys_loses_no_value(spark, orders):
+    votes = {f"user{number}": number for number in range(5_001)}
+    orders.replace(documents(spark, a={"votes": votes}, b={"title": "ordinary"}))
+    wide, ordinary = orders.parent.read().toArrow().sort_by("_root_id").to_pylist()
+    assert {user: wide[f"votes__{user}"] for user in votes} == votes
+    assert ordinary["title"] == "ordinary"
+
+
+def test_integers_too_long_for_a_double_keep_their_digits(spark, orders):
+    orders.replace(documents(spark, a={"codes": [12345678901234567890123, 2.5]}))
+    assert rows_of(orders.child_values(), "list_path", "value_text") == [("0", "12345678901234567890123"), ("1", "2.5")]
+
+
+def test_very_long_texts_and_numbers_are_read_while_cut_off_bodies_are_not(spark, namespace, tmp_path):
+    note = "n" * 21_000_000
+    long_book = json.dumps({"x": {"key": "long", "notes": note}})
+    bodies = ['{"x": {"key": "short"}}', long_book, long_book[:-1], f'{{"x": {{"key": "exact", "n": 0.{"1" * 1100}}}}}']
+    path = write_parquet(tmp_path / "responses.parquet", enumerate(bodies), {"request_id": "bigint", "body": "string"})
+    source, tables = RecordedResponses(spark.read.parquet(path)), books.book_tables(spark, namespace)
+    books.load_books(source, source.requests(), tables)
+    assert rows_of(tables.parent.read(), "key", F.length("notes")) == [("exact", None), ("long", len(note)), ("short", None)]
+    assert rows_of(spark.table(f"{namespace}.unreadable_responses"), "request_id") == [(2,)]
+
+    page = json.dumps([{"Tip_Amt": 9007199254740993, "remark": note}, {"Tip_Amt": 1e21}, {"Tip_Amt": "3"}])
+    page_columns = {"feed_id": "bigint", "page_no": "bigint", "body": "string"}
+    write_parquet(tmp_path / "trip_api_pages.parquet", [(1, 1, page)], page_columns)
+    inferred = queries.api_inferred_schema(spark, str(tmp_path))
+    assert rows_of(inferred, "json_key", "filled_values") == [("Tip_Amt", 3), ("remark", 1)]
+    assert queries.api_trip_summary(spark, str(tmp_path)).first().total_tips == 10**21 + 9007199254740993
+
+
+def test_one_changed_document_leaves_other_buckets_and_tables_alone(spark, namespace):
+    orders = DocumentTables(spark, namespace, "orders", bucket_documents=5)
+    orders.merge(documents(spark, tagged={"tags": [1]}, **{f"id{number}": {"n": 0} for number in range(39)}), load_id=1)
+    parent_files, tag_files = (data_files(spark, orders.table(name).name) for name in ("orders", "orders__tags"))
+    orders.merge(documents(spark, id7={"n": 1}), load_id=2)
+    assert rows_of(orders.parent.read(), "n") == [(0,)] * 38 + [(1,), (None,)]
+    assert len(parent_files) > 4 and len(parent_files - data_files(spark, orders.parent.name)) == 1
+    assert data_files(spark, orders.table("orders__tags").name) == tag_files
 
 
 def test_stopped_book_merge_resumes_and_leaves_no_orphans(spark, namespace):

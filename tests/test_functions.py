@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, frame
-from tripflow.functions.casts import AMOUNT, cast_column, common_type, exact_sum
+from tripflow.functions.casts import AMOUNT, cast_column, common_type, exact_sum, wide_sum_to_cents
 from tripflow.functions.json_values import parse_document, type_of
 from tripflow.functions.keys import NULL_KEY_TEXT, digest, surrogate_key
 from tripflow.functions.sql_text import literal
@@ -68,6 +68,22 @@ def test_common_type(types, expected):
     assert common_type(types) == expected
 
 
+@pytest.mark.parametrize(
+    ("values", "total"),
+    [
+        (["1.0E21", "2.5"], "1000000000000000000002.50"),
+        (["9007199254740993", None], "9007199254740993.00"),
+        (["1", "-0.005"], "1.00"),
+        (["0.003", "0.002"], "0.01"),
+        (["9" * 36, "-0.25"], "9" * 35 + "8.75"),
+        (["9" * 36, "1"], None),
+        ([None], None),
+    ],
+)
+def test_wide_sum_keeps_every_digit(spark, values, total):
+    assert evaluate(spark, wide_sum_to_cents("v"), [(v,) for v in values], v="string") == [total and Decimal(total)]
+
+
 def test_exact_sum_rounds_only_the_total(spark):
     tips = [(0.004,), (0.001,), (None,), (1.0,)]
     assert evaluate(spark, exact_sum("tip", "decimal(10,2)"), tips, tip="double") == [Decimal("1.01")]

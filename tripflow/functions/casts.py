@@ -115,6 +115,21 @@ def exact_sum(column: str, result_type: str) -> Column:
     return F.when(F.count(exact) == F.count(column), F.try_sum(exact).try_cast(result_type))
 
 
+def wide_sum_to_cents(column: str) -> Column:
+    """:func:`exact_sum` to ``decimal(38,2)``, for doubles or numbers as text with up to 36 whole digits.
+
+    No decimal type has that many beside a long fraction, so whole and fractional parts are summed apart.
+    """
+    fine, coarse = (F.col(column).try_cast(f"decimal(38,{scale})") for scale in (18, 2))
+    whole = F.coalesce(*((value - value % 1).cast("decimal(38,0)") for value in (fine, coarse)))
+    wholes, fractions = F.try_sum(whole), F.sum(F.coalesce(fine % 1, coarse % 1))
+    total = F.coalesce(
+        (wholes.try_cast("decimal(19,0)") + fractions).cast("decimal(38,2)"),
+        F.try_add(wholes.try_cast("decimal(38,2)"), fractions.cast("decimal(38,2)")),
+    )
+    return F.when(F.count(whole) == F.count(column), total)
+
+
 def finite(value: Column) -> Column:
     """A double, with null in place of NaN and the infinities."""
     return F.when(F.abs(value) < float("inf"), value)

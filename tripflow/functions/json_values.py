@@ -20,6 +20,13 @@ from tripflow.schemas import ColumnTypes
 _MARK = "end_5d1c9e"
 _MARK_RECORD = f'{{"{_MARK}":true}}'
 _PLAIN_KEY = re.compile(r"\w+", re.ASCII)
+_NO_LENGTH_LIMITS = {"maxStringLen": 2**31 - 1, "maxNumLen": 2**31 - 1}
+
+# Holds the integers that are too long for a bigint, and whose digits a double would lose.
+LONG_INTEGER = "decimal(38,0)"
+
+# A declared type that gives a JSON number as text with all its digits.
+NUMBER_TEXT = "number"
 
 # The JSON type of a variant, by the first letters of the Spark type in which it is held.
 _HELD_AS = {
@@ -40,10 +47,14 @@ def _only_if(value: Column, condition: Callable[[Column], Column]) -> Column:
 
 
 def parse_document(text: Column) -> Column:
-    """The text as a variant, or null unless it is exactly one complete JSON value."""
+    """The text as a variant, or null unless it is exactly one complete JSON value.
+
+    The fast parser has fixed limits on the length of texts and numbers. What it refuses is read again without them.
+    """
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')))
     complete = _only_if(pair, lambda parsed: F.try_variant_get(parsed, "$[1]", "string") == _MARK)
-    return F.variant_get(complete, "$[0]", "variant")
+    unlimited = _read_first_of_pair(text, "variant", f'"{_MARK}"', lambda end: end.cast("string") == _MARK, False)
+    return F.coalesce(F.variant_get(complete, "$[0]", "variant"), unlimited)
 
 
 def parse_objects(text: Column) -> Column:
@@ -84,7 +95,8 @@ def _record_type(types: ColumnTypes) -> str:
 
 def _carriers(fields: ColumnTypes) -> dict[str, str]:
     """The types in which fields leave the parser. It would take any value for text, and loose notations for times."""
-    return {key: {"timestamp_ntz": "string", "string": "variant"}.get(name, name) for key, name in fields.items()}
+    carriers = {"timestamp_ntz": "string", "string": "variant", NUMBER_TEXT: "variant"}
+    return {key: carriers.get(name, name) for key, name in fields.items()}
 
 
 def _carried(record: Column, fields: ColumnTypes) -> Column:
@@ -102,7 +114,7 @@ def _read_first_of_pair(
     # Spark reports a partly read value only through a column of a top-level struct.
     options = {"allowSingleQuotes": False, "allowNonNumericNumbers": allow_nan, "columnNameOfCorruptRecord": "error"}
     pair = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f",{mark}]}}"))
-    parsed = F.from_json(pair, f"{_MARK} array<{type_name}>, error string", options)
+    parsed = F.from_json(pair, f"{_MARK} array<{type_name}>, error string", options | _NO_LENGTH_LIMITS)
     complete = _only_if(parsed, lambda result: result["error"].isNull() & is_mark(F.get(result[_MARK], 1)))
     return F.get(complete[_MARK], 0)
 
@@ -112,7 +124,7 @@ def record_value(record: Column, key: str, type_name: str) -> Column:
     value = record[key]
     if type_name == "timestamp_ntz":
         return parse_time(value)
-    if type_name == "string":
+    if type_name in ("string", NUMBER_TEXT):
         return typed_value(value, type_name)
     return finite(value) if type_name == "double" else value
 
@@ -148,6 +160,11 @@ def typed_value(node: Column, type_name: str) -> Column:
     """
     if type_name == "timestamp_ntz":
         return parse_time(F.try_variant_get(node, "$", "string"))
+    if type_name == NUMBER_TEXT:
+        return F.when(finite(typed_value(node, "double")).isNotNull(), node.cast("string"))
+    if type_name == LONG_INTEGER:
+        is_long = F.schema_of_variant(node).isin([f"DECIMAL({digits},0)" for digits in range(19, 39)])
+        return F.when(is_long, F.try_variant_get(node, "$", type_name))
     accepted = {"double", "bigint"} if type_name == "double" else {type_name}
     fits = _held_as(node).isin([prefix for prefix, name in _HELD_AS.items() if name in accepted])
     return F.when(fits, F.try_variant_get(node, "$", type_name))

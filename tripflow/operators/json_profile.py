@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.json_values import members, type_of
+from tripflow.functions.json_values import LONG_INTEGER, members, type_of, typed_value
 from tripflow.functions.names import snake_case_column
 
 # The way from a document to some of its values: a key steps into an object, None into each list element.
 JsonPath = tuple[str | None, ...]
 
-MAX_PATHS = 5_000
-
 _FIRST_DEPTH = 5
 
 
@@ -44,12 +42,10 @@ def find_paths(documents: DataFrame, column: str) -> dict[JsonPath, set[str]]:
 
     One pass opens a fixed number of levels. If it meets anything deeper, the next opens twice as many.
     """
-    depth = _FIRST_DEPTH
+    depth, node = _FIRST_DEPTH, F.col("node")
+    leaf_type = F.when(typed_value(node, LONG_INTEGER).isNotNull(), LONG_INTEGER).otherwise(type_of(node))
     while True:
-        leaves = _open_levels(documents, column, depth).select("path", type_of(F.col("node")).alias("type"))
-        found = leaves.distinct().limit(MAX_PATHS + 1).collect()
-        if len(found) > MAX_PATHS:
-            raise ValueError(f"More than {MAX_PATHS} different fields: are some of the objects keyed by id?")
+        found = _open_levels(documents, column, depth).select("path", leaf_type.alias("type")).distinct().collect()
         if not any(len(leaf.path) == depth and leaf.type in ("object", "array") for leaf in found):
             break
         depth *= 2

@@ -18,19 +18,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripflow.functions.json_values import elements, member_at, typed_value
+from tripflow.functions.json_values import LONG_INTEGER, elements, member_at, typed_value
 from tripflow.functions.names import snake_case
 from tripflow.operators.json_profile import JsonPath
 
 DOCUMENT = "_document"
 ROOT_ID, ROW_ID, PARENT_ID, LOAD_ID = "_root_id", "_row_id", "_parent_id", "_load_id"
-LIST_INDEX, LIST_PATH = "_list_index", "_list_path"
-LINK_COLUMNS = (ROOT_ID, ROW_ID, PARENT_ID, LOAD_ID, LIST_INDEX, LIST_PATH)
+LIST_INDEX, LIST_PATH, BUCKET = "_list_index", "_list_path", "_bucket"
+LINK_COLUMNS = (ROOT_ID, ROW_ID, PARENT_ID, LOAD_ID, LIST_INDEX, LIST_PATH, BUCKET)
 
 # The order in which the types of a new field get their columns. The first puts whole and
 # fractional numbers into one column; the second keeps integers apart, and thereby exact.
-WIDEST_FIRST = ("string", "double", "bigint", "boolean", "timestamp_ntz")
-INTEGERS_APART = ("string", "bigint", "double", "boolean", "timestamp_ntz")
+WIDEST_FIRST = ("string", "double", "bigint", "boolean", "timestamp_ntz", LONG_INTEGER)
+INTEGERS_APART = ("string", "bigint", "double", "boolean", "timestamp_ntz", LONG_INTEGER)
 
 _ALSO_HOLDS = {"double": "bigint", "string": "timestamp_ntz"}
 
@@ -61,17 +61,20 @@ class JsonTable:
         siblings = [column for column in self.columns if column.keys == keys]
         if any(type_name in (column.type_name, _ALSO_HOLDS.get(column.type_name)) for column in siblings):
             return
-        wanted = f"{siblings[0].name}__v_{type_name}" if siblings else _joined_name(keys) or "value"
+        wanted = f"{siblings[0].name}__v_{type_name.partition('(')[0]}" if siblings else _joined_name(keys) or "value"
         taken = {*reserved, *LINK_COLUMNS, *(column.name for column in self.columns)}
         self.columns.append(JsonColumn(_free_name(wanted, taken), keys, type_name))
 
     def values(self, node: Column) -> list[Column]:
         """The table's columns for a row's JSON value. Each scalar lands in exactly one of them."""
         values: dict[tuple, Column] = {}
+        with_long_integers = {column.keys for column in self.columns if column.type_name == LONG_INTEGER}
         for name, keys, type_name in self.columns:
             value = typed_value(member_at(node, keys), type_name)
             if (narrower := values.get((keys, _ALSO_HOLDS.get(type_name)))) is not None:
                 value = F.when(narrower.isNull(), value)
+            if type_name == "double" and keys in with_long_integers:
+                value = F.when(typed_value(member_at(node, keys), LONG_INTEGER).isNull(), value)
             values[keys, type_name] = value.alias(name, metadata={"comment": json.dumps(keys)})
         return list(values.values())
 

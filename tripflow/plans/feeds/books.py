@@ -13,8 +13,8 @@ from tripflow.operators.dedup import first_per_key
 from tripflow.operators.frames import literal_rows, union_all
 from tripflow.operators.json_profile import JsonPath
 from tripflow.operators.json_tables import DOCUMENT, INTEGERS_APART, PARENT_ID, ROOT_ID, ROW_ID
+from tripflow.operators.lookups import broadcast_if_small, without_key_in
 from tripflow.operators.ranking import leaderboard
-from tripflow.session import run_together
 from tripflow.sinks.catalog import create_namespace
 from tripflow.sinks.documents import DocumentTables
 from tripflow.sinks.tables import Table
@@ -61,13 +61,11 @@ def load_books(source: KeyedSource, batches: DataFrame, tables: DocumentTables)
     skipped = Table(tables.spark, f"{tables.namespace}.unreadable_responses")
     with scratch_space(tables.spark) as scratch:
         responses = scratch.store(source.fetch(batches))
-        _, skipped_count = run_together(
-            tables.spark,
-            [
-                lambda: tables.replace(book_versions(responses)),
-                lambda: skipped.replace(unreadable_responses(responses).hint("rebalance")).read().count(),
-            ],
-        )
+        tables.replace(book_versions(responses))
+        # Only the few responses without a stored book are parsed again, to tell the empty from the broken.
+        barren = scratch.store(without_key_in(responses.select("request_id"), tables.parent.read(), ["request_id"]))
+        suspects = scratch.store(responses.join(broadcast_if_small(barren), "request_id", "left_semi"))
+        skipped_count = skipped.replace(unreadable_responses(suspects).hint("rebalance")).read().count()
     if skipped_count:
         logger.warning("%d responses could not be read; they are in %s", skipped_count, skipped.name)
 

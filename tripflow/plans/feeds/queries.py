@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.functions.json_values import NUMBER_TEXT
 from tripflow.operators.frames import spread, union_all
 from tripflow.operators.json_profile import infer_flat_schema
 from tripflow.operators.json_tables import DOCUMENT, JsonSchema, normalize
@@ -29,10 +30,10 @@ def _current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return before_end(spread(pages, *PAGE_KEY), feed_ends(pages))
 
 
-def _current_trips(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def _current_trips(spark: SparkSession, data_dir: str, **fields: str) -> DataFrame:
     """Pages are parsed before the stale ones are dropped, so that the join moves a few columns, not bodies."""
     pages = _pages(spark, data_dir)
-    return before_end(trips.trip_rows(spread(pages, *PAGE_KEY), columns), feed_ends(pages))
+    return before_end(trips.trip_rows(spread(pages, *PAGE_KEY), fields), feed_ends(pages))
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +57,13 @@ def ingest_trip_api(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number, time range and total tips of the service's trips."""
-    return trips.summarize_trips(_current_trips(spark, data_dir, "trip_pickup_date_time", "tip_amt"))
+    rows = _current_trips(spark, data_dir, Trip_Pickup_DateTime="timestamp_ntz", Tip_Amt=NUMBER_TEXT)
+    return trips.summarize_trips(rows)
 
 
 def api_payment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the service's trips were paid. Spellings that differ in case or blanks stay apart."""
-    return share_of_total(_current_trips(spark, data_dir, "payment_type"), "payment_type", "trip_count")
+    return share_of_total(_current_trips(spark, data_dir, Payment_Type="string"), "payment_type", "trip_count")
 
 
 def api_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:

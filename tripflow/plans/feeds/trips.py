@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.casts import exact_sum
+from tripflow.functions.casts import wide_sum_to_cents
 from tripflow.functions.json_values import parse_objects, parse_records, record_value
 from tripflow.functions.keys import digest
 from tripflow.functions.names import snake_case
 from tripflow.operators.frames import computed_once
 from tripflow.operators.json_tables import DOCUMENT, ROOT_ID
-from tripflow.session import run_together, session_settings
+from tripflow.operators.lookups import broadcast_if_small, without_key_in
+from tripflow.schemas import ColumnTypes
+from tripflow.session import session_settings
 from tripflow.sinks.catalog import create_namespace
 from tripflow.sinks.tables import Table
-from tripflow.sources.paged import PageSource, before_end, feed_ends, read_pages
+from tripflow.sources.paged import PAGE_KEY, PageSource, before_end, feed_ends, read_pages
 from tripflow.workspace import scratch_space
 
 logger = logging.getLogger(__name__)
@@ -50,9 +51,8 @@ RECORD_KEY = ("feed_id", "page_no", "record_no")
 _FEW_PAGES_AT_A_TIME = {"spark.sql.parquet.columnarReaderBatchSize": "64"}
 
 
-def trip_rows(pages: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
-    """One typed row per record of the readable pages. Naming ``columns`` spares parsing the others."""
-    fields = {key: type_name for key, type_name in TRIP_FIELDS.items() if not columns or snake_case(key) in columns}
+def trip_rows(pages: DataFrame, fields: ColumnTypes = TRIP_FIELDS) -> DataFrame:
+    """One typed row per record of the readable pages. Naming fewer ``fields`` spares parsing the others."""
     values = [record_value(F.col("record"), key, type_name).alias(snake_case(key)) for key, type_name in fields.items()]
     return (
         pages.select("feed_id", "page_no", computed_once(parse_records(F.col("body"), fields)).alias("records"))
@@ -70,24 +70,17 @@ def trip_documents(pages: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_pages(pages: DataFrame) -> DataFrame:
-    """The pages that are not a complete JSON array of objects. They give no rows, but end no feed."""
-    return pages.where(parse_records(F.col("body"), {}).isNull())
-
-
 def load_trips(spark: SparkSession, source: PageSource, namespace: str, first_page: int = 1) -> Table:
     """Replace ``taxi_trips`` with all records of the service, and ``unreadable_pages`` with what was skipped."""
     create_namespace(spark, namespace)
     trips, skipped = Table(spark, f"{namespace}.taxi_trips"), Table(spark, f"{namespace}.unreadable_pages")
     with scratch_space(spark) as scratch, session_settings(spark, _FEW_PAGES_AT_A_TIME):
         pages = read_pages(source, scratch, first_page)
-        _, skipped_count = run_together(
-            spark,
-            [
-                lambda: trips.replace(trip_rows(pages)),
-                lambda: skipped.replace(unreadable_pages(pages).hint("rebalance")).read().count(),
-            ],
-        )
+        first_records = trips.replace(trip_rows(pages)).read().where("record_no = 0")
+        # No page before a feed's end is empty. Those without a stored record are found without parsing again.
+        barren = scratch.store(without_key_in(pages.select(*PAGE_KEY), first_records, PAGE_KEY))
+        unreadable = pages.join(broadcast_if_small(barren), list(PAGE_KEY), "left_semi")
+        skipped_count = skipped.replace(unreadable.hint("rebalance")).read().count()
     if skipped_count:
         logger.warning("%d pages could not be read; they are in %s", skipped_count, skipped.name)
     return trips
@@ -99,7 +92,7 @@ def summarize_trips(trips: DataFrame) -> DataFrame:
         F.count("*").alias("record_count"),
         F.min("trip_pickup_date_time").alias("first_pickup"),
         F.max("trip_pickup_date_time").alias("last_pickup"),
-        exact_sum("tip_amt", "decimal(38,2)").alias("total_tips"),
+        wide_sum_to_cents("tip_amt").alias("total_tips"),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -13,6 +14,7 @@ from tripflow.functions.sql_text import identifier, literal
 from tripflow.operators.frames import cached, literal_rows, union_all
 from tripflow.operators.json_profile import JsonPath, find_paths
 from tripflow.operators.json_tables import (
+    BUCKET,
     DOCUMENT,
     LIST_PATH,
     LOAD_ID,
@@ -30,7 +32,7 @@ from tripflow.sinks.layout import Layout, Partition
 from tripflow.sinks.tables import Table
 from tripflow.workspace import scratch_space
 
-_BY_LOAD = Layout(partition_by=(LOAD_ID,))
+_BY_LOAD = Layout(partition_by=(LOAD_ID, BUCKET))
 
 _VALUE_COLUMNS = dict.fromkeys([ROOT_ID, "table_name", "list_path", "column_name", "value_text"], "string")
 
@@ -40,7 +42,8 @@ class DocumentTables:
     """The table ``root`` and its child tables ``root__*`` in a namespace, partitioned by load.
 
     Documents come as for :func:`~tripflow.operators.json_tables.normalize`. The fields in
-    ``declared`` always get a column of the declared type, whatever the documents hold.
+    ``declared`` always get a column of the declared type, whatever the documents hold. A load is
+    divided into hash buckets of about ``bucket_documents``, and a merge rewrites only the buckets it touches.
     """
 
     spark: SparkSession
@@ -48,6 +51,7 @@ class DocumentTables:
     root: str
     declared: Mapping[JsonPath, Collection[str]] = field(default_factory=dict)
     type_order: tuple[str, ...] = WIDEST_FIRST
+    bucket_documents: int = 250_000
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.namespace}.{name}", _BY_LOAD)
@@ -67,19 +71,20 @@ class DocumentTables:
         create_namespace(self.spark, self.namespace)
         earlier = {table.name for table in self.stored()}
         schema = JsonSchema(self.root)
-        self._write(documents, schema, 0, lambda table, rows: table.replace(rows, shuffle=False))
+        self._write(documents, schema, 0, Table.replace)
         for name in earlier - {table.name for table in schema.tables.values()}:
             self.table(name).drop()
 
     def append(self, documents: DataFrame, load_id: int) -> None:
         """Add documents without touching other loads. Repeating a ``load_id`` replaces that load."""
 
-        def write(table: Table, rows: DataFrame) -> None:
+        def write(table: Table, rows: DataFrame, *, shuffle: bool) -> None:
             if table.exists():
                 table.add_columns_of(rows)
-                table.overwrite_partitions(table.fit(rows), [(str(load_id),)], shuffle=False)
+                earlier_attempt = [partition for partition in table.partitions() if partition[0] == str(load_id)]
+                table.overwrite_partitions(table.fit(rows), earlier_attempt, shuffle=shuffle)
             else:
-                table.replace(rows, shuffle=False)
+                table.replace(rows, shuffle=shuffle)
 
         create_namespace(self.spark, self.namespace)
         self._write(documents, JsonSchema(self.root, self.stored()), load_id, write)
@@ -91,13 +96,13 @@ class DocumentTables:
         the parent table alone tells which loads still hold an older version.
         """
         self.append(documents, load_id)
-        parents, is_new = self.parent.read().select(ROOT_ID, LOAD_ID), F.col(LOAD_ID) == load_id
+        parents, is_new = self.parent.read().select(ROOT_ID, LOAD_ID, BUCKET), F.col(LOAD_ID) == load_id
         with scratch_space(self.spark) as scratch:
             outdated = scratch.store(with_key_in(parents.where(~is_new), parents.where(is_new), [ROOT_ID]))
-            if older_loads := _BY_LOAD.partitions_of(outdated):
+            if buckets := _BY_LOAD.partitions_of(outdated):
                 children = [self.table(table.name) for table in self.stored() if table.path]
-                run_together(self.spark, [partial(_remove, child, outdated, older_loads) for child in children])
-                _remove(self.parent, outdated, older_loads)
+                run_together(self.spark, [partial(_remove, child, outdated, buckets) for child in children])
+                _remove(self.parent, outdated, buckets)
 
     def child_values(self) -> DataFrame:
         """Every non-null scalar of the child tables as text, under the names that the documents use."""
@@ -128,24 +133,26 @@ class DocumentTables:
         counted = self.table(table.name).read().selectExpr(f"array({', '.join(entries)}) AS entries")
         return counted.select(F.inline("entries"))
 
-    def _write(
-        self, documents: DataFrame, schema: JsonSchema, load_id: int, write: Callable[[Table, DataFrame], object]
-    ) -> None:
+    def _write(self, documents: DataFrame, schema: JsonSchema, load_id: int, write: Callable[..., object]) -> None:
         with cached(documents):
             for paths in (self.declared, find_paths(documents, DOCUMENT)):
                 schema.extend(paths, documents.columns, self.type_order)
-            load = F.lit(load_id).cast("bigint")
-            frames = {path: rows.withColumn(LOAD_ID, load) for path, rows in normalize(documents, schema).items()}
-            write(self.parent, frames.pop(()))
-            children = [partial(write, self.table(schema.tables[path].name), rows) for path, rows in frames.items()]
-            run_together(self.spark, children)
-
-
-def _remove(table: Table, documents: DataFrame, loads: Collection[Partition]) -> None:
-    """Rewrite some loads without the rows of the given documents. A broadcast leaves the others grouped."""
+            buckets = max(1, math.ceil(documents.count() / self.bucket_documents))
+            place = {LOAD_ID: F.lit(load_id).cast("bigint"), BUCKET: F.pmod(F.xxhash64(ROOT_ID), F.lit(buckets))}
+            writes = {
+                path: partial(write, self.table(schema.tables[path].name), rows.withColumns(place), shuffle=buckets > 1)
+                for path, rows in normalize(documents, schema).items()
+            }
+            writes.pop(())()
+            run_together(self.spark, writes.values())
+
+
+def _remove(table: Table, documents: DataFrame, buckets: Collection[Partition]) -> None:
+    """Rewrite those buckets that hold rows of the given documents. A broadcast leaves the other rows grouped."""
     ids = documents.select(ROOT_ID)
-    kept = table.read(loads).join(broadcast_if_small(ids), ROOT_ID, "left_anti")
-    table.rewrite_partitions(kept, loads, shuffle=not is_small(ids))
+    if touched := _BY_LOAD.partitions_of(table.read(buckets).join(broadcast_if_small(ids), ROOT_ID, "left_semi")):
+        kept = table.read(touched).join(broadcast_if_small(ids), ROOT_ID, "left_anti")
+        table.rewrite_partitions(kept, touched, shuffle=not is_small(ids))
 
 
 def _json_path(path: JsonPath) -> str:

@@ -75,8 +75,8 @@ class RecordedPages:
         return before_end(in_range, feeds.withColumn("end_page", F.lit(last_page + 1)), first_page)
 
     def wave_sizes(self) -> Iterator[int]:
-        """A wave costs one scan however much it asks for, so the waves grow fast."""
-        return (1000**wave for wave in count(1))
+        """A wave costs one scan however much it asks for, so it asks for up to a million pages."""
+        return (1000 ** min(wave, 2) for wave in count(1))
 
 
 def feed_ends(pages: DataFrame, first_page: int = 1) -> DataFrame:
