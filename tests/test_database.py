@@ -31,6 +31,13 @@ def test_bad_or_empty_input_leaves_the_old_table(spark, database):
     assert rows_of(load_green_trips(delivered(spark), database)) == [(1,), (1,), (None,)]
 
 
+def test_an_infinite_double_is_refused_by_name_before_anything_is_written(spark, database):
+    trips = frame(spark, [(1.0, 2.0), (1.0, float("-inf"))], fare_amount="double", tip_amount="double")
+    with pytest.raises(ValueError, match="tip_amount holds an infinite value"):
+        load_green_trips(trips, database, "infinite")
+    assert not database.has_table("infinite")
+
+
 def test_zone_markers_become_null(database, tmp_path):
     path = write_lines(tmp_path / "zones.csv", "LocationID,Borough,Zone,service_zone", '1,"N/A"," NA",""', "2,na,None,")
     assert rows_of(load_zones(path, database)) == [(1, None, " NA", None), (2, "na", None, None)]
@@ -56,7 +63,7 @@ def test_upsert_tells_trailing_blanks_apart(spark, database):
 
     upsert([("Quay", 1), ("Quay ", 2)])
     assert upsert([("Quay ", 5), ("quay", 3)]) == [("Quay", 1), ("Quay ", 5), ("quay", 3)]
-    assert upsert([("Quay", 7)], delete_others=True) == [("Quay", 7)]
+    assert upsert([("Quay", 7)], obsolete=frame(spark, [("Quay ",)], zone="string")) == [("Quay", 7), ("quay", 3)]
     with pytest.raises(Exception, match="duplicate key"):
         database.execute("INSERT INTO totals SELECT * FROM totals")
 

@@ -8,22 +8,38 @@ from decimal import Decimal
 
 import pytest
 
-from tests.builders import PAYMENT_TYPES, ZONES, at, frame, message, raw_trips, trip, write_lines, write_parquet
+from tests.builders import (
+    PAYMENT_TYPES,
+    ZONES,
+    at,
+    data_files,
+    frame,
+    message,
+    raw_trips,
+    trip,
+    write_lines,
+    write_parquet,
+    write_raw_folder,
+)
 from tests.comparison import rows_of
 from tests.faults import stopped_at
-from tripflow.plans.warehouse.fact_loads import FACT_LAYOUT
-from tripflow.plans.warehouse.models import zone_dimension
+from tripflow.plans.warehouse.fact_loads import FACT_LAYOUT, facts_to_store, replace_facts
+from tripflow.plans.warehouse.models import FACT_COLUMNS, zone_dimension
 from tripflow.schemas import GREEN, PAYMENT_TYPE_COLUMNS, ZONE_COLUMNS
+from tripflow.session import session_settings
 from tripflow.sinks.database import default_database
 from tripflow.sinks.tables import Table
+from tripflow.sources.raw_tables import RawFolder
 from tripflow.streaming import jobs
-from tripflow.streaming.fact_stream import follow_monthly_files
+from tripflow.streaming.fact_stream import follow_monthly_files, take_over
 from tripflow.streaming.lateness import LatenessCounts
 from tripflow.streaming.logs import ParquetLog, TextLog
 from tripflow.streaming.messages import encode_trips
 from tripflow.streaming.runs import StreamRun
 from tripflow.streaming.targets import DatabaseTarget, TableTarget
 
+SESSION = ("session_id", "pulocationid", "trip_count", "session_start")
+
 
 @pytest.fixture
 def log(tmp_path):
@@ -61,7 +77,7 @@ def windows(spark, namespace):
 
 @pytest.fixture
 def sessions(spark, namespace):
-    return Table(spark, f"{namespace}.sessions", jobs.SESSION_LAYOUT)
+    return Table(spark, f"{namespace}.sessions", jobs.DAILY_SESSION_LAYOUT)
 
 
 def by_window(table, column):
@@ -114,18 +130,51 @@ def test_sessions_joined_by_a_late_message_leave_one_row(spark, log, send, backl
     assert sessions.read().count() == 3
     send("00:05:00")
     jobs.track_sessions(spark, log, TableTarget(sessions), backlog)
-    assert rows_of(sessions.read()) == [
+    assert rows_of(sessions.read(), *SESSION) == [
         ("1_2025-10-01 00:00:00.000", 1, 3, at("2025-10-01 00:00:00")),
         ("1_2025-10-01 00:15:01.000", 1, 1, at("2025-10-01 00:15:01")),
     ]
 
 
+@pytest.mark.parametrize("kind", ["table", "database"])
+def test_sessions_of_another_log_stay_and_a_replayed_batch_changes_nothing(
+    spark, tmp_path, log, send, backlog, sessions, kind
+):
+    target = TableTarget(sessions) if kind == "table" else DatabaseTarget(default_database(spark), "sessions")
+
+    class CrashingTarget(type(target)):
+        def upsert(self, rows, keys, **options):
+            super().upsert(rows, keys, **options)
+            raise InterruptedError("stopped before the checkpoint")
+
+    pickups = ("2025-10-02 00:01:00", "2025-11-05 08:00:00")
+    write_lines(tmp_path / "other" / "0.txt", *map(message, pickups))
+    jobs.track_sessions(spark, TextLog(str(tmp_path / "other")), target, StreamRun(str(tmp_path / "other_checkpoint")))
+    november_files = {path for path in target.read().inputFiles() if "2025-11-05" in path}
+    send("23:52:00", "23:57:00")
+    with pytest.raises(Exception, match="stopped before the checkpoint"):
+        jobs.track_sessions(spark, log, CrashingTarget(**vars(target)), backlog)
+    jobs.track_sessions(spark, log, target, backlog)
+    assert rows_of(target.read(), "session_id", "trip_count") == [
+        ("1_2025-10-01 23:52:00.000", 3),
+        ("1_2025-11-05 08:00:00.000", 1),
+    ]
+    assert november_files <= set(target.read().inputFiles())
+
+
+def test_a_busy_month_of_windows_is_written_by_several_tasks(spark, windows):
+    rows = spark.range(50_000).selectExpr("TIMESTAMP_NTZ '2025-10-01' AS window_start", "id AS pulocationid")
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"}):
+        TableTarget(windows).upsert(rows, jobs.PICKUP_COUNT_KEY)
+    assert len(data_files(spark, windows.name)) > 1
+
+
 def test_live_sessions_appear_when_they_close(spark, log, send, live, sessions):
     query = jobs.track_sessions(spark, log, TableTarget(sessions), live)
     for batch in (["00:00:00"], ["00:04:00", "00:30:00"]):
         send(*batch)
         query.processAllAvailable()
-    assert rows_of(sessions.read()) == [("1_2025-10-01 00:00:00.000", 1, 2, at("2025-10-01 00:00:00"))]
+    assert rows_of(sessions.read(), *SESSION) == [("1_2025-10-01 00:00:00.000", 1, 2, at("2025-10-01 00:00:00"))]
 
 
 def test_scheduled_runs_carry_open_sessions_and_the_watermark_over(spark, namespace, tmp_path, log, send):
@@ -205,5 +254,31 @@ def test_later_file_replaces_a_trip_only_with_a_better_report(spark, namespace,
     for month, reports in files.items():
         write_parquet(tmp_path / "files" / f"green_tripdata_{month}.parquet", reports, GREEN.columns)
         query = follow_monthly_files(str(tmp_path / "files"), zones, payment_types, table, backlog)
-        assert sum(progress.numInputRows for progress in query.recentProgress) == len(reports)
+        assert sum(progress.numInputRows for progress in query.recentProgress) == 1
     assert rows_of(table.read(), "trip_duration_minutes", "payment_type") == [(10, 1), (10, 1), (10, 2)]
+
+
+def test_stream_continues_a_built_fact_table_from_drifted_files(spark, namespace, tmp_path, backlog):
+    built = [trip("2019-01-01"), trip("2019-02-01", payment_type=0), trip("2019-02-02", payment_type=None)]
+    raw, table = RawFolder(spark, write_raw_folder(tmp_path / "raw", built)), Table(spark, f"{namespace}.facts", FACT_LAYOUT)
+    replace_facts(table, facts_to_store(raw))
+    take_over(table, raw)
+    january_files = {path for path in data_files(spark, table.name) if "=2019-01" in path}
+    drifted = {**GREEN.columns, "passenger_count": "double", "new_fee": "double"}
+    del drifted["ehail_fee"]
+    reissued = [trip("2019-01-01"), trip("2019-01-09", passenger_count=1.5), trip("2019-02-01"), trip("2019-02-02")]
+    write_parquet(tmp_path / "files" / "green_tripdata_2019-02_again.parquet", reissued, drifted)
+    write_parquet(tmp_path / "files" / "green_tripdata_2019-03.parquet", [trip("2019-03-01")], GREEN.columns)
+    arguments = (str(tmp_path / "files"), zone_dimension(raw.zones()), raw.payment_types(), table, backlog)
+    with stopped_at(Table, "overwrite_partitions"):
+        follow_monthly_files(*arguments)
+    follow_monthly_files(*arguments)
+    assert rows_of(table.read(), "pickup_datetime", "passenger_count", "payment_type") == [
+        (at("2019-01-01"), 1, 1),
+        (at("2019-01-09"), None, 1),
+        (at("2019-02-01"), 1, 0),
+        (at("2019-02-02"), 1, 1),
+        (at("2019-03-01"), 1, 1),
+    ]
+    assert dict(table.read().dtypes) == FACT_COLUMNS
+    assert january_files and january_files <= data_files(spark, table.name)

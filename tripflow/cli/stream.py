@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import ArgumentTypeError, Namespace
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -14,8 +15,9 @@ from tripflow.schemas import PAYMENT_TYPE_COLUMNS, ZONE_COLUMNS
 from tripflow.sinks.layout import Layout
 from tripflow.sinks.tables import Table
 from tripflow.sources.lookup_csv import read_typed_csv
+from tripflow.sources.raw_tables import RawFolder
 from tripflow.streaming import jobs
-from tripflow.streaming.fact_stream import follow_monthly_files
+from tripflow.streaming.fact_stream import follow_monthly_files, take_over
 from tripflow.streaming.lateness import LatenessCounts
 from tripflow.streaming.logs import KafkaTopic, ParquetLog, TextLog
 from tripflow.streaming.messages import encode_trips
@@ -52,6 +54,7 @@ _RUN = (
     switch("--close-windows", "close windows as a live job does, so that the state of repeated runs stays small"),
     option("--watermark-delay", "how long a closing window waits for late trips", default=StreamRun.watermark_delay),
     option("--interval", "how often a live job commits", default=StreamRun.interval),
+    option("--batch-limit", "the most files, or Kafka messages, in one batch", type=int, default=None),
 )
 
 
@@ -66,6 +69,14 @@ def _run(args: Namespace) -> StreamRun:
     return StreamRun(args.checkpoint, args.live, args.watermark_delay, args.interval, close_windows=args.close_windows)
 
 
+def _log(args: Namespace) -> KafkaTopic | ParquetLog | TextLog:
+    if not args.batch_limit:
+        return args.source
+    if isinstance(args.source, KafkaTopic):
+        return replace(args.source, options={"maxOffsetsPerTrigger": str(args.batch_limit)})
+    return replace(args.source, files_per_batch=args.batch_limit)
+
+
 def _target(spark: SparkSession, args: Namespace, layout: Layout) -> KeyedTarget:
     if args.jdbc_url:
         return DatabaseTarget(common.database(spark, args), args.table)
@@ -73,7 +84,7 @@ def _target(spark: SparkSession, args: Namespace, layout: Layout) -> KeyedTarget
 
 
 def _window_target(spark: SparkSession, args: Namespace) -> KeyedTarget:
-    return _target(spark, args, jobs.DAILY_WINDOW_LAYOUT if _run(args).watermark else jobs.WINDOW_LAYOUT)
+    return _target(spark, args, jobs.DAILY_WINDOW_LAYOUT)
 
 
 @command(
@@ -94,33 +105,33 @@ def count_long_trips(spark: SparkSession, args: Namespace) -> None:
 @command(_SOURCE, option("--table", "decoded_messages by default", default="decoded_messages"), *_RUN)
 def stream_decode(spark: SparkSession, args: Namespace) -> None:
     """Append every message to a typed table."""
-    jobs.store_decoded(spark, args.source, args.table, _run(args)).awaitTermination()
+    jobs.store_decoded(spark, _log(args), args.table, _run(args)).awaitTermination()
 
 
 @command(_SOURCE, *_target_options("pickup_location_counts"), *_RUN)
 def stream_pickups(spark: SparkSession, args: Namespace) -> None:
     """Count trips per five-minute window and pickup location."""
-    jobs.count_pickups(spark, args.source, _window_target(spark, args), _run(args)).awaitTermination()
+    jobs.count_pickups(spark, _log(args), _window_target(spark, args), _run(args)).awaitTermination()
 
 
 @command(_SOURCE, *_target_options("session_window_counts"), *_RUN)
 def stream_sessions(spark: SparkSession, args: Namespace) -> None:
     """Group trips into sessions per pickup location."""
-    layout = jobs.DAILY_SESSION_LAYOUT if _run(args).watermark else jobs.SESSION_LAYOUT
-    jobs.track_sessions(spark, args.source, _target(spark, args, layout), _run(args)).awaitTermination()
+    target = _target(spark, args, jobs.DAILY_SESSION_LAYOUT)
+    jobs.track_sessions(spark, _log(args), target, _run(args)).awaitTermination()
 
 
 @command(_SOURCE, *_target_options("hourly_tips"), *_RUN)
 def stream_tips(spark: SparkSession, args: Namespace) -> None:
     """Sum tips per clock hour."""
-    jobs.sum_hourly_tips(spark, args.source, _window_target(spark, args), _run(args)).awaitTermination()
+    jobs.sum_hourly_tips(spark, _log(args), _window_target(spark, args), _run(args)).awaitTermination()
 
 
 @command(_SOURCE, common.ZONES_CSV, *_target_options("daily_zone_totals"), *_RUN)
 def stream_zone_totals(spark: SparkSession, args: Namespace) -> None:
     """Keep running daily totals per pickup zone."""
     zones = read_typed_csv(spark, args.zones_csv, ZONE_COLUMNS)
-    jobs.total_by_zone(args.source, zones, _target(spark, args, jobs.ZONE_TOTAL_LAYOUT), _run(args)).awaitTermination()
+    jobs.total_by_zone(_log(args), zones, _target(spark, args, jobs.ZONE_TOTAL_LAYOUT), _run(args)).awaitTermination()
 
 
 @command(
@@ -131,8 +142,8 @@ def stream_zone_totals(spark: SparkSession, args: Namespace) -> None:
 )
 def stream_lateness(spark: SparkSession, args: Namespace) -> None:
     """Count the messages that each window would lose to a watermark."""
-    counts = LatenessCounts(Table(spark, args.table, jobs.WINDOW_LAYOUT), delay_seconds=args.delay_seconds)
-    counts.consume(args.source, _run(args)).awaitTermination()
+    counts = LatenessCounts(Table(spark, args.table, jobs.DAILY_WINDOW_LAYOUT), delay_seconds=args.delay_seconds)
+    counts.consume(_log(args), _run(args)).awaitTermination()
 
 
 @command(
@@ -140,6 +151,7 @@ def stream_lateness(spark: SparkSession, args: Namespace) -> None:
     common.ZONES_CSV,
     common.PAYMENTS_CSV,
     option("--table", "streamed_fact_trips by default", default="streamed_fact_trips"),
+    option("--built-from", "on the first run over a batch-built table: its folder of raw tables", default=None),
     *_RUN,
 )
 def stream_facts(spark: SparkSession, args: Namespace) -> None:
@@ -147,7 +159,9 @@ def stream_facts(spark: SparkSession, args: Namespace) -> None:
     zones = zone_dimension(read_typed_csv(spark, args.zones_csv, ZONE_COLUMNS))
     payment_types = read_typed_csv(spark, args.payments_csv, PAYMENT_TYPE_COLUMNS)
     table = Table(spark, args.table, FACT_LAYOUT)
-    follow_monthly_files(args.folder, zones, payment_types, table, _run(args)).awaitTermination()
+    if args.built_from:
+        take_over(table, RawFolder(spark, args.built_from))
+    follow_monthly_files(args.folder, zones, payment_types, table, _run(args), args.batch_limit).awaitTermination()
 
 
 COMMANDS = (

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from itertools import pairwise
@@ -56,6 +56,10 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
 
+    @property
+    def is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
     def has_table(self, table: str) -> bool:
         with self._connection() as connection:
             metadata = connection.getMetaData()
@@ -77,18 +81,31 @@ class Database:
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
         return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=options)
 
-    def replace_table(self, table: str, rows: DataFrame, chunk_size: int = CHUNK_SIZE) -> None:
-        """Create or replace a table, inserting at most ``chunk_size`` rows at a time."""
-        with self._staged(rows, chunk_size) as staging:
-            if self.url.startswith("jdbc:derby:"):
+    def replace_table(
+        self,
+        table: str,
+        rows: DataFrame,
+        chunk_size: int = CHUNK_SIZE,
+        row_count: int | None = None,
+        indexed: str | None = None,
+    ) -> None:
+        """Create or replace a table, inserting at most ``chunk_size`` rows at a time.
+
+        A known ``row_count`` spares a pass over the rows. The column ``indexed`` gets an index, for reads by range.
+        """
+        with self._staged(rows, chunk_size, row_count=row_count) as staging:
+            if indexed:
+                self.execute(f"CREATE INDEX index_{uuid.uuid4().hex[:16]} ON {staging} ({_quoted(indexed)})")
+            if self.is_derby:
                 rename = f"RENAME TABLE {staging} TO {table}"
             else:
                 rename = f"ALTER TABLE {staging} RENAME TO {table}"
             self.execute(*([f"DROP TABLE {table}"] if self.has_table(table) else []), rename)
 
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], *, delete_others: bool = False) -> None:
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], *, obsolete: DataFrame | None = None) -> None:
         """Replace or insert rows by their unique, non-null ``keys``, creating the table on first use.
 
+        The keys of ``obsolete`` are deleted in the same transaction.
         Databases may ignore case or trailing blanks when they compare text. A text key therefore
         enters the primary key through an added column ``<key>_digest``.
         """
@@ -99,10 +116,14 @@ class Database:
         columns = [_quoted(name) for name in rows.columns]
         same_key = " AND ".join(f"{table}.{key} = batch.{key}" for key in primary_key)
         changes = ", ".join(f"{name} = batch.{name}" for name in columns if name not in primary_key)
-        with self._staged(rows, CHUNK_SIZE, ", ".join(f"{name} VARCHAR(32)" for name in digests)) as staging:
+        digest_types = ", ".join(f"{name} VARCHAR(32)" for name in digests)
+        with ExitStack() as staged:
+            staging = staged.enter_context(self._staged(rows, CHUNK_SIZE, digest_types))
             statements = [] if self.has_table(table) else _keyed_copy_sql(staging, table, primary_key)
-            if delete_others:
-                statements.append(f"DELETE FROM {table}")
+            if obsolete is not None:
+                old_keys = obsolete.select(*keys).withColumns(digests)
+                gone = staged.enter_context(self._staged(old_keys, CHUNK_SIZE, digest_types))
+                statements.append(f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {gone} batch WHERE {same_key})")
             statements.append(
                 f"MERGE INTO {table} USING {staging} batch ON {same_key} "
                 + (f"WHEN MATCHED THEN UPDATE SET {changes} " if changes else "")
@@ -133,7 +154,9 @@ class Database:
             connection.close()
 
     @contextmanager
-    def _staged(self, rows: DataFrame, chunk_size: int, column_types: str = "") -> Iterator[str]:
+    def _staged(
+        self, rows: DataFrame, chunk_size: int, column_types: str = "", row_count: int | None = None
+    ) -> Iterator[str]:
         """Write rows to a new table that lasts for the length of a block.
 
         An executor that is lost just after its commit has its rows written a second time. The row
@@ -143,7 +166,7 @@ class Database:
         writer = rows.write.options(batchsize=chunk_size, numPartitions=self.max_connections)
         if column_types:
             writer = writer.option("createTableColumnTypes", column_types)
-        expected = rows.count()
+        expected = rows.count() if row_count is None else row_count
         try:
             for _ in range(_STAGING_ATTEMPTS):
                 writer.jdbc(self.url, staging, "overwrite", dict(self.properties))

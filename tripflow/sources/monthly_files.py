@@ -74,19 +74,27 @@ def month_of(file_name: Column | str) -> Column:
     return F.substring(F.substring_index(file_name, _NAME_INFIX, -1), 1, 7).try_cast("date")
 
 
-def read_monthly_parquet(spark: SparkSession, folder: str, files: Sequence[MonthlyFile]) -> DataFrame:
-    """All rows of the files, with their ``file_month``. Columns are matched by name, and types widened.
+def is_file_of(service: Service, path: str) -> bool:
+    """Whether a path leads to one of the service's monthly files, or to a part of one."""
+    return path.rpartition(_NAME_INFIX)[0].rpartition("/")[2] == service.name
+
+
+def read_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+    """One scan for each group of Parquet files that have the same columns and types.
 
-    Spark's ``mergeSchema`` gives up when a column is an integer in one month and a double in the
-    next. So the files are grouped by schema, and each group is one scan.
+    Spark's ``mergeSchema`` gives up when a column is an integer in one month and a double in the next.
     """
 
     def schema_of(path: str) -> tuple:
         return tuple(spark.read.parquet(path).dtypes)
 
-    paths = [f"{folder}/{file.name}" for file in files]
     groups = defaultdict(list)
     for path, schema in zip(paths, run_together(spark, [partial(schema_of, path) for path in paths])):
         groups[schema].append(path)
-    month = month_of("_metadata.file_path")
-    return union_by_name([spark.read.parquet(*group).withColumn("file_month", month) for group in groups.values()])
+    return [spark.read.parquet(*group) for group in groups.values()]
+
+
+def read_monthly_parquet(spark: SparkSession, folder: str, files: Sequence[MonthlyFile]) -> DataFrame:
+    """All rows of the files, with their ``file_month``. Columns are matched by name, and types widened."""
+    scans = read_by_schema(spark, [f"{folder}/{file.name}" for file in files])
+    return union_by_name([rows.withColumn("file_month", month_of("_metadata.file_path")) for rows in scans])

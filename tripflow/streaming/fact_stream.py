@@ -1,27 +1,43 @@
-"""Keeping a trip fact table current as monthly Parquet files appear in a folder."""
+"""Keeping the trip fact table current as monthly Parquet files appear in a folder.
+
+The fact table shows a missing payment type as 0. Among the reports of a trip, however, a missing one ranks last
+and a reported 0 first. A side table therefore lists the reports that really said 0. It only ever grows, so it
+needs no transaction with the fact table.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripflow.functions.sql_text import schema_ddl
-from tripflow.operators.frames import literal_rows
+from tripflow.operators.frames import literal_rows, union_all
+from tripflow.operators.lookups import broadcast_if_small, with_key_in
 from tripflow.plans.warehouse import models
-from tripflow.plans.warehouse.fact_loads import gathered_facts
-from tripflow.plans.warehouse.staging import GREEN_STAGING, YELLOW_STAGING, Staging
+from tripflow.plans.warehouse.fact_loads import FACT_LAYOUT, gathered_facts
+from tripflow.plans.warehouse.staging import GREEN_STAGING, YELLOW_STAGING
 from tripflow.quality.schema import require_schema
+from tripflow.sinks import loads
+from tripflow.sinks.layout import Partition
 from tripflow.sinks.tables import Table
-from tripflow.sources.monthly_files import PARQUET
+from tripflow.sources.monthly_files import PARQUET, is_file_of, read_by_schema
+from tripflow.sources.raw_tables import RawTables
 from tripflow.streaming.logs import file_stream
 from tripflow.streaming.runs import StreamRun
-from tripflow.workspace import scratch_space
+from tripflow.workspace import Scratch, scratch_space
+
+_STAGINGS = (GREEN_STAGING, YELLOW_STAGING)
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+
 
-# The fact table shows a missing payment type as 0, but it ranks last among the reports of a trip.
-# A stored row can only be ranked against a later report if it also keeps the value as reported.
-_REPORTED_PAYMENT = "reported_payment_type"
-STREAMED_FACT_COLUMNS = {**models.FACT_COLUMNS, _REPORTED_PAYMENT: "bigint"}
+def take_over(table: Table, built_from: RawTables) -> None:
+    """Prepare to follow a fact table that a batch job built from the given raw tables.
+
+    Without this, a stored payment type of 0 is ranked as a missing one.
+    """
+    loads.append(_zero_payment_table(table), _zero_payments(models.LazyModels(built_from).unioned))
 
 
 def follow_monthly_files(
@@ -34,40 +50,84 @@ def follow_monthly_files(
 ) -> StreamingQuery:
     """Merge each new green or yellow file into ``table``, keeping the best report of every trip.
 
-    The table itself is the state, so no trip is ever too late. Whatever the order of the files, it
-    ends up with the rows of a full build.
+    The table itself is the state, so no trip is ever too late. Whatever the order of the files, it ends up with
+    the rows of a full build. The stream carries the paths of new files. Each is then read with its own schema and
+    staged by column name, so columns and types may drift.
     """
     spark = table.spark
     if table.exists():
-        require_schema(table.read(), STREAMED_FACT_COLUMNS)
+        require_schema(table.read(), models.FACT_COLUMNS)
     else:
-        table.replace(literal_rows(spark, [], STREAMED_FACT_COLUMNS), shuffle=False)
+        table.replace(literal_rows(spark, [], models.FACT_COLUMNS), shuffle=False)
+
+    def merge_batch(files: DataFrame, _batch_id: int) -> None:
+        if paths := [file.path for file in files.collect()]:
+            with scratch_space(spark) as scratch:
+                reports = scratch.store(models.best_reports(_staged(spark, paths)))
+                _merge_reports(table, reports, zones, payment_types, scratch)
+
+    names = ",".join(staging.service.raw_table for staging in _STAGINGS)
+    reader = file_stream(spark, files_per_batch).format("binaryFile").schema(_FILE_COLUMNS)
+    files = reader.load(f"{folder}/{{{names}}}_*.{PARQUET}").select("path")
+    return run.start(files.writeStream.foreachBatch(merge_batch))
 
-    def merge_batch(reports: DataFrame, _batch_id: int) -> None:
-        with scratch_space(spark) as scratch:
-            _merge_reports(table, scratch.store(models.best_reports(reports)), zones, payment_types)
 
-    staged = [_staged_files(spark, folder, staging, files_per_batch) for staging in (GREEN_STAGING, YELLOW_STAGING)]
-    return run.start(models.union_trips(*staged).writeStream.foreachBatch(merge_batch))
+def _staged(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return union_all(
+        models.tag_service(staging.rows(rows), staging)
+        for staging in _STAGINGS
+        for rows in read_by_schema(spark, [path for path in paths if is_file_of(staging.service, path)])
+    )
 
 
-def _merge_reports(table: Table, reports: DataFrame, zones: DataFrame, payment_types: DataFrame) -> None:
-    """Merge one report per trip. Only in months that the table has already can it meet a rival."""
+def _merge_reports(
+    table: Table, reports: DataFrame, zones: DataFrame, payment_types: DataFrame, scratch: Scratch
+) -> None:
+    """Merge one report per trip. A stored month is rewritten only if one of its trips is beaten."""
 
-    def as_facts(winners: DataFrame) -> DataFrame:
-        facts = gathered_facts(winners.withColumn(_REPORTED_PAYMENT, F.col("payment_type")), zones, payment_types)
-        return require_schema(facts, STREAMED_FACT_COLUMNS)
+    def as_facts(winners: DataFrame, partitions: Collection[Partition]) -> DataFrame:
+        facts = gathered_facts(table.layout.restrict(winners, partitions), zones, payment_types)
+        return require_schema(facts, models.FACT_COLUMNS)
 
     table.recover()
+    loads.append(_zero_payment_table(table), _zero_payments(reports))
     reported, stored = table.layout.partitions_of(reports), table.partitions()
     if known := reported & stored:
-        earlier = table.read(known).withColumn("payment_type", F.col(_REPORTED_PAYMENT)).select(*reports.columns)
-        winners = models.best_reports(earlier.unionByName(table.layout.restrict(reports, known)))
-        table.rewrite_partitions(as_facts(winners), known, shuffle=False)
+        late = scratch.store(table.layout.restrict(reports, known))
+        rivals = scratch.store(_stored_reports(table, known, late))
+        winners = scratch.store(models.best_reports(rivals.unionByName(late)).subtract(rivals))
+        beaten = table.layout.partitions_of(with_key_in(rivals, winners, models.TRIP_KEY))
+        if beaten:
+            others = table.read(beaten).join(_trip_ids(winners), "trip_id", "left_anti")
+            table.rewrite_partitions(others.unionByName(as_facts(winners, beaten)), beaten)
+        if growing := table.layout.partitions_of(winners) - beaten:
+            table.append(as_facts(winners, growing), shuffle=False)
     if new := reported - stored:
-        table.overwrite_partitions(as_facts(table.layout.restrict(reports, new)), shuffle=False)
+        table.overwrite_partitions(as_facts(reports, new), shuffle=False)
+
+
+def _stored_reports(table: Table, partitions: Collection[Partition], reports: DataFrame) -> DataFrame:
+    """The stored rows of the trips that are reported again, with their payment types as they were reported."""
+    rivals = table.read(partitions).join(_trip_ids(reports), "trip_id", "left_semi")
+    said_zero = _zero_payment_table(table).read(partitions).select("report").distinct()
+    as_reported = F.when((F.col("payment_type") != 0) | F.col("report").isNotNull(), F.col("payment_type"))
+    marked = rivals.join(said_zero, _report_digest() == F.col("report"), "left")
+    return marked.withColumn("payment_type", as_reported).select(*reports.columns)
+
+
+def _trip_ids(reports: DataFrame) -> DataFrame:
+    return broadcast_if_small(reports.select(models.trip_id().alias("trip_id")))
+
+
+def _zero_payment_table(table: Table) -> Table:
+    return Table(table.spark, f"{table.name}_zero_payments", FACT_LAYOUT)
+
+
+def _zero_payments(reports: DataFrame) -> DataFrame:
+    said_zero = reports.where(F.col("payment_type") == models.MISSING_PAYMENT_TYPE)
+    return said_zero.select("service_type", "pickup_datetime", _report_digest().alias("report"))
 
 
-def _staged_files(spark: SparkSession, folder: str, staging: Staging, files_per_batch: int | None) -> DataFrame:
-    reader = file_stream(spark, files_per_batch).schema(schema_ddl(staging.service.columns))
-    return staging.rows(reader.parquet(f"{folder}/{staging.service.raw_table}_*.{PARQUET}"))
+def _report_digest() -> Column:
+    values = [F.col(name).cast("string") for name in (*models.TRIP_KEY, *models.RANKED_COLUMNS)]
+    return F.md5(F.to_json(F.array(*values)))

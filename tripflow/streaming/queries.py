@@ -41,8 +41,14 @@ def _final_table(
     return table.read()
 
 
-def _pickup_counts(spark: SparkSession, log: MessageLog) -> DataFrame:
-    return _final_table(spark, jobs.count_pickups, log, "pickup_location_counts", jobs.WINDOW_LAYOUT)
+def _pickup_counts(spark: SparkSession, log: MessageLog, layout: Layout) -> DataFrame:
+    return _final_table(spark, jobs.count_pickups, log, "pickup_location_counts", layout)
+
+
+def _sessions(spark: SparkSession, data_dir: str, name: str, *, close_windows: bool) -> DataFrame:
+    log, layout = _recorded_log(data_dir), jobs.DAILY_SESSION_LAYOUT
+    sessions = _final_table(spark, jobs.track_sessions, log, name, layout, close_windows=close_windows)
+    return sessions.select("session_id", "pulocationid", "trip_count")
 
 
 def publish_trip_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,21 +75,17 @@ def stream_long_trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_pickup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per five-minute window and pickup location."""
-    return _pickup_counts(spark, _recorded_log(data_dir))
+    return _pickup_counts(spark, _recorded_log(data_dir), jobs.DAILY_WINDOW_LAYOUT)
 
 
 def stream_pickup_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per location, the runs of pickups without a pause of more than five minutes."""
-    log = _recorded_log(data_dir)
-    sessions = _final_table(spark, jobs.track_sessions, log, "session_window_counts", jobs.SESSION_LAYOUT)
-    return sessions.drop("session_start")
+    return _sessions(spark, data_dir, "session_window_counts", close_windows=False)
 
 
 def stream_closed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that a five-second watermark has closed, and which no later message can change."""
-    log = _recorded_log(data_dir)
-    sessions = _final_table(spark, jobs.track_sessions, log, "closed_sessions", jobs.SESSION_LAYOUT, close_windows=True)
-    return sessions.drop("session_start")
+    return _sessions(spark, data_dir, "closed_sessions", close_windows=True)
 
 
 def watermark_delay_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +100,7 @@ def stream_hourly_tips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_trips_through_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the green trips, consume them again, and count their pickups per window."""
-    return _pickup_counts(spark, _published_log(spark, data_dir))
+    return _pickup_counts(spark, _published_log(spark, data_dir), jobs.WINDOW_LAYOUT)
 
 
 def busiest_pickup_windows(spark: SparkSession, data_dir: str) -> DataFrame:
