@@ -5,6 +5,7 @@ from tripflow.plans.audit import expected_sql, queries
 
 CASES = {
     queries.warehouse_test_suite: expected_sql.WAREHOUSE_TEST_SUITE,
+    queries.quarantine_failing_trips: expected_sql.PUBLISHED_AND_QUARANTINED,
     queries.source_freshness: expected_sql.SOURCE_FRESHNESS,
     queries.check_not_null: expected_sql.MISSING_REQUIRED_VALUES,
     queries.check_value_signs: expected_sql.WRONG_SIGNS,

@@ -53,6 +53,15 @@ def test_windows_can_be_run_in_any_order_and_again(spark, namespace, folder, tmp
     assert run("2019-01-01", "2019-02-01", full_refresh=True) == [("01-05", 1), ("01-20", 1)]
 
 
+def test_days_within_a_month_fetch_its_file_and_equal_those_of_a_monthly_run(spark, namespace, folder, tmp_path):
+    tables, lookup = IntervalTables(spark, namespace), payments(tmp_path, "1,card")
+    days = TimeWindow.between("2019-01-19", "2019-01-23")
+    assert run_interval(tables, folder, lookup, days, [GREEN], fetch_overlapped=True) == []
+    reported = rows_of(tables.report.read())
+    run_interval(tables, folder, lookup, TimeWindow.of_month(date(2019, 1, 1)), [GREEN])
+    assert len(reported) == 1 and rows_of(tables.report.read_window("trip_date", days)) == reported
+
+
 def test_failed_lookup_checks_keep_all_rows_but_a_broken_key_stops_the_run(spark, namespace, folder, tmp_path):
     tables, lookup = IntervalTables(spark, namespace), payments(tmp_path, "1,card", "1,cash", "2,")
     assert len(seed_payment_lookup(tables.payment_lookup, lookup)) == 2

@@ -11,6 +11,7 @@ from tripflow.cli import arguments as common
 from tripflow.cli.arguments import command, option, show, switch
 from tripflow.functions.times import TimeWindow, as_datetime
 from tripflow.operators.frames import cached
+from tripflow.plans.audit.quarantine import publish_passing_trips
 from tripflow.plans.audit.reconciliation import raw_freshness
 from tripflow.plans.audit.suites import WAREHOUSE_SUITE, write_test_report
 from tripflow.plans.interval.run import IntervalTables, run_interval
@@ -22,9 +23,9 @@ from tripflow.plans.warehouse.staging import GREEN_STAGING, YELLOW_STAGING
 from tripflow.quality.freshness import ERROR_AFTER, WARN_AFTER
 from tripflow.quality.suite import describe_failures
 from tripflow.sinks.catalog import create_namespace
-from tripflow.sinks.compaction import SMALL_FILE_MB, compact
+from tripflow.sinks.compaction import SMALL_FILE_MB, TARGET_FILE_MB, compact
 from tripflow.sinks.tables import Table
-from tripflow.sources.raw_tables import RAW_LAYOUT
+from tripflow.sources.raw_tables import raw_layout
 
 _LOOKBACK = option("--lookback-days", "how far back to merge late trips", type=common.days, default=timedelta(0))
 
@@ -83,10 +84,22 @@ def rebuild_months(spark: SparkSession, args: Namespace) -> None:
     warehouse.store_vendors()
 
 
-@command(common.NAMESPACE, option("--small-file-mb", "the mean size to merge below", type=float, default=SMALL_FILE_MB))
+@command(
+    common.NAMESPACE,
+    option("--small-file-mb", "the mean size to merge below", type=float, default=SMALL_FILE_MB),
+    option("--target-file-mb", "the size to merge up to", type=float, default=TARGET_FILE_MB),
+)
 def compact_facts(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files that frequent updates leave in the fact table."""
-    print("Compacted partitions:", len(compact(Warehouse(spark, args.namespace).facts, args.small_file_mb)))
+    compacted = compact(Warehouse(spark, args.namespace).facts, args.small_file_mb, args.target_file_mb)
+    print("Compacted partitions:", len(compacted))
+
+
+@command(common.RAW, common.NAMESPACE)
+def quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Publish the trips that pass the declared tests, and keep the others apart with their reasons."""
+    trips = publish_passing_trips(common.raw_tables(spark, args), args.namespace)
+    show(trips.groupBy("status", "failed_tests").count().orderBy("status", "failed_tests"))
 
 
 @command(
@@ -98,7 +111,7 @@ def compact_facts(spark: SparkSession, args: Namespace) -> None:
 def reissue(spark: SparkSession, args: Namespace) -> None:
     """Replace reissued monthly files and redo the affected months of fact table and mart."""
     warehouse, staging = Warehouse(spark, args.namespace), _STAGING[args.service]
-    raw = Table(spark, f"{args.raw_namespace}.{staging.service.raw_table}", RAW_LAYOUT)
+    raw = Table(spark, f"{args.raw_namespace}.{staging.service.raw_table}", raw_layout(staging.service))
     affected = apply_reissue(warehouse, raw, staging, spark.read.parquet(args.input))
     warehouse.store_vendors()
     print("Refreshed months:", *sorted(month or "undated" for _, month in affected))
@@ -139,11 +152,13 @@ def freshness(spark: SparkSession, args: Namespace) -> int:
     common.SERVICES,
     common.NAMESPACE,
     common.FULL_REFRESH,
+    switch("--fetch-overlapped", "also fetch the file of a month that began before the window"),
 )
 def daily_report(spark: SparkSession, args: Namespace) -> None:
     """Ingest, stage and report one window of days."""
     tables, window = IntervalTables(spark, args.namespace), TimeWindow(args.start, args.end)
-    run_interval(tables, args.folder, args.payments_csv, window, args.services, full_refresh=args.full_refresh)
+    options = {"full_refresh": args.full_refresh, "fetch_overlapped": args.fetch_overlapped}
+    run_interval(tables, args.folder, args.payments_csv, window, args.services, **options)
 
 
 COMMANDS = (
@@ -155,6 +170,7 @@ COMMANDS = (
     compact_facts,
     reissue,
     test,
+    quarantine,
     freshness,
     daily_report,
 )

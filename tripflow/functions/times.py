@@ -88,6 +88,10 @@ class TimeWindow:
         candidates = month_range(self.start.date(), self.end.date())
         return [month for month in candidates if self.start <= as_datetime(month) < self.end]
 
+    def from_month_start(self) -> TimeWindow:
+        """The window extended back, so that every month which it overlaps begins within it."""
+        return TimeWindow.between(self.start.date().replace(day=1), self.end)
+
 
 def date_of(column: str) -> Column:
     return F.col(column).cast("date")

@@ -186,3 +186,16 @@ REISSUE_CHANGES = f"""
           UNION ALL SELECT *, 1 FROM (FROM later EXCEPT ALL FROM earlier)
           UNION ALL SELECT *, -1 FROM (FROM earlier EXCEPT ALL FROM later))
     GROUP BY 1"""
+
+PUBLISHED_AND_QUARANTINED = f"""
+    SELECT trip_id, if(reasons = '', 'published', 'quarantined') AS status, nullif(reasons, '') AS failed_tests,
+           service_type, pickup_datetime, pickup_location_id, dropoff_location_id, total_amount
+    FROM (SELECT *, concat_ws(',',
+                 if(pickup_datetime IS NULL, 'not_null:pickup_datetime', NULL),
+                 if(total_amount IS NULL, 'not_null:total_amount', NULL),
+                 if(pickup_location_id IS DISTINCT FROM a.locationid, 'relationships:pickup_location_id', NULL),
+                 if(dropoff_location_id IS DISTINCT FROM b.locationid, 'relationships:dropoff_location_id', NULL))
+                 AS reasons
+          FROM ({warehouse.FACT_TRIPS})
+          LEFT JOIN taxi_zone_lookup a ON a.locationid = pickup_location_id
+          LEFT JOIN taxi_zone_lookup b ON b.locationid = dropoff_location_id)"""

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.casts import AMOUNT
+from tripflow.operators.conform import fit_columns
 from tripflow.operators.frames import literal_rows, union_all
-from tripflow.plans.audit import late_trips, reconciliation, suites
+from tripflow.plans.audit import late_trips, quarantine, reconciliation, suites
 from tripflow.plans.interval.steps import RAW_COLUMNS, STAGED_KEY, standardize
 from tripflow.plans.warehouse import models
 from tripflow.plans.warehouse.build import Warehouse
@@ -47,9 +48,11 @@ def _models(spark: SparkSession, data_dir: str, needed: Collection[str] = models
 
 def warehouse_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run and store the declared warehouse tests. Trips are deduplicated once for all of them."""
-    lazy = _models(spark, data_dir)
+    lazy = _models(spark, data_dir, needed=["total_amount", "dropoff_location_id"])
     with scratch_space(spark) as scratch:
-        trips = scratch.store(lazy.deduplicated)
+        # Only the tested columns are read and stored. The others are null in the models that are derived here.
+        stored = scratch.store(lazy.deduplicated.select("trip_id", *models.TRIP_KEY, *lazy.needed))
+        trips = fit_columns(stored, dict(lazy.deduplicated.dtypes))
         facts = models.trip_facts(trips, lazy.zones)
         tested = {
             "stg_green_trips": lazy.staged(GREEN_STAGING),
@@ -64,6 +67,13 @@ def warehouse_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
         return suites.write_test_report(tested, Table(spark, f"{new_namespace(spark, 'audit')}.test_report"))
 
 
+def quarantine_failing_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the trips that pass the fact table's tests, quarantine the others, and list where each one went."""
+    trips = quarantine.publish_passing_trips(RawFolder(spark, data_dir), new_namespace(spark, "published"))
+    tested = ["pickup_datetime", "pickup_location_id", "dropoff_location_id", "total_amount"]
+    return trips.select("trip_id", "status", "failed_tests", "service_type", *tested)
+
+
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw trip table was fresh at noon on three successive days."""
     return reconciliation.raw_freshness(RawFolder(spark, data_dir), FRESHNESS_CHECK_TIMES)

@@ -32,16 +32,21 @@ CHARGES = (
 def reconcile_layers(raw: RawTables, facts: DataFrame) -> DataFrame:
     """Rows and money of the raw tables next to those of the fact table, per service and pickup month.
 
-    A raw row lacks a vendor, is a trip of the fact table, or was removed as a repeat of one.
+    A raw row lacks a vendor, repeats a trip, or is a trip of the fact table. Repeats are counted from the raw keys,
+    so the three add up to ``raw_rows`` only if no trip was lost or doubled on the way.
     """
     keys = ["service_type", month_start("pickup_datetime").alias("pickup_month")]
+    trip_key = ["pickup_datetime", "pulocationid", "vendorid", "service_type"]
     delivered = (
-        raw.combined(METERED_SERVICES, "service_type", "vendorid", "pickup_datetime", "total_amount")
+        raw.combined(METERED_SERVICES, *trip_key, "total_amount")
+        .groupBy(*trip_key)
+        .agg(F.count("*").alias("reports"), F.sum(amount("total_amount")).alias("total"))
         .groupBy(*keys)
         .agg(
-            F.count("*").alias("raw_rows"),
-            F.count_if(F.col("vendorid").isNull()).alias("no_vendor_rows"),
-            F.sum(amount("total_amount")).alias("raw_total"),
+            F.sum("reports").alias("raw_rows"),
+            F.expr("sum(reports) FILTER (WHERE vendorid IS NULL) AS no_vendor_rows"),
+            F.expr("sum(reports - 1) FILTER (WHERE vendorid IS NOT NULL) AS duplicate_rows"),
+            F.sum("total").alias("raw_total"),
         )
     )
     loaded = facts.groupBy(*keys).agg(
@@ -58,7 +63,7 @@ def reconcile_layers(raw: RawTables, facts: DataFrame) -> DataFrame:
         "pickup_month",
         "raw_rows",
         "no_vendor_rows",
-        "raw_rows - no_vendor_rows - fact_rows AS duplicate_rows",
+        "duplicate_rows",
         "fact_rows",
         "unknown_zone_rows",
         f"cast(raw_total AS {AMOUNT_SUM}) AS raw_total",

@@ -118,9 +118,12 @@ def run_interval(
     services: Sequence[Service] = METERED_SERVICES,
     *,
     full_refresh: bool = False,
+    fetch_overlapped: bool = False,
 ) -> list[MonthlyFile]:
     """Ingest, stage and report one window of whole days. Returns the files that were not delivered.
 
+    By default only the files of the months that begin within the window are fetched, so consecutive windows load
+    each file once. ``fetch_overlapped`` also fetches the month in which it starts, as a daily or weekly run needs.
     A full refresh first drops the raw, staged and reported rows of all windows.
     """
     if not window.is_whole_days:
@@ -136,9 +139,9 @@ def run_interval(
             require_passing({lookup.name: lookup.read()}, {lookup.name: PAYMENT_KEY_CHECKS})
         return lookup.read().toDF(*PAYMENT_TYPE_COLUMNS)
 
-    now = datetime.now(UTC).replace(tzinfo=None)
+    now, fetched = datetime.now(UTC).replace(tzinfo=None), window.from_month_start() if fetch_overlapped else window
     payment_types, missing = run_together(
-        tables.spark, [load_payment_types, lambda: append_monthly_files(tables.raw, folder, services, window, now)]
+        tables.spark, [load_payment_types, lambda: append_monthly_files(tables.raw, folder, services, fetched, now)]
     )
     staged = stage_window(tables.staged, tables.raw.read_window("pickup_datetime", window), payment_types, window)
     report_window(tables.report, staged, window)

@@ -10,7 +10,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.lookups import broadcast_if_small
+from tripflow.operators.lookups import broadcast_if_small, look_up
 
 Models = Mapping[str, DataFrame]
 
@@ -132,6 +132,23 @@ def broken_rules(rows: DataFrame, rules: Sequence[RowRule], value_type: str = "s
     return exploded.where("_finding IS NOT NULL").select("_finding.*", *rows.columns)
 
 
+def with_failed_tests(rows: DataFrame, checks: Sequence[Check], models: Models) -> DataFrame:
+    """Add ``failed_tests``, such as ``not_null:fare,relationships:zone``, in the order of the checks; null if none.
+
+    Only row rules and relationships count. Uniqueness is not the fault of any one row, and is left to the suite.
+    """
+    columns, names = rows.columns, []
+    for number, check in enumerate(checks):
+        name = F.lit(f"{check.test_name}:{check.column}")
+        if isinstance(check, RowRule):
+            names.append(F.when(check.broken(), name))
+        elif isinstance(check, Relationship):
+            match = f"_parent_{number}"
+            rows = look_up(rows, check.column, models[check.parent], check.parent_column, {match: check.parent_column})
+            names.append(F.when(F.col(check.column).isNotNull() & F.col(match).isNull(), name))
+    return rows.select(*columns, F.nullif(F.concat_ws(",", *names), F.lit("")).alias("failed_tests"))
+
+
 def unaccepted_values(rows: DataFrame, checks: Sequence[AcceptedValues]) -> DataFrame:
     """Each ``column_name`` and ``bad_value`` outside its list, with its number of ``occurrences``."""
     return broken_rules(rows, checks).groupBy("column_name", "bad_value").agg(F.count("*").alias("occurrences"))
