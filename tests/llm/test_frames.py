@@ -17,3 +17,9 @@ def test_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, monkeypatch):
     assert [row[1] for row in found] == [3000] * 3000 + [1] * 900 + [None] * 100
     tasks = [row[2] for row in found]
     assert max(map(tasks.count, set(tasks))) < 1200
+
+
+def test_wide_semi_join_is_exact_even_with_a_crowded_filter(spark, monkeypatch):
+    monkeypatch.setattr(frames, "_FILTER_WORDS", 2)
+    found = frames.semi_join_wide(spark.range(-500, 500), spark.range(-700, 700, 7), "id")
+    assert rows_of(found) == [(number,) for number in range(-497, 500, 7)]

@@ -21,6 +21,7 @@ _MIN_TASK_BYTES = 512 * 1024
 _SPLIT_BYTES = 4 * 1024 * 1024
 _BROADCAST_BYTES = 1024 * 1024
 _HOTTEST_KEYS = 10_000
+_FILTER_WORDS = 2**19
 
 
 @contextmanager
@@ -67,6 +68,19 @@ def salted_join(
     return dealt.drop("_salts").join(copies.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 
+def semi_join_wide(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is among the stored ``keys``, without shuffling most of the others.
+
+    A Bloom filter of a fixed 4 MB is broadcast and applied first. Beyond some tens of millions of keys it lets
+    everything through, and the exact join that follows does all the work.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(key).bitwiseAND(63))
+    bloom = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    likely = rows.join(bloom, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+    return likely.join(keys, key, "left_semi")
+
+
 def with_partition_offsets(stored: DataFrame, amount: Column) -> tuple[DataFrame, int]:
     """The second pass of a prefix sum: add ``partition_offset``, the ``amount`` in all earlier partitions.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.columns import carried
-from tripflow.llm.frames import salted_join, stored_steps
+from tripflow.llm.frames import salted_join, semi_join_wide, stored_steps
 from tripflow.llm.jaccard.components import connected_components
 from tripflow.llm.jaccard.neighbourhoods import neighbourhoods, possibly_linked, screening_share
 from tripflow.llm.jaccard.regions import join_regions
@@ -46,7 +46,7 @@ def near_duplicate_components(
             screened = screening.store(shingle_sets(texts, shingle_words, screening_share(min_percent)).drop("digest"))
             sizes = scratch.store(screened.select("doc_id", F.col("size").alias("n_shingles")))
             suspects = scratch.store(possibly_linked(screened.filter(F.col("doc_id").isNotNull()), min_percent))
-        sets, copies = _distinct_sets(shingle_sets(texts.join(suspects, "doc_id", "left_semi"), shingle_words), scratch)
+        sets, copies = _distinct_sets(shingle_sets(semi_join_wide(texts, suspects, "doc_id"), shingle_words), scratch)
         members = neighbourhoods(sets, min_percent, scratch).join(sets, "set_id")
         links = join_regions(members, min_percent, task_shingles, scratch)
         components = connected_components(links.unionByName(copies), scratch)
