@@ -14,13 +14,15 @@ def codes(spark, rows):
         return [word - 2**64 * (word >= 2**63) for word in unsigned]
 
     records = [{"id": number, "code": None if code is None else words(code)} for number, code in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, pa.schema({"id": pa.int64(), "code": pa.list_(pa.int64())})))
+    schema = pa.schema({"id": pa.int64(), "code": pa.list_(pa.int64())})
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
 
 
 def test_long_codes_in_many_cells_match_brute_force(spark):
     generator = random.Random(3)
     centres = [generator.getrandbits(80) for _ in range(20)]
-    rows = {number: generator.choice(centres) ^ sum(1 << bit for bit in generator.sample(range(80), 6)) for number in range(600)}
+    noise = [sum(1 << bit for bit in generator.sample(range(80), 6)) for _ in range(600)]
+    rows = {number: generator.choice(centres) ^ flips for number, flips in enumerate(noise)}
     rows |= dict.fromkeys(range(-300, 0), centres[0])
     queries = {number: rows[number] for number in rows if number % 50 == 0} | {1000: centres[1] ^ 2**79}
     odd = [(None, centres[1]), (2000, None), (7, rows[7])]

@@ -70,12 +70,14 @@ def test_components_of_a_chain_and_a_hub(spark):
     chain = random.Random(2).sample(range(-12, 12), 24)
     edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 400)), (77, 77), (101, 500)]
     with stored_steps(spark) as scratch:
-        assert dict(rows_of(connected_components(frame(spark, edges, a="bigint", b="bigint"), scratch))) == groups_of(edges)
+        components = connected_components(frame(spark, edges, a="bigint", b="bigint"), scratch)
+        assert dict(rows_of(components)) == groups_of(edges)
 
 
 def test_documents_match_brute_force_and_one_of_each_group_stays(spark):
     numbers = [f"w{number}" for number in range(200)]
-    at_the_threshold = [" ".join(numbers[:16]), " ".join(numbers[:20]), " ".join(numbers[100:115]), " ".join(numbers[100:119])]
+    # 12 of 16 shingles are just enough for a link, and 11 of 15 are not.
+    at_the_threshold = [" ".join(numbers[start:end]) for start, end in ((0, 16), (0, 20), (100, 115), (100, 119))]
     base, long, boilerplate = prose("base", 120), prose("long", 40_000), prose("boilerplate", 40)
     texts = [
         *ODD_TEXTS * 2,

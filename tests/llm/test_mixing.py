@@ -52,7 +52,8 @@ def test_shared_tokens_move_aside_and_are_never_used_beyond_their_epochs():
 
 def test_overlapping_sources_meet_their_targets_to_the_token(spark):
     generator = random.Random(7)
-    rows = [(number, "w " * generator.randint(1, 60), generator.choice(["a", "a", "b,a,a", "b", "?"])) for number in range(300)]
+    memberships = ["a", "a", "b,a,a", "b", "?"]
+    rows = [(number, "w " * generator.randint(1, 60), generator.choice(memberships)) for number in range(300)]
     rows += [(None, text, "b") for text in ODD_TEXTS] + [rows[0], (400, "w " * 50_000, "c"), (401, "no source", None)]
     docs = with_clashes(documents(spark, rows, "sources"), "size", "taken", "copies")
     weights = {"a": 1, "b": 1, "c": 8, None: 5}

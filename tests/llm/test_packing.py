@@ -11,7 +11,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tripflow.llm import tokens
 from tripflow.llm.packing import assemble_sequences, pack_documents, tokenizer_file
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "\x85", "a", "The", "'s", "'", "é", "語", "42", "!", "<|endoftext|>"]
+SPACES = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "\x85"]
+FRAGMENTS = [*SPACES, "a", "The", "'s", "'", "é", "語", "42", "!", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +30,7 @@ def test_batches_get_exactly_the_ids_of_the_tokenizer(name, monkeypatch):
     definition = tokenizer_file(name).read_text(encoding="utf-8")
     plain, encoder = Tokenizer.from_str(definition), tokens.BatchEncoder(definition)
 
-    @settings(max_examples=300, deadline=None, database=None)
+    @settings(max_examples=300, deadline=None, derandomize=True)
     @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1))
     def check(texts):
         expected = [plain.encode(text or "", add_special_tokens=False).ids for text in texts]

@@ -38,14 +38,16 @@ def test_references_describe_each_frequent_language_despite_junk(references):
 
 def test_base_measures_match_brute_force(spark, references):
     generator = random.Random(1)
-    soup = ["".join(generator.choices(["a", "b", "<", " ", " ", "\n", "\r\n"], k=length)) for length in range(0, 400, 7)]
+    fragments = ["a", "b", "<", " ", " ", "\n", "\r\n"]
+    soup = ["".join(generator.choices(fragments, k=length)) for length in range(0, 400, 7)]
     half = prose("half", 15)
     at_the_limits = [prose(1, 49), prose(1, 50), *(f"{half} {prose(2, other)} {half}" for other in (29, 30))]
     texts = [*ODD_TEXTS, *soup, *at_the_limits, "x x x", "x x x x", "ha " * 30_000 + prose("long", 30_000)]
     rows = [*enumerate(texts), (None, "no id"), (0, "same id"), (0, "same id")]
     docs = with_clashes(documents(spark, [(*row, None) for row in rows], "lang"), "KEPT", "n_words", "words")
     judged = judge_quality(docs, references)
-    assert rows_of(judged, "doc_id", *BASE_COLUMNS) == in_order((i, *brute_force.base_measures(text)) for i, text in rows)
+    expected = in_order((doc_id, *brute_force.base_measures(text)) for doc_id, text in rows)
+    assert rows_of(judged, "doc_id", *BASE_COLUMNS) == expected
     assert judged.columns[:6] == ["doc_id", "text", "lang", "row", "odd name.`", "words"]
     assert_no_python(judged)
 

@@ -69,7 +69,8 @@ def test_packed_pieces_have_the_checksums_of_their_ids(spark, sample_dir):
 def test_shards_hold_every_document_once(spark, sample_dir):
     texts = {i: text.encode() for i, text in column(sample_dir, "documents", "text").items()}
     rows = queries.feistel_shards(spark, sample_dir).collect()
-    assert {row.doc_id: row[1:4] for row in rows} == {i: (len(raw) + 8, zlib.crc32(raw), "rows") for i, raw in texts.items()}
+    expected = {i: (len(raw) + 8, zlib.crc32(raw), "rows") for i, raw in texts.items()}
+    assert {row.doc_id: row[1:4] for row in rows} == expected
     assert sorted(24 * row.slot + row.shard for row in rows) == list(range(len(texts)))
 
 
@@ -77,7 +78,8 @@ def test_mix_takes_each_sources_target(spark, sample_dir):
     rows, taken = queries.source_mix(spark, sample_dir).collect(), Counter()
     for row in rows:
         taken[row.source] += row.taken
-    assert all(taken[row.source] == round(row.target) <= 2 * row.source_size and row.taken <= 2 * row.size for row in rows)
+    assert all(taken[row.source] == round(row.target) <= 2 * row.source_size for row in rows)
+    assert all(row.taken <= 2 * row.size for row in rows)
     all_words = sum(len(brute_force.words(text)) for text in column(sample_dir, "documents", "text").values())
     assert sum({row.source: row.target for row in rows}.values()) == pytest.approx(1.5 * all_words)
 

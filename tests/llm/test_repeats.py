@@ -27,7 +27,8 @@ def test_all_occurrences_go_and_everything_else_is_left_alone(spark):
         edited(long, 1, 40),
         *(prose(seed, 100) for seed in range(10, 30)),
     ]
-    rows = [*enumerate(texts), *[(90, prose("row", 40))] * 2, (None, passage), (None, prose("no id", 60)), (1, "same id")]
+    rows = [*enumerate(texts), *[(90, prose("row", 40))] * 2]
+    rows += [(None, passage), (None, prose("no id", 60)), (1, "same id")]
     cleaned = remove_repeats(with_clashes(documents(spark, rows), "n_removed", "spans", "id_hash")).collect()
     assert_matches_brute_force(cleaned, rows, 35)
     assert all((row.doc_id, row.text) in rows for row in cleaned if not row.n_removed)

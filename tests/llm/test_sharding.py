@@ -36,7 +36,8 @@ def test_shards_are_even_gapless_reproducible_and_written_in_order(spark, tmp_pa
     assert Counter(row[3:] for row in placed) == Counter(rows)
     by_number = [row[3] for row in sorted(placed, key=lambda row: row[2])]
     assert by_number == [None, None, *sorted(doc_id for doc_id, _ in rows if doc_id is not None)]
-    assert rows_of(assign_shards(docs.repartition(3), 5, seed=9), "slot", "shard", "row_number", "doc_id", "text") == placed
+    again = assign_shards(docs.repartition(3), 5, seed=9)
+    assert rows_of(again, "slot", "shard", "row_number", "doc_id", "text") == placed
     assert_no_python(sharded)
 
     write_shards(sharded.select("shard", "slot", "text"), str(tmp_path / "shards"))

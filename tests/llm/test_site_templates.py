@@ -13,6 +13,7 @@ from tripflow.llm.site_templates import extract_main_text, learn_templates
 STORY = "<h1>Title</h1><p>The first paragraph of the story.</p><p>And the second one.</p>"
 STORY_TEXT = "Title\nThe first paragraph of the story.\nAnd the second one."
 LINKS = '<a href="/a">Home</a> <a href="/b">News</a>'
+SOUP = '< > </ <p> </p> <li> <td> <div> </div> <a> </a> <h1> <nav> <main> <!-- =" x &'.split()
 
 
 def pages(spark, rows):
@@ -22,13 +23,14 @@ def pages(spark, rows):
 @pytest.mark.parametrize(
     "html",
     [
-        f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}</article><aside>More</aside><footer>c</footer>",
+        f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}</article><aside>More</aside><footer>c",
         f'<div class="top-menu">x</div><div id="content">{STORY}<div class="adSlot">Buy</div></div><p class=notice>n',
         f'<main>{STORY}<section id="comments"><article>{"A long opinion. " * 50}</article></section></main>',
         f"<div>{LINKS}</div><div>{STORY}</div><div>Small print</div>",
         f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Small print</table>",
         f'<form><div class="has-sidebar">{STORY}<button>Send</button></div></form>',
-        f"<article>A teaser</article><article>{STORY}<form>Your mail</form><p hidden>x</p><footer>Tags</footer></article>",
+        f"<article>A teaser</article><article>{STORY}<form>Your mail</form>"
+        "<p hidden>x</p><footer>Tags</footer></article>",
         f'<title>T</title><script>var t="</p><p>x";</script><STYLE>p{{}}</style ><!-- <p>x -->{STORY}<!-- cut off',
     ],
 )
@@ -42,6 +44,7 @@ def test_markup_alone_finds_the_article_of_a_lone_page(html):
         ("", ""),
         ("plain  text\n only", "plain text only"),
         ("<p>a &amp; b &lt;p&gt; &#233;&#x1F600; &amp;amp;", "a & b <p> é\U0001f600 &amp;"),
+        pytest.param(f"&#{'0' * 5000}65; &#{'9' * 5000};", "A \ufffd", id="endless references"),
         ("<p> in<b>line</b> <i> kept </i>\t</p><p>&nbsp;</p>", "inline kept"),
         ("<p><b>open<br><p>next</b> one</i></p></p></div>", "open\nnext one"),
         ("<ul><li>a<li>b<ul><li>c</ul></ul>1 < 2", "a\nb\nc\n1 < 2"),
@@ -53,8 +56,8 @@ def test_text_is_decoded_and_split_into_blocks(html, text):
     assert Page(html).main_text(())[0] == text
 
 
-@settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <li> <td> <div> </div> <a> </a> <h1> <nav> <main> <!-- =\" x &".split())))
+@settings(max_examples=300, deadline=None, derandomize=True)
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_lines(parts):
     page = Page("".join(parts))
     text, _ = page.main_text({digest for _, digest, _ in page.subtrees()})

@@ -29,7 +29,8 @@ def pages(spark, rows):
 def test_verdicts_match_brute_force(spark, broadcast_bytes):
     hosts = ["net", "Example.NET", "a.b.example.net", "badexample.net", "example.net:80", "net.", "a.example.com"]
     hosts += ["x.org", "É.test", "internet", "", "a." * 5_000 + "example.com"]
-    paths = ["", "/", "/en", "/en/", "/EN/", "/en/x?q=/de/", "?/en/", "#/", "/de/deep/pages", "/dx", "/fr/" + "x/" * 50_000]
+    paths = ["", "/", "/en", "/en/", "/EN/", "/en/x?q=/de/", "?/en/", "#/", "/de/deep/pages", "/dx"]
+    paths += ["/fr/" + "x/" * 50_000]
     urls = [f"https://{host}{path}" for host, path in product(hosts, paths)]
     urls += [None, "", "example.net/", "x?to=http://example.net/\n://org/fr/"]
     rows = [*enumerate(urls), *[(None, "http://hot.net/")] * 50, (0, urls[0])]
@@ -47,14 +48,17 @@ def test_an_equal_hash_prefix_is_not_a_match(spark):
         twin = seen.setdefault(hashlib.sha256(f"{host}?/".encode()).digest()[:4], host)
         if twin != host:
             break
-    judged = judge_urls(pages(spark, [(1, f"http://{host}/"), (2, f"http://{twin}/")]), rule_table(spark, [("block", host, "/")]))
+    crawl = pages(spark, [(1, f"http://{host}/"), (2, f"http://{twin}/")])
+    judged = judge_urls(crawl, rule_table(spark, [("block", host, "/")]))
     assert rows_of(judged, "page_id", "verdict") == [(1, "block"), (2, "allow")]
 
 
 def test_incomplete_rules_and_empty_tables(spark):
     crawl = pages(spark, [(1, "http://a.test/x"), (2, None)])
-    incomplete = rule_table(spark, [("allow", "TEST", None), ("allow", None, ""), (None, "a.test", "/"), ("allow", "", "")])
-    assert rows_of(judge_urls(crawl, incomplete, default="block"), "rule", "verdict") == [("test", "allow"), (None, "block")]
+    rules = [("allow", "TEST", None), ("allow", None, ""), (None, "a.test", "/"), ("allow", "", "")]
+    incomplete = rule_table(spark, rules)
+    judged = judge_urls(crawl, incomplete, default="block")
+    assert rows_of(judged, "rule", "verdict") == [("test", "allow"), (None, "block")]
     assert rows_of(judge_urls(crawl, rule_table(spark, [])), "verdict") == [("allow",)] * 2
     assert judge_urls(pages(spark, []), incomplete).collect() == []
     with pytest.raises(Exception, match="must allow or block"):

@@ -29,7 +29,8 @@ REPEATED_PASSAGES = f"""
     split AS (SELECT doc_id, regexp_extract_all(text, {_WORD}) AS words FROM documents),
     placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place FROM split),
     windows AS (SELECT *, CASE WHEN place + 35 <= n THEN md5(string_agg(word, ' ') OVER (
-                              PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)) END AS content
+                              PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING))
+                          END AS content
                 FROM placed),
     counted AS (SELECT *, count(content) OVER (PARTITION BY content) > 1 AS recurs FROM windows),
     marked AS (SELECT *, bool_or(recurs) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed

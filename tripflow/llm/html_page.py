@@ -20,6 +20,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands of them.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _CONTROL_SPACE = re.compile(r"[\t-\r]")
 _SPACES = re.compile("  +")
 
@@ -154,9 +156,9 @@ class Page:
         """What counting cannot find: comments, changing adverts and the menus of hosts with few pages."""
         if element.furniture:
             return True
-        wraps_article = element.holds_main or (element.holds_headline and 2 * element.characters > self._root.characters)
         if element.suspect:
-            return not wraps_article
+            is_most_of_page = 2 * element.characters > self._root.characters
+            return not (element.holds_main or (element.holds_headline and is_most_of_page))
         is_menu = element.links > 1 and 5 * element.linked >= 4 * element.characters and element.block is element
         return is_menu and not (element.in_article or element.holds_main or element.holds_headline)
 
@@ -177,6 +179,8 @@ class Page:
         return container
 
     def _add_text(self, raw: str) -> None:
+        if "&#" in raw:
+            raw = _LONG_REFERENCE.sub(r"&#\1", raw)
         text = _CONTROL_SPACE.sub(" ", unescape(raw))
         self._pieces.append(text)
         if visible := text.strip():
@@ -198,7 +202,8 @@ class Page:
             # Paragraphs of one container share a slot. Other blocks are told apart by their order.
             place = ""
             if tag not in _PROSE:
-                place = self._siblings[parent.block, element.signature] = self._siblings[parent.block, element.signature] + 1
+                self._siblings[parent.block, element.signature] += 1
+                place = self._siblings[parent.block, element.signature]
             element.slot = _hash(f"{element.signature} {place}", parent.slot)
         self._elements.append(element)
         self._open[tag].append(element)

@@ -55,7 +55,9 @@ def near_duplicate_components(
         return materialize(result, "near_duplicates")
 
 
-def drop_near_duplicates(docs: DataFrame, components: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, components: DataFrame, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
     """Keep the document with the least id of each component, and all rows without an id.
 
     Of several rows with that id, the one with the greatest text stays.

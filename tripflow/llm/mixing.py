@@ -123,7 +123,7 @@ def _allotments(
     rows = []
     for pattern, given in flow.items():
         bounds = list(accumulate(given.values(), initial=0))
-        stretches = [{"source": source, "low": low, "high": high} for source, low, high in zip(given, bounds, bounds[1:])]
+        stretches = [dict(zip(("source", "low", "high"), stretch)) for stretch in zip(given, bounds, bounds[1:])]
         rows.append((pattern, supplies[pattern], stretches))
     stretch_type = "array<struct<source:string,low:bigint,high:bigint>>"
     return literal_rows(spark, rows, {"sources": "array<string>", "line_length": "bigint", "stretches": stretch_type})

@@ -54,7 +54,8 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without the template of its site."""
     pages = _read(spark, data_dir, "pages")
     extracted = extract_main_text(pages, learn_templates(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "template_subtrees")
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "template_subtrees")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +83,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def feistel_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 24 shuffled shards whose numbers of rows differ by one at most."""
     content = text_or_empty("text").cast("binary")
-    size = F.length(content).cast("long") + 8
+    size = (F.length(content).cast("long") + 8).alias("size")
     docs = read_table(spark, data_dir, "documents")
-    records = docs.select("doc_id", size.alias("size"), F.crc32(content).alias("text_crc32"), F.lit("rows").alias("law"))
+    records = docs.select("doc_id", size, F.crc32(content).alias("text_crc32"), F.lit("rows").alias("law"))
     no_growth_law = F.lit(None).cast("int").alias("grown_shard")
     return assign_shards(records, SHARDS).select(*records.columns, "shard", "slot", no_growth_law, "row_number")
 

@@ -38,7 +38,8 @@ def locate_passages(excerpts: DataFrame, passages: DataFrame) -> DataFrame:
         ]
         row, start, end = np.array(spans, dtype=np.int64).reshape(-1, 3).T
         base = rows["start"].to_numpy()[row]
-        return pa.table({**{name: rows[name].take(row) for name in DOCUMENT_KEY}, "start": base + start, "end": base + end})
+        document = {name: rows[name].take(row) for name in DOCUMENT_KEY}
+        return pa.table({**document, "start": base + start, "end": base + end})
 
     by_shard = excerpts.groupBy("shard").cogroup(passages.groupBy("shard"))
     return by_shard.applyInArrow(scan, f"{KEY_COLUMNS}, start long, end long")

@@ -67,8 +67,8 @@ class _Windows:
 
     def fingerprints(self) -> list[np.ndarray]:
         """Two independent 64-bit hashes of each kind."""
-        starts = self._starts[self._first]
-        return [fold_windows(self.words.hashes(seed), self._width, hash_pairs)[starts].view(np.int64) for seed in (1, 2)]
+        per_seed = (fold_windows(self.words.hashes(seed), self._width, hash_pairs) for seed in (1, 2))
+        return [hashes[self._starts[self._first]].view(np.int64) for hashes in per_seed]
 
     def passages(self, recurs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First position and length of the longest chains of recurring kinds that only ever occur together.

@@ -15,6 +15,7 @@ from tripflow.llm.arrays import blocks, list_array, offsets_of, ranges, text_blo
 _REMEMBERED_BYTES = 16 * 1024 * 1024
 _CALL_BYTES = 64 * 1024
 _JOINED_BYTES = 2 * 1024
+_UNUSUAL_BPE_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
 
 
 class BatchEncoder:
@@ -90,7 +91,7 @@ def _cuts_before_words(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(getattr(model, name, True) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and not any(getattr(model, name, True) for name in _UNUSUAL_BPE_OPTIONS)
         and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
         and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
     )
