@@ -80,7 +80,8 @@ def test_very_long_texts_and_numbers_are_read_while_cut_off_bodies_are_not(spark
     path = write_parquet(tmp_path / "responses.parquet", enumerate(bodies), {"request_id": "bigint", "body": "string"})
     source, tables = RecordedResponses(spark.read.parquet(path)), books.book_tables(spark, namespace)
     books.load_books(source, source.requests(), tables)
-    assert rows_of(tables.parent.read(), "key", F.length("notes")) == [("exact", None), ("long", len(note)), ("short", None)]
+    note_lengths = rows_of(tables.parent.read(), "key", F.length("notes"))
+    assert note_lengths == [("exact", None), ("long", len(note)), ("short", None)]
     assert rows_of(spark.table(f"{namespace}.unreadable_responses"), "request_id") == [(2,)]
 
     page = json.dumps([{"Tip_Amt": 9007199254740993, "remark": note}, {"Tip_Amt": 1e21}, {"Tip_Amt": "3"}])

@@ -260,7 +260,8 @@ def test_later_file_replaces_a_trip_only_with_a_better_report(spark, namespace,
 
 def test_stream_continues_a_built_fact_table_from_drifted_files(spark, namespace, tmp_path, backlog):
     built = [trip("2019-01-01"), trip("2019-02-01", payment_type=0), trip("2019-02-02", payment_type=None)]
-    raw, table = RawFolder(spark, write_raw_folder(tmp_path / "raw", built)), Table(spark, f"{namespace}.facts", FACT_LAYOUT)
+    raw = RawFolder(spark, write_raw_folder(tmp_path / "raw", built))
+    table = Table(spark, f"{namespace}.facts", FACT_LAYOUT)
     replace_facts(table, facts_to_store(raw))
     take_over(table, raw)
     january_files = {path for path in data_files(spark, table.name) if "=2019-01" in path}
