@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.frames import on_all_cores, stored_steps
 from tripflow.llm.jaccard.join import drop_near_duplicates, near_duplicate_components
-from tripflow.llm.mixing import repeat_documents
 from tripflow.llm.quality import judge_quality, learn_references
 from tripflow.llm.queries import mix_corpus, pack_corpus
 from tripflow.llm.repeats.removal import remove_repeats
@@ -49,7 +48,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Documents without a source form a source of their own, and those without words are not taken.
     """
-    return repeat_documents(docs.select(DOCUMENT_COLUMNS), mix_corpus(docs))
+    return mix_corpus(docs.select(DOCUMENT_COLUMNS)).corpus
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.comparison import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
 from tripflow.llm.columns import word_count
-from tripflow.llm.mixing import mix_sources, repeat_documents
+from tripflow.llm.mixing import mix_sources
 from tripflow.llm.quota_flow import capped_targets, cheapest_flow
 
 
@@ -75,7 +75,7 @@ def test_overlapping_sources_meet_their_targets_to_the_token(spark):
     taken = rows_of(mix.documents, "doc_id", "taken")
     assert rows_of(mix_of(docs.repartition(3), weights, budget=1.2).documents, "doc_id", "taken") == taken
     assert rows_of(mix_of(docs, weights, budget=1.2, seed=1).documents, "doc_id", "taken") != taken
-    copies = Counter(row[0] for row in rows_of(repeat_documents(docs, mix), "doc_id"))
+    copies = Counter(row[0] for row in rows_of(mix.corpus, "doc_id"))
     assert all(abs(copies[row.doc_id] - row.taken / row.size) <= 0.5 for row in drawn if row.doc_id)
 
 

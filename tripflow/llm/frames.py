@@ -68,16 +68,22 @@ def salted_join(
     return dealt.drop("_salts").join(copies.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 
-def semi_join_wide(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose ``key`` is among the stored ``keys``, without shuffling most of the others.
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``key`` may be among the stored ``keys``, and those whose key is certainly not.
 
-    A Bloom filter of a fixed 4 MB is broadcast and applied first. Beyond some tens of millions of keys it lets
-    everything through, and the exact join that follows does all the work.
+    Only the first part then needs to be shuffled for a join. The test is a broadcast Bloom filter with a fixed
+    2 ** 25 bits. Beyond some tens of millions of keys it puts every row into the first part.
     """
     word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(key).bitwiseAND(63))
     bloom = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    likely = rows.join(bloom, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(bloom, is_set, "left_semi"), rows.join(bloom, is_set, "left_anti")
+
+
+def semi_join_wide(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Exactly the ``rows`` whose ``key`` is among the stored ``keys``, without shuffling most of the others."""
+    likely, _ = split_by_keys(rows, keys, key)
     return likely.join(keys, key, "left_semi")
 
 

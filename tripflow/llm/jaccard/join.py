@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.columns import carried
-from tripflow.llm.frames import salted_join, semi_join_wide, stored_steps
+from tripflow.llm.frames import salted_join, semi_join_wide, split_by_keys, stored_steps
 from tripflow.llm.jaccard.components import connected_components
 from tripflow.llm.jaccard.neighbourhoods import neighbourhoods, possibly_linked, screening_share
 from tripflow.llm.jaccard.regions import join_regions
@@ -62,11 +62,14 @@ def drop_near_duplicates(
 
     Of several rows with that id, the one with the greatest text stays.
     """
-    leaders = components.filter(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), carried(docs, ()))
+    per_id = components.groupBy("doc_id", "component_id").count()
+    is_follower = F.col("doc_id") != F.col("component_id")
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), carried(docs, ())).dropna(subset="doc_id")
+    doubtful, safe = split_by_keys(rows, per_id.filter(is_follower | (F.col("count") > 1)), "doc_id")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("row")[text].desc()))
-    first = rows.join(leaders, "doc_id", "left_semi").withColumn("place", place).filter(F.col("place") == 1)
-    return first.select("row.*").union(docs.filter(F.col(doc_id).isNull()))
+    leaders = doubtful.join(components.filter(is_follower), "doc_id", "left_anti")
+    first = leaders.withColumn("place", place).filter(F.col("place") == 1).drop("place")
+    return safe.union(first).select("row.*").union(docs.filter(F.col(doc_id).isNull()))
 
 
 def _distinct_sets(all_sets: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:

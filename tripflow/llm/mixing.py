@@ -28,10 +28,13 @@ class Mix:
     ``sources`` has a row per source: ``source``, ``source_size``, ``target`` and the tokens ``routed`` to it.
     ``documents`` has a row per input row: ``doc_id``, ``sources``, ``size``, the tokens ``taken`` in all, and their
     ``draws``. A draw takes the tokens from ``start`` to before ``end`` in one ``epoch``, for one ``source``.
+    ``corpus`` has each input row as often as it is taken, rounded to whole documents. Copies keep their id, and
+    rows with the same id, sources and size are repeated equally often.
     """
 
     sources: DataFrame
     documents: DataFrame
+    corpus: DataFrame
 
 
 def mix_sources(
@@ -57,17 +60,18 @@ def mix_sources(
     all others of its pattern are taken. Each quota ends within at most one document per pattern.
 
     A null among the sources is a source of its own. A document with no sources, or a null or negative size, is
-    never taken. Null and repeated ids are ordinary rows, and an empty table gives an empty mix. No other input
-    column is read. The same rows and seed give the same mix, whatever their order.
+    never taken. Null and repeated ids are ordinary rows, and an empty table gives an empty mix. Other input
+    columns do not matter. The same rows and seed give the same mix, whatever their order.
     """
     spark = docs.sparkSession
     memberships = F.array_sort(F.array_distinct(F.coalesce(sources.cast("array<string>"), F.array())))
-    sized = docs.select(
+    described = docs.select(
+        carried(docs, ()),
         F.col(doc_id).alias("doc_id"),
         memberships.alias("sources"),
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
-    )
-    sized = materialize(sized, "document_sizes")
+    ).withColumn("lot", F.xxhash64(F.lit(seed).cast("long"), "doc_id", "size"))
+    sized = materialize(described.drop("row"), "document_sizes")
     supplies = {tuple(pattern): tokens for pattern, tokens in sized.groupBy("sources").sum("size").collect()}
     source_sizes: Counter[Source] = Counter()
     for pattern, tokens in supplies.items():
@@ -81,28 +85,29 @@ def mix_sources(
         routed.update(given)
     summary = [(source, source_sizes[source], targets[source], routed[source]) for source in names]
     columns = {"source": "string", "source_size": "bigint", "target": "double", "routed": "bigint"}
-    lined_up = _with_place_in_line(sized, seed).join(F.broadcast(_allotments(spark, supplies, flow)), "sources")
+    lined_up = _with_place_in_line(sized).join(F.broadcast(_allotments(spark, supplies, flow)), "sources")
     taken = F.aggregate("draws", F.lit(0).cast("long"), lambda total, draw: total + draw["end"] - draw["start"])
-    drawn = lined_up.select("doc_id", "sources", "size", _draws(max_epochs).alias("draws")).withColumn("taken", taken)
-    return Mix(literal_rows(spark, summary, columns), drawn)
+    drawn = lined_up.withColumn("draws", _draws(max_epochs)).withColumn("taken", taken)
+    documents = drawn.select("doc_id", "sources", "size", "draws", "taken")
+    return Mix(literal_rows(spark, summary, columns), documents, _repeated(described, drawn))
 
 
-def repeat_documents(docs: DataFrame, mix: Mix, doc_id: str = "doc_id") -> DataFrame:
-    """Each row of ``docs`` as often as the mix takes it, rounded to whole documents. Copies keep their id.
+def _repeated(described: DataFrame, drawn: DataFrame) -> DataFrame:
+    """Each row as often as it is taken, without a shuffle of the rows.
 
-    Rows that share an id, or have none, are all repeated as often as they are taken on average.
+    Within a pattern the number of copies falls once, at some lot. Only that lot is broadcast, one per pattern.
     """
-    copies = F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int")
-    per_id = mix.documents.groupBy(F.col("doc_id").alias("mixed_id")).agg(copies.alias("copies"))
-    rows = docs.select(F.col(doc_id).alias("doc_id"), carried(docs, ()))
-    wanted = rows.join(per_id, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-    return wanted.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
+    has_tokens, copies = F.col("size") > 0, F.round(F.col("taken") / F.col("size")).cast("int")
+    last_with_most = F.max(F.struct(copies.alias("copies"), "lot")).alias("last")
+    steps = drawn.filter(has_tokens).groupBy("sources").agg(last_with_most, F.min(copies).alias("fewest"))
+    own = F.when(F.col("lot") <= F.col("last.lot"), F.col("last.copies")).otherwise(F.col("fewest"))
+    repeats = F.explode(F.array_repeat(F.lit(0), F.when(has_tokens, own)))
+    return described.join(F.broadcast(steps), "sources").select("row", repeats).select("row.*")
 
 
-def _with_place_in_line(sized: DataFrame, seed: int) -> DataFrame:
+def _with_place_in_line(sized: DataFrame) -> DataFrame:
     """Add ``place``: the tokens of all documents of the same pattern that drew an earlier lot."""
-    lot = F.xxhash64(F.lit(seed).cast("long"), "doc_id", "size")
-    ranged = sized.withColumns({"lot": lot, "range": F.shiftright(lot, 64 - _RANGE_BITS)})
+    ranged = sized.withColumn("range", F.shiftright("lot", 64 - _RANGE_BITS))
 
     def before(window: Window) -> Column:
         return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.columns import carried
-from tripflow.llm.frames import stored_steps
+from tripflow.llm.frames import split_by_keys, stored_steps
 from tripflow.llm.repeats.automata import locate_passages
 from tripflow.llm.repeats.passages import recurring_passages
 from tripflow.llm.repeats.routing import DOCUMENT_KEY, route_excerpts
@@ -40,16 +40,16 @@ def remove_repeats(
         excerpts = route_excerpts(docs.select(*key, content.alias("text")), window_words, shard_words, scratch)
         passages = scratch.store(recurring_passages(excerpts, window_words))
         spans = materialize(_merged_per_document(locate_passages(excerpts, passages)), "repeated_spans")
-    marked = docs.select(*key, carried(docs, ("removed_spans", "n_removed"))).join(spans, DOCUMENT_KEY, "left")
+    rows = docs.select(*key, carried(docs, ("removed_spans", "n_removed")))
+    likely, untouched = split_by_keys(rows, spans, "id_hash")
     original, found = F.col("row")[text].cast("string"), F.col("spans")
     # Only the texts that change are sent to Python.
-    shortened = F.arrow_udf(_without_spans, "string")(F.when(found.isNotNull(), original), found)
+    shortened = F.coalesce(F.arrow_udf(_without_spans, "string")(F.when(found.isNotNull(), original), found), original)
+    cut = likely.join(spans, DOCUMENT_KEY, "left").withColumn("row", F.col("row").withField(text, shortened))
     removed = F.coalesce(found, F.array())
-    return marked.select(
-        F.col("row").withField(text, F.coalesce(shortened, original)).alias("row"),
-        removed.alias("removed_spans"),
-        _total_length(removed).alias("n_removed"),
-    ).select("row.*", "removed_spans", "n_removed")
+    return cut.unionByName(untouched.withColumn("spans", F.lit(None))).select(
+        "row.*", removed.alias("removed_spans"), _total_length(removed).alias("n_removed")
+    )
 
 
 def _total_length(spans: Column) -> Column:

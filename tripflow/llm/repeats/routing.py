@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.arrays import Words, changes, fold_windows, hash_pairs, text_chunks
-from tripflow.llm.frames import salted_join, stored_steps
+from tripflow.llm.frames import salted_join, split_by_keys, stored_steps
 from tripflow.operators.lookups import broadcast_if_small
 from tripflow.workspace import Scratch
 
@@ -45,7 +45,8 @@ def route_excerpts(texts: DataFrame, width: int, shard_words: int, scratch: Scra
         in_order = F.sort_array(F.collect_set(F.struct("first", "windows", "owner")))
         per_document = scratch.store(suspects.groupBy(DOCUMENT_KEY).agg(in_order.alias("runs")))
     schema = f"{KEY_COLUMNS}, owner long, start long, words long, text string"
-    cut = texts.join(per_document, DOCUMENT_KEY).mapInArrow(partial(_cut_excerpts, width=width), schema)
+    likely, _ = split_by_keys(texts, per_document, "id_hash")
+    cut = likely.join(per_document, DOCUMENT_KEY).mapInArrow(partial(_cut_excerpts, width=width), schema)
     return _with_shards(scratch.store(cut), shard_words, scratch)
 
 
