@@ -41,7 +41,8 @@ def route_excerpts(texts: DataFrame, width: int, shard_words: int, scratch: Scra
         runs = anchoring.store(texts.mapInArrow(partial(_anchor_runs, width=width), schema))
         holders = runs.groupBy("anchor").agg(F.count("*").alias("places"), F.min("id_hash").alias("owner"))
         recurring = anchoring.store(holders.filter(F.col("places") > 1))
-        suspects = salted_join(runs, recurring, "anchor", uses="places", spread_by="id_hash")
+        likely_runs, _ = split_by_keys(runs, recurring, "anchor")
+        suspects = salted_join(likely_runs, recurring, "anchor", uses="places", spread_by="id_hash")
         in_order = F.sort_array(F.collect_set(F.struct("first", "windows", "owner")))
         per_document = scratch.store(suspects.groupBy(DOCUMENT_KEY).agg(in_order.alias("runs")))
     schema = f"{KEY_COLUMNS}, owner long, start long, words long, text string"
