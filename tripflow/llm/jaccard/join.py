@@ -45,7 +45,7 @@ def near_duplicate_components(
         with stored_steps(spark) as screening:
             screened = screening.store(shingle_sets(texts, shingle_words, screening_share(min_percent)).drop("digest"))
             sizes = scratch.store(screened.select("doc_id", F.col("size").alias("n_shingles")))
-            suspects = scratch.store(possibly_linked(screened.filter(F.col("doc_id").isNotNull()), min_percent))
+            suspects = scratch.store(possibly_linked(screened.dropna(subset="doc_id"), min_percent, screening))
         sets, copies = _distinct_sets(shingle_sets(semi_join_wide(texts, suspects, "doc_id"), shingle_words), scratch)
         members = neighbourhoods(sets, min_percent, scratch).join(sets, "set_id")
         links = join_regions(members, min_percent, task_shingles, scratch)

@@ -11,28 +11,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.frames import salted_join
+from tripflow.operators.frames import union_all
 from tripflow.workspace import Scratch
 
+# Screening is the largest shuffle of the join. Local disks hold only one of its passes at a time.
+_SCREENING_PASSES = 2
+
 
 def screening_share(min_percent: int) -> float:
     """The part of its shingles that is enough to clear an ordinary document: a little more than a link may lack."""
     return min(1.0, (100 - min_percent) / 100 + 0.1)
 
 
-def possibly_linked(screened: DataFrame, min_percent: int) -> DataFrame:
+def possibly_linked(screened: DataFrame, min_percent: int, scratch: Scratch) -> DataFrame:
     """The ids of all documents but those with too many shingles that no other document has.
 
     ``screened`` may list only a share of the shingles, since what is private among those is private.
     """
-    holders = [F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")]
-    private = (
-        screened.select("doc_id", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(*holders)
-        .filter(F.col("doc_id") == F.col("last"))
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("private"))
-    )
+    passes = [scratch.store(_private_shingles(screened, part)) for part in range(_SCREENING_PASSES)]
+    private = union_all(passes).groupBy("doc_id").agg(F.sum("count").alias("private"))
     sizes = screened.groupBy("doc_id").agg(F.max("size").alias("size"), F.count("*").alias("texts"))
     may_share = F.col("size") - F.coalesce("private", F.lit(0))
     # The private shingles of several texts with one id cannot be told apart.
@@ -63,6 +60,19 @@ def neighbourhoods(sets: DataFrame, min_percent: int, scratch: Scratch) -> DataF
     )
 
 
+def _private_shingles(screened: DataFrame, part: int) -> DataFrame:
+    """Each document's ``count`` of shingles that no other has, among one part of all shingles."""
+    return (
+        screened.select("doc_id", F.explode("shingles").alias("shingle"))
+        .filter(F.pmod("shingle", F.lit(_SCREENING_PASSES)) == part)
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+        .filter(F.col("doc_id") == F.col("last"))
+        .groupBy("doc_id")
+        .count()
+    )
+
+
 def _can_link(overlap: Column, min_percent: int) -> Column:
     """A union is at least as large as the set itself."""
     return 100 * overlap >= min_percent * F.col("size")
