@@ -47,7 +47,8 @@ def near_duplicate_components(
             sizes = scratch.store(screened.select("doc_id", F.col("size").alias("n_shingles")))
             suspects = scratch.store(possibly_linked(screened.dropna(subset="doc_id"), min_percent, screening))
         sets, copies = _distinct_sets(shingle_sets(semi_join_wide(texts, suspects, "doc_id"), shingle_words), scratch)
-        members = neighbourhoods(sets, min_percent, scratch).join(sets, "set_id")
+        with stored_steps(spark) as counting:
+            members = scratch.store(neighbourhoods(sets, min_percent, counting)).join(sets, "set_id")
         links = join_regions(members, min_percent, task_shingles, scratch)
         components = connected_components(links.unionByName(copies), scratch)
         labelled = sizes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -77,11 +78,12 @@ def _distinct_sets(all_sets: DataFrame, scratch: Scratch) -> tuple[DataFrame, Da
 
     Every task reduces its own copies of a set to one before the shuffle.
     """
-    all_sets = scratch.store(all_sets.filter(F.col("size") > 0))
-    place = F.row_number().over(Window.partitionBy("digest").orderBy("doc_id"))
-    first = all_sets.withColumn("place", place).filter(F.col("place") == 1)
-    sets = first.select(F.monotonically_increasing_id().alias("set_id"), "doc_id", "size", "shingles")
-    groups = all_sets.groupBy("digest").agg(F.min("doc_id").alias("label"), F.count("*").alias("copies"))
-    copied = scratch.store(groups.filter(F.col("copies") > 1))
-    copies = salted_join(all_sets.select("doc_id", "digest"), copied, "digest", uses="copies", spread_by="doc_id")
-    return scratch.store(sets), copies.select("doc_id", "label")
+    with stored_steps(all_sets.sparkSession) as reducing:
+        all_sets = reducing.store(all_sets.filter(F.col("size") > 0))
+        place = F.row_number().over(Window.partitionBy("digest").orderBy("doc_id"))
+        first = all_sets.withColumn("place", place).filter(F.col("place") == 1)
+        sets = first.select(F.monotonically_increasing_id().alias("set_id"), "doc_id", "size", "shingles")
+        groups = all_sets.groupBy("digest").agg(F.min("doc_id").alias("label"), F.count("*").alias("copies"))
+        copied = reducing.store(groups.filter(F.col("copies") > 1))
+        copies = salted_join(all_sets.select("doc_id", "digest"), copied, "digest", uses="copies", spread_by="doc_id")
+        return scratch.store(sets), scratch.store(copies.select("doc_id", "label"))
