@@ -52,8 +52,10 @@ def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) ->
     for batch in batches:
         for block in text_blocks(batch["text"], limit):
             yield batch[block]
-        # Spark keeps its Python workers alive, and Arrow would hold on to their largest working set.
+        # Spark keeps its Python workers alive. Arrow's allocator, and the system's that NumPy uses, would each
+        # hold on to their largest working set.
         pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
