@@ -52,6 +52,13 @@ def test_base_measures_match_brute_force(spark, references):
     assert_no_python(judged)
 
 
+def test_windows_that_only_share_their_short_hash_are_no_repeats(spark):
+    # Among 400,000 different windows, about twenty pairs agree in 32 bits.
+    different = " ".join(f"w{number}" for number in range(400_000))
+    docs = documents(spark, [(1, different, None), (2, f"{different} w7 w8 w9", None)], "lang")
+    assert rows_of(judge_quality(docs, []), "doc_id", "n_repeat_words") == [(1, 0), (2, 6)]
+
+
 def test_junk_is_rejected_and_prose_kept_whatever_its_label(spark, references):
     clean = [
         (prose("fresh", 300), "aa"),

@@ -6,7 +6,8 @@ Everything here is a DataFrame expression. Judging shuffles nothing; learning th
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+import string
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +24,11 @@ CHARACTER_CLASSES = {
     "punctuation": r"""[.,;:?'"()、。，\p{Pd}\p{Pi}\p{Pf}]+""",
 }
 
+# Most of any Latin text is a part of the first class that a much cheaper pattern can delete.
+_PLAIN_CHARACTERS = f"[ {string.ascii_lowercase}]+"
+
+_POSITION_BITS = 32
+
 _ADDED_COLUMNS = (
     "n_words",
     "word_chars",
@@ -88,9 +94,10 @@ def learn_references(
     places = {name: [vocabulary[word] for word in words] for name, words in common.items()}
     own_places = F.try_element_at(_literal(places, "map<string,array<int>>"), F.col("language"))
     own_counts = let(_word_counts(F.col("words"), vocabulary), lambda counts: _pick(counts, own_places))
-    shares = F.concat(_class_shares(F.col("text"), F.col("words")), _shares(own_counts, F.size("words")))
+    shares = F.concat(_class_shares(), _shares(own_counts, F.size("words")))
     medians = (
-        long_enough.select("language", F.posexplode(shares).alias("bin", "share"))
+        _with_characters(long_enough)
+        .select("language", F.posexplode(shares).alias("bin", "share"))
         .groupBy("language", "bin", F.floor(F.col("share") * 10_000).alias("basis_points"))
         .count()
         .groupBy("language", "bin")
@@ -135,9 +142,9 @@ def judge_quality(
         computed_once(words_of(text)).alias("words"),
     )
     content, words, comparable = F.col("text"), F.col("words"), F.col("comparable")
-    by_characters, by_words = _nearest_distances(content, words, references)
+    by_characters, by_words = _nearest_distances(words, references)
     measures = F.struct(
-        *(value.cast("long").alias(name) for name, value in _base_measures(content, words).items()),
+        *(value.cast("long").alias(name) for name, value in _base_measures().items()),
         F.when(comparable & (F.length(content) >= rules.character_guard), by_characters).alias("character_distance"),
         F.when(comparable & (F.size(words) >= rules.word_guard), by_words).alias("word_distance"),
     )
@@ -147,7 +154,8 @@ def judge_quality(
     odd_words = F.col("word_distance") > rules.max_word_distance
     kept = ~F.coalesce(base_failed | odd_characters | odd_words, F.lit(False))
     return (
-        split.select("row", F.inline(F.array(measures)))
+        _with_sorted_windows(_with_characters(split))
+        .select("row", F.inline(F.array(measures)))
         .withColumns({"base_failed": base_failed, "kept": kept})
         .select("row.*", *_ADDED_COLUMNS)
     )
@@ -163,36 +171,68 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
     return F.sqrt(F.greatest(_total(terms) / 2, F.lit(0.0)))
 
 
-def _base_measures(text: Column, words: Column) -> dict[str, Column]:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+def _with_characters(split: DataFrame) -> DataFrame:
+    """Add ``word_chars``, and ``rest``: the text without its plain characters, for all further patterns to read."""
+    rest = F.regexp_replace("text", _PLAIN_CHARACTERS, "")
+    return split.withColumns({"word_chars": F.length(F.array_join("words", "")), "rest": rest})
+
+
+def _with_sorted_windows(split: DataFrame) -> DataFrame:
+    """Add ``windows``: for each three words in a row one number, a short hash above their position, in order.
+
+    Spark sorts an array as primitive numbers only outside of lambdas, and only if its type rules out nulls.
+    """
+
+    def from_word(first: int) -> Column:
+        return F.slice("hashes", first, F.greatest(F.size("hashes") - 2, F.lit(0)))
+
+    def mixed(left: Column, right: Column) -> Column:
+        return F.shiftrightunsigned(left, 1).bitwiseXOR(right)
+
+    def number(key: Column, at: Column) -> Column:
+        return F.shiftleft(F.coalesce(key, F.lit(0)), _POSITION_BITS).bitwiseOR(at)
+
+    keys = F.zip_with(F.zip_with(from_word(1), from_word(2), mixed), from_word(3), mixed)
+    hashed = split.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    return hashed.withColumn("windows", F.sort_array(F.transform(keys, number))).drop("hashes")
+
+
+def _base_measures() -> dict[str, Column]:
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     return {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
+        "n_words": F.size("words"),
+        "word_chars": F.col("word_chars"),
+        "n_symbols": F.regexp_count("rest", F.lit("[#*$%&|<>]")),
         "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-        "n_repeat_words": F.when(F.size(words) > 3, _words_in_repeated_windows(words)).otherwise(0),
+        "n_repeat_words": _words_in_repeated_windows(F.col("words"), F.col("windows")),
     }
 
 
-def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting by a 64-bit hash puts equal windows side by side, so the cost is not the square of the length."""
+def _words_in_repeated_windows(words: Column, windows: Column) -> Column:
+    """Sorting puts equal windows side by side. The few that share a short hash are sorted again by one of 64 bits."""
 
-    def repeated_starts(ordered: Column) -> Column:
-        def field(index: Column, name: str) -> Column:
-            return F.get(ordered, index)[name]
+    def same_short_hash(number: Column, other: Column) -> Column:
+        return F.shiftrightunsigned(number.bitwiseXOR(other), _POSITION_BITS) == 0
 
-        later = F.sequence(F.lit(1), F.size(ordered) - 1)
-        twins = F.filter(later, lambda index: field(index - 1, "key") == field(index, "key"))
-        return F.flatten(F.transform(twins, lambda index: F.array(field(index - 1, "at"), field(index, "at"))))
+    def with_full_hash(number: Column) -> Column:
+        at = number.bitwiseAND(2**_POSITION_BITS - 1).cast("int")
+        key = F.xxhash64(F.get(words, at), F.get(words, at + 1), F.get(words, at + 2))
+        return F.struct(key.alias("key"), at.alias("at"))
 
-    positions = F.sequence(F.lit(0), F.size(words) - 3)
-    keys = F.transform(positions, lambda at: F.xxhash64(F.get(words, at), F.get(words, at + 1), F.get(words, at + 2)))
-    windows = F.sort_array(F.arrays_zip(keys.alias("key"), positions.alias("at")))
-    starts = F.array_distinct(let(windows, repeated_starts))
-    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
+    suspects = F.sort_array(F.transform(F.array_distinct(_twins(windows, same_short_hash)), with_full_hash))
+    starts = let(suspects, lambda ordered: _twins(ordered, lambda one, other: one["key"] == other["key"]))["at"]
+    covered = F.transform(F.array_distinct(starts), lambda at: F.array(at, at + 1, at + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _nearest_distances(text: Column, words: Column, references: Sequence[LanguageReference]) -> tuple[Column, Column]:
+def _twins(ordered: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """Both of any two neighbours in an array that are alike."""
+    following = F.slice(ordered, 2, F.size(ordered))
+    pairs = F.zip_with(ordered, following, lambda one, other: F.when(alike(one, other), F.array(one, other)))
+    return F.flatten(F.array_compact(pairs))
+
+
+def _nearest_distances(words: Column, references: Sequence[LanguageReference]) -> tuple[Column, Column]:
     """The least distance of the character classes, and of the common words, to any reference."""
     vocabulary = _vocabulary(reference.word_shares for reference in references)
     described = [
@@ -217,7 +257,7 @@ def _nearest_distances(text: Column, words: Column, references: Sequence[Languag
         return F.transform(known, distance)
 
     return (
-        F.array_min(let(_class_shares(text, words), by_characters)),
+        F.array_min(let(_class_shares(), by_characters)),
         F.array_min(let(_word_counts(words, vocabulary), by_words)),
     )
 
@@ -258,8 +298,8 @@ def _word_counts(words: Column, vocabulary: Mapping[str, int]) -> Column:
     return let(let(ordered, run_ends), run_lengths)
 
 
-def _class_shares(text: Column, words: Column) -> Column:
-    """Each class is deleted in turn, so that only the first pattern has to read the whole text."""
+def _class_shares() -> Column:
+    """Each class is deleted in turn from ``rest``, so that every pattern reads less than the one before."""
 
     def counts(rest: Column, characters: Column, patterns: Sequence[str]) -> Column:
         if not patterns:
@@ -269,10 +309,8 @@ def _class_shares(text: Column, words: Column) -> Column:
             lambda less: F.concat(F.array(characters - F.length(less)), counts(less, F.length(less), patterns[1:])),
         )
 
-    def with_white_space(in_words: Column) -> Column:
-        return F.concat(F.array(F.length(text) - in_words), counts(text, in_words, list(CHARACTER_CLASSES.values())))
-
-    return _shares(let(F.length(F.array_join(words, "")), with_white_space), F.length(text))
+    in_words = counts(F.col("rest"), F.col("word_chars"), list(CHARACTER_CLASSES.values()))
+    return let(F.length("text"), lambda total: _shares(F.array_prepend(in_words, total - F.col("word_chars")), total))
 
 
 def _shares(counts: Column, total: Column) -> Column:
