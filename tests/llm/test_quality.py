@@ -7,7 +7,7 @@ import pytest
 from tests.comparison import rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import LANGUAGES, ODD_TEXTS, assert_no_python, documents, in_order, prose, with_clashes
-from tripflow.llm.quality import judge_quality, learn_references
+from tripflow.llm.quality import judge_quality, learn_references, rate_corpus
 
 BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -98,8 +98,19 @@ def test_distances_match_the_definition_from_the_guard_length_on(spark, referenc
     ]
 
 
+def test_rating_a_corpus_equals_learning_and_then_judging(spark):
+    rows = [(seed, prose(seed, 200), "aa") for seed in range(8)] + [(8, prose(8, 200, "cc"), "cc")]
+    rows += [(9, JUNK["symbols"], "aa")] * 2 + [(None, text, None) for text in ODD_TEXTS]
+    docs = with_clashes(documents(spark, rows, "lang"), "kept", "n_chars", "word_counts")
+    rated, judged = rate_corpus(docs), judge_quality(docs, learn_references(docs)).drop("text")
+    assert rated.columns == judged.columns
+    assert Counter(rated.collect()) == Counter(judged.collect())
+    assert rows_of(rated.filter("doc_id = 9"), "base_failed", "kept") == [(False, False)] * 2
+
+
 def test_an_empty_table_gives_no_references_and_then_the_base_rules_decide(spark):
     empty = documents(spark, [], "lang")
     assert learn_references(empty) == []
     assert judge_quality(empty, []).collect() == []
+    assert rate_corpus(empty).collect() == []
     assert rows_of(judge_quality(documents(spark, [(1, JUNK["symbols"], None)], "lang"), []), "kept") == [(True,)]

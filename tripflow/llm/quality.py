@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.columns import carried, let, text_or_empty, words_of
 from tripflow.operators.frames import computed_once
+from tripflow.workspace import materialize
 
 # A character counts for the first class that matches it. The white space between words is then moved from the
 # first class to one of its own, and a last class holds the rest: symbols and controls.
@@ -82,21 +83,97 @@ def learn_references(
     over all those documents, so junk or copies that make up less than half of them do not distort it. Documents
     without a language form a language of their own. An empty table gives no references.
     """
-    long_enough = docs.select(
+    split = _split(docs, text, language)
+    common = _common_words(split.filter(F.size("words") >= min_words), common_words)
+    return _median_references(_profiles(split, _vocabulary(common.values())), common, min_words, min_documents)
+
+
+def judge_quality(
+    docs: DataFrame,
+    references: Sequence[LanguageReference],
+    rules: QualityRules = QualityRules(),
+    text: str = "text",
+    language: str = "lang",
+) -> DataFrame:
+    """Add the measures of each document, and the verdict ``kept``.
+
+    - ``n_words``, ``word_chars`` (code points in words) and ``n_symbols`` (any of ``#*$%&|<>``);
+    - ``n_dup_lines``: lines with a word that equal an earlier line;
+    - ``n_repeat_words``: words in windows of three words that the text has more than once;
+    - ``base_failed``: too few words, or too many of them repeated;
+    - ``character_distance`` and ``word_distance``: Jensen-Shannon distances, from 0 to 1, to the nearest
+      reference of any language, so that a wrong label does no harm. Null below the guard length.
+
+    A document in a named language without a reference has no distances, and the base rules alone decide. A null
+    or empty text has no words and fails them. Texts count whole, every row is judged on its own, and an empty
+    table stays empty. Input columns with the names above are replaced.
+    """
+    vocabulary = _vocabulary(reference.word_shares for reference in references)
+    return _verdicts(_profiles(_split(docs, text, language), vocabulary), references, vocabulary, rules)
+
+
+def rate_corpus(
+    docs: DataFrame,
+    rules: QualityRules = QualityRules(),
+    text: str = "text",
+    language: str = "lang",
+    common_words: int = 16,
+    min_documents: int = 5,
+) -> DataFrame:
+    """The rows of ``judge_quality`` without their texts, against references learnt from the same documents.
+
+    Each document's histograms are counted once and stored, and serve both to learn and to judge. Odd rows and
+    empty tables fare as in ``judge_quality``.
+    """
+    split = _split(docs, text, language, dropped=[text])
+    common = _common_words(split.filter(F.size("words") >= rules.min_words), common_words)
+    vocabulary = _vocabulary(common.values())
+    profiles = materialize(_profiles(split, vocabulary), "quality_profiles")
+    return _verdicts(profiles, _median_references(profiles, common, rules.min_words, min_documents), vocabulary, rules)
+
+
+def jensen_shannon_distance(first: Column, second: Column) -> Column:
+    """The square root of the Jensen-Shannon divergence, in bits, of two arrays of shares."""
+
+    def weighted_log(share: Column, other: Column) -> Column:
+        return F.when(share > 0, share * F.log2(2 * share / (share + other))).otherwise(0.0)
+
+    terms = F.zip_with(first, second, lambda p, q: weighted_log(p, q) + weighted_log(q, p))
+    return F.sqrt(F.greatest(_total(terms) / 2, F.lit(0.0)))
+
+
+def _split(docs: DataFrame, text: str, language: str, dropped: Sequence[str] = ()) -> DataFrame:
+    return docs.select(
+        carried(docs, (*_ADDED_COLUMNS, *dropped)),
+        text_or_empty(text).alias("text"),
         text_or_empty(language).alias("language"),
-        F.col(text).alias("text"),
         computed_once(words_of(text)).alias("words"),
-    ).filter(F.size("words") >= max(min_words, 1))
-    common = _common_words(long_enough, common_words)
+    )
+
+
+def _profiles(split: DataFrame, vocabulary: Mapping[str, int]) -> DataFrame:
+    """All that learning and judging need to know of each text: its base measures and its two histograms."""
+    return _with_sorted_windows(_with_characters(split)).select(
+        "row",
+        "language",
+        F.length("text").alias("n_chars"),
+        *(value.cast("long").alias(name) for name, value in _base_measures().items()),
+        _class_shares().alias("class_shares"),
+        _word_counts(F.col("words"), vocabulary).alias("word_counts"),
+    )
+
+
+def _median_references(
+    profiles: DataFrame, common: Mapping[str, Sequence[str]], min_words: int, min_documents: int
+) -> list[LanguageReference]:
     if not common:
         return []
     vocabulary = _vocabulary(common.values())
     places = {name: [vocabulary[word] for word in words] for name, words in common.items()}
     own_places = F.try_element_at(_literal(places, "map<string,array<int>>"), F.col("language"))
-    own_counts = let(_word_counts(F.col("words"), vocabulary), lambda counts: _pick(counts, own_places))
-    shares = F.concat(_class_shares(), _shares(own_counts, F.size("words")))
+    shares = F.concat("class_shares", _shares(_pick(F.col("word_counts"), own_places), F.col("n_words")))
     medians = (
-        _with_characters(long_enough)
+        profiles.filter(F.col("n_words") >= max(min_words, 1))
         .select("language", F.posexplode(shares).alias("bin", "share"))
         .groupBy("language", "bin", F.floor(F.col("share") * 10_000).alias("basis_points"))
         .count()
@@ -114,63 +191,28 @@ def learn_references(
     ]
 
 
-def judge_quality(
-    docs: DataFrame,
-    references: Sequence[LanguageReference],
-    rules: QualityRules = QualityRules(),
-    text: str = "text",
-    language: str = "lang",
+def _verdicts(
+    profiles: DataFrame, references: Sequence[LanguageReference], vocabulary: Mapping[str, int], rules: QualityRules
 ) -> DataFrame:
-    """Add the measures of each document, and the verdict ``kept``.
-
-    - ``n_words``, ``word_chars`` (code points in words) and ``n_symbols`` (any of ``#*$%&|<>``);
-    - ``n_dup_lines``: lines with a word that equal an earlier line;
-    - ``n_repeat_words``: words in windows of three words that the text has more than once;
-    - ``base_failed``: too few words, or too many of them repeated;
-    - ``character_distance`` and ``word_distance``: Jensen-Shannon distances, from 0 to 1, to the nearest
-      reference of any language, so that a wrong label does no harm. Null below the guard length.
-
-    A document in a named language without a reference has no distances, and the base rules alone decide. A null
-    or empty text has no words and fails them. Texts count whole, every row is judged on its own, and an empty
-    table stays empty. Input columns with the names above are replaced.
-    """
-    known = [reference.language for reference in references if reference.language]
-    split = docs.select(
-        carried(docs, _ADDED_COLUMNS),
-        text_or_empty(text).alias("text"),
-        text_or_empty(language).isin("", *known).alias("comparable"),
-        computed_once(words_of(text)).alias("words"),
-    )
-    content, words, comparable = F.col("text"), F.col("words"), F.col("comparable")
-    by_characters, by_words = _nearest_distances(words, references)
+    n_chars, n_words = F.col("n_chars"), F.col("n_words")
+    comparable = F.col("language").isin("", *(reference.language for reference in references if reference.language))
+    by_characters, by_words = _nearest_distances(references, vocabulary)
     measures = F.struct(
-        *(value.cast("long").alias(name) for name, value in _base_measures().items()),
-        F.when(comparable & (F.length(content) >= rules.character_guard), by_characters).alias("character_distance"),
-        F.when(comparable & (F.size(words) >= rules.word_guard), by_words).alias("word_distance"),
+        *_base_measures(),
+        F.when(comparable & (n_chars >= rules.character_guard), by_characters).alias("character_distance"),
+        F.when(comparable & (n_words >= rules.word_guard), by_words).alias("word_distance"),
     )
-    n_words = F.col("n_words")
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     odd_characters = F.col("character_distance") > rules.max_character_distance
     odd_words = F.col("word_distance") > rules.max_word_distance
     kept = ~F.coalesce(base_failed | odd_characters | odd_words, F.lit(False))
     return (
-        _with_sorted_windows(_with_characters(split))
-        .select("row", F.inline(F.array(measures)))
+        profiles.select("row", F.inline(F.array(measures)))
         .withColumns({"base_failed": base_failed, "kept": kept})
         .select("row.*", *_ADDED_COLUMNS)
     )
 
 
-def jensen_shannon_distance(first: Column, second: Column) -> Column:
-    """The square root of the Jensen-Shannon divergence, in bits, of two arrays of shares."""
-
-    def weighted_log(share: Column, other: Column) -> Column:
-        return F.when(share > 0, share * F.log2(2 * share / (share + other))).otherwise(0.0)
-
-    terms = F.zip_with(first, second, lambda p, q: weighted_log(p, q) + weighted_log(q, p))
-    return F.sqrt(F.greatest(_total(terms) / 2, F.lit(0.0)))
-
-
 def _with_characters(split: DataFrame) -> DataFrame:
     """Add ``word_chars``, and ``rest``: the text without its plain characters, for all further patterns to read."""
     rest = F.regexp_replace("text", _PLAIN_CHARACTERS, "")
@@ -232,9 +274,8 @@ def _twins(ordered: Column, alike: Callable[[Column, Column], Column]) -> Column
     return F.flatten(F.array_compact(pairs))
 
 
-def _nearest_distances(words: Column, references: Sequence[LanguageReference]) -> tuple[Column, Column]:
-    """The least distance of the character classes, and of the common words, to any reference."""
-    vocabulary = _vocabulary(reference.word_shares for reference in references)
+def _nearest_distances(references: Sequence[LanguageReference], vocabulary: Mapping[str, int]) -> tuple[Column, Column]:
+    """The least distance of a profile's character classes, and of its common words, to any reference."""
     described = [
         {
             "places": [vocabulary[word] for word in reference.word_shares],
@@ -245,21 +286,15 @@ def _nearest_distances(words: Column, references: Sequence[LanguageReference]) -
     ]
     known = _literal(described, _REFERENCES_TYPE)
 
-    def by_characters(shares: Column) -> Column:
-        return F.transform(known, lambda reference: jensen_shannon_distance(shares, reference["class_shares"]))
-
-    def by_words(counts: Column) -> Column:
-        def distance(reference: Column) -> Column:
-            common = _shares(_pick(counts, reference["places"]), F.size(words))
-            with_other_words = let(common, lambda shares: F.array_append(shares, 1 - _total(shares)))
-            return jensen_shannon_distance(with_other_words, reference["word_shares"])
+    def by_characters(reference: Column) -> Column:
+        return jensen_shannon_distance(F.col("class_shares"), reference["class_shares"])
 
-        return F.transform(known, distance)
+    def by_words(reference: Column) -> Column:
+        common = _shares(_pick(F.col("word_counts"), reference["places"]), F.col("n_words"))
+        with_other_words = let(common, lambda shares: F.array_append(shares, 1 - _total(shares)))
+        return jensen_shannon_distance(with_other_words, reference["word_shares"])
 
-    return (
-        F.array_min(let(_class_shares(), by_characters)),
-        F.array_min(let(_word_counts(words, vocabulary), by_words)),
-    )
+    return F.array_min(F.transform(known, by_characters)), F.array_min(F.transform(known, by_words))
 
 
 def _common_words(docs: DataFrame, how_many: int) -> dict[str, list[str]]:

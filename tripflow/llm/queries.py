@@ -15,7 +15,7 @@ from tripflow.llm.jaccard.join import near_duplicate_components
 from tripflow.llm.language import identify_languages, train_language_model
 from tripflow.llm.mixing import Mix, mix_sources
 from tripflow.llm.packing import pack_documents, tokenizer_file
-from tripflow.llm.quality import judge_quality, learn_references
+from tripflow.llm.quality import rate_corpus
 from tripflow.llm.quota_flow import Source
 from tripflow.llm.repeats.removal import remove_repeats
 from tripflow.llm.sharding import assign_shards
@@ -40,7 +40,7 @@ URL_RULES = (
 def divergence_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures and verdict, against references learnt from the corpus itself."""
     docs = _read(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    return judge_quality(docs, learn_references(docs)).drop("text", "lang")
+    return rate_corpus(docs).drop("lang")
 
 
 def hamming_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
