@@ -11,9 +11,9 @@ from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, edited, in_order, prose, with_clashes
 from tripflow.llm.frames import stored_steps
 from tripflow.llm.jaccard.components import connected_components
-from tripflow.llm.jaccard.join import drop_near_duplicates, near_duplicate_components
-from tripflow.llm.jaccard.regions import join_regions
-from tripflow.llm.jaccard.voronoi import SetIndex, join_tile, voronoi_regions
+from tripflow.llm.jaccard.join import drop_near_duplicates, near_duplicate_components, similar_pairs
+from tripflow.llm.jaccard.regions import join_regions, list_links
+from tripflow.llm.jaccard.voronoi import SetIndex, join_tile, tile_links, voronoi_regions
 
 
 def drifting_sets(seed, count):
@@ -55,6 +55,18 @@ def test_a_tile_is_joined_exactly(min_percent):
         assert dict(zip(*edges.to_pydict().values())) == groups_of(links_of(sets, min_percent))
 
 
+@pytest.mark.parametrize("min_percent", [40, 75, 100])
+@pytest.mark.parametrize("slices", [1, 2])
+def test_a_tile_lists_its_links_but_leaves_those_within_one_of_two_slices(min_percent, slices):
+    for seed in range(10):
+        sets = drifting_sets(seed, 20 * seed + 1)
+        ids = np.arange(len(sets))
+        tile = pa.table({"doc_id": ids, "slice": ids % slices, "shingles": list(map(sorted, sets))})
+        found = [row for batch in tile_links(tile, min_percent) for row in batch.to_pylist()]
+        expected = {(one, other) for one, other in links_of(sets, min_percent) if slices == 1 or (one + other) % 2}
+        assert {(row["doc_id"], row["other_id"]) for row in found} == expected
+
+
 def test_a_region_too_large_for_a_task_is_divided_and_tiled_without_losing_a_link(spark):
     generator = random.Random(5)
     ball = [{*generator.sample(range(1000, 1030), 27), *generator.sample(range(2000, 2040), 3)} for _ in range(60)]
@@ -64,6 +76,7 @@ def test_a_region_too_large_for_a_task_is_divided_and_tiled_without_losing_a_lin
     members = spark.createDataFrame(pa.table({**table, "shingles": list(map(sorted, sets))}))
     with stored_steps(spark) as scratch:
         assert groups_of(rows_of(join_regions(members, 75, 700, scratch))) == groups_of(links_of(sets, 75))
+        assert rows_of(list_links(members, 75, 700, scratch), "doc_id", "other_id") == links_of(sets, 75)
 
 
 def test_components_of_a_chain_and_a_hub(spark):
@@ -105,5 +118,19 @@ def test_documents_match_brute_force_and_one_of_each_group_stays(spark):
     assert (kept.columns, rows_of(kept, "doc_id")) == (docs.columns, [(doc_id,) for doc_id in [*leaders, None, None]])
 
 
+def test_pairs_link_representatives_and_list_their_copies(spark):
+    def first_words(count):
+        return " ".join(f"w{number}" for number in range(count))
+
+    # These have 12, 16, 20 and 15 shingles, each set within the larger ones.
+    rows = [(1, first_words(16)), (2, first_words(20)), (3, first_words(24)), (3, first_words(19))]
+    rows += [(4, first_words(20).upper())] * 2 + [(None, first_words(20)), (5, None), (6, ""), (7, prose(7, 40_000))]
+    pairs = similar_pairs(with_clashes(documents(spark, rows), "label", "slice", "similarity"))
+    assert rows_of(pairs.copies, "doc_id", "representative") == [(4, 2)]
+    assert rows_of(pairs.links) == [(1, 2, 12 / 16), (1, 3, 12 / 15), (2, 3, 15 / 16)]
+
+
 def test_empty_table(spark):
     assert near_duplicate_components(documents(spark, [])).collect() == []
+    pairs = similar_pairs(documents(spark, []))
+    assert pairs.copies.collect() == pairs.links.collect() == []

@@ -1 +1 @@
-"""The exact n-gram Jaccard join. ``join.near_duplicate_components`` is the entry point."""
+"""The exact n-gram Jaccard join. Its entry points are ``near_duplicate_components`` and ``similar_pairs``."""

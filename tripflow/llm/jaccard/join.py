@@ -1,7 +1,9 @@
-"""Groups of near duplicates by the exact Jaccard similarity of word shingles."""
+"""Groups and pairs of near duplicates by the exact Jaccard similarity of word shingles."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,11 +11,23 @@ from tripflow.llm.columns import carried
 from tripflow.llm.frames import salted_join, semi_join_wide, split_by_keys, stored_steps
 from tripflow.llm.jaccard.components import connected_components
 from tripflow.llm.jaccard.neighbourhoods import neighbourhoods, possibly_linked, screening_share
-from tripflow.llm.jaccard.regions import join_regions
+from tripflow.llm.jaccard.regions import join_regions, list_links
 from tripflow.llm.jaccard.shingles import shingle_sets
 from tripflow.workspace import Scratch, materialize
 
 
+@dataclass(frozen=True)
+class SimilarPairs:
+    """The outcome of ``similar_pairs``. The least id with a set of shingles represents all that have the same set.
+
+    ``copies`` has each other ``doc_id`` with its ``representative``. ``links`` has each two linked representatives
+    once, as ``doc_id`` and a greater ``other_id``, with their Jaccard ``similarity``.
+    """
+
+    copies: DataFrame
+    links: DataFrame
+
+
 def near_duplicate_components(
     docs: DataFrame,
     shingle_words: int = 5,
@@ -37,18 +51,8 @@ def near_duplicate_components(
     with the same id are one node, with the links of all its texts, and each is returned. An empty table stays
     empty. No other input column is read. ``task_shingles`` sizes the tasks and cannot change the result.
     """
-    if shingle_words < 1 or not 0 < min_percent <= 100:
-        raise ValueError("A shingle needs a word, and the similarity must lie above 0 and up to 100 percent")
-    spark = docs.sparkSession
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    with stored_steps(spark) as scratch:
-        with stored_steps(spark) as screening:
-            screened = screening.store(shingle_sets(texts, shingle_words, screening_share(min_percent)).drop("digest"))
-            sizes = scratch.store(screened.select("doc_id", F.col("size").alias("n_shingles")))
-            suspects = scratch.store(possibly_linked(screened.dropna(subset="doc_id"), min_percent, screening))
-        sets, copies = _distinct_sets(shingle_sets(semi_join_wide(texts, suspects, "doc_id"), shingle_words), scratch)
-        with stored_steps(spark) as counting:
-            members = scratch.store(neighbourhoods(sets, min_percent, counting)).join(sets, "set_id")
+    with stored_steps(docs.sparkSession) as scratch:
+        sizes, copies, members = _candidates(docs, shingle_words, min_percent, doc_id, text, scratch)
         links = join_regions(members, min_percent, task_shingles, scratch)
         components = connected_components(links.unionByName(copies), scratch)
         labelled = sizes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -56,6 +60,30 @@ def near_duplicate_components(
         return materialize(result, "near_duplicates")
 
 
+def similar_pairs(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    min_percent: int = 75,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    task_shingles: int = 500_000,
+) -> SimilarPairs:
+    """All links behind ``near_duplicate_components``, to see why documents were grouped or to choose a threshold.
+
+    Equal sets are listed as copies and never paired. Different sets that are all similar have a link for every
+    pair, so where only the groups matter, the components are far cheaper.
+
+    Null and empty texts and rows without an id are in neither result, and long texts count whole. Rows with the
+    same id are one node, with the greatest similarity of any of its texts. An empty table gives empty results. No
+    other input column is read. ``task_shingles`` sizes the tasks and cannot change the result.
+    """
+    with stored_steps(docs.sparkSession) as scratch:
+        _, copies, members = _candidates(docs, shingle_words, min_percent, doc_id, text, scratch)
+        represented = copies.filter(F.col("doc_id") != F.col("label")).toDF("doc_id", "representative").distinct()
+        links = list_links(members, min_percent, task_shingles, scratch)
+        return SimilarPairs(materialize(represented, "copies"), materialize(links, "links"))
+
+
 def drop_near_duplicates(
     docs: DataFrame, components: DataFrame, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -73,6 +101,23 @@ def drop_near_duplicates(
     return safe.union(first).select("row.*").union(docs.filter(F.col(doc_id).isNull()))
 
 
+def _candidates(
+    docs: DataFrame, shingle_words: int, min_percent: int, doc_id: str, text: str, scratch: Scratch
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row's ``n_shingles``, the ``label`` of each copied set, and the distinct sets in their neighbourhoods."""
+    if shingle_words < 1 or not 0 < min_percent <= 100:
+        raise ValueError("A shingle needs a word, and the similarity must lie above 0 and up to 100 percent")
+    spark = docs.sparkSession
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
+    with stored_steps(spark) as screening:
+        screened = screening.store(shingle_sets(texts, shingle_words, screening_share(min_percent)).drop("digest"))
+        sizes = scratch.store(screened.select("doc_id", F.col("size").alias("n_shingles")))
+        suspects = scratch.store(possibly_linked(screened.dropna(subset="doc_id"), min_percent, screening))
+    sets, copies = _distinct_sets(shingle_sets(semi_join_wide(texts, suspects, "doc_id"), shingle_words), scratch)
+    with stored_steps(spark) as counting:
+        return sizes, copies, scratch.store(neighbourhoods(sets, min_percent, counting)).join(sets, "set_id")
+
+
 def _distinct_sets(all_sets: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """Each distinct set under a new ``set_id`` with its least ``doc_id``, and that id as each document's ``label``.
 

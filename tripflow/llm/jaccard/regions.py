@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
 import pyarrow as pa
@@ -9,13 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.frames import salted_join
-from tripflow.llm.jaccard.voronoi import PIVOTS, divide_slice, join_tile
+from tripflow.llm.jaccard.voronoi import PIVOTS, divide_slice, join_tile, tile_links
 from tripflow.operators.frames import union_all
 from tripflow.workspace import Scratch
 
 # A region is divided again only if the last division left it at most this share of its parent's work.
 _PROGRESS = 0.8
 
+_TILE = ("region", "low", "high")
 _MEMBER_COLUMNS = "region long, set_id long, doc_id long, label long, size long, shingles array<long>"
 
 
@@ -26,16 +28,49 @@ def join_regions(members: DataFrame, min_percent: int, task_shingles: int, scrat
     ``task_shingles`` is divided into Voronoi regions, level by level. Where pivots separate nothing more, it is
     cut into tiles, which is exact as well. No task holds much more than twice ``task_shingles``, or two sets.
     """
+
+    def join(rows: pa.Table) -> pa.Table:
+        return join_tile(rows, min_percent)
+
+    levels, tiles = _descend(members, min_percent, task_shingles, scratch, merge_linked=True)
+    per_tile = (level.select(*_TILE, "doc_id", "label", "shingles").groupBy(*_TILE) for level in tiles)
+    through_pivots = [level.select("doc_id", "label") for level in levels]
+    return union_all([*(rows.applyInArrow(join, "doc_id long, label long") for rows in per_tile), *through_pivots])
+
+
+def list_links(members: DataFrame, min_percent: int, task_shingles: int, scratch: Scratch) -> DataFrame:
+    """Each link within any region once: ``doc_id``, a greater ``other_id`` and their ``similarity``.
+
+    Regions are divided and tiled as in ``join_regions``, but sets known to be connected are compared all the same.
+    """
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from tile_links(pa.Table.from_batches(batches), min_percent)
+
+    _, tiles = _descend(members, min_percent, task_shingles, scratch, merge_linked=False)
+    per_tile = (level.select(*_TILE, "slice", "doc_id", "shingles").groupBy(*_TILE) for level in tiles)
+    found = union_all(rows.applyInArrow(join, "doc_id long, other_id long, similarity double") for rows in per_tile)
+    return found.groupBy("doc_id", "other_id").agg(F.max("similarity").alias("similarity"))
+
+
+def _descend(
+    members: DataFrame, min_percent: int, task_shingles: int, scratch: Scratch, merge_linked: bool
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The members after each division, and for each level the tiles of the regions that end there.
+
+    With ``merge_linked``, a member that is linked to a pivot takes its ``label``. Otherwise each keeps its own id.
+    """
     members = scratch.store(members.withColumns({"label": F.col("doc_id"), "parent_work": F.lit(float("inf"))}))
-    edges = []
+    levels, tiles = [], []
     for level in count():
         regions = scratch.store(_open_regions(members, task_shingles))
         sized = salted_join(members, regions, "region", uses="members", spread_by="set_id")
-        edges.append(_join_tiles(sized.filter(~F.col("divide")), min_percent))
+        tiles.append(_tiled(sized.filter(~F.col("divide"))))
         if regions.filter("divide").isEmpty():
-            return union_all(edges)
-        members = scratch.store(_divided(sized.filter("divide"), level, min_percent))
-        edges.append(members.select("doc_id", "label"))
+            return levels, tiles
+        divided = _divided(sized.filter("divide"), level, min_percent)
+        members = scratch.store(divided if merge_linked else divided.withColumn("label", F.col("doc_id")))
+        levels.append(members)
 
 
 def _open_regions(members: DataFrame, task_shingles: int) -> DataFrame:
@@ -108,19 +143,12 @@ def _divided(members: DataFrame, level: int, min_percent: int) -> DataFrame:
     )
 
 
-def _join_tiles(members: DataFrame, min_percent: int) -> DataFrame:
+def _tiled(members: DataFrame) -> DataFrame:
     """A region that fits is one tile. Any other has a tile for each two slices that are not both settled."""
-
-    def join(rows: pa.Table) -> pa.Table:
-        return join_tile(rows, min_percent)
-
     own, other = F.col("slice"), F.col("other")
     last_other = F.when(own < F.col("loose_slices"), _last_slice()).otherwise(F.col("loose_slices") - 1)
     return (
         members.withColumn("slice", F.when(F.col("fits"), 0).otherwise(_own_slice()))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(F.col("fits"), 0).otherwise(last_other))))
         .withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})
-        .select("region", "low", "high", "doc_id", "label", "shingles")
-        .groupBy("region", "low", "high")
-        .applyInArrow(join, "doc_id long, label long")
     )

@@ -7,7 +7,7 @@ into the later regions whose window of that width holds it (Jacox and Samet, 200
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -95,15 +95,11 @@ def join_tile(members: pa.Table, min_percent: int) -> pa.Table:
             continue
         index = SetIndex([sets[member] for member in region], min_percent)
         if len(region) > _LEAF_SIZE:
-            pivots = random.choice(len(region), min(PIVOTS, len(region) // 4), replace=False)
-            distances, linked = index.measure([sets[member] for member in region[pivots]])
+            _, linked, children = _divide_region(region, sets, index, random, min_percent)
             for partners in linked:
                 _merge(labels, region[partners])
-            children = voronoi_regions(distances, distances[:, pivots], min_percent)
-            # The pivots have now met every member.
-            children[:, pivots] = False
-            if (children.sum(axis=1) ** 2).sum() <= 0.9 * len(region) ** 2:
-                regions.extend(region[child] for child in children)
+            if children:
+                regions.extend(children)
                 continue
         # Members of the largest known group need not meet each other, and all the others meet them.
         _, firsts, sizes = np.unique(labels[region], return_index=True, return_counts=True)
@@ -115,6 +111,49 @@ def join_tile(members: pa.Table, min_percent: int) -> pa.Table:
     return pa.table({"doc_id": ids[ids != labels], "label": labels[ids != labels]})
 
 
+def tile_links(members: pa.Table, min_percent: int) -> Iterator[pa.RecordBatch]:
+    """Every link of a tile at least once, as ``doc_id``, a greater ``other_id`` and their ``similarity``.
+
+    Links are handed on member by member, since they can far outnumber the members. A tile of two slices leaves
+    the links within each ``slice`` to that slice's own tile.
+    """
+    sets, ids, slices = _sets_of(members), members["doc_id"].to_numpy(), members["slice"].to_numpy()
+    is_one_slice = slices.min() == slices.max()
+    random = np.random.default_rng(0)
+    regions = [np.arange(len(sets))]
+    while regions:
+        region = regions.pop()
+        if len(region) < 2:
+            continue
+        index = SetIndex([sets[member] for member in region], min_percent)
+        probes, unmet = np.arange(len(region)), np.ones(len(region), dtype=bool)
+        if len(region) > _LEAF_SIZE:
+            pivots, _, children = _divide_region(region, sets, index, random, min_percent)
+            regions.extend(children)
+            probes = pivots if children else probes
+        for place, member in zip(probes, region[probes]):
+            unmet[place] = False
+            (distances,), (linked,) = index.measure([sets[member]])
+            wanted = linked & unmet & (ids[region] != ids[member]) & (is_one_slice | (slices[region] != slices[member]))
+            if wanted.any():
+                own, others = ids[member], ids[region[wanted]]
+                ends = {"doc_id": np.minimum(own, others), "other_id": np.maximum(own, others)}
+                yield pa.record_batch({**ends, "similarity": 1 - distances[wanted]})
+
+
+def _divide_region(
+    region: np.ndarray, sets: Sequence[np.ndarray], index: SetIndex, random: np.random.Generator, min_percent: int
+) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The places of new pivots in a region, each one's links, and the child regions: none if they save no work."""
+    pivots = random.choice(len(region), min(PIVOTS, len(region) // 4), replace=False)
+    distances, linked = index.measure([sets[member] for member in region[pivots]])
+    children = voronoi_regions(distances, distances[:, pivots], min_percent)
+    # The pivots have now met every member.
+    children[:, pivots] = False
+    saves_work = (children.sum(axis=1) ** 2).sum() <= 0.9 * len(region) ** 2
+    return pivots, linked, [region[child] for child in children] if saves_work else []
+
+
 def _sets_of(members: pa.Table) -> list[np.ndarray]:
     lists = members["shingles"].combine_chunks()
     return np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())[:-1])
