@@ -14,6 +14,8 @@ from tripflow.plans.maintenance.layouts import dropoff_layout
 from tripflow.plans.reports import queries as reports
 from tripflow.plans.warehouse.fact_loads import FACT_LAYOUT, facts_to_store
 from tripflow.plans.warehouse.models import LazyModels
+from tripflow.quality.checks import NotNull, Relationship
+from tripflow.quality.suite import run_suite
 from tripflow.schemas import GREEN
 from tripflow.session import session_settings
 from tripflow.sinks.tables import Table
@@ -30,6 +32,13 @@ def scans_of(rows, table):
     return [line for line in plan_of(rows).splitlines() if "FileScan" in line and table in line]
 
 
+def test_row_rules_and_relationships_share_one_scan(spark, data_dir):
+    raw = RawFolder(spark, data_dir)
+    ends = [Relationship(column, "zones", "locationid") for column in ("pulocationid", "dolocationid")]
+    report = run_suite({"trips": raw.trips(GREEN), "zones": raw.zones()}, {"trips": [NotNull("vendorid"), *ends]})
+    assert len(scans_of(report, "green_tripdata")) == 1
+
+
 def test_revenue_mart_shuffles_trips_twice_and_thins_hot_keys_first(spark, data_dir):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(LazyModels(RawFolder(spark, data_dir)).revenue)

@@ -113,6 +113,11 @@ class Relationship(Check):
     def violations(self, rows: DataFrame, models: Models) -> DataFrame:
         return orphans(rows, self.column, models[self.parent], self.parent_column)
 
+    def mark(self, rows: DataFrame, models: Models, flag: str) -> DataFrame:
+        """Add the column ``flag``, true for the :meth:`violations`, so that they can share a scan with row rules."""
+        matched = look_up(rows, self.column, models[self.parent], self.parent_column, {flag: self.parent_column})
+        return matched.withColumn(flag, F.col(self.column).isNotNull() & F.col(flag).isNull())
+
 
 def broken_rules(rows: DataFrame, rules: Sequence[RowRule], value_type: str = "string") -> DataFrame:
     """Each row once per rule that it breaks, with ``column_name``, ``rule_name`` and ``bad_value``."""
@@ -143,9 +148,9 @@ def with_failed_tests(rows: DataFrame, checks: Sequence[Check], models: Models)
         if isinstance(check, RowRule):
             names.append(F.when(check.broken(), name))
         elif isinstance(check, Relationship):
-            match = f"_parent_{number}"
-            rows = look_up(rows, check.column, models[check.parent], check.parent_column, {match: check.parent_column})
-            names.append(F.when(F.col(check.column).isNotNull() & F.col(match).isNull(), name))
+            flag = f"_orphan_{number}"
+            rows = check.mark(rows, models, flag)
+            names.append(F.when(F.col(flag), name))
     return rows.select(*columns, F.nullif(F.concat_ws(",", *names), F.lit("")).alias("failed_tests"))
 
 

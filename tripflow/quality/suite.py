@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.casts import cast_column
 from tripflow.operators.frames import union_all
-from tripflow.quality.checks import Check, Models, RowRule
+from tripflow.quality.checks import Check, Models, Relationship, RowRule
 
 # The checks to run, by model name.
 Suite = Mapping[str, Sequence[Check]]
@@ -22,18 +22,25 @@ class FailedChecksError(RuntimeError):
 
 
 def run_suite(models: Models, suite: Suite) -> DataFrame:
-    """One row per check: ``model``, ``test_name``, ``column_name``, ``failures`` and ``status``."""
+    """One row per check: ``model``, ``test_name``, ``column_name``, ``failures`` and ``status``.
+
+    All row rules and relationships of a model are counted in one scan.
+    """
     results = []
     for model, checks in suite.items():
-        rows = models[model]
-        counted_together = [_result(model, check, check.failures()) for check in checks if isinstance(check, RowRule)]
+        marked, counted_together = models[model], []
+        for number, check in enumerate(checks):
+            if isinstance(check, RowRule):
+                counted_together.append(_result(model, check, check.failures()))
+            elif isinstance(check, Relationship):
+                flag = f"_orphan_{number}"
+                marked = check.mark(marked, models, flag)
+                counted_together.append(_result(model, check, F.count_if(flag)))
+            else:
+                violations = check.violations(models[model], models)
+                results.append(violations.agg(F.array(_result(model, check, F.count("*"))).alias("results")))
         if counted_together:
-            results.append(rows.agg(F.array(*counted_together).alias("results")))
-        results += [
-            check.violations(rows, models).agg(F.array(_result(model, check, F.count("*"))).alias("results"))
-            for check in checks
-            if not isinstance(check, RowRule)
-        ]
+            results.append(marked.agg(F.array(*counted_together).alias("results")))
     report = union_all(results).select(F.inline("results"))
     return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
