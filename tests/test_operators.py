@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from decimal import Decimal
 from itertools import accumulate
 
@@ -9,8 +10,9 @@ from tests.builders import frame
 from tests.comparison import rows_of
 from tripflow.operators.conform import conform_types, fit_columns, union_by_name
 from tripflow.operators.lookups import with_key_in, without_key_in
-from tripflow.operators.ranking import percentage
+from tripflow.operators.ranking import percentage, share_of_total
 from tripflow.operators.running import minimum_from_here_on
+from tripflow.session import session_settings
 
 
 def test_fit_columns_matches_names_in_any_case(spark):
@@ -49,6 +51,19 @@ def test_percentage_rounds_exact_halves_up(spark):
     assert [share for (share,) in shares] == [Decimal(text) for text in ("0.13", "66.67", "100.00", "0.12")]
 
 
+def test_shares_are_ranked_across_several_ranges(spark):
+    names = random.Random(2).choices([None, *(f"type {number}" for number in range(300))], k=1000)
+    ranked = sorted(Counter(names).items(), key=lambda item: (-item[1], item[0] is None, item[0]))
+    rows = frame(spark, zip(names), name="string")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        shares = share_of_total(rows, "name", "uses")
+    assert len(shares.inputFiles()) > 1
+    assert rows_of(shares, "place", "name", "uses", "percentage") == [
+        (place, name, uses, Decimal(uses) / 10) for place, (name, uses) in enumerate(ranked, 1)
+    ]
+    assert share_of_total(rows.limit(0), "name", "uses").collect() == []
+
+
 def test_running_minimum_crosses_blocks(spark):
     generator = random.Random(3)
     positions = sorted(generator.sample(range(-300, 300), 120), reverse=True)

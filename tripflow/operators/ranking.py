@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.workspace import materialize
+
 
 def top_k(rows: DataFrame, order: Sequence[Column], k: int = 1) -> DataFrame:
     """The first ``k`` rows. Each task keeps its own best ``k``, so nothing is sorted as a whole."""
@@ -21,14 +23,24 @@ def leaderboard(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 def share_of_total(rows: DataFrame, category: str, count_name: str) -> DataFrame:
     """Each category's count, ``percentage`` of all rows and ``place``. Null is a category, last among equals.
 
-    The rows are counted in parallel; only the one row per category is ranked in a single task.
+    A category may be free text, so the categories are sorted in ranges and stored. Only one row per range is
+    ordered as a whole and broadcast.
     """
-    ranked = Window.orderBy(F.desc(count_name), F.asc_nulls_last(category))
-    total = F.sum(count_name).over(ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return (
-        rows.groupBy(category)
-        .agg(F.count("*").alias(count_name))
-        .withColumns({"percentage": percentage(F.col(count_name), total), "place": F.row_number().over(ranked)})
+    counts = rows.groupBy(category).agg(F.count("*").alias(count_name))
+    ordered = counts.orderBy(F.desc(count_name), F.asc_nulls_last(category))
+    positions = {"_range": F.spark_partition_id(), "_number": F.monotonically_increasing_id()}
+    stored = materialize(ordered.withColumns(positions), "ranked_categories")
+    so_far = Window.orderBy("_range")
+    everywhere = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranges = stored.groupBy("_range").agg(
+        (F.sum(F.count("*")).over(so_far) - F.max("_number")).alias("_shift"),
+        F.sum(F.sum(count_name)).over(everywhere).alias("_total"),
+    )
+    return stored.join(F.broadcast(ranges), "_range").select(
+        category,
+        count_name,
+        percentage(F.col(count_name), F.col("_total")).alias("percentage"),
+        (F.col("_number") + F.col("_shift")).cast("int").alias("place"),
     )
 
 
