@@ -45,6 +45,12 @@ def test_build_then_test_exits_by_outcome(run, count, tmp_path, capsys):
     assert "relationships" in capsys.readouterr().out
 
 
+def test_reports_with_a_fixed_date_are_left_to_the_commands_that_take_one(run, capsys):
+    with pytest.raises(SystemExit):
+        run("report top_pickup_zone --data-dir @raw")
+    assert "invalid choice" in capsys.readouterr().err
+
+
 def test_dev_build_and_reports(spark, run, count, tmp_path):
     run("dev-build --raw @raw --namespace NS")
     assert count("fact_trips") == 2

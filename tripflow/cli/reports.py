@@ -20,11 +20,22 @@ from tripflow.sources.raw_tables import RawTables, with_common_time_names
 _SERVICE = option("--service", "green by default", type=common.service, default=GREEN)
 _MONTH = option("--month", "the month of the pickups, as yyyy-mm", type=common.month)
 
+# These runs fix a date or a zone. Other commands answer the same questions for the ones that the user names.
+_WITH_FIXED_ARGUMENTS = {
+    reports.short_trip_count,
+    reports.longest_trip_day,
+    reports.top_pickup_zone,
+    reports.largest_tip_dropoff,
+    reports.trips_in_listed_zones,
+    reports.best_zone_for_year,
+    audits.source_freshness,
+}
+
 _READY_MADE = {
     name: function
     for module in (reports, audits)
     for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
+    if function.__module__ == module.__name__ and not name.startswith("_") and function not in _WITH_FIXED_ARGUMENTS
 }
 
 
