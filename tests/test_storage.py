@@ -7,6 +7,7 @@ import pytest
 
 from tests.builders import raw_trips, trip, write_lines
 from tests.comparison import rows_of
+from tests.shuffles import shuffled_rows
 from tripflow import workspace
 from tripflow.plans.maintenance import layouts
 from tripflow.session import run_together, session_settings
@@ -24,6 +25,21 @@ def test_balanced_files_replace_earlier_output(spark, tmp_path):
     assert rows_of(file_stats(spark, str(tmp_path))) == [(4, pytest.approx(mean_size))]
 
 
+@pytest.mark.parametrize("file_count", [3, 4])
+def test_uneven_input_is_balanced_without_a_shuffle(spark, tmp_path, file_count):
+    rows = spark.range(5000, numPartitions=5).where("id < 1000 OR id % 100 = 0").selectExpr("nullif(id % 2, 0) AS odd")
+    assert shuffled_rows(spark, lambda: write_balanced(rows, str(tmp_path), file_count)) == 0
+    lengths = [pq.read_metadata(path).num_rows for path in tmp_path.glob("*.parquet")]
+    assert lengths == pytest.approx([1040 / file_count] * file_count, abs=2)
+    assert dict(spark.read.parquet(str(tmp_path)).groupBy("odd").count().collect()) == {1: 500, None: 540}
+
+
+def test_balanced_write_of_no_rows_keeps_the_columns(spark, tmp_path):
+    write_balanced(spark.range(10), str(tmp_path), 2)
+    assert write_balanced(spark.range(0), str(tmp_path), 4).count() == 0
+    assert [pq.read_schema(path).names for path in tmp_path.glob("*.parquet")] == [["id"]]
+
+
 def test_balanced_write_spares_its_input_and_other_files(spark, tmp_path):
     written = write_balanced(spark.range(10), str(tmp_path), 2)
     with pytest.raises(ValueError, match="Refusing"):

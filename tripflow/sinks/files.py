@@ -8,13 +8,21 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.operators.frames import union_all
+from tripflow.session import session_settings
 from tripflow.sources.filesystem import list_names
+from tripflow.workspace import scratch_space
 
 BYTES_PER_MB = 1024 * 1024
 
 # What a finished or interrupted Parquet write leaves in its folder.
 _EARLIER_OUTPUT = re.compile(r"\.?(part-.*\.parquet|_SUCCESS)(\.crc)?|_temporary")
 
+_SHARE = "balanced_file_share"
+
+# A task that writes to only a few partitions keeps a file open for each, instead of sorting its rows.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 def own_commit() -> dict[str, str]:
     """Settings under which an append publishes only the files of its own tasks.
@@ -29,6 +37,8 @@ def write_balanced(rows: DataFrame, folder: str, file_count: int) -> DataFrame:
     """Write rows as ``file_count`` files of nearly equal length, and return them as written.
 
     Earlier output is replaced. A folder that holds anything else, or the input itself, is refused.
+    One task has to write each file. Its rows reach it as compressed Parquet in a scratch folder, which takes
+    a fraction of the bytes of a shuffle.
     """
     spark = rows.sparkSession
     present = list_names(spark, folder)
@@ -36,10 +46,27 @@ def write_balanced(rows: DataFrame, folder: str, file_count: int) -> DataFrame:
     foreign = sorted(name for name in present if name in inputs or not _EARLIER_OUTPUT.fullmatch(name))
     if foreign:
         raise ValueError(f"Refusing to overwrite {folder}: {foreign[0]} is not earlier output")
-    rows.repartition(file_count).write.mode("overwrite").parquet(folder)
+    if file_count < 1:
+        raise ValueError(f"The number of files must be positive, got {file_count}")
+    with scratch_space(spark) as scratch:
+        shares = _dealt_out(rows, f"{scratch.folder}/shares", file_count) or [rows.limit(0)]
+        # Spark would otherwise run a union of single partitions as one task.
+        with session_settings(spark, {"spark.sql.unionOutputPartitioning": "false"}):
+            union_all(share.coalesce(1) for share in shares).write.mode("overwrite").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def _dealt_out(rows: DataFrame, folder: str, count: int) -> list[DataFrame]:
+    """Have each task deal its rows in turn to ``count`` stored shares, and return those that got any."""
+    spark = rows.sparkSession
+    # The lower 33 bits number the rows of a task. Each task starts with another share.
+    turn = F.monotonically_increasing_id() % 2**33 + F.spark_partition_id()
+    with session_settings(spark, UNSORTED_WRITES):
+        rows.withColumn(_SHARE, turn % count).write.partitionBy(_SHARE).parquet(folder, compression="zstd")
+    names = sorted(name for name in list_names(spark, folder) if name.startswith(_SHARE))
+    return [spark.read.schema(rows.schema).parquet(f"{folder}/{name}") for name in names]
+
+
 def parquet_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` and ``length`` of every Parquet file in or below a folder. No file is opened."""
     files = spark.read.format("binaryFile").options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
