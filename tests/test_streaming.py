@@ -23,14 +23,16 @@ from tests.builders import (
 )
 from tests.comparison import rows_of
 from tests.faults import stopped_at
-from tripflow.plans.warehouse.fact_loads import FACT_LAYOUT, facts_to_store, replace_facts
+from tests.shuffles import shuffled_rows
+from tripflow.plans.warehouse import trip_tasks
+from tripflow.plans.warehouse.fact_loads import FACT_LAYOUT, facts_to_store, read_facts, replace_facts
 from tripflow.plans.warehouse.models import FACT_COLUMNS, zone_dimension
 from tripflow.schemas import GREEN, PAYMENT_TYPE_COLUMNS, ZONE_COLUMNS
 from tripflow.session import session_settings
 from tripflow.sinks.database import default_database
 from tripflow.sinks.tables import Table
 from tripflow.sources.raw_tables import RawFolder
-from tripflow.streaming import jobs
+from tripflow.streaming import fact_stream, jobs
 from tripflow.streaming.fact_stream import follow_monthly_files, take_over
 from tripflow.streaming.lateness import LatenessCounts
 from tripflow.streaming.logs import ParquetLog, TextLog
@@ -283,3 +285,35 @@ def test_stream_continues_a_built_fact_table_from_drifted_files(spark, namespace
     ]
     assert dict(table.read().dtypes) == FACT_COLUMNS
     assert january_files and january_files <= data_files(spark, table.name)
+
+
+def test_build_and_stream_shuffle_each_report_once_and_no_unbeaten_trip(spark, namespace, tmp_path, backlog):
+    january = [trip("2019-01-01", pulocationid=location) for location in range(5000)]
+    february = [trip("2019-02-01", pulocationid=location) for location in range(5000)]
+    raw = RawFolder(spark, write_raw_folder(tmp_path / "raw", january))
+    table, files = Table(spark, f"{namespace}.facts", FACT_LAYOUT), tmp_path / "files"
+    assert 5000 <= shuffled_rows(spark, lambda: replace_facts(table, facts_to_store(raw, count_first=True))) < 6000
+    write_parquet(files / "green_tripdata_2019-02.parquet", [*february, trip("2019-01-01", 5)], GREEN.columns)
+    arguments = (str(files), zone_dimension(raw.zones()), raw.payment_types(), table, backlog)
+    assert 5000 <= shuffled_rows(spark, lambda: follow_monthly_files(*arguments)) < 6000
+    assert Counter(rows_of(table.read(), "trip_duration_minutes")) == {(10,): 9999, (5,): 1}
+
+
+def test_months_beyond_one_task_or_broadcast_give_the_full_build(spark, namespace, tmp_path, backlog, monkeypatch):
+    monkeypatch.setattr(trip_tasks, "_MAX_TASK_ROWS", 20)
+    monkeypatch.setattr(fact_stream, "_MAX_BROADCAST_KEYS", 3)
+    generator, files, everything = random.Random(5), tmp_path / "files", []
+    for number, copies in ((1, 1), (2, 30)):
+        month = f"2019-0{number}"
+        reports = [
+            trip(pickup, month=month, pulocationid=location, payment_type=generator.choice([None, 0, 1, 2]))
+            for pickup in ("2019-01-01", f"{month}-15", None)
+            for location in generator.choices([None, *range(20)], k=25)
+        ]
+        reports += [trip("2018-12-31", 10 - number), *[trip("2019-01-02")] * copies]
+        write_parquet(files / f"green_tripdata_{month}.parquet", reports, GREEN.columns)
+        everything += reports
+    raw = RawFolder(spark, write_raw_folder(tmp_path / "raw", everything))
+    table = Table(spark, f"{namespace}.facts", FACT_LAYOUT)
+    follow_monthly_files(str(files), zone_dimension(raw.zones()), raw.payment_types(), table, backlog, 1)
+    assert Counter(read_facts(table).collect()) == Counter(facts_to_store(raw).collect())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.times import TimeWindow, time_literal
 from tripflow.plans.warehouse.models import FACT_COLUMNS, LazyModels, identify_trips, trip_facts
+from tripflow.plans.warehouse.trip_tasks import best_by_partition, count_by_partition
 from tripflow.quality.schema import require_schema
 from tripflow.schemas import ColumnTypes
 from tripflow.sinks import loads
@@ -33,9 +34,15 @@ def gathered_facts(reports: DataFrame, zones: DataFrame, payment_types: DataFram
     return trip_facts(identify_trips(FACT_LAYOUT.gather(reports), payment_types), zones)
 
 
-def facts_to_store(raw: RawTables, window: TimeWindow | None = None) -> DataFrame:
-    """:func:`gathered_facts` for all raw trips, or for those picked up within a window."""
+def facts_to_store(raw: RawTables, window: TimeWindow | None = None, *, count_first: bool = False) -> DataFrame:
+    """:func:`gathered_facts` for all raw trips, or for those picked up within a window.
+
+    With ``count_first``, an immediate scan of the keys saves one of two shuffles. That pays if all rows are stored.
+    """
     models = LazyModels(raw, window)
+    if count_first:
+        best = best_by_partition(FACT_LAYOUT, models.unioned, *count_by_partition(FACT_LAYOUT, models.unioned))
+        return trip_facts(identify_trips(best, raw.payment_types()), models.zones)
     return gathered_facts(models.best_reports, models.zones, raw.payment_types())
 
 

@@ -26,6 +26,9 @@ from tripflow.sources.raw_tables import RawTables
 # What identifies a trip, in the order in which it enters trip_id.
 TRIP_KEY = ("vendor_id", "pickup_datetime", "pickup_location_id", "service_type")
 
+# The same key in the order that sorts fastest.
+TIME_FIRST_KEY = tuple(sorted(TRIP_KEY, key=lambda name: name != "pickup_datetime"))
+
 # What decides between reports of the same trip. The earliest dropoff wins, then the highest total, which
 # puts a charge before its refund. The lowest other values only make the choice independent of input order.
 RANKED_COLUMNS = (
@@ -123,13 +126,16 @@ def best_reports(unioned: DataFrame, needed: Collection[str] = RANKED_COLUMNS) -
     A caller that reads only the key and a few ``needed`` columns can name them. Ties are then broken
     just as far as decides those, and Spark neither reads nor shuffles the columns ranked after them.
     """
-    time_first = sorted(TRIP_KEY, key=lambda name: name != "pickup_datetime")
+    return first_per_key(unioned, TIME_FIRST_KEY, report_preference(needed))
+
+
+def report_preference(needed: Collection[str] = RANKED_COLUMNS) -> list[Column]:
+    """The order that puts the best report of a trip first, as far as decides the ``needed`` columns."""
     last_needed = max((RANKED_COLUMNS.index(name) for name in needed if name not in TRIP_KEY), default=0)
-    preference = [
+    return [
         F.desc_nulls_last(name) if name == "total_amount" else F.asc_nulls_last(name)
         for name in RANKED_COLUMNS[: last_needed + 1]
     ]
-    return first_per_key(unioned, time_first, preference)
 
 
 def identify_trips(reports: DataFrame, payment_types: DataFrame) -> DataFrame:

@@ -7,19 +7,30 @@ needs no transaction with the fact table.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.operators.frames import literal_rows, union_all
-from tripflow.operators.lookups import broadcast_if_small, with_key_in
 from tripflow.plans.warehouse import models
-from tripflow.plans.warehouse.fact_loads import FACT_LAYOUT, gathered_facts
+from tripflow.plans.warehouse.fact_loads import FACT_LAYOUT
 from tripflow.plans.warehouse.staging import GREEN_STAGING, YELLOW_STAGING
+from tripflow.plans.warehouse.trip_tasks import (
+    TRIP_IN_TASK,
+    best_by_partition,
+    count_by_partition,
+    dealt_to_tasks,
+    key_hash,
+    without_floods,
+)
 from tripflow.quality.schema import require_schema
+from tripflow.session import run_together, session_settings
 from tripflow.sinks import loads
+from tripflow.sinks.files import UNSORTED_WRITES
 from tripflow.sinks.layout import Partition
 from tripflow.sinks.tables import Table
 from tripflow.sources.monthly_files import PARQUET, is_file_of, read_by_schema
@@ -31,6 +42,11 @@ from tripflow.workspace import Scratch, scratch_space
 _STAGINGS = (GREEN_STAGING, YELLOW_STAGING)
 _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
+_MAX_BROADCAST_KEYS = 500_000
+
+# A split of this size holds about one task's worth of reports, which triple in size when they become facts.
+_MERGE_SETTINGS = {**UNSORTED_WRITES, "spark.sql.files.maxPartitionBytes": "16m"}
+
 
 def take_over(table: Table, built_from: RawTables) -> None:
     """Prepare to follow a fact table that a batch job built from the given raw tables.
@@ -62,9 +78,8 @@ def follow_monthly_files(
 
     def merge_batch(files: DataFrame, _batch_id: int) -> None:
         if paths := [file.path for file in files.collect()]:
-            with scratch_space(spark) as scratch:
-                reports = scratch.store(models.best_reports(_staged(spark, paths)))
-                _merge_reports(table, reports, zones, payment_types, scratch)
+            with scratch_space(spark) as scratch, session_settings(spark, _MERGE_SETTINGS):
+                _merge_reports(table, _staged(spark, paths), zones, payment_types, scratch)
 
     names = ",".join(staging.service.raw_table for staging in _STAGINGS)
     reader = file_stream(spark, files_per_batch).format("binaryFile").schema(_FILE_COLUMNS)
@@ -83,40 +98,98 @@ def _staged(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def _merge_reports(
     table: Table, reports: DataFrame, zones: DataFrame, payment_types: DataFrame, scratch: Scratch
 ) -> None:
-    """Merge one report per trip. A stored month is rewritten only if one of its trips is beaten."""
+    """Merge the best report of each trip. A stored month is rewritten only if one of its trips is beaten.
+
+    A report is shuffled once, which removes repeats, ranks it against the stored trip and groups it by month.
+    """
+
+    def as_facts(best: DataFrame) -> DataFrame:
+        trips = models.identify_trips(best.select(*reports.columns), payment_types)
+        return require_schema(models.trip_facts(trips, zones), models.FACT_COLUMNS)
+
+    def store_new_months() -> None:
+        if new:
+            best = best_by_partition(table.layout, table.layout.restrict(reports, new), new, most_copies)
+            table.overwrite_partitions(as_facts(best), shuffle=False)
 
-    def as_facts(winners: DataFrame, partitions: Collection[Partition]) -> DataFrame:
-        facts = gathered_facts(table.layout.restrict(winners, partitions), zones, payment_types)
-        return require_schema(facts, models.FACT_COLUMNS)
+    def rank_late_reports() -> DataFrame | None:
+        if not known:
+            return None
+        rivals, counts = _stored_reports(table, known, reports, scratch)
+        late = without_floods(table.layout.restrict(reports, known), most_copies).withColumn("_stored", F.lit(False))
+        contenders = late.unionByName(rivals.withColumn("_stored", F.lit(True)))
+        best = _winning_reports(dealt_to_tasks(table.layout, contenders, known + counts))
+        return scratch.store(table.layout.with_period(best))
 
     table.recover()
-    loads.append(_zero_payment_table(table), _zero_payments(reports))
-    reported, stored = table.layout.partitions_of(reports), table.partitions()
-    if known := reported & stored:
-        late = scratch.store(table.layout.restrict(reports, known))
-        rivals = scratch.store(_stored_reports(table, known, late))
-        winners = scratch.store(models.best_reports(rivals.unionByName(late)).subtract(rivals))
-        beaten = table.layout.partitions_of(with_key_in(rivals, winners, models.TRIP_KEY))
-        if beaten:
-            others = table.read(beaten).join(_trip_ids(winners), "trip_id", "left_anti")
-            table.rewrite_partitions(others.unionByName(as_facts(winners, beaten)), beaten)
-        if growing := table.layout.partitions_of(winners) - beaten:
-            table.append(as_facts(winners, growing), shuffle=False)
-    if new := reported - stored:
-        table.overwrite_partitions(as_facts(reports, new), shuffle=False)
-
-
-def _stored_reports(table: Table, partitions: Collection[Partition], reports: DataFrame) -> DataFrame:
-    """The stored rows of the trips that are reported again, with their payment types as they were reported."""
-    rivals = table.read(partitions).join(_trip_ids(reports), "trip_id", "left_semi")
+    loads.append(_zero_payment_table(table), _zero_payments(reports).distinct())
+    (sizes, most_copies), stored = count_by_partition(table.layout, reports), table.partitions()
+    known = Counter({partition: size for partition, size in sizes.items() if partition in stored})
+    new = sizes - known
+    _, winners = run_together(table.spark, [store_new_months, rank_late_reports])
+    if winners is None:
+        return
+    replacements = winners.where("_replaces")
+    if beaten := count_by_partition(table.layout, replacements)[0]:
+        facts = as_facts(table.layout.within(winners, beaten))
+        table.rewrite_partitions(_unbeaten(table, beaten, replacements).unionByName(facts), beaten, shuffle=False)
+    if growing := known.keys() - beaten.keys():
+        table.append(as_facts(table.layout.within(winners, growing)), shuffle=False)
+
+
+def _few_enough_to_broadcast(sizes: Mapping[Partition, int]) -> set[Partition]:
+    """The smallest partitions, as far as their keys fit into one broadcast."""
+    ordered = sorted(sizes, key=sizes.get)
+    totals = accumulate(map(sizes.get, ordered))
+    return {partition for partition, total in zip(ordered, totals) if total <= _MAX_BROADCAST_KEYS}
+
+
+def _stored_reports(
+    table: Table, sizes: Mapping[Partition, int], reports: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, Counter[Partition]]:
+    """The stored trips that may be reported again, and the sizes of the partitions that are taken whole.
+
+    A partition with few reports is searched for the hashes of their keys. One with many is ranked as a whole.
+    """
+    searched = _few_enough_to_broadcast(sizes)
+    whole = sizes.keys() - searched
+    rivals = table.read(whole).select(*reports.columns)
+    counts = count_by_partition(table.layout, rivals)[0] if whole else Counter()
+    if searched:
+        keys = table.layout.restrict(reports, searched).select(key_hash().alias("_key"))
+        found = table.read(searched).join(F.broadcast(keys), key_hash() == F.col("_key"), "left_semi")
+        rivals = rivals.unionByName(scratch.store(found.select(*reports.columns)))
+    return _as_reported(table, sizes, rivals), counts
+
+
+def _as_reported(table: Table, partitions: Collection[Partition], stored: DataFrame) -> DataFrame:
+    """Stored rows with their payment types as they were reported."""
+    shows_zero = F.col("payment_type").eqNullSafe(models.MISSING_PAYMENT_TYPE)
     said_zero = _zero_payment_table(table).read(partitions).select("report").distinct()
-    as_reported = F.when((F.col("payment_type") != 0) | F.col("report").isNotNull(), F.col("payment_type"))
-    marked = rivals.join(said_zero, _report_digest() == F.col("report"), "left")
-    return marked.withColumn("payment_type", as_reported).select(*reports.columns)
+    marked = stored.where(shows_zero).join(said_zero, _report_digest() == F.col("report"), "left")
+    restored = marked.withColumn("payment_type", F.when(F.col("report").isNotNull(), F.col("payment_type")))
+    return stored.where(~shows_zero).unionByName(restored.drop("report"))
+
+
+def _winning_reports(contenders: DataFrame) -> DataFrame:
+    """The best report of each trip unless it is the stored one, and whether it ``_replaces`` a stored one."""
+    trip = Window.partitionBy(*TRIP_IN_TASK).orderBy(*models.report_preference(), F.desc("_stored"))
+    whole_trip = trip.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marks = {"_position": F.row_number().over(trip), "_replaces": F.max("_stored").over(whole_trip)}
+    return contenders.withColumns(marks).where("_position = 1 AND NOT _stored").drop("_position", "_stored", "_task")
+
+
+def _unbeaten(table: Table, beaten: Mapping[Partition, int], replacements: DataFrame) -> DataFrame:
+    """The trips that stay in the ``beaten`` partitions, grouped for writing. Few replacements need no shuffle."""
 
+    def replaced_ids(partitions: Collection[Partition]) -> DataFrame:
+        return table.layout.within(replacements, partitions).select(models.trip_id().alias("trip_id"))
 
-def _trip_ids(reports: DataFrame) -> DataFrame:
-    return broadcast_if_small(reports.select(models.trip_id().alias("trip_id")))
+    few = _few_enough_to_broadcast(beaten)
+    kept = table.read(few).join(F.broadcast(replaced_ids(few)), "trip_id", "left_anti")
+    if many := beaten.keys() - few:
+        kept = kept.unionByName(table.layout.gather(table.read(many).join(replaced_ids(many), "trip_id", "left_anti")))
+    return kept
 
 
 def _zero_payment_table(table: Table) -> Table:
