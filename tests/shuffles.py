@@ -1,14 +1,29 @@
-"""Counting the rows that a job sends through shuffles."""
+"""Counting the rows and bytes that a job sends through shuffles or into files."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> int:
     """Run a job and sum the shuffle records that its stages wrote, in whatever thread or stream."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, job))
+
+
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """:func:`shuffled_rows` for the compressed size of those records."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, job))
+
+
+def written_rows(spark: SparkSession, job: Callable[[], object]) -> int:
+    """:func:`shuffled_rows` for the rows written to files, temporary ones included."""
+    return sum(stage.outputRecords() for stage in _stages_of(spark, job))
+
+
+def _stages_of(spark: SparkSession, job: Callable[[], object]) -> list[JavaObject]:
     context = spark.sparkContext._jsc.sc()
 
     def marker_stage() -> int:
@@ -19,4 +34,4 @@ def shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> int:
     first = marker_stage()
     job()
     stages = [stage for stage in range(first, marker_stage()) if context.statusTracker().getStageInfo(stage).nonEmpty()]
-    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]

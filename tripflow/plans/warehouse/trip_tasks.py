@@ -52,7 +52,7 @@ def dealt_to_tasks(layout: Layout, reports: DataFrame, sizes: Counter[Partition]
     same = [F.col(name).eqNullSafe(F.col("_partition")[index].cast(types[name])) for index, name in enumerate(columns)]
     task = (F.col("_first_task") + F.pmod(key_hash(), F.col("_tasks"))).cast("int")
     numbered = rows.join(F.broadcast(ranges), same, "left").select(*reports.columns, task.alias("_task"))
-    return numbered.repartitionById(sum(tasks.values()), "_task")
+    return numbered.repartitionById(sum(tasks.values()) or 1, "_task")
 
 
 def without_floods(reports: DataFrame, most_copies: int) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.operators.frames import literal_rows, union_all
+from tripflow.operators.repeated_keys import find_repeated_keys
 from tripflow.plans.warehouse import models
 from tripflow.plans.warehouse.fact_loads import FACT_LAYOUT
 from tripflow.plans.warehouse.staging import GREEN_STAGING, YELLOW_STAGING
@@ -28,12 +29,12 @@ from tripflow.plans.warehouse.trip_tasks import (
     without_floods,
 )
 from tripflow.quality.schema import require_schema
-from tripflow.session import run_together, session_settings
+from tripflow.session import SPLIT_WIDE_PROJECTIONS, session_settings
 from tripflow.sinks import loads
 from tripflow.sinks.files import UNSORTED_WRITES
 from tripflow.sinks.layout import Partition
 from tripflow.sinks.tables import Table
-from tripflow.sources.monthly_files import PARQUET, is_file_of, read_by_schema
+from tripflow.sources.monthly_files import PARQUET, is_file_of, month_of, read_by_schema
 from tripflow.sources.raw_tables import RawTables
 from tripflow.streaming.logs import file_stream
 from tripflow.streaming.runs import StreamRun
@@ -44,8 +45,14 @@ _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content b
 
 _MAX_BROADCAST_KEYS = 500_000
 
-# A split of this size holds about one task's worth of reports, which triple in size when they become facts.
-_MERGE_SETTINGS = {**UNSORTED_WRITES, "spark.sql.files.maxPartitionBytes": "16m"}
+_MERGE_SETTINGS = {
+    **UNSORTED_WRITES,
+    **SPLIT_WIDE_PROJECTIONS,
+    # A split of this size holds about one task's worth of reports.
+    "spark.sql.files.maxPartitionBytes": "16m",
+    # Hexadecimal trip ids make up half of a fact file, and the default codec cannot shrink them.
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def take_over(table: Table, built_from: RawTables) -> None:
@@ -88,53 +95,48 @@ def follow_monthly_files(
 
 
 def _staged(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The reports in some files. A ``_stray`` one was picked up outside the month that its file is named after."""
+    stray = ~FACT_LAYOUT.period.value().eqNullSafe(month_of("_metadata.file_path"))
     return union_all(
-        models.tag_service(staging.rows(rows), staging)
+        models.tag_service(staging.rows(rows), staging).withColumn("_stray", stray)
         for staging in _STAGINGS
         for rows in read_by_schema(spark, [path for path in paths if is_file_of(staging.service, path)])
     )
 
 
 def _merge_reports(
-    table: Table, reports: DataFrame, zones: DataFrame, payment_types: DataFrame, scratch: Scratch
+    table: Table, staged: DataFrame, zones: DataFrame, payment_types: DataFrame, scratch: Scratch
 ) -> None:
     """Merge the best report of each trip. A stored month is rewritten only if one of its trips is beaten.
 
-    A report is shuffled once, which removes repeats, ranks it against the stored trip and groups it by month.
+    The only report of a trip is written by the task that reads it. Reports that may have a rival are shuffled
+    once, and so are strays, which would otherwise leave a tiny file for each task and month.
     """
+    layout, reports = table.layout, staged.drop("_stray")
 
-    def as_facts(best: DataFrame) -> DataFrame:
-        trips = models.identify_trips(best.select(*reports.columns), payment_types)
+    def as_facts(*best: DataFrame) -> DataFrame:
+        trips = models.identify_trips(union_all(rows.select(*reports.columns) for rows in best), payment_types)
         return require_schema(models.trip_facts(trips, zones), models.FACT_COLUMNS)
 
-    def store_new_months() -> None:
-        if new:
-            best = best_by_partition(table.layout, table.layout.restrict(reports, new), new, most_copies)
-            table.overwrite_partitions(as_facts(best), shuffle=False)
-
-    def rank_late_reports() -> DataFrame | None:
-        if not known:
-            return None
-        rivals, counts = _stored_reports(table, known, reports, scratch)
-        late = without_floods(table.layout.restrict(reports, known), most_copies).withColumn("_stored", F.lit(False))
-        contenders = late.unionByName(rivals.withColumn("_stored", F.lit(True)))
-        best = _winning_reports(dealt_to_tasks(table.layout, contenders, known + counts))
-        return scratch.store(table.layout.with_period(best))
-
     table.recover()
     loads.append(_zero_payment_table(table), _zero_payments(reports).distinct())
-    (sizes, most_copies), stored = count_by_partition(table.layout, reports), table.partitions()
-    known = Counter({partition: size for partition, size in sizes.items() if partition in stored})
-    new = sizes - known
-    _, winners = run_together(table.spark, [store_new_months, rank_late_reports])
-    if winners is None:
-        return
+    sizes, stored = count_by_partition(layout, reports)[0], table.partitions()
+    known = {partition: size for partition, size in sizes.items() if partition in stored}
+    rivals = _possible_rivals(table, known, reports, scratch)
+    everything = staged.unionByName(rivals, allowMissingColumns=True)
+    contested = find_repeated_keys(everything, models.TRIP_KEY, F.col("_stray"), scratch)
+    winners = scratch.store(_ranked(table, known, contested.matching(reports), contested.matching(rivals)))
     replacements = winners.where("_replaces")
-    if beaten := count_by_partition(table.layout, replacements)[0]:
-        facts = as_facts(table.layout.within(winners, beaten))
+    beaten = count_by_partition(layout, replacements)[0] if known else Counter()
+    if beaten:
+        facts = as_facts(layout.within(winners, beaten))
         table.rewrite_partitions(_unbeaten(table, beaten, replacements).unionByName(facts), beaten, shuffle=False)
-    if growing := known.keys() - beaten.keys():
-        table.append(as_facts(table.layout.within(winners, growing)), shuffle=False)
+    if known:
+        unrivalled = contested.others(layout.restrict(reports, known))
+        table.append(as_facts(unrivalled, layout.within(winners, known.keys() - beaten.keys())), shuffle=False)
+    if new := sizes.keys() - known.keys():
+        unrivalled = contested.others(layout.restrict(reports, new))
+        table.overwrite_partitions(as_facts(unrivalled, layout.within(winners, new)), shuffle=False)
 
 
 def _few_enough_to_broadcast(sizes: Mapping[Partition, int]) -> set[Partition]:
@@ -144,22 +146,26 @@ def _few_enough_to_broadcast(sizes: Mapping[Partition, int]) -> set[Partition]:
     return {partition for partition, total in zip(ordered, totals) if total <= _MAX_BROADCAST_KEYS}
 
 
-def _stored_reports(
-    table: Table, sizes: Mapping[Partition, int], reports: DataFrame, scratch: Scratch
-) -> tuple[DataFrame, Counter[Partition]]:
-    """The stored trips that may be reported again, and the sizes of the partitions that are taken whole.
+def _possible_rivals(table: Table, sizes: Mapping[Partition, int], reports: DataFrame, scratch: Scratch) -> DataFrame:
+    """The stored trips that may be reported again.
 
-    A partition with few reports is searched for the hashes of their keys. One with many is ranked as a whole.
+    A partition with few reports is searched for the hashes of their keys. One with many is taken as a whole.
     """
     searched = _few_enough_to_broadcast(sizes)
-    whole = sizes.keys() - searched
-    rivals = table.read(whole).select(*reports.columns)
-    counts = count_by_partition(table.layout, rivals)[0] if whole else Counter()
+    rivals = table.read(sizes.keys() - searched).select(*reports.columns)
     if searched:
         keys = table.layout.restrict(reports, searched).select(key_hash().alias("_key"))
         found = table.read(searched).join(F.broadcast(keys), key_hash() == F.col("_key"), "left_semi")
         rivals = rivals.unionByName(scratch.store(found.select(*reports.columns)))
-    return _as_reported(table, sizes, rivals), counts
+    return rivals
+
+
+def _ranked(table: Table, known: Collection[Partition], reports: DataFrame, rivals: DataFrame) -> DataFrame:
+    """The reports that win against each other and the stored ``rivals`` from ``known`` partitions, grouped by month."""
+    sizes, most_copies = count_by_partition(table.layout, reports.unionByName(rivals))
+    arrived = without_floods(reports, most_copies).withColumn("_stored", F.lit(False))
+    contenders = arrived.unionByName(_as_reported(table, known, rivals).withColumn("_stored", F.lit(True)))
+    return table.layout.with_period(_winning_reports(dealt_to_tasks(table.layout, contenders, sizes)))
 
 
 def _as_reported(table: Table, partitions: Collection[Partition], stored: DataFrame) -> DataFrame:
